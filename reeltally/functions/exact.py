@@ -48,6 +48,6 @@ def decimal_to_cents(value: Column) -> Column:
     return (value * 100).cast("long")
 
 
-def cents_to_decimal(cents: Column) -> Column:
-    """Cents as the ``decimal(3,2)`` in which averages are stored."""
-    return (cents.cast("decimal(9,0)") * F.lit(Decimal("0.01"))).cast("decimal(3,2)")
+def cents_to_decimal(cents: Column, digits: int = 3) -> Column:
+    """Cents as a number with two decimals, by default of the type in which averages are stored."""
+    return (cents.cast("decimal(9,0)") * F.lit(Decimal("0.01"))).cast(f"decimal({digits},2)")

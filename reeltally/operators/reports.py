@@ -38,26 +38,43 @@ def ranked_movies(averages: DataFrame, ranks: DataFrame) -> DataFrame:
 
 
 def leading_rows(pairs: DataFrame, report: Report, size: int = REPORT_SIZE) -> DataFrame:
-    """The rows of ``ranked_movies`` that make a report. Each task keeps only its best ``size``."""
-    return pairs.orderBy(report.order()).limit(size)
+    """The rows of ``ranked_movies`` that make a ``report``, each with its ``place`` from 1.
+
+    Every task keeps only its best ``size`` rows, so nothing is sorted in full.
+    """
+    place = F.row_number().over(Window.orderBy(report.order()))
+    leaders = pairs.orderBy(report.order()).limit(size)
+    return leaders.withColumns({"report": F.lit(report.name), "place": place})
 
 
 def build_reports(averages: DataFrame, ranks: DataFrame, size: int = REPORT_SIZE) -> DataFrame:
     """All three reports in one frame, with a row per ``report`` and ``place``."""
     pairs = ranked_movies(averages, ranks)
-
-    def rows_of(report: Report) -> DataFrame:
-        in_order = Window.partitionBy("report").orderBy(report.order())
-        shows_movement = F.lit("rank_diff" in report.columns)
-        return (
-            leading_rows(pairs, report, size)
-            .withColumn("report", F.lit(report.name))
-            .select(
-                "report",
-                F.row_number().over(in_order).alias("place"),
-                *_MOVIE,
-                F.when(shows_movement, F.col("rank_diff")).alias("rank_diff"),
-            )
-        )
-
-    return reduce(DataFrame.union, map(rows_of, REPORTS))
+    rows = reduce(DataFrame.union, (leading_rows(pairs, report, size) for report in REPORTS))
+    movement = F.when(F.col("report") != BEST.name, F.col("rank_diff"))
+    return rows.select("report", "place", *_MOVIE, movement.alias("rank_diff"))
+
+
+def top_list(averages: DataFrame, ranks: DataFrame, size: int = REPORT_SIZE) -> DataFrame:
+    """The movies of the best-movies report, each with its title and its highest ``place``."""
+    rows = leading_rows(ranked_movies(averages, ranks), BEST, size)
+    return rows.groupBy("movie_id", "title").agg(F.min("place").alias("place"))
+
+
+def top_list_moves(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The movies that ``entered``, ``left``, ``climbed`` or ``fell`` between two top lists."""
+    old, new = F.col("old_place"), F.col("new_place")
+    move = (
+        F.when(old.isNull(), "entered")
+        .when(new.isNull(), "left")
+        .when(new < old, "climbed")
+        .when(new > old, "fell")
+    )
+    return (
+        before.withColumnRenamed("place", "old_place")
+        .unionByName(after.withColumnRenamed("place", "new_place"), allowMissingColumns=True)
+        .groupBy("movie_id")
+        .agg(*[F.max(name).alias(name) for name in ("title", "old_place", "new_place")])
+        .select("movie_id", "title", move.alias("move"), old, new)
+        .where(F.isnotnull("move"))
+    )

@@ -7,7 +7,7 @@ from reeltally import schemas
 from reeltally.operators import merge
 from reeltally.operators.aggregate import MOVIE_KEY, movie_totals, rating_totals, with_rounded_stats
 from reeltally.plans import state
-from reeltally.sources.tables import read_table
+from reeltally.sources.tables import read_table, read_tables
 from reeltally.storage.scratch import output_path, write_table
 from reeltally.storage.snapshots import Snapshot, SnapshotStore
 
@@ -41,32 +41,32 @@ def batch_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def touched_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored rows of exactly those movies that the batch mentions."""
-    averages, events = _averages_and_events(spark, data_dir)
+    averages, events = read_tables(spark, data_dir, "avg_ratings", "rating_events")
     return merge.mentioned_movies(averages, events)
 
 
 def unmatched_ratings(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write the ratings that a merge would lose, with the reason, so that they can be repaired."""
-    averages, events = _averages_and_events(spark, data_dir)
+    averages, events = read_tables(spark, data_dir, "avg_ratings", "rating_events")
     rejects = merge.unmergeable(events.select("event_id", *MOVIE_KEY, "rating"), averages)
     return write_table(rejects, output_path(spark, out, "unmatched"))
 
 
 def merge_rating_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """All stored movies as they would stand after the batch. Nothing is written."""
-    averages, events = _averages_and_events(spark, data_dir)
+    averages, events = read_tables(spark, data_dir, "avg_ratings", "rating_events")
     return merge.merge_totals(averages, movie_totals(events)).select(schemas.AVERAGES.names)
 
 
 def merge_ratings_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rated movies as the old system would have merged them, to reconcile a migration."""
-    averages, events = _averages_and_events(spark, data_dir)
+    averages, events = read_tables(spark, data_dir, "avg_ratings", "rating_events")
     return merge.merge_totals_legacy(averages, movie_totals(events))
 
 
 def merge_ratings_with_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rated movies' count, mean and standard deviation with the batch included."""
-    averages, events = _averages_and_events(spark, data_dir)
+    averages, events = read_tables(spark, data_dir, "avg_ratings", "rating_events")
     return merge.merge_totals_with_spread(averages, movie_totals(events))
 
 
@@ -75,7 +75,3 @@ def upsert_new_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     store = state.scratch_state(spark, data_dir, state.AVERAGES)
     merged = upsert_batch(store, read_table(spark, data_dir, "rating_events"), batch_no=1)
     return merged.read(state.AVERAGES).select(*schemas.AVERAGES.names, "outcome")
-
-
-def _averages_and_events(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "avg_ratings"), read_table(spark, data_dir, "rating_events")

@@ -10,6 +10,7 @@ from reeltally.operators.reports import BEST, leading_rows, ranked_movies
 from reeltally.plans import state
 from reeltally.sources.bulk_files import POSITION, load_averages, load_ranks
 from reeltally.sources.tables import read_table
+from reeltally.storage.scratch import scratch_store
 from reeltally.storage.snapshots import Draft, Snapshot, SnapshotStore
 
 TOP_MOVIES = BEST.name
@@ -86,14 +87,14 @@ def average_file_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_average_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bulk-load the average files into a new store, and return the table as written."""
-    draft = state.scratch_store(spark, "averages").begin()
+    draft = scratch_store(spark, "averages").begin()
     write_averages(draft, read_table(spark, data_dir, "avg_csv_lines"))
     return state.read_averages(draft.commit())
 
 
 def load_rank_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bulk-load the rank files beside the movies that they refer to, and return the rank table."""
-    draft = state.scratch_store(spark, "ranks").begin()
+    draft = scratch_store(spark, "ranks").begin()
     movies = load_averages(read_table(spark, data_dir, "avg_csv_lines")).rows
     rank_lines = read_table(spark, data_dir, "rank_csv_lines")
     write_ranks(draft, rank_lines, draft.replace(state.AVERAGES, movies))
@@ -103,7 +104,7 @@ def load_rank_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def bootstrap_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set up a new store from the bulk files, and return its first top-ten table."""
     first = bootstrap(
-        state.scratch_store(spark, "bootstrap"),
+        scratch_store(spark, "bootstrap"),
         read_table(spark, data_dir, "avg_csv_lines"),
         read_table(spark, data_dir, "rank_csv_lines"),
     )

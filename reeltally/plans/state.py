@@ -11,7 +11,7 @@ from reeltally.rules import DEFAULT_POLICY, RankingPolicy
 from reeltally.sources.report_files import write_report_files
 from reeltally.sources.tables import TABLES, table_path
 from reeltally.storage.folders import Folder
-from reeltally.storage.scratch import materialize, scratch_folder
+from reeltally.storage.scratch import materialize, scratch_store
 from reeltally.storage.snapshots import Draft, Snapshot, SnapshotStore
 
 AVERAGES = "avg_ratings"
@@ -22,11 +22,6 @@ SURPLUS_RANKS = "surplus_rank_rows"
 _UNIQUE_RANKS = "rank_folders_known_unique"
 
 
-def scratch_store(spark: SparkSession, purpose: str) -> SnapshotStore:
-    """A new, empty store in the shared working space."""
-    return SnapshotStore(spark, scratch_folder(spark, purpose).path)
-
-
 def adopt_tables(store: SnapshotStore, data_dir: str, *names: str) -> SnapshotStore:
     """Commit tables of a data folder to a store without copying or ever changing them."""
     draft = store.begin()
