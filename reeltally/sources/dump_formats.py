@@ -26,6 +26,7 @@ LEGACY_LINE = rf'{INTEGER},".*",{PLAIN_DECIMAL},{PLAIN_DECIMAL}'
 # Quotes are doubled, nothing is trimmed, null is an empty field and the empty title is "".
 LOSSLESS_CSV = {
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",

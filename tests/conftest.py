@@ -6,9 +6,22 @@ import pytest
 
 from reeltally.frames import literal_frame
 from reeltally.session import build_session
+from reeltally.storage.snapshots import SnapshotStore
+from tests.awkward import awkward_tables
 from tests.support import write_data_dir
 
 
+def pytest_addoption(parser):
+    parser.addoption("--exhaustive", action="store_true", help="also run the slow sweeps")
+
+
+def pytest_collection_modifyitems(config, items):
+    if not config.getoption("--exhaustive", False):
+        sweeps = [item for item in items if item.get_closest_marker("exhaustive")]
+        config.hook.pytest_deselected(items=sweeps)
+        items[:] = [item for item in items if item not in sweeps]
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(
@@ -36,6 +49,27 @@ def sample_dir(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    return write_data_dir(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_data_dir(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir"])
+def any_dir(request) -> str:
+    """Each of the three data folders in turn."""
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def store(spark, tmp_path) -> SnapshotStore:
+    return SnapshotStore(spark, str(tmp_path / "store"))
+
+
 @pytest.fixture
 def make_data(tmp_path_factory):
     """Writes a new data folder from lists of rows."""
@@ -72,3 +106,21 @@ def as_if_large(set_conf, monkeypatch):
     set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
     monkeypatch.setattr("reeltally.operators.joins.BROADCAST_BYTES", -1)
     monkeypatch.setattr("reeltally.operators.joins.SLICE_ROWS", 5)
+
+
+@pytest.fixture
+def fail_once(monkeypatch):
+    """Makes the next call of a function die, just before it does its work or just after."""
+
+    def arm(owner, name: str, after: bool = False) -> None:
+        original = getattr(owner, name)
+
+        def dying(*args, **kwargs):
+            monkeypatch.setattr(owner, name, original)
+            if after:
+                original(*args, **kwargs)
+            raise InterruptedError("stopped by the test")
+
+        monkeypatch.setattr(owner, name, dying)
+
+    return arm

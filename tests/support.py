@@ -1,17 +1,21 @@
 """Helpers for building small data folders and comparing results."""
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from reeltally.operators.sql import USABLE_EVENTS, utc_day
 from reeltally.sources.tables import TABLES, table_path
 
 START = datetime(2024, 3, 1, tzinfo=UTC)
@@ -52,10 +56,40 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as connection:
         for name in TABLES:
-            connection.read_parquet(table_path(data_dir, name)).create_view(name)
+            # Over Parquet itself, DuckDB trusts statistics that ignore NaN and skips range filters.
+            connection.from_arrow(pq.read_table(table_path(data_dir, name))).create(name)
         return connection.sql(sql).to_arrow_table()
 
 
+def sql_frame(data_dir: str, sql: str) -> pd.DataFrame:
+    """The result of ``run_sql`` in pandas, for brute-force calculations."""
+    return run_sql(data_dir, sql).to_pandas()
+
+
+def usable_events(data_dir: str) -> pd.DataFrame:
+    """The events with a movie id and a valid rating, with their ``star`` and ``dump_day``."""
+    extra = f"ceil(rating)::INT AS star, {utc_day('dumped_at')} AS dump_day"
+    return sql_frame(data_dir, f"SELECT *, {extra} FROM {USABLE_EVENTS}")
+
+
+def physical_plan(frame: DataFrame) -> str:
+    """The text of a frame's physical plan."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue()
+
+
+def edit_distance(a: str, b: str) -> int:
+    """The Levenshtein distance, by the textbook table."""
+    previous = list(range(len(b) + 1))
+    for row, x in enumerate(a, start=1):
+        current = [row]
+        for y, diagonal, above in zip(b, previous, previous[1:]):
+            current.append(min(diagonal + (x != y), above + 1, current[-1] + 1))
+        previous = current
+    return previous[-1]
+
+
 def rows_of(result: DataFrame | pa.Table | Iterable[tuple]) -> list[tuple]:
     """A result's rows in a fixed order, with times in UTC."""
     if isinstance(result, DataFrame):
