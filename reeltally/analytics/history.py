@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reeltally.functions.clock import CYCLE, DAY, Period, day_date
 from reeltally.functions.exact import cents_to_decimal, decimal_to_cents
 from reeltally.functions.ratings import in_range, rating_cents
-from reeltally.operators.aggregate import MOVIE_KEY, movie_totals
+from reeltally.operators.aggregate import MOVIE_KEY, movie_totals, with_mean_cents
 from reeltally.operators.intervals import at_each_step, leaders_at_each_step
 from reeltally.operators.joins import lookup_join
 from reeltally.operators.merge import add_ratings, legacy_step, stored_weight
@@ -177,9 +177,9 @@ def legacy_drift(averages: DataFrame, events: DataFrame) -> DataFrame:
     Each legacy step depends on the rounding of the one before, so a movie's cycles are folded in
     order, from an array with one element per half hour.
     """
-    batches = F.sort_array(F.collect_list(F.struct("cycle", "rating_count", "cents_sum")))
+    batches = F.sort_array(F.collect_list(F.struct("cycle", "mean_cents", "rating_count")))
     per_movie = (
-        movie_totals(events, CYCLE.number("dumped_at").alias("cycle"))
+        with_mean_cents(movie_totals(events, CYCLE.number("dumped_at").alias("cycle")))
         .groupBy(MOVIE_KEY)
         .agg(
             batches.alias("batches"),
@@ -189,7 +189,7 @@ def legacy_drift(averages: DataFrame, events: DataFrame) -> DataFrame:
     )
 
     def merge_batch(average: Column, batch: Column) -> Column:
-        return legacy_step(average, F.col("cnt"), batch["rating_count"], batch["cents_sum"])
+        return legacy_step(average, F.col("cnt"), batch["mean_cents"], batch["rating_count"])
 
     replayed = F.aggregate("batches", decimal_to_cents(F.col("avg_rating")), merge_batch)
     movies = (

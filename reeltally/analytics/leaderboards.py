@@ -1,5 +1,7 @@
 """Other views of the catalogue than the official ranking."""
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,12 +32,11 @@ def shrunk_ranking(averages: DataFrame, prior_weight: int = RANKING_THRESHOLD) -
     Little-rated movies then stay near the middle by themselves, and no hard threshold is needed.
     """
     movies = averages.where((F.col("cnt") > 0) & in_range("avg_rating"))
-    weight = wide(F.col("cnt"))
-    cents = wide(decimal_to_cents(F.col("avg_rating"))) * weight
-    overall_cents = movies.agg(divide_half_up(F.sum(cents), F.sum(weight))).first()[0] or 0
-    padded_cents = cents + overall_cents * prior_weight
-    millionths = divide_half_up(padded_cents * 10_000, weight + prior_weight)
-    score = (millionths.cast("decimal(9,0)") / 1_000_000).cast("decimal(7,6)")
+    weight, cents = F.col("cnt"), decimal_to_cents(F.col("avg_rating"))
+    overall = divide_half_up(F.sum(wide(cents) * wide(weight)), F.sum(wide(weight)))
+    pull = ((movies.agg(overall).first()[0] or 0) - cents) * prior_weight
+    millionths = divide_half_up(pull * 10_000, weight + prior_weight, plus=cents * 10_000)
+    score = (millionths.cast("decimal(9,0)") * Decimal("0.000001")).cast("decimal(7,6)")
     scored = movies.select("movie_id", "avg_rating", "cnt", score.alias("score"))
     ranked = number_rows(scored, [F.desc("score"), "movie_id"], "score_rank")
     return ranked.withColumn("score_rank", F.col("score_rank").cast("int"))

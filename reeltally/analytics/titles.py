@@ -21,6 +21,7 @@ def duplicate_titles(averages: DataFrame) -> DataFrame:
     """Titles that several stored movies share up to case and white space, with a pooled average."""
     weight = F.when(F.isnotnull("avg_rating") & (F.col("cnt") > 0), wide(F.col("cnt")))
     cents = wide(decimal_to_cents(F.col("avg_rating"))) * weight
+    pooled = divide_half_up(F.col("pooled_cents"), F.col("pooled_cnt"))
     return (
         averages.groupBy(title_key().alias("title_key"))
         .agg(
@@ -28,9 +29,11 @@ def duplicate_titles(averages: DataFrame) -> DataFrame:
             F.count_distinct("release_year").alias("year_count"),
             F.min(_most_rated_first())["movie_id"].alias("main_movie_id"),
             F.coalesce(F.sum(weight).cast("long"), F.lit(0)).alias("pooled_cnt"),
-            cents_to_decimal(divide_half_up(F.sum(cents), F.sum(weight))).alias("pooled_rating"),
+            F.sum(cents).alias("pooled_cents"),
         )
         .where((F.col("title_key") != "") & (F.col("movie_count") > 1))
+        .withColumn("pooled_rating", cents_to_decimal(pooled))
+        .drop("pooled_cents")
     )
 
 

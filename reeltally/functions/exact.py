@@ -9,9 +9,12 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Up to this many ratings, the products in a variance fit in 64 bits.
+NARROW_COUNT = 2**20
+
 
 def wide(whole_number: Column) -> Column:
-    """Widen to 38 digits, so that products of counts and cents can't overflow."""
+    """Widen to 38 digits, where products of counts and cents can't overflow. Division is slow."""
     return whole_number.cast("decimal(38,0)")
 
 
@@ -20,27 +23,38 @@ def quotient(numerator: Column, denominator: Column) -> Column:
     return F.call_function("div", numerator, F.when(denominator > 0, denominator))
 
 
-def divide_half_up(numerator: Column, denominator: Column) -> Column:
-    """The nearest whole number to a fraction, with halves going away from zero."""
-    top, bottom = wide(numerator), wide(denominator)
-    return quotient(top * 2 + F.when(top < 0, -bottom).otherwise(bottom), bottom * 2)
+def divide_half_up(numerator: Column, denominator: Column, plus: Column | int = 0) -> Column:
+    """The whole number nearest to ``plus`` and a fraction, with halves going away from zero.
+
+    Nothing is doubled or multiplied, so 64-bit inputs can't overflow. Null unless the denominator
+    is positive.
+    """
+    rest = F.pmod(numerator, F.when(denominator > 0, denominator))
+    lower = quotient(numerator - rest, denominator) + plus
+    lead = rest - (denominator - rest)
+    return lower + ((lead > 0) | ((lead == 0) & (lower >= 0))).cast("long")
 
 
 def scaled_deviation(count: Column, total: Column, squares: Column) -> Column:
     """``count`` times the summed squared deviations of whole numbers from their mean."""
-    return wide(count) * wide(squares) - wide(total) * wide(total)
+    return count * squares - total * total
 
 
 def sample_std_half_up(count: Column, total: Column, squares: Column) -> Column:
-    """The sample standard deviation of whole numbers, to the nearest whole number.
+    """The sample standard deviation of ratings in cents, to the nearest cent.
 
     Rounding s half up needs only the whole part of 2s, which is the integer square root of the
     whole part of four variances. So no inexact value decides a half. Null for fewer than two.
     """
-    four_variances = quotient(
-        scaled_deviation(count, total, squares) * 4, wide(count) * wide(count - 1)
+
+    def four_variances(n: Column, *sums: Column) -> Column:
+        return quotient(scaled_deviation(n, *sums) * 4, n * (n - 1))
+
+    narrow, widened = (count, total, squares), map(wide, (count, total, squares))
+    whole = F.when(count <= NARROW_COUNT, four_variances(*narrow)).otherwise(
+        four_variances(*widened)
     )
-    return F.shiftright(F.floor(F.sqrt(four_variances)) + 1, 1)
+    return F.shiftright(F.floor(F.sqrt(whole)) + 1, 1)
 
 
 def decimal_to_cents(value: Column) -> Column:

@@ -19,23 +19,28 @@ TOTALS = ["rating_count", "cents_sum", "cents_squares"]
 STAR_COLUMNS = [f"stars_{number}" for number in STARS]
 
 
-def rating_totals(ratings: DataFrame, *keys: Column | str) -> DataFrame:
-    """The ``TOTALS`` of each group's valid ratings. A group without any has count 0, null sums."""
-    cents = F.col("_cents")
+def rating_totals(ratings: DataFrame, *keys: Column | str, copies: str | None = None) -> DataFrame:
+    """The ``TOTALS`` of each group's valid ratings. A group without any has count 0, null sums.
+
+    If a row stands for several equal ratings, ``copies`` names the column with their number.
+    """
+    cents, times = F.col("_cents"), F.col(copies) if copies else F.lit(1)
     return (
         ratings.withColumn("_cents", rating_cents())
         .groupBy(*keys)
         .agg(
-            F.count(cents).alias("rating_count"),
-            F.sum(cents).alias("cents_sum"),
-            F.sum(cents * cents).alias("cents_squares"),
+            F.sum(F.when(cents.isNotNull(), times).otherwise(0)).alias("rating_count"),
+            F.sum(cents * times).alias("cents_sum"),
+            F.sum(cents * cents * times).alias("cents_squares"),
         )
     )
 
 
-def movie_totals(ratings: DataFrame, *further_keys: Column | str) -> DataFrame:
+def movie_totals(
+    ratings: DataFrame, *further_keys: Column | str, copies: str | None = None
+) -> DataFrame:
     """The ``TOTALS`` of each movie id and title that has a valid rating."""
-    return rating_totals(ratings.where(is_usable()), *MOVIE_KEY, *further_keys)
+    return rating_totals(ratings.where(is_usable()), *MOVIE_KEY, *further_keys, copies=copies)
 
 
 def add_totals(totals: DataFrame, *keys: str) -> DataFrame:
@@ -43,6 +48,11 @@ def add_totals(totals: DataFrame, *keys: str) -> DataFrame:
     return totals.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in TOTALS])
 
 
+def with_mean_cents(totals: DataFrame) -> DataFrame:
+    """Add ``mean_cents``, the mean rating to the nearest cent."""
+    return totals.withColumn("mean_cents", divide_half_up(F.col("cents_sum"), F.col("rating_count")))
+
+
 def with_rounded_stats(totals: DataFrame) -> DataFrame:
     """Add ``mean_rating`` and ``std_rating``, exact and rounded half up to two decimals."""
     count, total, squares = map(F.col, TOTALS)

@@ -1,8 +1,11 @@
 """Folding rating totals into the stored running averages, and taking them out again.
 
-Beside the two-decimal average, the state carries ``total_cents``, the exact sum of all ratings
-behind it. A merge only adds to that sum and to the count, so any split of the ratings into
-batches, in any order, ends in the same averages.
+Beside the two-decimal average, the state carries ``spare_cents``: what rounding left over, so that
+all ratings behind the average add up to exactly ``avg_rating * cnt`` plus that. Nothing is ever
+lost, so any split of the ratings into batches, in any order, ends in the same averages.
+
+A merge moves the average by the batch's excess over it, spread over the new count. That equals the
+count-weighted mean, but never multiplies by the stored count, so it stays within 64 bits.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -16,12 +19,12 @@ from reeltally.functions.exact import (
     wide,
 )
 from reeltally.functions.ratings import in_range
-from reeltally.operators.aggregate import MOVIE_KEY, TOTALS
+from reeltally.operators.aggregate import MOVIE_KEY, TOTALS, with_mean_cents
 from reeltally.operators.joins import lookup_join
 from reeltally.rules import MAX_RATING, MIN_RATING, TITLE_WIDTH
 from reeltally.schemas import AVERAGES
 
-STATE_COLUMNS = [*AVERAGES.names, "total_cents"]
+STATE_COLUMNS = [*AVERAGES.names, "spare_cents"]
 
 
 def stored_weight() -> Column:
@@ -29,29 +32,20 @@ def stored_weight() -> Column:
     return F.greatest("cnt", F.lit(0))
 
 
-def with_exact_total(averages: DataFrame) -> DataFrame:
-    """Add ``total_cents`` where it is missing. It is null if ratings exist but their mean is lost."""
-    if "total_cents" in averages.columns:
+def with_spare_cents(averages: DataFrame) -> DataFrame:
+    """Add ``spare_cents`` to averages that come from outside, taking them to be exact."""
+    if "spare_cents" in averages.columns:
         return averages
-    total = wide(decimal_to_cents(F.col("avg_rating"))) * wide(F.col("cnt"))
-    return averages.withColumn("total_cents", F.when(F.col("cnt") > 0, total).otherwise(0))
+    return averages.withColumn("spare_cents", F.lit(0).cast("long"))
 
 
 def add_ratings(movies: DataFrame, count: Column, cents: Column) -> DataFrame:
     """Give each stored row ``count`` more ratings that add up to ``cents``.
 
-    Rows whose ``count`` is null or zero stay exactly as they are.
+    Rows whose ``count`` is null or zero stay exactly as they are. An average that is null although
+    ratings stand behind it stays null.
     """
-    new_count = stored_weight() + count
-    new_total = F.col("total_cents") + wide(cents)
-    changes = {
-        "avg_rating": cents_to_decimal(divide_half_up(new_total, new_count)),
-        "cnt": new_count,
-        "total_cents": new_total,
-    }
-    return with_exact_total(movies).withColumns(
-        {name: F.when(count > 0, value).otherwise(F.col(name)) for name, value in changes.items()}
-    )
+    return _keep_outcome(_with_outcome(movies, count, cents), count > 0)
 
 
 def merge_totals(averages: DataFrame, totals: DataFrame) -> DataFrame:
@@ -73,20 +67,14 @@ def upsert_totals(averages: DataFrame, totals: DataFrame) -> DataFrame:
         F.min(candidate)["title"].alias("usual_title"),
     )
     is_new = F.col("stored").isNull()
+    title = F.when(is_new, F.col("usual_title")).otherwise(F.col("title"))
     outcome = (
         F.when(is_new, "inserted").when(F.col("rating_count") > 0, "updated").otherwise("kept")
     )
     movies = (
-        with_exact_total(averages)
-        .withColumn("stored", F.lit(True))
+        averages.withColumn("stored", F.lit(True))
         .join(by_id, "movie_id", "full")
-        .withColumns(
-            {
-                "title": F.when(is_new, F.col("usual_title")).otherwise(F.col("title")),
-                "total_cents": F.when(is_new, 0).otherwise(F.col("total_cents")),
-                "outcome": outcome,
-            }
-        )
+        .withColumns({"title": title, "outcome": outcome})
     )
     merged = add_ratings(movies, F.col("rating_count"), F.col("cents_sum"))
     return merged.select(*STATE_COLUMNS, "outcome")
@@ -98,45 +86,30 @@ def retract_totals(averages: DataFrame, totals: DataFrame) -> DataFrame:
     ``retracted`` is a movie's number of such ratings, null without any. ``refused`` marks movies
     left unchanged because no rating, or no valid average, would remain.
     """
-    new_count = F.when(F.col("cnt") > F.col("rating_count"), F.col("cnt") - F.col("rating_count"))
-    new_total = F.col("total_cents") - wide(F.col("cents_sum"))
-    possible = F.col("new_cents").between(100 * MIN_RATING, 100 * MAX_RATING)
-    changes = {
-        "avg_rating": cents_to_decimal(F.col("new_cents")),
-        "cnt": new_count,
-        "total_cents": new_total,
-    }
-    return (
-        with_exact_total(averages)
-        .join(totals, MOVIE_KEY, "left")
-        .withColumn("new_cents", divide_half_up(new_total, new_count))
-        .withColumns(
-            {name: F.when(possible, new).otherwise(F.col(name)) for name, new in changes.items()}
-        )
-        .select(
-            *STATE_COLUMNS,
-            F.col("rating_count").alias("retracted"),
-            (F.col("rating_count").isNotNull() & ~possible.eqNullSafe(True)).alias("refused"),
-        )
+    count = F.col("rating_count")
+    possible = F.col("_new_cents").between(100 * MIN_RATING, 100 * MAX_RATING).eqNullSafe(True)
+    movies = (
+        _with_outcome(averages.join(totals, MOVIE_KEY, "left"), -count, -F.col("cents_sum"))
+        .withColumn("refused", count.isNotNull() & ~possible)
+        .withColumn("retracted", count)
     )
+    return _keep_outcome(movies, possible).select(*STATE_COLUMNS, "retracted", "refused")
 
 
-def legacy_step(average: Column, weight: Column, count: Column, cents: Column) -> Column:
-    """One merge as the old system did it, in cents: the batch mean is rounded before weighting."""
-    mean = divide_half_up(cents, count)
-    total = wide(average) * wide(weight) + wide(mean) * wide(count)
-    return divide_half_up(total, wide(weight) + wide(count))
+def legacy_step(average: Column, weight: Column, mean: Column, count: Column) -> Column:
+    """One merge as the old system did it, in cents, given the batch's already rounded ``mean``."""
+    return divide_half_up((mean - average) * count, weight + count, plus=average)
 
 
 def merge_totals_legacy(averages: DataFrame, totals: DataFrame) -> DataFrame:
     """The rated movies as the old system would leave them, with ``cnt`` not growing."""
-    count, cents = F.col("rating_count"), F.col("cents_sum")
+    count, mean = F.col("rating_count"), F.col("mean_cents")
     weight = F.when(F.col("cnt") >= 0, F.col("cnt"))
-    merged = legacy_step(decimal_to_cents(F.col("avg_rating")), weight, count, cents)
-    return averages.join(totals, MOVIE_KEY).select(
+    merged = legacy_step(decimal_to_cents(F.col("avg_rating")), weight, mean, count)
+    return averages.join(with_mean_cents(totals), MOVIE_KEY).select(
         "movie_id",
         "rating_count",
-        cents_to_decimal(divide_half_up(cents, count)).alias("mean_rating"),
+        cents_to_decimal(mean).alias("mean_rating"),
         (weight + count).alias("new_count"),
         cents_to_decimal(merged).alias("avg_rating"),
         "cnt",
@@ -157,7 +130,7 @@ def merge_totals_with_spread(averages: DataFrame, totals: DataFrame) -> DataFram
     batch_mean = cents / count / 100
     deviations = (
         (weight - 1) * old_std**2
-        + scaled_deviation(count, cents, squares).cast("double") / count / 100**2
+        + scaled_deviation(wide(count), wide(cents), wide(squares)).cast("double") / count / 100**2
         + (old_mean - batch_mean) ** 2 * weight * count / new_count
     )
     return averages.join(totals, MOVIE_KEY).select(
@@ -194,3 +167,31 @@ def unmergeable(ratings: DataFrame, averages: DataFrame) -> DataFrame:
         .select(*ratings.columns, reason.alias("reason"), "stored_title")
         .where(F.col("reason").isNotNull())
     )
+
+
+def _with_outcome(movies: DataFrame, count: Column, cents: Column) -> DataFrame:
+    """Work out each row's new average and count, which are null if no rating would remain."""
+    has_ratings = F.col("cnt") > 0
+    old_cents = F.when(has_ratings, decimal_to_cents(F.col("avg_rating"))).otherwise(0)
+    spare = F.when(has_ratings, F.col("spare_cents")).otherwise(0)
+    old, excess, new_count = map(F.col, ("_old_cents", "_excess", "_new_count"))
+    return (
+        with_spare_cents(movies)
+        .withColumns({"_old_cents": old_cents, "_new_count": stored_weight() + count})
+        .withColumn("_excess", spare + cents - old * count)
+        .withColumn("_new_cents", divide_half_up(excess, new_count, plus=old))
+    )
+
+
+def _keep_outcome(movies: DataFrame, condition: Column) -> DataFrame:
+    """Store the result of ``_with_outcome`` in the rows that meet the condition."""
+    working = ("_old_cents", "_new_cents", "_excess", "_new_count")
+    old, new, excess, new_count = map(F.col, working)
+    changes = {
+        "avg_rating": cents_to_decimal(new),
+        "cnt": new_count,
+        "spare_cents": excess - (new - old) * new_count,
+    }
+    return movies.withColumns(
+        {name: F.when(condition, value).otherwise(F.col(name)) for name, value in changes.items()}
+    ).drop(*working)

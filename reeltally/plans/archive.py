@@ -1,8 +1,8 @@
 """The long-term archive of ratings: every event once, filed under the day on which it was sent."""
 
-from datetime import date
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
@@ -28,31 +28,32 @@ class RatingArchive:
         """All archived events. A filter on ``sent_day`` reads only that day's files."""
         return self.folder.spark.read.schema(ARCHIVED_EVENTS).parquet(self.folder.path)
 
-    def load_day(self, events: DataFrame, dump_day: date) -> None:
-        """Add the events dumped on one UTC day that the archive doesn't hold yet.
+    def load(self, events: DataFrame) -> None:
+        """Add the events that the archive doesn't hold yet, each as it was first dumped.
 
-        Late rows become further files of their earlier day. Loading a day again adds only what is
+        Late rows become further files of their earlier day. Loading events again adds only what is
         missing, so it also repairs a load that failed halfway. A redelivery needn't carry the same
         ``sent_at``, so ids are looked up in all days, but only within the new ids' range.
         """
-        day = F.unix_date(F.lit(dump_day))
-        dumped_at = F.col("dumped_at")
-        dumped = events.where((dumped_at >= DAY.start(day)) & (dumped_at < DAY.start(day + 1)))
-        lowest, highest = dumped.agg(F.min("event_id"), F.max("event_id")).first()
+        lowest, highest = events.agg(F.min("event_id"), F.max("event_id")).first()
         archived = self.read().where(F.col("event_id").between(lowest, highest))
         (
-            first_deliveries(dumped.select(RATING_EVENTS.names))
+            first_deliveries(events.select(RATING_EVENTS.names))
             .join(archived, "event_id", "left_anti")
             .withColumn("sent_day", utc_day(F.coalesce("sent_at", "dumped_at")))
-            # Nearly all rows share one day; rebalancing splits it and gathers the stragglers.
+            # Most rows share a day; rebalancing splits it and gathers the stragglers.
             .hint("rebalance", "sent_day")
             .write.parquet(self.folder.path, mode="append", partitionBy="sent_day")
         )
 
-    def load(self, events: DataFrame) -> None:
-        """Load all days of ``events``, oldest first."""
-        for (dump_day,) in sorted(events.select(utc_day("dumped_at")).distinct().collect()):
-            self.load_day(events, dump_day)
+    def load_day(self, events: DataFrame, dump_day: date) -> None:
+        """The daily load: the events dumped on one UTC day. Days must come in order."""
+        start, end = _midnight(dump_day), _midnight(dump_day + timedelta(days=1))
+        self.load(events.where((F.col("dumped_at") >= start) & (F.col("dumped_at") < end)))
+
+    def backfill(self, events: DataFrame, before: date) -> None:
+        """Leave what the daily loads before a day would leave, with one pass instead of one a day."""
+        self.load(events.where(F.col("dumped_at") < _midnight(before)))
 
     def summary(self) -> DataFrame:
         """Per day: its events, their movies, how many came on a later day, and their rating sum."""
@@ -69,7 +70,15 @@ class RatingArchive:
 
 
 def compact_rating_archive(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Load the rating events into an archive day by day, and summarise what it then holds."""
+    """Backfill an archive with the rating events, load their last day, and summarise it."""
     archive = RatingArchive(spark, output_path(spark, out, "archive"))
-    archive.load(read_table(spark, data_dir, "rating_events"))
+    events = read_table(spark, data_dir, "rating_events")
+    last_day = events.agg(utc_day(F.max("dumped_at"))).first()[0]
+    if last_day:
+        archive.backfill(events, before=last_day)
+        archive.load_day(events, last_day)
     return archive.summary()
+
+
+def _midnight(day: date) -> Column:
+    return DAY.start(F.unix_date(F.lit(day)))

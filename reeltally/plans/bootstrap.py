@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reeltally import schemas
 from reeltally.frames import conform
-from reeltally.operators.merge import STATE_COLUMNS, with_exact_total
+from reeltally.operators.merge import STATE_COLUMNS, with_spare_cents
 from reeltally.operators.reports import BEST, leading_rows, ranked_movies
 from reeltally.plans import state
 from reeltally.sources.bulk_files import POSITION, load_averages, load_ranks
@@ -51,7 +51,7 @@ def with_export(averages: DataFrame, export: DataFrame) -> DataFrame:
     """The averages with an export's new movies and corrected facts, and each row's ``outcome``."""
 
     def packed(movies: DataFrame, name: str) -> DataFrame:
-        return with_exact_total(movies).select("movie_id", F.struct(*STATE_COLUMNS).alias(name))
+        return with_spare_cents(movies).select("movie_id", F.struct(*STATE_COLUMNS).alias(name))
 
     stored, exported = F.col("stored"), F.col("exported")
     values = {name: F.coalesce(stored, exported)[name] for name in STATE_COLUMNS}

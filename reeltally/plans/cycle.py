@@ -12,12 +12,11 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reeltally.frames import cached
 from reeltally.functions.clock import LABEL_FORMAT
 from reeltally.operators.merge import unmergeable
 from reeltally.plans import state
 from reeltally.rules import CYCLE_SECONDS, DEFAULT_POLICY, RankingPolicy
-from reeltally.sources.dump_folder import DumpFolder, files_read
+from reeltally.sources.dump_folder import DumpFolder, tally_dumps
 from reeltally.sources.spool import Spool
 from reeltally.sources.tables import read_table
 from reeltally.storage.folders import Folder
@@ -34,17 +33,15 @@ _LAST_LABEL = "last_cycle_label"
 def merge_dumps(draft: Draft, dumps: DumpFolder) -> None:
     """Fold the files that the draft doesn't contain yet into its averages.
 
-    The files are parsed once. The same records feed the averages, the quarantine and the manifest,
-    so a file is recorded exactly if its ratings were counted.
+    Every record that doesn't count goes to quarantine, with its reason and its number of copies.
     """
     applied = state.read_manifest(draft) if state.MANIFEST in draft.tables else None
-    averages = draft.read(state.AVERAGES)
-    with cached(dumps.read(applied)) as records:
-        state.merge_ratings(draft, records)
-        reason = F.when(F.col("status") != "ok", F.col("status")).otherwise(F.col("reason"))
-        rejects = unmergeable(records, averages).withColumn("reason", reason)
-        draft.append(REJECTED_RECORDS, rejects.drop("status", "byte_count"))
-        draft.append(state.MANIFEST, files_read(records))
+    tally = tally_dumps(dumps.read(applied))
+    reason = F.when(F.col("status") != "ok", F.col("status")).otherwise(F.col("reason"))
+    rejects = unmergeable(tally.records, draft.read(state.AVERAGES)).withColumn("reason", reason)
+    draft.append(REJECTED_RECORDS, rejects.drop("status"))
+    state.merge_ratings(draft, tally.records, copies="copies")
+    draft.append(state.MANIFEST, tally.files)
 
 
 def current_cycle_label() -> str:

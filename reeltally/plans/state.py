@@ -37,7 +37,7 @@ def scratch_state(spark: SparkSession, data_dir: str, *names: str) -> SnapshotSt
 
 
 def read_averages(state: Snapshot) -> DataFrame:
-    """The stored averages, without the exact totals behind them."""
+    """The stored averages, without what rounding left over."""
     return state.read(AVERAGES).select(schemas.AVERAGES.names)
 
 
@@ -57,9 +57,9 @@ def read_standings(state: Snapshot) -> DataFrame:
     return standings(read_averages(state), ranks if _is_unique(state) else one_rank_per_movie(ranks))
 
 
-def merge_ratings(draft: Draft, ratings: DataFrame) -> None:
+def merge_ratings(draft: Draft, ratings: DataFrame, copies: str | None = None) -> None:
     """Fold the valid, matching ones among ``ratings`` into the draft's averages."""
-    draft.replace(AVERAGES, merge_totals(draft.read(AVERAGES), movie_totals(ratings)))
+    draft.replace(AVERAGES, merge_totals(draft.read(AVERAGES), movie_totals(ratings, copies=copies)))
 
 
 def unique_ranks(draft: Draft) -> DataFrame:

@@ -1,6 +1,8 @@
 """The folder in which dump files wait for the next update cycle."""
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -65,7 +67,7 @@ class DumpFolder:
             F.isnull("bytes_read") | (F.col("bytes_read") == F.col("byte_count"))
         )
         released = self.files().join(committed, read_whole, "left_semi").select("file_name")
-        released = materialize(released)
+        released = materialize(released.distinct())
         released.write.text(OwnFolder(lists, "files").path)
         return released
 
@@ -86,11 +88,42 @@ class DumpFolder:
         )
 
     def _with_origin(self, scan: DataFrame) -> DataFrame:
-        origin = {"file_name": name_within(self.folder), "byte_count": F.col("_metadata.file_size")}
+        origin = {"file_name": self._file_name(), "byte_count": F.col("_metadata.file_size")}
         return scan.withColumns(origin).where(~is_hidden())
 
+    def _file_name(self) -> Column:
+        return name_within(self.folder)
+
+
+@dataclass(frozen=True)
+class DumpTally:
+    """What some dump files hold: their distinct ``records``, and manifest rows for the ``files``.
+
+    A record has its ``status``, ``movie_id``, ``title``, ``rating`` and number of ``copies``. One
+    that isn't ``ok`` also has its ``file_name``, and a malformed one its ``line_text``.
+    """
 
-def files_read(records: DataFrame) -> DataFrame:
-    """Manifest rows for the files that ``records`` of a dump folder came from."""
-    files = records.groupBy("file_name").agg(F.max("byte_count").alias("byte_count"))
-    return files.withColumn("applied_at", F.current_timestamp())
+    records: DataFrame
+    files: DataFrame
+
+
+def tally_dumps(records: DataFrame) -> DumpTally:
+    """Reduce the records of a dump folder to all that a merge needs, in a single pass.
+
+    Equal records collapse in the map tasks, so no raw line is cached or shuffled, and a movie with
+    a third of all ratings leaves a handful of rows. The files are noted in that same pass, so a
+    file is in the manifest exactly if its records were counted.
+    """
+    file_key = ["file_name", "byte_count"]
+    record_key = ["faulty_file", "status", "movie_id", "title", "rating", "line_text"]
+    tally = materialize(
+        records.withColumn("faulty_file", F.when(F.col("status") != "ok", F.col("file_name")))
+        .groupingSets([file_key, record_key], *file_key, *record_key)
+        .agg(F.count("*").alias("copies"))
+    )
+    counted = tally.where(F.isnotnull("status")).select(*record_key, "copies")
+    files = tally.where(F.isnull("status")).select(file_key)
+    return DumpTally(
+        counted.withColumnRenamed("faulty_file", "file_name"),
+        files.withColumn("applied_at", F.current_timestamp()),
+    )

@@ -1,4 +1,4 @@
-"""The JSON rating message: ``{"rating": 4.0, "old_rating": 3.52, "movie_id": 17, "title": "…"}``."""
+"""The JSON rating message: ``{"rating": 4.0, "old_rating": 3.52, "movie_id": 7, "title": "…"}``."""
 
 import uuid
 
@@ -8,18 +8,32 @@ from pyspark.sql.types import ArrayType, BooleanType, LongType, StringType, Vari
 
 from reeltally.frames import compute_once
 from reeltally.functions.ratings import in_range
-from reeltally.functions.text import parse_as, parse_finite
+from reeltally.functions.text import matches, parse_as, parse_finite
 from reeltally.schemas import RATINGS, layout
 
 # The members of a message, in the order in which they are published.
 MEMBERS = ["rating", "old_rating", "movie_id", "title"]
 
-# Spark's JSON reader stops after the first value and ignores whatever follows. So the payload is
+# Nearly all messages have this form: the members in order, short numbers and a title without
+# escapes. Their values are cut straight from the text, several times faster than parsing it.
+USUAL_PAYLOAD = (
+    r'\{"rating": ?[0-9]\.[0-9]{1,9}+, ?"old_rating": ?[0-9]\.[0-9]{1,9}+, ?'
+    r'"movie_id": ?[1-9][0-9]{0,17}+, ?"title": ?"[^"\\\x00-\x1f]*+"\}'
+)
+
+# Spark's JSON reader stops after the first value and ignores whatever follows. So a payload is
 # read as the first item of an array whose second item is a marker that no sender can know.
 _END_MARKER = f"end_{uuid.uuid4().hex}"
 
-# Members are declared as variants, which keep their JSON type: 7, 7.0 and "7" stay apart.
-_MESSAGE = layout(**dict.fromkeys(MEMBERS, VariantType()), **{_END_MARKER: BooleanType()})
+# Numbers are read as text, since they may come as such. The title is read as a variant, which
+# keeps its JSON type, so that 1984 and "1984" stay apart.
+_MESSAGE = layout(
+    rating=StringType(),
+    old_rating=StringType(),
+    movie_id=StringType(),
+    title=VariantType(),
+    **{_END_MARKER: BooleanType()},
+)
 _ENVELOPE = layout(items=ArrayType(_MESSAGE), unreadable=StringType())
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -46,26 +60,47 @@ def decode_messages(records: DataFrame) -> DataFrame:
 
     No payload raises an error. Works on batch and streaming frames.
     """
-    wrapped = F.concat(F.lit('{"items":['), "payload", F.lit(f',{{"{_END_MARKER}":true}}]}}'))
-    parsed = compute_once(records, _json=F.from_json(wrapped, _ENVELOPE, _STRICT))
-
-    message, marker = F.get("_json.items", 0), F.get("_json.items", 1)[_END_MARKER]
-    text = {name: message[name].try_cast("string") for name in MEMBERS}
-    id_is_whole = F.schema_of_variant(message["movie_id"]).isin("BIGINT", "STRING")
-    absent = [message[name].isNull() | F.is_variant_null(message[name]) for name in MEMBERS]
-    typed = compute_once(
-        parsed,
-        _broken=F.isnotnull("_json.unreadable") | message.isNull() | marker.isNull(),
-        _incomplete=F.greatest(*absent),
-        movie_id=F.when(id_is_whole, parse_as(text["movie_id"], LongType())),
-        title=F.when(F.schema_of_variant(message["title"]) == "STRING", text["title"]),
-        rating=parse_finite(text["rating"]),
-        old_rating=parse_finite(text["old_rating"]),
-    )
+    payload = F.coalesce("payload", F.lit(""))
+    wrapped = F.concat(F.lit('{"items":['), payload, F.lit(f',{{"{_END_MARKER}":true}}]}}'))
+    json = F.when(~matches(payload, USUAL_PAYLOAD), F.from_json(wrapped, _ENVELOPE, _STRICT))
+    message = F.when(F.isnull("_json"), _cut_out(F.col("payload"))).otherwise(_parsed("_json"))
+    decoded = compute_once(compute_once(records, _json=json), _message=message)
+
     reason = (
-        F.when(F.col("_broken"), "not_json")
-        .when(F.col("_incomplete"), "missing_field")
+        F.when(F.isnotnull("fault"), F.col("fault"))
         .when(F.greatest(*map(F.isnull, MEMBERS)), "bad_type")
         .when(~in_range(), "out_of_range")
     )
-    return typed.select(*records.columns, *RATINGS.names, reason.alias("reason"))
+    return decoded.select(*records.columns, "_message.*").select(
+        *records.columns, *RATINGS.names, reason.alias("reason")
+    )
+
+
+def _cut_out(payload: Column) -> Column:
+    """The values of a payload that matches ``USUAL_PAYLOAD``."""
+
+    def number(position: int) -> Column:
+        return F.substring_index(F.substring_index(payload, ",", position), ":", -1)
+
+    return F.struct(
+        number(1).cast("double").alias("rating"),
+        number(2).cast("double").alias("old_rating"),
+        number(3).cast("long").alias("movie_id"),
+        F.substring_index(F.substring_index(payload, '"', -2), '"', 1).alias("title"),
+        F.lit(None).cast("string").alias("fault"),
+    )
+
+
+def _parsed(envelope: str) -> Column:
+    """The values in a parsed envelope, null where wrongly typed, and any graver ``fault``."""
+    message, marker = F.get(f"{envelope}.items", 0), F.get(f"{envelope}.items", 1)[_END_MARKER]
+    title = message["title"]
+    broken = F.isnotnull(f"{envelope}.unreadable") | message.isNull() | marker.isNull()
+    incomplete = F.greatest(*[message[name].isNull() for name in MEMBERS], F.is_variant_null(title))
+    return F.struct(
+        parse_finite(message["rating"]).alias("rating"),
+        parse_finite(message["old_rating"]).alias("old_rating"),
+        parse_as(message["movie_id"], LongType()).alias("movie_id"),
+        F.when(F.schema_of_variant(title) == "STRING", title.try_cast("string")).alias("title"),
+        F.when(broken, "not_json").when(incomplete, "missing_field").alias("fault"),
+    )

@@ -4,26 +4,38 @@ import uuid
 from collections.abc import Iterator
 from contextlib import suppress
 from functools import partial
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 from urllib.parse import quote
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow.fs import FileSystem, FileType
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reeltally.frames import empty_frame
+from reeltally.functions.exact import quotient
+from reeltally.functions.text import matches
 from reeltally.sources.dump_folder import DumpFolder
 from reeltally.storage.folders import Folder
 from reeltally.storage.scratch import materialize, scratch_folder
 
-RESTORED_FILES = "file_name string, line_count bigint"
+# A longer file is restored in pieces of this many lines, so that no task writes all of a huge one.
+PIECE_LINES = 250_000
+
+_PLAIN_NAME = r"[\w.-]+\.csv"
+_STORED_FILES = "stored_name string, line_count bigint"
+
+Batches = Iterator[pa.RecordBatch]
 
 
 class Spool(DumpFolder):
     """A dump folder in new scratch space. Draining it deletes files, but only ones it wrote.
 
-    Files are written, checked and deleted by tasks, so their number doesn't matter.
+    A file is stored under its own name. Further pieces of a long file, and files whose names could
+    trouble a file system, are stored as ``<percent-encoded name>~<piece>``, and still count as the
+    original file. Files are written, checked and deleted by tasks, so their number doesn't matter.
     """
 
     def __init__(self, spark: SparkSession):
@@ -32,63 +44,89 @@ class Spool(DumpFolder):
         super().__init__(spark, home / "dumps")
         self.folder.create()
         self._home = home.path
-        self._restored = empty_frame(spark, RESTORED_FILES)
+        self._stored = empty_frame(spark, _STORED_FILES)
 
     def restore(self, lines: DataFrame) -> None:
-        """Turn a table of ``FILE_LINES`` back into files, each appearing only when complete."""
+        """Turn a table of ``FILE_LINES`` back into files. Read the folder only once this is done."""
+        piece = quotient(F.col("line_no") - 1, F.lit(PIECE_LINES)).alias("piece")
         in_file_order = (
-            lines.repartition("file_name")
-            .sortWithinPartitions("file_name", "line_no")
-            .select("file_name", "line_text")
+            lines.select("*", piece)
+            .repartition("file_name", "piece")
+            .sortWithinPartitions("file_name", "piece", "line_no")
+            .select(_stored_name().alias("stored_name"), F.concat("line_text", F.lit("\n")))
         )
-        written = in_file_order.mapInArrow(partial(_write_files, self._home), RESTORED_FILES)
-        self._restored = self._restored.union(materialize(written))
+        written = in_file_order.mapInArrow(partial(_write_files, self._home), _STORED_FILES)
+        self._stored = self._stored.union(materialize(written))
 
     def inventory(self) -> DataFrame:
         """Every file restored so far, its ``line_count``, and whether it is ``still_there`` now."""
-        schema = f"{RESTORED_FILES}, still_there boolean"
-        return materialize(self._restored.mapInArrow(partial(_look_for_files, self._home), schema))
+        look = partial(_look_for_files, self._home)
+        found = materialize(self._stored.mapInArrow(look, f"{_STORED_FILES}, found boolean"))
+        return found.groupBy(_original_name("stored_name").alias("file_name")).agg(
+            F.sum("line_count").alias("line_count"), F.bool_or("found").alias("still_there")
+        )
 
     def drain(self, manifest: DataFrame, lists: Folder) -> DataFrame:
         """Release the committed files and delete them. A file that is already gone is no error."""
         released = super().drain(manifest, lists)
-        own_files = self._restored.join(released, "file_name", "left_semi")
-        own_files.mapInArrow(partial(_delete_files, self._home), RESTORED_FILES).count()
+        is_released = _original_name("stored_name") == F.col("file_name")
+        own_files = self._stored.join(released, is_released, "left_semi")
+        deleting = own_files.mapInArrow(partial(_delete_files, self._home), _STORED_FILES)
+        deleting.write.format("noop").mode("append").save()
         return released
 
+    def _file_name(self) -> Column:
+        return _original_name(super()._file_name())
+
+
+def _stored_name() -> Column:
+    name, piece = F.col("file_name"), F.col("piece")
+    encoded = F.concat_ws("~", F.url_encode(name), piece)
+    return F.when((piece == 0) & matches(name, _PLAIN_NAME), name).otherwise(encoded)
+
+
+def _original_name(stored_name: Column | str) -> Column:
+    return F.try_url_decode(F.substring_index(stored_name, "~", 1))
+
 
 def _open(home: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(quote(home.replace("s3a://", "s3://", 1), safe="/:@"))
 
 
-def _write_files(home: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _runs_of_lines(batches: Batches) -> Iterator[tuple[str, pa.Array]]:
+    """Cut batches of (stored name, line) wherever the name changes."""
+    for names, lines in (batch.columns for batch in batches):
+        runs = pc.run_end_encode(names)
+        bounds = pairwise([0, *runs.run_ends.to_pylist()])
+        for name, (start, end) in zip(runs.values.to_pylist(), bounds):
+            yield name, lines[start:end]
+
+
+def _write_files(home: str, batches: Batches) -> Batches:
     files, root = _open(home)
-    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-    for name, lines in groupby(rows, key=itemgetter(0)):
-        if "/" in name or name in ("", ".", ".."):
-            raise ValueError(f"{name!r} is not a plain file name")
-        unfinished = f"{root}/unfinished/{uuid.uuid4().hex}"
-        line_count = 0
-        with files.open_output_stream(unfinished, buffer_size=1 << 20) as stream:
-            for _, text in lines:
-                stream.write(f"{text}\n".encode())
-                line_count += 1
+    for name, runs in groupby(_runs_of_lines(batches), key=itemgetter(0)):
+        unfinished, line_count = f"{root}/unfinished/{uuid.uuid4().hex}", 0
+        with files.open_output_stream(unfinished) as stream:
+            for _, lines in runs:
+                as_one_list = pa.ListArray.from_arrays([0, len(lines)], lines)
+                stream.write(pc.binary_join(as_one_list, pa.scalar("", lines.type))[0].as_buffer())
+                line_count += len(lines)
         files.move(unfinished, f"{root}/dumps/{name}")
-        yield pa.record_batch({"file_name": [name], "line_count": [line_count]})
+        yield pa.record_batch({"stored_name": [name], "line_count": [line_count]})
 
 
-def _look_for_files(home: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _look_for_files(home: str, batches: Batches) -> Batches:
     files, root = _open(home)
     for batch in batches:
-        paths = [f"{root}/dumps/{name}" for name in batch["file_name"].to_pylist()]
+        paths = [f"{root}/dumps/{name}" for name in batch["stored_name"].to_pylist()]
         found = [info.type == FileType.File for info in files.get_file_info(paths)]
-        yield batch.append_column("still_there", pa.array(found, pa.bool_()))
+        yield batch.append_column("found", pa.array(found, pa.bool_()))
 
 
-def _delete_files(home: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _delete_files(home: str, batches: Batches) -> Batches:
     files, root = _open(home)
     for batch in batches:
-        for name in batch["file_name"].to_pylist():
+        for name in batch["stored_name"].to_pylist():
             with suppress(FileNotFoundError):
                 files.delete_file(f"{root}/dumps/{name}")
         yield batch

@@ -4,17 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reeltally.frames import cached
 from reeltally.functions.ratings import is_usable
 from reeltally.operators.aggregate import MOVIE_KEY, add_totals, movie_totals, with_rounded_stats
 from reeltally.plans import state
 from reeltally.plans.cycle import PROCESSED_LISTS
-from reeltally.sources.dump_folder import DumpFolder, files_read
+from reeltally.sources.dump_folder import DumpFolder, tally_dumps
 from reeltally.sources.spool import Spool
 from reeltally.sources.tables import read_table
 from reeltally.storage.scratch import scratch_store
 from reeltally.storage.snapshots import Draft, Snapshot, SnapshotStore
-from reeltally.streaming.replay import arrival_slices
 from reeltally.streaming.runner import start_batches
 
 TOTALS = "dump_totals"
@@ -34,13 +32,13 @@ def start_dump_watcher(
     """
 
     def absorb(draft: Draft, records: DataFrame) -> None:
-        with cached(records):
-            rated = records.select("movie_id").distinct()
-            before = draft.read(TOTALS, TOTALS_SCHEMA).join(rated, "movie_id", "left_semi")
-            totals = add_totals(movie_totals(records).unionByName(before), *MOVIE_KEY)
-            draft.upsert(TOTALS, totals, key=MOVIE_KEY)
-            draft.append(UNCOUNTED_RECORDS, records.where(~is_usable()).drop("byte_count"))
-            draft.append(state.MANIFEST, files_read(records))
+        tally = tally_dumps(records)
+        rated = tally.records.select("movie_id").distinct()
+        before = draft.read(TOTALS, TOTALS_SCHEMA).join(rated, "movie_id", "left_semi")
+        arrived = movie_totals(tally.records, copies="copies")
+        draft.upsert(TOTALS, add_totals(arrived.unionByName(before), *MOVIE_KEY), key=MOVIE_KEY)
+        draft.append(UNCOUNTED_RECORDS, tally.records.where(~is_usable()))
+        draft.append(state.MANIFEST, tally.files)
 
     def drain(current: Snapshot) -> None:
         dumps.drain(state.read_manifest(current), store.root.child(PROCESSED_LISTS))
@@ -55,9 +53,12 @@ def read_dump_stats(current: Snapshot) -> DataFrame:
 
 
 def stream_dump_folder(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Restore the dump files in groups, restarting the watcher for each; return its statistics."""
+    """Restore half the dump files, then the rest, restarting the watcher; return its statistics."""
+    lines, arrival = read_table(spark, data_dir, "dump_lines"), F.xxhash64("file_name")
+    names = lines.select("file_name").distinct()
+    middle = names.agg(F.percentile_approx(arrival, 0.5)).first()[0] or 0
     spool, store = Spool(spark), scratch_store(spark, "stream")
-    for files in arrival_slices(read_table(spark, data_dir, "dump_lines"), F.hash("file_name")):
-        spool.restore(files)
+    for half in (arrival <= middle, arrival > middle):
+        spool.restore(lines.where(half))
         start_dump_watcher(spool, store).awaitTermination()
     return read_dump_stats(store.latest())

@@ -1,8 +1,7 @@
 """Feeding a stored table through a streaming job, to backfill the job's tables or to try it out."""
 
 import math
-from collections.abc import Callable
-from itertools import pairwise
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,8 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 from reeltally.storage.scratch import scratch_folder, scratch_store
 from reeltally.storage.snapshots import Snapshot, SnapshotStore
 
-MIN_SLICES = 2
+# A table is replayed in slices of about this many rows, as far as the limits on their number allow.
 SLICE_ROWS = 2_000_000_000
+MIN_SLICES, MAX_SLICES = 2, 256
 
 StartJob = Callable[[DataFrame, SnapshotStore], StreamingQuery]
 
@@ -22,19 +22,27 @@ def replay(
 ) -> Snapshot:
     """Run a job over all rows of a table, by default in a new store; return the final version.
 
-    The rows arrive in slices of rising ``arrival``, a whole number that is never null. The job is
-    started for each slice and resumes from its checkpoint, as it would under a scheduler.
+    The rows arrive in slices of rising ``arrival``, a whole number that is never null. One pass
+    writes all slices, which then enter the watched folder one by one. The job is started for each
+    and resumes from its checkpoint, as it would under a scheduler.
     """
     spark = table.sparkSession
     store = store or scratch_store(spark, "stream")
-    inbox = scratch_folder(spark, "inbox")
+    staging = scratch_folder(spark, "replay")
+    waiting, inbox = staging.child("waiting"), staging.child("inbox")
     try:
-        for rows in arrival_slices(table, arrival):
-            rows.write.parquet(inbox.path, mode="append")
-            stream = spark.readStream.schema(table.schema).parquet(inbox.path)
-            start_job(stream, store).awaitTermination()
+        with_slice(table, arrival).write.parquet(waiting.path, partitionBy="slice")
+        numbers = sorted(int(n.removeprefix("slice=")) for n in waiting.names() if "=" in n)
+        if not numbers:
+            # The job still gets one batch, in which it creates its tables.
+            table.write.parquet(waiting / "slice=0")
+        inbox.create()
+        reader = spark.readStream.schema(table.schema).option("recursiveFileLookup", True)
+        for number in numbers or [0]:
+            staging.rename(f"waiting/slice={number}", f"inbox/{number}")
+            start_job(reader.parquet(inbox.path), store).awaitTermination()
     finally:
-        inbox.remove()
+        staging.remove()
     return store.latest()
 
 
@@ -50,10 +58,21 @@ def replay_topic(
     return replay(records, F.col("msg_offset"), start_job, store)
 
 
-def arrival_slices(table: DataFrame, arrival: Column) -> list[DataFrame]:
-    """Cut a table into consecutive ranges of ``arrival`` of similar size. Every row is in one."""
-    slices = max(MIN_SLICES, math.ceil(table.count() / SLICE_ROWS))
-    quantiles = F.percentile_approx(arrival, [n / slices for n in range(1, slices)], 100 * slices)
-    cuts = sorted(set(table.agg(quantiles).first()[0] or []))
-    beyond = [F.lit(True), *(arrival > cut for cut in cuts), F.lit(False)]
-    return [table.where(after_start & ~after_end) for after_start, after_end in pairwise(beyond)]
+def with_slice(table: DataFrame, arrival: Column) -> DataFrame:
+    """Add ``slice``, which numbers consecutive ranges of ``arrival`` of similar size."""
+    grid = [n / MAX_SLICES for n in range(MAX_SLICES)]
+    quantiles = F.percentile_approx(arrival, grid, 4 * MAX_SLICES)
+    rows, marks = table.agg(F.count("*"), quantiles).first()
+    slices = min(max(math.ceil(rows / SLICE_ROWS), MIN_SLICES), MAX_SLICES)
+    cuts = {marks[n * MAX_SLICES // slices] for n in range(1, slices)} if rows else ()
+    return table.withColumn("slice", _cuts_passed(arrival, sorted(cuts)))
+
+
+def _cuts_passed(value: Column, cuts: Sequence[int], before: int = 0) -> Column:
+    """How many of the sorted cuts lie below a value, by binary search."""
+    if not cuts:
+        return F.lit(before)
+    middle = len(cuts) // 2
+    lower = _cuts_passed(value, cuts[:middle], before)
+    upper = _cuts_passed(value, cuts[middle + 1 :], before + middle + 1)
+    return F.when(value <= cuts[middle], lower).otherwise(upper)

@@ -31,7 +31,8 @@ AFTER = [(1, Decimal("3.67"), 12, 0, 1), (2, Decimal("3.60"), 10, 1, -1)]
 @pytest.fixture
 def small_dir(make_data):
     # The damaged dump lines are made up for the test.
-    waiting = ['1,"A",4.0,3.5', '1,"A",5.0,3.5', '1,"a",1.0,3.5', '9,"Z",1.0,1', '1,"A",7,1', "cut"]
+    lost = ['1,"a",1.0,3.5', '9,"Z",1.0,1', '9,"Z",1.0,2', '1,"A",7,1', "cut"]
+    waiting = ['1,"A",4.0,3.5', '1,"A",5.0,3.5', *lost]
     return make_data(
         avg_ratings=[movie(1, "A"), movie(2, 'B, "b"', avg="3.60", year=None)],
         movie_ranks=[(1, 1, 0), (1, 4, 0), (2, 0, 0)],
@@ -61,12 +62,12 @@ def test_a_cycle_writes_state_quarantine_and_reports(new_run, seeded):
     assert_rows(state.read_manifest(final).select("file_name"), [("old.csv",), ("waiting.csv",)])
     assert_rows(final.read(state.SURPLUS_RANKS), [(1, 4, 0, 1, "repeated_id")])
     assert_rows(
-        final.read(cycle.REJECTED_RECORDS).select("reason", "movie_id", "line_text"),
+        final.read(cycle.REJECTED_RECORDS).select("reason", "movie_id", "line_text", "copies"),
         [
-            ("title_mismatch", 1, None),
-            ("unknown_movie", 9, None),
-            ("out_of_range", 1, None),
-            ("malformed", None, "cut"),
+            ("title_mismatch", 1, None, 1),
+            ("unknown_movie", 9, None, 2),
+            ("out_of_range", 1, None, 1),
+            ("malformed", None, "cut", 1),
         ],
     )
     assert run.dumps.folder.names() == []
@@ -155,7 +156,7 @@ def test_setting_up_again_never_resets_a_live_state(seeded, frame):
 def test_applying_an_export_again_changes_no_value(seeded, frame):
     lines = frame(file_lines("a.csv", "header", "1,Renamed,1,1,1,", "bad"), schemas.FILE_LINES)
     for outcome in ("updated", "unchanged"):
-        averages = bootstrap.apply_export(seeded, lines).read(state.AVERAGES).drop("total_cents")
+        averages = bootstrap.apply_export(seeded, lines).read(state.AVERAGES).drop("spare_cents")
         assert_rows(averages.where("movie_id = 1"), [(*movie(1, "Renamed"), outcome)])
 
 
@@ -163,12 +164,21 @@ def test_the_archive_takes_late_rows_and_ignores_repeats(spark, frame, tmp_path)
     on_time, late = event(1), event(2, dumped=at(days=1))
     events = frame([on_time, late, event(1, sent=None, dumped=at(days=1))], schemas.RATING_EVENTS)
     archive = RatingArchive(spark, str(tmp_path))
-    archive.load(events)
-    archive.load_day(events, at(days=1).date())
+    for day in (0, 1, 1, 0):
+        archive.load_day(events, at(days=day).date())
     assert_rows(spark.read.parquet(str(tmp_path / "sent_day=2024-03-01")), [on_time, late])
     assert archive.read().count() == 2
 
 
+def test_a_backfill_equals_daily_loads(spark, awkward_dir, tmp_path):
+    events = read_table(spark, awkward_dir, "rating_events")
+    daily, at_once = (RatingArchive(spark, str(tmp_path / name)) for name in ("daily", "at once"))
+    for day in range(3):
+        daily.load_day(events, at(days=day).date())
+    at_once.backfill(events, before=at(days=3).date())
+    assert_rows(at_once.read(), daily.read())
+
+
 def test_exporting_again_replaces_only_the_labels_exported(spark, frame, tmp_path):
     export = DumpExport(spark, str(tmp_path))
     first = [event(1, title="first"), event(2, title="first", dumped=at(30))] * 3

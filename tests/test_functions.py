@@ -24,6 +24,13 @@ def test_division_takes_halves_away_from_zero(frame):
     assert_rows(result, [(a, b, nearest(Decimal(a) / b)) for a, b in fractions])
 
 
+def test_a_half_goes_away_from_zero_by_the_sign_of_the_whole_sum(frame):
+    cases = [(plus, top) for plus in range(-3, 4) for top in (-3, -1, 1, 3)]
+    rounded = divide_half_up(F.col("top"), F.lit(2), plus=F.col("plus"))
+    result = frame(cases, "plus long, top long").select("*", rounded)
+    assert_rows(result, [(plus, top, nearest(plus + Decimal(top) / 2)) for plus, top in cases])
+
+
 def test_division_by_nothing_is_null(frame):
     fractions = frame([(1, 0), (1, -1), (1, None), (None, 1)], "a long, b long")
     assert_rows(fractions.select(divide_half_up(F.col("a"), F.col("b"))), [(None,)] * 4)
@@ -34,6 +41,7 @@ def test_standard_deviation_is_exact_at_halves(frame):
     exactly_a_half = [[0, 0, 0, 1], [0, 0, 0, 535]]
     samples = exactly_a_half + [draw.choices(range(501), k=draw.randint(2, 6)) for _ in range(300)]
     totals = [(len(s), sum(s), sum(x * x for x in s)) for s in samples]
+    totals += [(n * 10**k, t * 10**k, q * 10**k) for n, t, q in totals[:20] for k in (5, 6, 12)]
     std = sample_std_half_up(F.col("n"), F.col("total"), F.col("squares"))
     expected = [
         (n, total, squares, nearest((Decimal(n * squares - total**2) / (n * (n - 1))).sqrt()))

@@ -1,6 +1,6 @@
 import random
 from collections import Counter
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal
 from itertools import accumulate, product
 
 import pytest
@@ -58,6 +58,26 @@ def test_batches_too_small_to_move_the_average_still_add_up(frame, totals_of):
     assert seen == ["3.50", "3.51", "3.51"]
 
 
+def test_any_split_into_batches_ends_in_the_exact_mean(frame):
+    draw = random.Random(8)
+    counts = [1, 2, 7, 5000, 2**40, 2**63 - 10**7]
+    stored = [(draw.randint(-999, 999), draw.choice(counts)) for _ in range(300)]
+    rows = [movie(n, avg=str(cents / 100), cnt=cnt) for n, (cents, cnt) in enumerate(stored)]
+    averages, exact = frame(rows, schemas.AVERAGES), [[c * cnt, cnt] for c, cnt in stored]
+    for _ in range(3):
+        sizes = [draw.choice([1, 3, 10**6]) for _ in stored]
+        batch = [(n, "T", size, draw.randint(0, 500 * size)) for n, size in enumerate(sizes)]
+        totals = frame(batch, "movie_id long, title string, rating_count long, cents_sum long")
+        averages = merge_totals(averages, totals)
+        for n, _, size, cents in batch:
+            exact[n] = [exact[n][0] + cents, exact[n][1] + size]
+    expected = [
+        (n, (Decimal(total) / cnt / 100).quantize(Decimal("0.01"), ROUND_HALF_UP), cnt)
+        for n, (total, cnt) in enumerate(exact)
+    ]
+    assert_rows(averages.select("movie_id", "avg_rating", "cnt"), expected)
+
+
 def test_retraction_undoes_a_merge_exactly(frame, totals_of):
     batch = totals_of(*[(1, 1.33)] * 999)
     merged = merge_totals(frame([movie(1, cnt=1)], schemas.AVERAGES), batch)

@@ -1,12 +1,12 @@
 import csv
 import json
 import random
+import re
 from pathlib import Path
 
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from reeltally import schemas
@@ -15,7 +15,7 @@ from reeltally.sources import dump_folder
 from reeltally.sources.bulk_files import load_averages, load_ranks
 from reeltally.sources.dump_folder import DumpFolder
 from reeltally.sources.dump_formats import read_lossless, write_lossless
-from reeltally.sources.messages import decode_messages, encode_payload
+from reeltally.sources.messages import USUAL_PAYLOAD, decode_messages, encode_payload
 from reeltally.sources.spool import Spool
 from reeltally.sources.text_files import read_numbered_lines
 from reeltally.sources.topics import FolderTopic, from_kafka, open_topic
@@ -71,6 +71,26 @@ def test_damaged_payloads_are_rejected_and_unusual_ones_accepted(frame):
     )
 
 
+def test_usual_payloads_decode_like_any_others(frame):
+    draw = random.Random(7)
+    numbers = ["0.0", "4.5", "5.000000001", "9.9", "2.6750000001", "4.", "04.0"]
+    ids = ["1", "9" * 18, "9" * 19, "0", "07", "-3"]
+    titles = ["", "a, b: c}", "é🎬", "tab\there", 'a\\"b', 'x", "title": "y', "\x7f"]
+    usual = [
+        '{{"rating":{0}{1},{0}"old_rating":{0}{2},{0}"movie_id":{0}{3},{0}"title":{0}"{4}"}}'.format(
+            *map(draw.choice, (["", " "], numbers, numbers, ids, titles))
+        )
+        for _ in range(600)
+    ]
+
+    def decoded(prefix: str):
+        payloads = frame([(n, prefix + text) for n, text in enumerate(usual)], "n int, payload string")
+        return decode_messages(payloads).drop("payload")
+
+    assert sum(bool(re.fullmatch(USUAL_PAYLOAD, text)) for text in usual) > 20
+    assert_rows(decoded(""), decoded(" "), tolerance=0)
+
+
 def test_published_messages_have_all_members_in_order_at_unique_positions(spark, frame, tmp_path):
     topic = FolderTopic(str(tmp_path / "topic"))
     scores = frame([(1, 3.2), (1, 3.2), (2, 1.0)], "movie_id long, rating double")
@@ -155,19 +175,36 @@ def test_a_given_folder_is_never_deleted_from(spark, frame, tmp_path):
 
 def test_a_spool_deletes_only_committed_files_that_it_wrote(spark, frame, tmp_path):
     spool = Spool(spark)
-    lines = [row for name in ("done", "waiting", "_hidden") for row in file_lines(name, "b", "a")]
+    restored = ("done.csv", "waiting.csv", "_hidden.csv")
+    lines = [row for name in restored for row in file_lines(name, "b", "a")]
     spool.restore(frame(lines[::-1], schemas.FILE_LINES))
-    spool.folder.write_text("foreign", "text")
-    names = ("done", "_hidden", "foreign", "gone", "../unfinished")
+    spool.folder.write_text("foreign.csv", "text")
+    names = ("done.csv", "_hidden.csv", "foreign.csv", "gone.csv", "../unfinished")
     manifest = frame([(name, None, at()) for name in names], schemas.MANIFEST)
     for _ in range(2):
         spool.drain(manifest, Folder(spark, str(tmp_path)))
-        assert spool.folder.names() == ["_hidden", "foreign", "waiting"]
-    assert spool.folder.read_text("waiting") == "b\na\n"
+        assert spool.folder.names() == ["_hidden.csv", "foreign.csv", "waiting.csv"]
+    assert spool.folder.read_text("waiting.csv") == "b\na\n"
 
 
-def test_a_spool_refuses_names_that_leave_its_folder(spark, frame):
+def test_any_name_stays_inside_a_spool_and_reads_back(spark, frame):
+    names = ["a/../../escaped", "12:30.csv", "plain.gz", "x._COPYING_", "a+b c~1%.csv", "*", ""]
     spool = Spool(spark)
-    with pytest.raises(PythonException, match="not a plain file name"):
-        spool.restore(frame(file_lines("../escaped", "text"), schemas.FILE_LINES))
+    spool.restore(frame([(name, 1, '1,"T",4,1') for name in names], schemas.FILE_LINES))
+    assert len(spool.folder.names()) == len(names)
     assert not (Path(spool.folder.path.removeprefix("file:")).parent / "escaped").exists()
+    assert_rows(spool.read().select("file_name", "status"), [(name, "ok") for name in names])
+
+
+def test_a_long_file_is_restored_in_pieces_and_still_counts_as_one(
+    spark, frame, tmp_path, monkeypatch
+):
+    monkeypatch.setattr("reeltally.sources.spool.PIECE_LINES", 10)
+    spool = Spool(spark)
+    spool.restore(frame(file_lines("long.csv", *['1,"T",4,1'] * 25), schemas.FILE_LINES))
+    assert spool.folder.names() == ["long.csv", "long.csv~1", "long.csv~2"]
+
+    tally = dump_folder.tally_dumps(spool.read())
+    assert_rows(tally.records, [(None, "ok", 1, "T", 4.0, None, 25)])
+    assert_rows(spool.drain(tally.files, Folder(spark, str(tmp_path))), [("long.csv",)])
+    assert_rows(spool.inventory(), [("long.csv", 25, False)])

@@ -22,6 +22,7 @@ from reeltally.streaming import (
     dump_watcher,
     ingest,
     replay,
+    runner,
     service,
     streaks,
     topic_monitors,
@@ -223,6 +224,11 @@ def test_the_watcher_deletes_files_only_after_their_commit(spark, store, frame,
 def test_slices_hold_every_row_once_and_in_order(spark, monkeypatch):
     monkeypatch.setattr(replay, "SLICE_ROWS", 200)
     table = spark.range(1000).withColumn("arrival", F.greatest("id", F.lit(300)))
-    slices = [[r.id for r in s.collect()] for s in replay.arrival_slices(table, F.col("arrival"))]
-    assert len(slices) >= 4
-    assert [number for rows in slices for number in rows] == list(range(1000))
+    seen = []
+
+    def recorder(stream, store):
+        return runner.start_batches(stream, store, lambda _, batch: seen.append(batch.collect()))
+
+    replay.replay(table, F.col("arrival"), recorder)
+    assert len(seen) >= 4
+    assert [row.id for batch in seen for row in sorted(batch)] == list(range(1000))
