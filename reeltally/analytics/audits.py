@@ -1,4 +1,4 @@
-"""Checks of the rank table, of incoming ratings and of the topic's completeness."""
+"""Checks of the stored tables, of incoming ratings and of the topic's completeness."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from reeltally.functions.ratings import in_range
 from reeltally.operators.offsets import distinct_messages, with_greatest_before
 from reeltally.operators.ordered import with_preceding
 from reeltally.operators.ranking import qualifies
-from reeltally.rules import RANKING_THRESHOLD, TITLE_WIDTH
+from reeltally.rules import MAX_RATING, MIN_RATING, RANKING_THRESHOLD, TITLE_WIDTH
 from reeltally.sources.tables import read_table, read_tables
 from reeltally.storage.scratch import materialize
 
@@ -20,6 +20,39 @@ AVERAGE_BITS = 11
 RANK_CHUNK_BITS = 14
 
 
+def catalogue_findings(averages: DataFrame) -> DataFrame:
+    """One row per movie id and ``finding`` in a table of averages. The findings are:
+
+    * ``repeated_id``: the id has several rows, so a merge would count its ratings several times;
+    * ``no_title``: the title is null, so no rating can ever match the movie;
+    * ``long_title``: the title is wider than the table allows;
+    * ``bad_count``: the count is null or negative, so the next merge discards the average;
+    * ``lost_average``: ratings are counted but their average is null, and will stay so;
+    * ``impossible_average`` and ``impossible_spread``: no valid ratings could give that value.
+    """
+    count, mean = F.col("cnt"), decimal_to_cents(F.col("avg_rating"))
+    spread = decimal_to_cents(F.col("rating_std"))
+    # The variance of values in a range is at most the product of their mean's distances from its
+    # ends (Bhatia and Davis, 2000). Both stored values get the benefit of a cent of rounding.
+    widest = (100 * MAX_RATING - mean + 1) * (mean - 100 * MIN_RATING + 1)
+    excess = (spread - 1) * (spread - 1) - widest
+    too_wide = in_range("avg_rating") & (count > 1) & (wide(excess) * wide(count - 1) > widest)
+    row_checks = {
+        "no_title": F.isnull("title"),
+        "long_title": F.length("title") > TITLE_WIDTH,
+        "bad_count": count.isNull() | (count < 0),
+        "lost_average": mean.isNull() & (count > 0),
+        "impossible_average": mean.isNotNull() & ~in_range("avg_rating"),
+        "impossible_spread": (spread < 0) | too_wide,
+    }
+    movies = averages.groupBy("movie_id").agg(
+        (F.count("*") > 1).alias("repeated_id"),
+        *[F.bool_or(applies).alias(name) for name, applies in row_checks.items()],
+    )
+    findings = _names_that_apply({name: F.col(name) for name in ["repeated_id", *row_checks]})
+    return movies.select(F.explode(findings).alias("finding"), "movie_id")
+
+
 def rank_findings(
     averages: DataFrame, ranks: DataFrame, threshold: int = RANKING_THRESHOLD
 ) -> DataFrame:
@@ -58,9 +91,8 @@ def rank_findings(
         "null_rank": F.col("lacks_rank"),
         "shared_rank": F.col("ranks_held") > F.col("ranks_held_alone"),
     }
-    findings = F.when(F.isnull("movie_id"), F.array(F.lit("null_id"))).otherwise(
-        F.array_compact(F.array(*[F.when(applies, name) for name, applies in checks.items()]))
-    )
+    null_id = F.array(F.lit("null_id"))
+    findings = F.when(F.isnull("movie_id"), null_id).otherwise(_names_that_apply(checks))
     return movies.select(F.explode(findings).alias("finding"), "movie_id", "rank_rows")
 
 
@@ -135,6 +167,11 @@ def missing_offsets(records: DataFrame) -> DataFrame:
     )
 
 
+def catalogue_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit the stored averages for values that are impossible or that would spoil a merge."""
+    return catalogue_findings(read_table(spark, data_dir, "avg_ratings"))
+
+
 def rank_table_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit the rank table for repeated keys, unknown movies, shared ranks and stale rows."""
     return rank_findings(*read_tables(spark, data_dir, "avg_ratings", "movie_ranks"))
@@ -155,6 +192,10 @@ def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return missing_offsets(read_table(spark, data_dir, "review_messages"))
 
 
+def _names_that_apply(checks: dict[str, Column]) -> Column:
+    return F.array_compact(F.array(*[F.when(applies, name) for name, applies in checks.items()]))
+
+
 def _pairs(count: Column) -> Column:
     return quotient(wide(count) * wide(count - 1), F.lit(2))
 

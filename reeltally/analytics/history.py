@@ -207,7 +207,7 @@ def legacy_drift(averages: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def average_history(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Write ``average_versions`` of a data folder as a history table."""
+    """Write the history of every movie's average, one version per cycle that rated it."""
     history = average_versions(*read_tables(spark, data_dir, "avg_ratings", "rating_events"))
     return write_table(history, output_path(spark, out, "history"))
 

@@ -146,6 +146,19 @@ ERA_ROLLUP = f"""
                     FROM {USABLE_EVENTS} GROUP BY ALL) USING (movie_id)
     GROUP BY ROLLUP (decade, release_year)"""
 
+CATALOGUE_FINDINGS = """
+    SELECT 'repeated_id' AS finding, movie_id FROM avg_ratings GROUP BY ALL HAVING count(*) > 1
+    UNION SELECT 'no_title', movie_id FROM avg_ratings WHERE title IS NULL
+    UNION SELECT 'long_title', movie_id FROM avg_ratings WHERE length(title) > 255
+    UNION SELECT 'bad_count', movie_id FROM avg_ratings WHERE (cnt >= 0) IS NOT TRUE
+    UNION SELECT 'lost_average', movie_id FROM avg_ratings WHERE avg_rating IS NULL AND cnt > 0
+    UNION SELECT 'impossible_average', movie_id FROM avg_ratings
+          WHERE avg_rating NOT BETWEEN 0 AND 5
+    UNION SELECT 'impossible_spread', movie_id FROM avg_ratings
+          WHERE rating_std < 0 OR avg_rating BETWEEN 0 AND 5 AND cnt > 1
+            AND (rating_std - 0.01) * (rating_std - 0.01) * (cnt::HUGEINT - 1)
+                > (5.01 - avg_rating) * (avg_rating + 0.01) * cnt::HUGEINT"""
+
 RANK_FINDINGS = """
     WITH named AS (SELECT * FROM movie_ranks WHERE movie_id IS NOT NULL),
     findings (finding, movie_id) AS (
@@ -201,8 +214,23 @@ MISSING_OFFSETS = """
     FROM review_messages WINDOW w AS (PARTITION BY topic_partition ORDER BY msg_offset)
     QUALIFY missing_count > 0"""
 
-DUPLICATE_TITLES = rf"""
-    SELECT trim(regexp_replace(lower(title), '[ \t\n\r]+', ' ', 'g'), ' ') AS title_key,
+
+def _title_key(title: str) -> str:
+    return rf"trim(regexp_replace(lower({title}), '[ \t\n\r]+', ' ', 'g'), ' ')"
+
+
+RECOVERED_AVERAGES = f"""
+    WITH repaired AS (
+        SELECT e.movie_id, a.title, rating, e.title <> a.title AS was_lost
+        FROM {USABLE_EVENTS} e JOIN avg_ratings a ON a.movie_id = e.movie_id
+        WHERE {_title_key("e.title")} = {_title_key("a.title")})
+    SELECT movie_id, recovered, strict.avg_rating AS strict_rating, lenient.avg_rating, lenient.cnt
+    FROM (SELECT movie_id, count(*) AS recovered FROM repaired WHERE was_lost GROUP BY ALL)
+         JOIN {merged("rating_events")} strict USING (movie_id)
+         JOIN {merged("repaired")} lenient USING (movie_id)"""
+
+DUPLICATE_TITLES = f"""
+    SELECT {_title_key("title")} AS title_key,
            count(*) AS movie_count, count(DISTINCT release_year) AS year_count,
            first(movie_id ORDER BY cnt DESC NULLS LAST, movie_id) AS main_movie_id,
            coalesce(sum(weight), 0)::BIGINT AS pooled_cnt,

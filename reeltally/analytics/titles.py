@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from reeltally.functions.exact import cents_to_decimal, decimal_to_cents, divide_half_up, wide
 from reeltally.functions.text import title_key
-from reeltally.operators.aggregate import MOVIE_KEY
+from reeltally.operators.aggregate import MOVIE_KEY, movie_totals
 from reeltally.operators.components import connected_components
 from reeltally.operators.joins import lookup_join
+from reeltally.operators.merge import add_ratings
 from reeltally.operators.nearest_text import nearest_within_two_edits
 from reeltally.rules import TITLE_WIDTH
 from reeltally.sources.tables import read_table, read_tables
@@ -92,6 +93,33 @@ def suggest_movies(averages: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
+def recovered_averages(averages: DataFrame, events: DataFrame) -> DataFrame:
+    """The movies that lose ratings to a title that is off only in case or white space.
+
+    Each has its number of such ratings, ``recovered``, its ``strict_rating`` after an ordinary
+    merge, and its ``avg_rating`` and ``cnt`` once those ratings count too.
+    """
+    stored = averages.withColumn("key", title_key()).withColumnRenamed("title", "stored_title")
+    sent = movie_totals(events).withColumn("key", title_key())
+    exact = F.col("title") == F.col("stored_title")
+    movies = (
+        lookup_join(sent, stored, ["movie_id", "key"])
+        .groupBy("movie_id", "avg_rating", "cnt")
+        .agg(
+            F.sum(F.when(exact, F.col("rating_count"))).alias("matched"),
+            F.sum(F.when(exact, F.col("cents_sum"))).alias("matched_cents"),
+            F.sum(F.when(~exact, F.col("rating_count"))).alias("recovered"),
+            F.sum(F.when(~exact, F.col("cents_sum"))).alias("recovered_cents"),
+        )
+        .where(F.col("recovered") > 0)
+    )
+    strict = add_ratings(movies, F.col("matched"), F.col("matched_cents"))
+    strict = strict.withColumn("strict_rating", F.col("avg_rating"))
+    return add_ratings(strict, F.col("recovered"), F.col("recovered_cents")).select(
+        "movie_id", "recovered", "strict_rating", "avg_rating", "cnt"
+    )
+
+
 def duplicate_catalogue_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the stored movies that share a title."""
     return duplicate_titles(read_table(spark, data_dir, "avg_ratings"))
@@ -107,6 +135,11 @@ def match_unknown_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     return suggest_movies(*read_tables(spark, data_dir, "avg_ratings", "rating_events"))
 
 
+def recover_mistitled_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the averages if ratings whose title is off only in case or white space counted too."""
+    return recovered_averages(*read_tables(spark, data_dir, "avg_ratings", "rating_events"))
+
+
 def _most_rated_first() -> Column:
     """Sorts by count descending, nulls last, then by id."""
     uncounted, rarity = F.isnull("cnt"), F.bitwise_not("cnt")

@@ -111,11 +111,14 @@ def show(spark: SparkSession, args: Namespace) -> None:
     store = _store(spark, args)
     current = store.latest()
     if args.table:
-        _deliver(current.read(args.table), args.out)
+        rows = current.read(args.table)
+        _deliver(rows.where(rows.movie_id.isin(args.movie)) if args.movie else rows, args.out)
         return
     print(f"version {current.version}")
-    print(*(f"table {name}" for name in sorted(current.tables)), sep="\n")
-    print(*(f"unused {path}" for path in store.unused_folders()), sep="\n")
+    for name in sorted(current.tables):
+        print(f"table {name}")
+    for path in store.unused_folders():
+        print(f"unused {path}")
 
 
 def run_job(spark: SparkSession, args: Namespace) -> None:
@@ -127,15 +130,15 @@ def run_job(spark: SparkSession, args: Namespace) -> None:
     _deliver(job(spark, args.data, **({"out": args.files} if writes_files else {})), args.out)
 
 
-def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command, and return the exit status."""
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Run one command, by default in a session of its own, and return the exit status."""
     args = _parser().parse_args(argv)
     if args.command == "jobs":
         for name, job in jobs.find_jobs().items():
             print(f"{name:30}{jobs.purpose(job)}")
         return 0
     try:
-        args.handler(build_session(args.master, dict(args.conf)), args)
+        args.handler(spark or build_session(args.master, dict(args.conf)), args)
     except RunInProgress as busy:
         print(busy, file=sys.stderr)
         return BUSY
@@ -176,6 +179,7 @@ _OPTIONS = {
     "batch": {"type": int, "required": True, "help": "the batch's number: 1, 2, 3, ..."},
     "first-run": {"action": "store_true", "help": "first create the table that counts batches"},
     "table": {"help": "the table to read"},
+    "movie": {"type": int, "action": "append", "help": "only the rows of this movie id"},
     "data": {"required": True, "help": "folder that holds the input tables as <name>.parquet"},
     "files": {"help": "where the job's own files go; by default to scratch space"},
     "out": {"help": "write the rows to this new Parquet folder instead of showing the first few"},
@@ -208,7 +212,7 @@ def _parser() -> argparse.ArgumentParser:
     command("announce", announce, "state", *_TOPIC, "every", *_POLICY)
     command("retract", retract, "state", "dumps")
     command("database", update_database, "events", "batch", "first-run", "threshold")
-    command("show", show, "state", "table", "out")
+    command("show", show, "state", "table", "movie", "out")
     run = command("run", run_job, "data", "files", "out")
     run.add_argument("job", choices=jobs.find_jobs(), metavar="JOB", help="a name from 'jobs'")
     commands.add_parser("jobs", help="List the jobs that run on a data folder.")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.frames import empty_frame
-from reeltally.operators.joins import lookup_join
+from reeltally.operators.joins import lookup_join, measure_bytes
 from reeltally.storage.scratch import materialize
 
 
@@ -18,18 +18,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Nodes are 64-bit integers. Loops are ignored, so a node with nothing but loops has no row.
     """
-    edges = materialize(_simplified(edges))
     steps = []
-    while not edges.isEmpty():
+    while True:
+        edges = materialize(_simplified(edges))
+        if edges.isEmpty():
+            break
         leaders = materialize(_choose_leaders(edges, seed=len(steps)))
-        edges = materialize(_simplified(_follow(_follow(edges, "a", leaders), "b", leaders)))
-        steps.append(leaders)
+        size = measure_bytes(leaders)
+        edges = _follow(_follow(edges, "a", leaders, size), "b", leaders, size)
+        steps.append((leaders, size))
 
     # Going backwards, each step's few nodes are resolved before the many of the step before it.
-    resolved = steps.pop() if steps else empty_frame(edges.sparkSession, "node long, leader long")
-    while steps:
-        resolved = materialize(_follow(steps.pop(), "leader", resolved))
-    return resolved.select("node", F.col("leader").alias("component"))
+    # Resolving only replaces values, so the sizes measured on the way in still hold.
+    resolved, resolved_size = empty_frame(edges.sparkSession, "node long, leader long"), 0
+    for leaders, size in reversed(steps):
+        resolved, resolved_size = _follow(leaders, "leader", resolved, resolved_size), size
+    return materialize(resolved.select("node", F.col("leader").alias("component")))
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
@@ -48,8 +52,8 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min_by("leader", "draw").alias("leader"))
 
 
-def _follow(frame: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
+def _follow(frame: DataFrame, column: str, leaders: DataFrame, leaders_bytes: int) -> DataFrame:
     """Replace the nodes in ``column`` by their leaders, where they have one."""
     mapping = leaders.select(F.col("node").alias(column), F.col("leader").alias("_next"))
-    followed = lookup_join(frame, mapping, [column], "left")
+    followed = lookup_join(frame, mapping, [column], "left", leaders_bytes)
     return followed.withColumn(column, F.coalesce("_next", column)).drop("_next")

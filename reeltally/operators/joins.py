@@ -15,18 +15,32 @@ SLICE_ROWS = 100_000
 
 
 def lookup_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    table_bytes: int | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a flat ``table`` that is unique by ``keys``.
 
     The table is measured and broadcast if it is small; otherwise the hot keys are salted. ``how``
-    is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    is ``inner``, ``left``, ``left_semi`` or ``left_anti``. A caller that has ``measure_bytes`` of
+    the table already passes it as ``table_bytes``.
     """
-    if measure_bytes(table) <= BROADCAST_BYTES:
+    if (measure_bytes(table) if table_bytes is None else table_bytes) <= BROADCAST_BYTES:
         return rows.join(F.broadcast(table), list(keys), how)
     return salted_join(rows, table, keys, how)
 
 
+def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that equal a row of ``keys`` in its columns, where no key has very many rows.
+
+    The keys are measured. If they are few, the other rows are dropped without being shuffled.
+    """
+    small = measure_bytes(keys) <= BROADCAST_BYTES
+    return rows.join(F.broadcast(keys) if small else keys, keys.columns, "left_semi")
+
+
 def measure_bytes(table: DataFrame) -> int:
     """The size of a flat table's rows in memory: 16 bytes a value, plus all its text."""
     row_bytes = F.lit(16 * (len(table.columns) + 1)).cast("long")

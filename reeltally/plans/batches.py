@@ -71,7 +71,7 @@ def merge_ratings_with_spread(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_new_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the batch with ``upsert_batch``; return every movie and what happened to it."""
+    """Merge the batch by id alone and insert new movies; tell what happened to every movie."""
     store = state.scratch_state(spark, data_dir, state.AVERAGES)
     merged = upsert_batch(store, read_table(spark, data_dir, "rating_events"), batch_no=1)
     return merged.read(state.AVERAGES).select(*schemas.AVERAGES.names, "outcome")

@@ -92,7 +92,7 @@ def scan_dump_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dump_file_manifest(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Write the table of ``describe_files`` for the dump folder."""
+    """Write a table with each dump file's flush time, size, counts and time of application."""
     files = describe_files(
         read_table(spark, data_dir, "dump_lines"), read_table(spark, data_dir, "applied_files")
     )

@@ -14,6 +14,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Let Spark clear checkpoints that are out of use; endless streams would pile them up.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A cycle has more plans than the default 100, and would compile them all anew in every batch.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of each column expression dominates planning time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructType
 
 from reeltally.frames import conform
+from reeltally.storage.scratch import runs_in_one_process
 
 SETTINGS_PREFIX = "spark.reeltally.database"
 PASSWORD_VARIABLE = "REELTALLY_DATABASE_PASSWORD"
@@ -153,6 +154,11 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
 
     It is no server and opens no port, so only the tasks of a local session can reach it.
     """
+    if not runs_in_one_process(spark):
+        raise RuntimeError(
+            "executors in other processes can't reach an embedded database; "
+            f"use a local session, or a real database at {SETTINGS_PREFIX}.url"
+        )
     jvm = spark._jvm
     jvm.java.lang.System.getProperties().putIfAbsent(
         "derby.stream.error.method", "java.io.OutputStream.nullOutputStream"

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reeltally.frames import empty_frame
+from reeltally.operators.joins import rows_with_keys
 from reeltally.storage.folders import Folder, OwnFolder
 
 # This many parts of the same size class are merged, so a row is rewritten only a logarithmic
@@ -67,19 +68,38 @@ class Snapshot:
             raise KeyError(f"{self.store.root.path} has no table {name!r}")
         return empty_frame(self.store.spark, if_missing)
 
+    def look_up(self, name: str, keys: DataFrame, if_missing: StructType | str) -> DataFrame:
+        """The rows of an upserted table that match ``keys``, whose columns are part of its key.
+
+        The rows are picked before superseded ones are weeded out, so a small batch doesn't pay
+        for shuffling a large table.
+        """
+        if name not in self.tables:
+            return empty_frame(self.store.spark, if_missing)
+        return self._read_parts(self.tables[name], list(self.tables[name].parts), keys)
+
     def folders(self) -> set[str]:
         """The data folders that this version uses."""
         return {folder for table in self.tables.values() for folder in table.parts}
 
-    def _read_parts(self, table: Table, folders: list[str]) -> DataFrame:
+    def _read_parts(
+        self, table: Table, folders: list[str], keys: DataFrame | None = None
+    ) -> DataFrame:
         schema = StructType.fromJson(table.schema)
         reader = self.store.spark.read.schema(schema)
         paths = [folder if "/" in folder else self.store.data / folder for folder in folders]
-        if not table.key or len(paths) == 1:
-            return reader.parquet(*paths)
-        layers = [reader.parquet(path).withColumn("_age", F.lit(-n)) for n, path in enumerate(paths)]
-        newest = [F.min_by(c, "_age").alias(c) for c in schema.names if c not in table.key]
-        return reduce(DataFrame.union, layers).groupBy(table.key).agg(*newest).select(schema.names)
+        layered = bool(table.key) and len(paths) > 1
+        if layered:
+            layers = (reader.parquet(p).withColumn("_layer", F.lit(n)) for n, p in enumerate(paths))
+            rows = reduce(DataFrame.union, layers)
+        else:
+            rows = reader.parquet(*paths)
+        if keys is not None:
+            rows = rows_with_keys(rows, keys)
+        if layered:
+            newest = [F.max_by(c, "_layer").alias(c) for c in schema.names if c not in table.key]
+            rows = rows.groupBy(table.key).agg(*newest)
+        return rows.select(schema.names)
 
 
 class Draft(Snapshot):

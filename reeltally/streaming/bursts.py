@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from reeltally.functions.clock import MICROS, Period, micros_between
 from reeltally.functions.ratings import is_usable_and_timed
 from reeltally.sources.tables import read_table
+from reeltally.storage.scratch import materialize
 from reeltally.storage.snapshots import Draft, Snapshot, SnapshotStore
 from reeltally.streaming.replay import replay_events
 from reeltally.streaming.runner import start_batches
@@ -27,21 +28,29 @@ LONGEST_PAUSE = Period(5 * 60)
 BURST_RATINGS = 10
 
 
-def changed_sessions(ratings: DataFrame, stored: DataFrame, pause: Period) -> DataFrame:
-    """The sessions that new ratings start or extend, keyed by ``movie_id`` and ``first_sent``.
+def rating_cells(ratings: DataFrame, pause: Period) -> DataFrame:
+    """Ratings as sessions of their own, one per movie and stretch of time as long as the pause."""
+    return (
+        ratings.where(is_usable_and_timed())
+        .groupBy("movie_id", pause.number("sent_at").alias("cell"))
+        .agg(
+            F.min("sent_at").alias("first_sent"),
+            F.max("sent_at").alias("last_sent"),
+            F.count("*").alias("rating_count"),
+            F.sum("rating").alias("rating_sum"),
+        )
+        .drop("cell")
+    )
+
+
+def changed_sessions(cells: DataFrame, stored: DataFrame, pause: Period) -> DataFrame:
+    """The sessions that new cells start or extend, keyed by ``movie_id`` and ``first_sent``.
 
     A stored session that is swallowed by an earlier one comes back with a count of 0.
     """
     longest = pause.seconds * MICROS
-    timed = ratings.where(is_usable_and_timed())
-    cells = timed.groupBy("movie_id", pause.number("sent_at")).agg(
-        F.min("sent_at").alias("first_sent"),
-        F.max("sent_at").alias("last_sent"),
-        F.count("*").alias("rating_count"),
-        F.sum("rating").alias("rating_sum"),
-    )
-    spans = timed.groupBy("movie_id").agg(
-        F.min("sent_at").alias("earliest"), F.max("sent_at").alias("latest")
+    spans = cells.groupBy("movie_id").agg(
+        F.min("first_sent").alias("earliest"), F.max("last_sent").alias("latest")
     )
     within_reach = (
         stored.where(F.col("rating_count") > 0)
@@ -62,7 +71,9 @@ def start_burst_detector(
     """Keep the table ``rating_sessions`` current; ``read_bursts`` picks the bursts from it."""
 
     def advance(draft: Draft, batch: DataFrame) -> None:
-        changed = changed_sessions(batch, draft.read(SESSIONS, SESSIONS_SCHEMA), pause)
+        cells = materialize(rating_cells(batch, pause))
+        stored = draft.look_up(SESSIONS, cells.select("movie_id").distinct(), SESSIONS_SCHEMA)
+        changed = changed_sessions(cells, stored, pause)
         draft.upsert(SESSIONS, changed, key=["movie_id", "first_sent"])
 
     return start_batches(ratings, store, advance, interval)

@@ -34,7 +34,7 @@ def start_dump_watcher(
     def absorb(draft: Draft, records: DataFrame) -> None:
         tally = tally_dumps(records)
         rated = tally.records.select("movie_id").distinct()
-        before = draft.read(TOTALS, TOTALS_SCHEMA).join(rated, "movie_id", "left_semi")
+        before = draft.look_up(TOTALS, rated, TOTALS_SCHEMA)
         arrived = movie_totals(tally.records, copies="copies")
         draft.upsert(TOTALS, add_totals(arrived.unionByName(before), *MOVIE_KEY), key=MOVIE_KEY)
         draft.append(UNCOUNTED_RECORDS, tally.records.where(~is_usable()))

@@ -1,5 +1,6 @@
 """Connecting a stream to a snapshot store, so that every micro-batch takes effect exactly once."""
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -21,6 +22,9 @@ STATE_ON_DISK = {
 
 _QUERY_ID, _LAST_BATCH = "stream_query_id", "last_stream_batch"
 
+# Session settings are shared by all threads, so queries that borrow some start one at a time.
+_BORROWING_SETTINGS = threading.Lock()
+
 
 def start_batches(
     stream: DataFrame,
@@ -58,7 +62,7 @@ def start_updates(
             changed.count()
             apply_once(store, changed, batch_id, apply_batch)
 
-    with _unless_set(aggregation.sparkSession, STATE_ON_DISK):
+    with _BORROWING_SETTINGS, _unless_set(aggregation.sparkSession, STATE_ON_DISK):
         return _start(aggregation, "update", store, handle, interval)
 
 

@@ -35,17 +35,21 @@ RUN_CHUNK_BITS = 16
 _ARRIVAL = ["dumped_at", "event_id"]
 
 
-def advance_streaks(
-    ratings: DataFrame, progress: DataFrame, min_ratings: int = STREAK_RATINGS
-) -> tuple[DataFrame, DataFrame]:
-    """The alerts and the progress rows of the movies in a batch, given the progress before it."""
+def ordered_deliveries(ratings: DataFrame) -> DataFrame:
+    """Each delivery's number of ``lows`` and of other ratings, ``breaks``, in ordered chunks."""
     is_low = F.col("rating") <= LOW_RATING
-    deliveries = in_ordered_chunks(
+    deliveries = (
         ratings.where(is_usable())
         .groupBy("movie_id", *_ARRIVAL)
-        .agg(F.count_if(is_low).alias("lows"), F.count_if(~is_low).alias("breaks")),
-        ["movie_id", *_ARRIVAL],
+        .agg(F.count_if(is_low).alias("lows"), F.count_if(~is_low).alias("breaks"))
     )
+    return in_ordered_chunks(deliveries, ["movie_id", *_ARRIVAL])
+
+
+def advance_streaks(
+    deliveries: DataFrame, progress: DataFrame, min_ratings: int = STREAK_RATINGS
+) -> tuple[DataFrame, DataFrame]:
+    """The alerts and the progress rows of the movies in a batch, given the progress before it."""
     movies = deliveries.groupBy("movie_id").agg(F.sum("breaks").alias("open_run"))
     movies = materialize(movies.join(progress, "movie_id", "left").fillna(0, ["ended_streaks"]))
     runs = materialize(_runs(deliveries, movies))
@@ -70,7 +74,9 @@ def start_streak_alerts(
     """Keep the table ``low_rating_streaks`` current. An open streak's row changes as it grows."""
 
     def advance(draft: Draft, batch: DataFrame) -> None:
-        alerts, progress = advance_streaks(batch, draft.read(PROGRESS, PROGRESS_SCHEMA))
+        deliveries = ordered_deliveries(batch)
+        before = draft.look_up(PROGRESS, deliveries.select("movie_id").distinct(), PROGRESS_SCHEMA)
+        alerts, progress = advance_streaks(deliveries, before)
         draft.upsert(ALERTS, alerts, key=["movie_id", "streak_no"])
         draft.upsert(PROGRESS, progress, key=["movie_id"])
 

@@ -38,21 +38,21 @@ def start_deduplicator(
     Nothing may ever be forgotten, so the memory is a bit per message, where Spark's streaming
     ``dropDuplicates`` would keep a row. Copies within a batch collapse before the shuffle.
     """
-    word = F.shiftright("msg_offset", 6)
+    key, word = ["topic_partition", "word"], F.shiftright("msg_offset", 6)
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod("msg_offset", 64).cast("int"))
 
     def pass_on_new(draft: Draft, batch: DataFrame) -> None:
+        deliveries = batch.select(*TOPIC_RECORDS.names, word.alias("word"))
+        delivered = draft.look_up(DELIVERED, deliveries.select(key).distinct(), DELIVERED_SCHEMA)
         new = materialize(
-            batch.select(*TOPIC_RECORDS.names, word.alias("word"))
-            .distinct()
-            .join(draft.read(DELIVERED, DELIVERED_SCHEMA), ["topic_partition", "word"], "left")
+            deliveries.distinct()
+            .join(delivered, key, "left")
             .fillna(0, ["bits"])
             .where(F.col("bits").bitwiseAND(bit) == 0)
         )
         draft.append(MESSAGES, new.select(TOPIC_RECORDS.names))
-        words = new.groupBy("topic_partition", "word")
-        delivered = words.agg(F.bit_or(F.col("bits").bitwiseOR(bit)).alias("bits"))
-        draft.upsert(DELIVERED, delivered, key=["topic_partition", "word"])
+        bits = F.bit_or(F.col("bits").bitwiseOR(bit)).alias("bits")
+        draft.upsert(DELIVERED, new.groupBy(key).agg(bits), key)
 
     return start_batches(records, store, pass_on_new, interval)
 

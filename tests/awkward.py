@@ -179,6 +179,8 @@ def _rating(draw: random.Random, movies: list[tuple]) -> tuple:
         movie_id = draw.choice([None, 900, 901, 902])
     if draw.random() < 0.04:
         title = draw.choice([*TITLES, "y" * 256, "Coma, The", "PLAINS"])
+    elif title and movie_id in (6, 100, 102, 107) and draw.random() < 0.5:
+        title = f" {title.upper()}\t"
     rating, old = (draw.choice(BAD_RATINGS if draw.random() < 0.08 else RATINGS) for _ in range(2))
     return movie_id, title, rating, old
 

@@ -1,6 +1,7 @@
 """What the batch jobs write, and how they behave when stopped or repeated."""
 
 from decimal import Decimal
+from types import SimpleNamespace
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -224,6 +225,12 @@ def test_a_failed_transaction_changes_no_row(database):
     assert_rows(database_cycle.database_standings(database), BEFORE)
 
 
+def test_an_embedded_database_is_refused_on_a_cluster():
+    cluster = SimpleNamespace(sparkContext=SimpleNamespace(master="yarn"))
+    with pytest.raises(RuntimeError, match="can't reach"), embedded_database(cluster):
+        pass
+
+
 def test_database_settings_come_from_configuration_and_stay_secret(spark, set_conf, monkeypatch):
     with pytest.raises(ValueError, match="url"):
         Database.from_settings(spark)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reeltally import schemas
-from reeltally.analytics import movie_stats, sampling, sketches, titles
+from reeltally.analytics import audits, movie_stats, sampling, sketches, titles
 from reeltally.operators.sql import utc_day
 from reeltally.sources.tables import read_table
 from tests.support import (
@@ -160,6 +160,17 @@ def test_a_shift_of_exactly_three_standard_errors_is_no_alert(frame):
     assert_rows(alerts.select("movie_id", "z_score", "direction"), [(3, 3.003, "up")])
 
 
+def test_only_a_spread_that_no_ratings_can_have_is_impossible(frame):
+    # Ratings 0 and 5 have a sample deviation of 3.54; very many such pairs have one of 2.50.
+    spreads = [(2, "3.54"), (2, "3.57"), (10**6, "2.50"), (10**6, "2.53"), (1, "9.00")]
+    stored = [movie(n, avg="2.50", cnt=cnt, std=std) for n, (cnt, std) in enumerate(spreads)]
+    findings = audits.catalogue_findings(frame([*stored, movie(4, "x" * 256)], schemas.AVERAGES))
+    assert_rows(
+        findings,
+        [("impossible_spread", 1), ("impossible_spread", 3), ("repeated_id", 4), ("long_title", 4)],
+    )
+
+
 def test_suggested_movies_equal_a_comparison_of_all_pairs(spark, any_dir):
     unknown = """SELECT title, count(*) FROM rating_events ANTI JOIN avg_ratings USING (movie_id)
                  WHERE length(title) BETWEEN 5 AND 255 GROUP BY ALL"""

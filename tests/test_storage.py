@@ -78,6 +78,17 @@ def test_appends_and_upserts_survive_the_merging_of_parts(store, frame, monkeypa
     assert_rows(final.read("current"), dict(writes).items())
 
 
+@pytest.mark.parametrize("broadcast_bytes", [-1, 1000])
+def test_a_look_up_gives_the_newest_rows_of_its_keys(store, frame, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr("reeltally.operators.joins.BROADCAST_BYTES", broadcast_bytes)
+    draft, keys = store.begin(), frame([(1,), (2,), (9,)], "key int")
+    assert_rows(draft.look_up("t", keys, PAIRS), [])
+    draft.upsert("t", frame([(1, 1), (2, 2), (3, 3)], PAIRS), key=["key"])
+    assert_rows(draft.look_up("t", keys, PAIRS), [(1, 1), (2, 2)])
+    draft.upsert("t", frame([(2, None), (3, 0)], PAIRS), key=["key"])
+    assert_rows(draft.look_up("t", keys, PAIRS), [(1, 1), (2, None)])
+
+
 def test_a_table_keeps_its_layout(store, frame):
     draft = store.begin()
     draft.append("t", frame([(1, 1)], PAIRS))
