@@ -1,17 +1,37 @@
 """Finding the nearest text within two edits, exactly, without comparing all pairs.
 
-Two texts within two edits become equal when at most two characters are deleted from each (Mor
-and Fraenkel, 1982; Bocek, Hunt and Stiller, 2007). So both sides are expanded to the hashes of
-those shortened forms and joined on equality. Sharing a long phrase makes no candidate by itself,
-as it would with n-grams or blocking keys.
+Candidates come from equi-joins on two kinds of signature, and neither can miss a match.
+
+*Blocks.* A target is cut into six blocks. Two edits leave at least four of them intact, so a query
+must share a target's signature for some choice of two blocks to leave out. That takes the same few
+signatures for a text of any length, and settles most queries.
+
+*Deletions.* Texts made from one pattern, such as the episodes of a series, crowd into one block
+signature. They alone are expanded to every way of deleting up to two characters (Mor and Fraenkel,
+1982; Bocek, Hunt and Stiller, 2007), which costs more but bounds the candidates in any crowd.
 """
 
+from itertools import combinations, product
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.operators.joins import lookup_join
+from reeltally.functions.literals import array_literal
+from reeltally.operators.joins import lookup_join, measure_bytes
+from reeltally.storage.scratch import materialize
 
 MAX_EDITS = 2
+BLOCKS = 6
+
+# A block signature with more targets than this is resolved by deletions instead.
+CROWDED_TARGETS = 100
+
+# By how many characters the edits can make the two left-out blocks longer in the query.
+_GROWTHS = [
+    growths
+    for growths in product(range(-MAX_EDITS, MAX_EDITS + 1), repeat=2)
+    if sum(map(abs, growths)) <= MAX_EDITS
+]
 
 
 def nearest_within_two_edits(queries: DataFrame, targets: DataFrame) -> DataFrame:
@@ -20,45 +40,87 @@ def nearest_within_two_edits(queries: DataFrame, targets: DataFrame) -> DataFram
     ``targets`` has a ``text`` and an orderable ``choice``; among equally near targets the lowest
     choice wins. Queries without a target within two edits have no row.
     """
-    queries = queries.select("text").distinct()
+    queries = queries.select(F.col("text").alias("query")).distinct()
     targets = targets.groupBy("text").agg(F.min("choice").alias("choice"))
+    distance = F.levenshtein("query", "text", MAX_EDITS).alias("distance")
+    return (
+        _candidates(queries, targets)
+        .select("query", distance, "choice")
+        .where(F.col("distance") >= 0)
+        .groupBy(F.col("query").alias("text"))
+        .agg(F.min(F.struct("distance", "choice")).alias("best"))
+        .select("text", "best.*")
+    )
+
+
+def _candidates(queries: DataFrame, targets: DataFrame) -> DataFrame:
+    """Rows of ``query``, ``text`` and ``choice``, among which is every query's best target."""
+    asked = _block_signatures(queries, "query", _GROWTHS)
+    offered = _block_signatures(targets, "text", [(0, 0)])
+    sizes = offered.groupBy("signature").count()
+    crowded = materialize(sizes.where(F.col("count") > CROWDED_TARGETS).select("signature"))
+    crowded_bytes = measure_bytes(crowded)
+    if not crowded_bytes:
+        return _join_expanded(asked, offered, "signature").drop("signature")
+
+    def by_crowding(signatures: DataFrame, how: str) -> DataFrame:
+        return lookup_join(signatures, crowded, ["signature"], how, crowded_bytes)
+
+    apart = _join_expanded(
+        by_crowding(asked, "left_anti"), by_crowding(offered, "left_anti"), "signature"
+    )
+    in_crowds = _candidates_by_deletion(
+        by_crowding(asked, "left_semi").drop("signature").distinct(),
+        by_crowding(offered, "left_semi").drop("signature").distinct(),
+    )
+    return apart.drop("signature").unionByName(in_crowds)
+
+
+def _block_signatures(texts: DataFrame, column: str, growths: list[tuple[int, int]]) -> DataFrame:
+    """A ``signature`` per choice of two blocks to leave out, and per growth of those two blocks."""
+    cuts = [pair + growth for pair in combinations(range(BLOCKS), 2) for growth in growths]
+    first, second, first_growth, second_growth = (F.col("cut")[n] for n in range(4))
+    text, length = F.col(column), F.col("target_length")
 
-    length = F.length("text")
-    wanted_lengths = queries.select(
-        F.explode(F.sequence(length - MAX_EDITS, length + MAX_EDITS)).alias("length")
-    ).distinct()
-    targets = lookup_join(targets.withColumn("length", length), wanted_lengths, ["length"])
+    def before(block: Column) -> Column:
+        return (length * block / BLOCKS).cast("int")
 
-    # Targets that reach one form by deleting the same positions align with any query in the same
-    # way, so the best of them stands for all. That bounds a query's candidates by its length alone,
-    # however many near-identical targets there are.
-    query_forms = _shortened_forms(queries).select("form", F.col("text").alias("query"))
+    head = F.left(text, before(first))
+    middle = text.substr(before(first + 1) + first_growth + 1, before(second) - before(first + 1))
+    tail = F.substr(text, before(second + 1) + first_growth + second_growth + 1)
+    signature = F.xxhash64(length, first, second, head, middle, tail)
+    return (
+        _spread(texts, column)
+        .withColumn("cut", F.explode(array_literal(cuts, "array<int>")))
+        .withColumn("target_length", F.length(text) - first_growth - second_growth)
+        .select(*texts.columns, signature.alias("signature"))
+    )
+
+
+def _candidates_by_deletion(queries: DataFrame, targets: DataFrame) -> DataFrame:
+    """Pair the queries and targets that become equal when each loses up to two characters.
+
+    Targets that reach one form by deleting the same positions align with any query in the same
+    way, so the best of them stands for all. That bounds a query's candidates by its length alone,
+    however many near-identical targets there are.
+    """
+    query_forms = _shortened_forms(queries, "query").select("form", "query")
     representatives = (
-        _shortened_forms(targets)
+        _shortened_forms(targets, "text")
         .join(query_forms.select("form").distinct(), "form", "left_semi")
         .groupBy("form", "first_cut", "second_cut")
         .agg(F.min(F.struct("choice", "text")).alias("target"))
     )
-    distance = F.levenshtein("query", "target.text", MAX_EDITS).alias("distance")
-    return (
-        query_forms.join(representatives, "form")
-        .select(F.col("query").alias("text"), distance, "target.choice")
-        .where(F.col("distance") >= 0)
-        .groupBy("text")
-        .agg(F.min(F.struct("distance", "choice")).alias("best"))
-        .select("text", "best.*")
-    )
+    return _join_expanded(query_forms, representatives, "form").select("query", "target.*")
 
 
-def _shortened_forms(texts: DataFrame) -> DataFrame:
+def _shortened_forms(texts: DataFrame, column: str) -> DataFrame:
     """One row per way of deleting up to two characters. A cut at position 0 deletes nothing."""
     first, second = F.col("first_cut"), F.col("second_cut")
-    # The input is small beside what it expands to, so it is spread by count rather than by size.
-    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        texts.repartition(tasks, F.xxhash64("text"))
-        .withColumn("first_cut", F.explode(F.sequence(F.lit(0), F.length("text"))))
-        .withColumn("shorter", _without(F.col("text"), first))
+        _spread(texts, column)
+        .withColumn("first_cut", F.explode(F.sequence(F.lit(0), F.length(column))))
+        .withColumn("shorter", _without(F.col(column), first))
         .withColumn("second_cut", F.explode(F.sequence(F.lit(0), F.greatest(first - 1, F.lit(0)))))
         .withColumn("form", F.xxhash64(_without(F.col("shorter"), second)))
     )
@@ -66,3 +128,14 @@ def _shortened_forms(texts: DataFrame) -> DataFrame:
 
 def _without(text: Column, position: Column) -> Column:
     return F.concat(F.left(text, position - 1), F.substr(text, position + 1))
+
+
+def _join_expanded(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """A shuffle join. Spark would judge the sides by their unexpanded size, and broadcast one."""
+    return left.join(right.hint("merge"), key)
+
+
+def _spread(texts: DataFrame, column: str) -> DataFrame:
+    """Texts are small beside what they expand to, so they are spread by count, not by size."""
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return texts.repartition(tasks, F.xxhash64(column))

@@ -11,7 +11,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reeltally.frames import cached
+from reeltally.concurrency import together
 from reeltally.functions.clock import CYCLE
 from reeltally.operators.aggregate import MOVIE_KEY, add_totals, movie_totals
 from reeltally.operators.merge import merge_totals
@@ -21,7 +21,7 @@ from reeltally.rules import DEFAULT_POLICY, RankingPolicy
 from reeltally.sources.tables import read_table
 from reeltally.storage.folders import Folder
 from reeltally.storage.lease import single_run
-from reeltally.storage.scratch import output_path
+from reeltally.storage.scratch import materialize, output_path
 from reeltally.storage.snapshots import Draft, Snapshot, SnapshotStore
 
 LAST_CYCLE = "last_finished_cycle"
@@ -58,7 +58,8 @@ def run_scheduled_cycles(spark: SparkSession, data_dir: str, out: str | None = N
     """Catch up on all cycles of the rating events, and return the final standings."""
     store = state.scratch_state(spark, data_dir, state.AVERAGES, state.RANKS)
     output = Folder(spark, output_path(spark, out, "reports"))
-    return state.read_standings(catch_up(store, read_table(spark, data_dir, "rating_events"), output))
+    events = read_table(spark, data_dir, "rating_events")
+    return state.read_standings(catch_up(store, events, output))
 
 
 def _run_cycles(
@@ -66,11 +67,18 @@ def _run_cycles(
 ) -> Snapshot:
     averages, ranks = draft.read(state.AVERAGES), state.unique_ranks(draft)
     in_last_cycle = (CYCLE.number("dumped_at") == last).alias("in_last_cycle")
-    with cached(movie_totals(events, in_last_cycle)) as totals:
-        if first < last:
-            before_last = merge_totals(averages, totals.where(~F.col("in_last_cycle")))
-            ranks = rerank(ranks, before_last, policy.threshold, policy.insert_missing)
+    totals = materialize(movie_totals(events, in_last_cycle))
+
+    def ranks_before_last_cycle() -> DataFrame:
+        if first == last:
+            return ranks
+        merged = merge_totals(averages, totals.where(~F.col("in_last_cycle")))
+        return rerank(ranks, merged, policy.threshold, policy.insert_missing)
+
+    def merge_all_cycles() -> None:
         draft.replace(state.AVERAGES, merge_totals(averages, add_totals(totals, *MOVIE_KEY)))
-    state.update_ranks(draft, policy, previous=ranks)
+
+    previous, _ = together(draft.spark, ranks_before_last_cycle, merge_all_cycles)
+    state.update_ranks(draft, policy, previous)
     draft.notes[LAST_CYCLE] = datetime.fromtimestamp(last * CYCLE.seconds, UTC).isoformat()
     return draft.commit()

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally import schemas
+from reeltally.concurrency import together
 from reeltally.operators import merge
 from reeltally.operators.aggregate import MOVIE_KEY, movie_totals, rating_totals, with_rounded_stats
 from reeltally.plans import state
@@ -26,9 +27,12 @@ def upsert_batch(store: SnapshotStore, ratings: DataFrame, batch_no: int) -> Sna
     if _LAST_BATCH in draft.notes and batch_no <= draft.notes[_LAST_BATCH]:
         return store.latest()
     judged = ratings.withColumn("reason", merge.unusable_reason())
-    draft.append(UNUSABLE_RATINGS, judged.where(F.isnotnull("reason")))
     averages = merge.upsert_totals(draft.read(state.AVERAGES), movie_totals(ratings))
-    draft.replace(state.AVERAGES, averages)
+    together(
+        draft.spark,
+        lambda: draft.replace(state.AVERAGES, averages),
+        lambda: draft.append(UNUSABLE_RATINGS, judged.where(F.isnotnull("reason"))),
+    )
     draft.notes[_LAST_BATCH] = batch_no
     return draft.commit()
 

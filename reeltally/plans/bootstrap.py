@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally import schemas
+from reeltally.concurrency import together
 from reeltally.frames import conform
 from reeltally.operators.merge import STATE_COLUMNS, with_spare_cents
 from reeltally.operators.reports import BEST, leading_rows, ranked_movies
 from reeltally.plans import state
-from reeltally.sources.bulk_files import POSITION, load_averages, load_ranks
+from reeltally.sources.bulk_files import POSITION, BulkLoad, load_averages, load_ranks
 from reeltally.sources.tables import read_table
 from reeltally.storage.scratch import scratch_store
 from reeltally.storage.snapshots import Draft, Snapshot, SnapshotStore
@@ -23,16 +24,12 @@ CATALOGUE_FACTS = ("title", "release_year")
 
 def write_averages(draft: Draft, lines: DataFrame) -> DataFrame:
     """Load average files as the draft's averages, and quarantine the rejected lines."""
-    load = load_averages(lines)
-    draft.append(REJECTED_AVERAGE_LINES, load.rejects)
-    return draft.replace(state.AVERAGES, load.rows)
+    return _write_load(draft, load_averages(lines), state.AVERAGES, REJECTED_AVERAGE_LINES)
 
 
 def write_ranks(draft: Draft, lines: DataFrame, movies: DataFrame) -> DataFrame:
     """Load rank files as the draft's ranks, and quarantine bad lines and unknown movies."""
-    load = load_ranks(lines, movies)
-    draft.append(REJECTED_RANK_LINES, load.rejects)
-    return draft.replace(state.RANKS, load.rows)
+    return _write_load(draft, load_ranks(lines, movies), state.RANKS, REJECTED_RANK_LINES)
 
 
 def bootstrap(store: SnapshotStore, average_lines: DataFrame, rank_lines: DataFrame) -> Snapshot:
@@ -72,10 +69,9 @@ def with_export(averages: DataFrame, export: DataFrame) -> DataFrame:
 
 def apply_export(store: SnapshotStore, lines: DataFrame) -> Snapshot:
     """Upsert the average files of a catalogue export into the live averages, all or nothing."""
-    load = load_averages(lines)
-    draft = store.begin()
-    draft.append(REJECTED_AVERAGE_LINES, load.rejects)
-    draft.replace(state.AVERAGES, with_export(draft.read(state.AVERAGES), load.rows))
+    export, draft = load_averages(lines), store.begin()
+    refreshed = BulkLoad(with_export(draft.read(state.AVERAGES), export.rows), export.rejects)
+    _write_load(draft, refreshed, state.AVERAGES, REJECTED_AVERAGE_LINES)
     return draft.commit()
 
 
@@ -116,3 +112,12 @@ def refresh_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     store = state.scratch_state(spark, data_dir, state.AVERAGES)
     refreshed = apply_export(store, read_table(spark, data_dir, "avg_csv_lines"))
     return refreshed.read(state.AVERAGES).select(*schemas.AVERAGES.names, "outcome")
+
+
+def _write_load(draft: Draft, load: BulkLoad, table: str, quarantine: str) -> DataFrame:
+    written, _ = together(
+        draft.spark,
+        lambda: draft.replace(table, load.rows),
+        lambda: draft.append(quarantine, load.rejects),
+    )
+    return written

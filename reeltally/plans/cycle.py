@@ -12,11 +12,12 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reeltally.concurrency import together
 from reeltally.functions.clock import LABEL_FORMAT
 from reeltally.operators.merge import unmergeable
 from reeltally.plans import state
 from reeltally.rules import CYCLE_SECONDS, DEFAULT_POLICY, RankingPolicy
-from reeltally.sources.dump_folder import DumpFolder, tally_dumps
+from reeltally.sources.dump_folder import DumpFolder
 from reeltally.sources.spool import Spool
 from reeltally.sources.tables import read_table
 from reeltally.storage.folders import Folder
@@ -36,12 +37,19 @@ def merge_dumps(draft: Draft, dumps: DumpFolder) -> None:
     Every record that doesn't count goes to quarantine, with its reason and its number of copies.
     """
     applied = state.read_manifest(draft) if state.MANIFEST in draft.tables else None
-    tally = tally_dumps(dumps.read(applied))
-    reason = F.when(F.col("status") != "ok", F.col("status")).otherwise(F.col("reason"))
-    rejects = unmergeable(tally.records, draft.read(state.AVERAGES)).withColumn("reason", reason)
-    draft.append(REJECTED_RECORDS, rejects.drop("status"))
-    state.merge_ratings(draft, tally.records, copies="copies")
-    draft.append(state.MANIFEST, tally.files)
+    tally, averages = dumps.tally(dumps.read(applied)), draft.read(state.AVERAGES)
+
+    def quarantine() -> None:
+        reason = F.when(F.col("status") != "ok", F.col("status")).otherwise(F.col("reason"))
+        rejects = unmergeable(tally.records, averages).withColumn("reason", reason)
+        draft.append(REJECTED_RECORDS, rejects.drop("status"))
+
+    together(
+        draft.spark,
+        lambda: state.merge_ratings(draft, tally.records, copies="copies"),
+        quarantine,
+        lambda: draft.append(state.MANIFEST, tally.files),
+    )
 
 
 def current_cycle_label() -> str:

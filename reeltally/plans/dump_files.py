@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reeltally.frames import cached
+from reeltally.concurrency import together
 from reeltally.operators.aggregate import movie_totals
 from reeltally.operators.joins import lookup_join
 from reeltally.operators.merge import STATE_COLUMNS, retract_totals
@@ -75,13 +75,15 @@ def retract_files(store: SnapshotStore, lines: DataFrame, names: DataFrame) -> S
         .join(draft.read(RETRACTED_FILES, "file_name string"), "file_name", "left_anti")
     )
     ratings = parse_legacy_lines(lookup_join(visible, due, ["file_name"], "left_semi"))
-    with cached(retract_totals(draft.read(state.AVERAGES), movie_totals(ratings))) as movies:
-        draft.replace(state.AVERAGES, movies.select(STATE_COLUMNS))
-        affected = movies.where(F.isnotnull("retracted"))
-        draft.replace(
-            LAST_RETRACTION, affected.select("movie_id", "retracted", "refused", "avg_rating", "cnt")
-        )
-    draft.append(RETRACTED_FILES, due)
+    movies = materialize(retract_totals(draft.read(state.AVERAGES), movie_totals(ratings)))
+    affected = movies.where(F.isnotnull("retracted"))
+    results = affected.select("movie_id", "retracted", "refused", "avg_rating", "cnt")
+    together(
+        draft.spark,
+        lambda: draft.replace(state.AVERAGES, movies.select(STATE_COLUMNS)),
+        lambda: draft.replace(LAST_RETRACTION, results),
+        lambda: draft.append(RETRACTED_FILES, due),
+    )
     return draft.commit()
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reeltally import schemas
+from reeltally.concurrency import together
 from reeltally.operators.aggregate import movie_totals
 from reeltally.operators.merge import merge_totals
 from reeltally.operators.ranking import one_rank_per_movie, rerank, standings, surplus_rank_rows
@@ -51,43 +52,42 @@ def read_manifest(state: Snapshot) -> DataFrame:
     return state.read(MANIFEST, if_missing=schemas.MANIFEST)
 
 
+def unique_ranks(state: Snapshot) -> DataFrame:
+    """The ranks with one row per movie. A table that ``update_ranks`` wrote needs no cutting."""
+    ranks = read_ranks(state)
+    return ranks if _is_unique(state) else one_rank_per_movie(ranks)
+
+
 def read_standings(state: Snapshot) -> DataFrame:
     """Each stored movie's average, count, rank and last movement."""
-    ranks = read_ranks(state)
-    return standings(read_averages(state), ranks if _is_unique(state) else one_rank_per_movie(ranks))
+    return standings(read_averages(state), unique_ranks(state))
 
 
 def merge_ratings(draft: Draft, ratings: DataFrame, copies: str | None = None) -> None:
     """Fold the valid, matching ones among ``ratings`` into the draft's averages."""
-    draft.replace(AVERAGES, merge_totals(draft.read(AVERAGES), movie_totals(ratings, copies=copies)))
-
-
-def unique_ranks(draft: Draft) -> DataFrame:
-    """The draft's ranks with one row per movie. Surplus and null-id rows go to quarantine.
-
-    A table that ``update_ranks`` wrote is unique already, and isn't checked again.
-    """
-    ranks = read_ranks(draft)
-    if _is_unique(draft):
-        return ranks
-    draft.append(SURPLUS_RANKS, surplus_rank_rows(ranks))
-    return one_rank_per_movie(ranks)
+    totals = movie_totals(ratings, copies=copies)
+    draft.replace(AVERAGES, merge_totals(draft.read(AVERAGES), totals))
 
 
 def update_ranks(
-    draft: Draft,
-    policy: RankingPolicy = DEFAULT_POLICY,
-    previous: DataFrame | None = None,
-) -> DataFrame:
+    draft: Draft, policy: RankingPolicy = DEFAULT_POLICY, previous: DataFrame | None = None
+) -> None:
     """Rank the draft's averages and write the rank table, with each row's ``outcome``.
 
-    Movement is measured against ``previous``, by default the draft's own ranks.
+    Movement is measured against ``previous``, by default the draft's own ranks. Surplus and
+    null-id rows of the old table go to quarantine.
     """
+    stored, averages = read_ranks(draft), draft.read(AVERAGES)
     previous = unique_ranks(draft) if previous is None else previous
-    ranks = rerank(previous, draft.read(AVERAGES), policy.threshold, policy.insert_missing)
-    written = draft.replace(RANKS, ranks)
+
+    def rank() -> None:
+        draft.replace(RANKS, rerank(previous, averages, policy.threshold, policy.insert_missing))
+
+    if _is_unique(draft):
+        rank()
+    else:
+        together(draft.spark, rank, lambda: draft.append(SURPLUS_RANKS, surplus_rank_rows(stored)))
     draft.notes[_UNIQUE_RANKS] = list(draft.tables[RANKS].parts)
-    return written
 
 
 def publish(state: Snapshot, folder: Folder, policy: RankingPolicy = DEFAULT_POLICY) -> DataFrame:

@@ -43,10 +43,11 @@ def check_lines(lines: DataFrame, schema: StructType, id_required: bool) -> Data
     text = F.col("line_text")
     well_formed = matches(text, ",".join([f"(?:{FIELD})"] * len(schema)))
     raw_fields = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({FIELD}),"), 1)
-    fields = F.when(well_formed, F.transform(raw_fields, _unquoted))
-    split = compute_once(lines.where(F.col("line_no") != 1), fields=fields)
+    split = compute_once(lines.where(F.col("line_no") != 1), fields=F.when(well_formed, raw_fields))
+    unquoted = [_unquoted(F.get("fields", n)).alias(name) for n, name in enumerate(schema.names)]
+    split = compute_once(split, texts=F.struct(*unquoted))
 
-    texts = {name: F.get("fields", position) for position, name in enumerate(schema.names)}
+    texts = F.col("texts")
     typed = compute_once(split, **{c.name: parse_as(texts[c.name], c.dataType) for c in schema})
     bad_id, *bad_values = (texts[name].isNotNull() & F.isnull(name) for name in schema.names)
     reason = (
@@ -54,7 +55,7 @@ def check_lines(lines: DataFrame, schema: StructType, id_required: bool) -> Data
         .when(F.isnull(schema.names[0]) if id_required else bad_id, "bad_id")
         .when(reduce(or_, bad_values), "bad_number")
     )
-    return typed.withColumn("reason", reason).drop("fields")
+    return typed.withColumn("reason", reason).drop("fields", "texts")
 
 
 def load_averages(lines: DataFrame) -> BulkLoad:

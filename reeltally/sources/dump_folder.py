@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from reeltally.operators.joins import lookup_join
 from reeltally.schemas import RATINGS
 from reeltally.sources.dump_formats import parse_legacy_lines, read_lossless
 from reeltally.sources.text_files import is_hidden, name_within
@@ -15,6 +16,20 @@ from reeltally.storage.scratch import materialize
 # Up to this many applied files are excluded by name, so that the scan doesn't even open them.
 NAMED_EXCLUSIONS = 10_000
 
+_ORIGIN = ["file_path", "file_name", "byte_count"]
+
+
+@dataclass(frozen=True)
+class DumpTally:
+    """What some dump files hold: their distinct ``records``, and manifest rows for the ``files``.
+
+    A record has its ``status``, ``movie_id``, ``title``, ``rating`` and number of ``copies``. One
+    that isn't ``ok`` also has its ``file_name``, and a malformed one its ``line_text``.
+    """
+
+    records: DataFrame
+    files: DataFrame
+
 
 class DumpFolder:
     """A folder of dumps that belongs to someone else: it is read, and never deleted from.
@@ -31,28 +46,51 @@ class DumpFolder:
 
     def files(self) -> DataFrame:
         """``file_name`` and ``byte_count`` of the visible files that have content."""
-        listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        return self._with_origin(listing.load(self.folder.path)).select("file_name", "byte_count")
+        return self._listing().drop("file_path")
 
     def read(self, applied: DataFrame | None = None) -> DataFrame:
         """The records of all files, or of those whose ``file_name`` isn't in ``applied``.
 
-        Each has its file's name and size, a ``status``, the rating columns and, if it is
+        Each has its file's path, name and size, a ``status``, the rating columns and, if it is
         malformed, its ``line_text``.
         """
         records = self._records(self.spark.read)
         if applied is None:
             return records
-        left_over = self.files().join(applied, "file_name", "left_semi").select("file_name")
-        names = [row.file_name for row in left_over.take(NAMED_EXCLUSIONS + 1)]
-        if len(names) <= NAMED_EXCLUSIONS:
-            return records.where(~F.col("file_name").isin(names))
-        return records.join(left_over, "file_name", "left_anti")
+        left_over = self._listing().join(applied, "file_name", "left_semi").select("file_path")
+        paths = [row.file_path for row in left_over.take(NAMED_EXCLUSIONS + 1)]
+        if len(paths) <= NAMED_EXCLUSIONS:
+            return records.where(~F.col("file_path").isin(paths))
+        return lookup_join(records, left_over, ["file_path"], "left_anti")
 
     def read_stream(self, **source_options: str) -> DataFrame:
         """The records of each file as it appears, laid out as in ``read``."""
         return self._records(self.spark.readStream.options(**source_options))
 
+    def tally(self, records: DataFrame) -> DumpTally:
+        """Reduce records read from this folder to all that a merge needs, in a single pass.
+
+        Equal records collapse in the map tasks, so no raw line is cached or shuffled, and a movie
+        with a third of all ratings leaves a handful of rows. The files are noted in that same
+        pass, so a file is in the manifest exactly if its records were counted. Paths become names
+        only afterwards, since decoding one costs more than parsing a line.
+        """
+        file_key = ["file_path", "byte_count"]
+        record = ["status", "movie_id", "title", "rating", "line_text"]
+        record_key = ["faulty_path", *record]
+        tally = materialize(
+            records.withColumn("faulty_path", F.when(F.col("status") != "ok", F.col("file_path")))
+            .groupingSets([file_key, record_key], *file_key, *record_key)
+            .agg(F.count("*").alias("copies"))
+            .withColumn("file_name", self._file_name(F.coalesce("file_path", "faulty_path")))
+            .drop("file_path", "faulty_path")
+        )
+        applied_at = F.current_timestamp().alias("applied_at")
+        return DumpTally(
+            records=tally.where(F.isnotnull("status")).select("file_name", *record, "copies"),
+            files=tally.where(F.isnull("status")).select("file_name", "byte_count", applied_at),
+        )
+
     def drain(self, manifest: DataFrame, lists: Folder) -> DataFrame:
         """Release the files that ``manifest`` records as committed, and return their names.
 
@@ -71,6 +109,10 @@ class DumpFolder:
         released.write.text(OwnFolder(lists, "files").path)
         return released
 
+    def _listing(self) -> DataFrame:
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        return self._with_origin(reader.load(self.folder.path)).select(_ORIGIN)
+
     def _records(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         reader = reader.option("recursiveFileLookup", True)
         if self.lossless:
@@ -80,50 +122,13 @@ class DumpFolder:
             records = parse_legacy_lines(lines.withColumnRenamed("value", "line_text"))
         text_if_malformed = F.when(F.col("status") == "malformed", F.col("line_text"))
         return records.select(
-            "file_name",
-            "byte_count",
-            "status",
-            *RATINGS.names,
-            text_if_malformed.alias("line_text"),
+            *_ORIGIN, "status", *RATINGS.names, text_if_malformed.alias("line_text")
         )
 
     def _with_origin(self, scan: DataFrame) -> DataFrame:
-        origin = {"file_name": self._file_name(), "byte_count": F.col("_metadata.file_size")}
-        return scan.withColumns(origin).where(~is_hidden())
-
-    def _file_name(self) -> Column:
-        return name_within(self.folder)
-
+        path = F.col("_metadata.file_path")
+        origin = dict(zip(_ORIGIN, [path, self._file_name(path), F.col("_metadata.file_size")]))
+        return scan.withColumns(origin).where(~is_hidden("file_path", f"{self.folder.url}/"))
 
-@dataclass(frozen=True)
-class DumpTally:
-    """What some dump files hold: their distinct ``records``, and manifest rows for the ``files``.
-
-    A record has its ``status``, ``movie_id``, ``title``, ``rating`` and number of ``copies``. One
-    that isn't ``ok`` also has its ``file_name``, and a malformed one its ``line_text``.
-    """
-
-    records: DataFrame
-    files: DataFrame
-
-
-def tally_dumps(records: DataFrame) -> DumpTally:
-    """Reduce the records of a dump folder to all that a merge needs, in a single pass.
-
-    Equal records collapse in the map tasks, so no raw line is cached or shuffled, and a movie with
-    a third of all ratings leaves a handful of rows. The files are noted in that same pass, so a
-    file is in the manifest exactly if its records were counted.
-    """
-    file_key = ["file_name", "byte_count"]
-    record_key = ["faulty_file", "status", "movie_id", "title", "rating", "line_text"]
-    tally = materialize(
-        records.withColumn("faulty_file", F.when(F.col("status") != "ok", F.col("file_name")))
-        .groupingSets([file_key, record_key], *file_key, *record_key)
-        .agg(F.count("*").alias("copies"))
-    )
-    counted = tally.where(F.isnotnull("status")).select(*record_key, "copies")
-    files = tally.where(F.isnull("status")).select(file_key)
-    return DumpTally(
-        counted.withColumnRenamed("faulty_file", "file_name"),
-        files.withColumn("applied_at", F.current_timestamp()),
-    )
+    def _file_name(self, path: Column) -> Column:
+        return name_within(self.folder, path)

@@ -64,7 +64,7 @@ def decode_messages(records: DataFrame) -> DataFrame:
     wrapped = F.concat(F.lit('{"items":['), payload, F.lit(f',{{"{_END_MARKER}":true}}]}}'))
     json = F.when(~matches(payload, USUAL_PAYLOAD), F.from_json(wrapped, _ENVELOPE, _STRICT))
     message = F.when(F.isnull("_json"), _cut_out(F.col("payload"))).otherwise(_parsed("_json"))
-    decoded = compute_once(compute_once(records, _json=json), _message=message)
+    decoded = compute_once(records.withColumn("_json", json), _message=message)
 
     reason = (
         F.when(F.isnotnull("fault"), F.col("fault"))

@@ -75,8 +75,8 @@ class Spool(DumpFolder):
         deleting.write.format("noop").mode("append").save()
         return released
 
-    def _file_name(self) -> Column:
-        return _original_name(super()._file_name())
+    def _file_name(self, path: Column) -> Column:
+        return _original_name(super()._file_name(path))
 
 
 def _stored_name() -> Column:

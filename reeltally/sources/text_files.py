@@ -7,17 +7,21 @@ from reeltally.operators.ordered import with_preceding
 from reeltally.storage.folders import Folder
 
 
-def is_hidden(file_name: str = "file_name") -> Column:
-    """Whether a name marks a file that is still being written, which no scan may read."""
-    return F.col(file_name).startswith("_") | F.col(file_name).startswith(".")
+def is_hidden(column: str = "file_name", folder_prefix: str = "") -> Column:
+    """Whether a name marks a file that is still being written, which no scan may read.
+
+    If the column holds whole paths, ``folder_prefix`` is what stands before the name.
+    """
+    path = F.col(column)
+    return path.startswith(f"{folder_prefix}_") | path.startswith(f"{folder_prefix}.")
 
 
-def name_within(folder: Folder) -> Column:
-    """The name of a scanned row's file, relative to ``folder``; for a lone file, its own name."""
-    relative = F.substr(F.col("_metadata.file_path"), F.lit(len(folder.url) + 2))
-    encoded = F.when(relative != "", relative).otherwise(F.col("_metadata.file_name"))
+def name_within(folder: Folder, path: Column) -> Column:
+    """The name of a scanned file, relative to ``folder``; for a lone file, its own name."""
+    relative = F.substr(path, F.lit(len(folder.url) + 2))
+    encoded = F.when(path == folder.url, F.substring_index(path, "/", -1)).otherwise(relative)
     decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    return F.when(encoded.contains("%"), decoded).otherwise(encoded)
+    return F.when(path.contains("%"), decoded).otherwise(encoded)
 
 
 def read_numbered_lines(folder: Folder) -> DataFrame:
@@ -26,7 +30,7 @@ def read_numbered_lines(folder: Folder) -> DataFrame:
     A large file is still read and numbered in parallel, one split to a task.
     """
     lines = folder.spark.read.text(folder.path).select(
-        name_within(folder).alias("file_name"),
+        name_within(folder, F.col("_metadata.file_path")).alias("file_name"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("position"),
         F.col("value").alias("line_text"),

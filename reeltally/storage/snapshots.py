@@ -56,6 +56,7 @@ class Snapshot:
         self, store: SnapshotStore, version: int, tables: dict[str, Table], notes: dict[str, Any]
     ):
         self.store = store
+        self.spark = store.spark
         self.version = version
         self.tables = dict(tables)
         self.notes = dict(notes)
@@ -66,7 +67,7 @@ class Snapshot:
             return self._read_parts(self.tables[name], list(self.tables[name].parts))
         if if_missing is None:
             raise KeyError(f"{self.store.root.path} has no table {name!r}")
-        return empty_frame(self.store.spark, if_missing)
+        return empty_frame(self.spark, if_missing)
 
     def look_up(self, name: str, keys: DataFrame, if_missing: StructType | str) -> DataFrame:
         """The rows of an upserted table that match ``keys``, whose columns are part of its key.
@@ -75,7 +76,7 @@ class Snapshot:
         for shuffling a large table.
         """
         if name not in self.tables:
-            return empty_frame(self.store.spark, if_missing)
+            return empty_frame(self.spark, if_missing)
         return self._read_parts(self.tables[name], list(self.tables[name].parts), keys)
 
     def folders(self) -> set[str]:
@@ -86,7 +87,7 @@ class Snapshot:
         self, table: Table, folders: list[str], keys: DataFrame | None = None
     ) -> DataFrame:
         schema = StructType.fromJson(table.schema)
-        reader = self.store.spark.read.schema(schema)
+        reader = self.spark.read.schema(schema)
         paths = [folder if "/" in folder else self.store.data / folder for folder in folders]
         layered = bool(table.key) and len(paths) > 1
         if layered:
@@ -103,11 +104,14 @@ class Snapshot:
 
 
 class Draft(Snapshot):
-    """The next version while it is being written. It reads its own writes; nobody else does."""
+    """The next version while it is being written. It reads its own writes; nobody else does.
+
+    Different tables may be written from different threads.
+    """
 
     def adopt(self, name: str, path: str, schema: StructType) -> None:
         """Start a table from existing Parquet, without copying it. That path is only ever read."""
-        self.tables[name] = Table(schema.jsonValue(), [], {Folder(self.store.spark, path).path: 1})
+        self.tables[name] = Table(schema.jsonValue(), [], {Folder(self.spark, path).path: 1})
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as read back."""
@@ -115,9 +119,10 @@ class Draft(Snapshot):
         self._add_part(name, rows, key=())
         return self.read(name)
 
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows to a table without rewriting it."""
-        self._add_part(name, rows, key=())
+    def append(self, name: str, rows: DataFrame) -> DataFrame:
+        """Add rows to a table without rewriting it, and return just those rows as read back."""
+        folder = self._add_part(name, rows, key=())
+        return self._read_parts(self.tables[name], [folder])
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
         """Add rows, unique by ``key``, that supersede earlier rows with the same key."""
@@ -137,12 +142,13 @@ class Draft(Snapshot):
         self.store.prune(committed)
         return committed
 
-    def _add_part(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
+    def _add_part(self, name: str, rows: DataFrame, key: Sequence[str]) -> str:
         table = self.tables.get(name) or Table(rows.schema.jsonValue(), list(key), {})
         declared = StructType.fromJson(table.schema).simpleString()
         if (declared, table.key) != (rows.schema.simpleString(), list(key)):
             raise ValueError(f"table {name!r} is {declared} with key {table.key}")
-        parts = {**table.parts, self.store.write_part(name, rows, self.version): 1}
+        written = self.store.write_part(name, rows, self.version)
+        parts = {**table.parts, written: 1}
         while len(parts) >= MERGE_FAN_IN:
             newest = list(parts)[-MERGE_FAN_IN:]
             if parts[newest[0]] != parts[newest[-1]]:
@@ -150,6 +156,7 @@ class Draft(Snapshot):
             merged = self.store.write_part(name, self._read_parts(table, newest), self.version)
             parts[merged] = sum(parts.pop(folder) for folder in newest)
         self.tables[name] = Table(table.schema, table.key, parts)
+        return written
 
     def _json(self) -> str:
         tables = {name: asdict(table) for name, table in self.tables.items()}

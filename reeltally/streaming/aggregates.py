@@ -12,8 +12,6 @@ from reeltally.functions.clock import CYCLE
 from reeltally.functions.ratings import is_usable_and_timed
 from reeltally.operators.aggregate import MOVIE_KEY, movie_totals
 from reeltally.operators.merge import add_ratings
-from reeltally.operators.ordered import top_per_group
-from reeltally.rules import REPORT_SIZE
 from reeltally.sources.tables import read_table, read_tables
 from reeltally.storage.snapshots import Draft, SnapshotStore
 from reeltally.streaming.replay import replay_events
@@ -21,12 +19,6 @@ from reeltally.streaming.runner import start_updates
 
 RUNNING_AVERAGES = "running_averages"
 WINDOW_STATS = "window_stats"
-TRENDING = "trending_movies"
-
-# A trending window is this many half hours long.
-TRENDING_CYCLES = 4
-
-_TIMED_RATINGS = ["movie_id", "rating", "sent_at", "dumped_at"]
 
 
 def start_running_averages(
@@ -68,46 +60,6 @@ def start_window_stats(
     return start_updates(stats, store, publish, interval)
 
 
-def start_trending(
-    ratings: DataFrame,
-    store: SnapshotStore,
-    catalogue: DataFrame,
-    interval: str | None = None,
-    size: int = REPORT_SIZE,
-) -> StreamingQuery:
-    """Keep the most-rated stored movies of every two-hour window in ``trending_movies``.
-
-    A window starts every half hour. Counts only grow, so a window's new list lies within its old
-    list and the movies that just changed; the rest of the window is never looked at again.
-    """
-    cycle = CYCLE.number("sent_at")
-    starts = F.array(*[CYCLE.start(cycle - back) for back in range(TRENDING_CYCLES)])
-    counts = (
-        ratings.where(is_usable_and_timed())
-        .withColumn("window_start", F.explode(starts))
-        .groupBy("window_start", "movie_id")
-        .agg(F.count("*").alias("rating_count"), F.avg("rating").alias("mean_rating"))
-    )
-
-    def leaders(movies: DataFrame) -> DataFrame:
-        most_rated = [F.desc("rating_count"), "movie_id"]
-        return top_per_group(movies, ["window_start"], most_rated, size).select(
-            "window_start", "place", "movie_id", "title", "rating_count", "mean_rating"
-        )
-
-    def publish(draft: Draft, changed: DataFrame) -> None:
-        lists = leaders(changed.join(catalogue.select(MOVIE_KEY), "movie_id"))
-        if TRENDING in draft.tables:
-            windows = changed.select("window_start").distinct()
-            published = draft.read(TRENDING).join(windows, "window_start", "left_semi")
-            newest = [F.max_by(c, "rating_count").alias(c) for c in lists.columns[3:]]
-            both = lists.unionByName(published).groupBy("window_start", "movie_id").agg(*newest)
-            lists = leaders(both)
-        draft.upsert(TRENDING, lists, key=["window_start", "place"])
-
-    return start_updates(counts, store, publish, interval)
-
-
 def stream_running_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the rating events, and return each rated movie's last published average."""
     averages, events = read_tables(spark, data_dir, "avg_ratings", "rating_events")
@@ -120,15 +72,6 @@ def stream_running_averages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the rating events, and return the statistics of each movie and half hour."""
-    events = read_table(spark, data_dir, "rating_events").select(_TIMED_RATINGS)
-    return replay_events(events, start_window_stats).read(WINDOW_STATS)
-
-
-def stream_trending_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the rating events, and return the ten most-rated movies of every two hours."""
-    catalogue, events = read_tables(spark, data_dir, "avg_ratings", "rating_events")
-    final = replay_events(
-        events.select(_TIMED_RATINGS),
-        lambda ratings, store: start_trending(ratings, store, catalogue),
-    )
-    return final.read(TRENDING)
+    events = read_table(spark, data_dir, "rating_events")
+    ratings = events.select("movie_id", "rating", "sent_at", "dumped_at")
+    return replay_events(ratings, start_window_stats).read(WINDOW_STATS)

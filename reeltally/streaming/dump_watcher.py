@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from reeltally.concurrency import together
 from reeltally.functions.ratings import is_usable
 from reeltally.operators.aggregate import MOVIE_KEY, add_totals, movie_totals, with_rounded_stats
 from reeltally.plans import state
 from reeltally.plans.cycle import PROCESSED_LISTS
-from reeltally.sources.dump_folder import DumpFolder, tally_dumps
+from reeltally.sources.dump_folder import DumpFolder
 from reeltally.sources.spool import Spool
 from reeltally.sources.tables import read_table
 from reeltally.storage.scratch import scratch_store
@@ -32,13 +33,13 @@ def start_dump_watcher(
     """
 
     def absorb(draft: Draft, records: DataFrame) -> None:
-        tally = tally_dumps(records)
-        rated = tally.records.select("movie_id").distinct()
-        before = draft.look_up(TOTALS, rated, TOTALS_SCHEMA)
-        arrived = movie_totals(tally.records, copies="copies")
-        draft.upsert(TOTALS, add_totals(arrived.unionByName(before), *MOVIE_KEY), key=MOVIE_KEY)
-        draft.append(UNCOUNTED_RECORDS, tally.records.where(~is_usable()))
-        draft.append(state.MANIFEST, tally.files)
+        tally = dumps.tally(records)
+        together(
+            draft.spark,
+            lambda: _add_to_totals(draft, tally.records),
+            lambda: draft.append(UNCOUNTED_RECORDS, tally.records.where(~is_usable())),
+            lambda: draft.append(state.MANIFEST, tally.files),
+        )
 
     def drain(current: Snapshot) -> None:
         dumps.drain(state.read_manifest(current), store.root.child(PROCESSED_LISTS))
@@ -62,3 +63,9 @@ def stream_dump_folder(spark: SparkSession, data_dir: str) -> DataFrame:
         spool.restore(lines.where(half))
         start_dump_watcher(spool, store).awaitTermination()
     return read_dump_stats(store.latest())
+
+
+def _add_to_totals(draft: Draft, records: DataFrame) -> None:
+    before = draft.look_up(TOTALS, records.select("movie_id").distinct(), TOTALS_SCHEMA)
+    arrived = movie_totals(records, copies="copies")
+    draft.upsert(TOTALS, add_totals(arrived.unionByName(before), *MOVIE_KEY), key=MOVIE_KEY)

@@ -14,6 +14,9 @@ from reeltally.storage.snapshots import Snapshot, SnapshotStore
 SLICE_ROWS = 2_000_000_000
 MIN_SLICES, MAX_SLICES = 2, 256
 
+# Where to cut is estimated from about this many rows. It affects only the sizes of the slices.
+CUT_PROBES = 20_000
+
 StartJob = Callable[[DataFrame, SnapshotStore], StreamingQuery]
 
 
@@ -59,13 +62,13 @@ def replay_topic(
 
 
 def with_slice(table: DataFrame, arrival: Column) -> DataFrame:
-    """Add ``slice``, which numbers consecutive ranges of ``arrival`` of similar size."""
-    grid = [n / MAX_SLICES for n in range(MAX_SLICES)]
-    quantiles = F.percentile_approx(arrival, grid, 4 * MAX_SLICES)
-    rows, marks = table.agg(F.count("*"), quantiles).first()
+    """Add ``slice`` to every row, numbering consecutive ranges of ``arrival`` of similar size."""
+    rows = table.count()
     slices = min(max(math.ceil(rows / SLICE_ROWS), MIN_SLICES), MAX_SLICES)
-    cuts = {marks[n * MAX_SLICES // slices] for n in range(1, slices)} if rows else ()
-    return table.withColumn("slice", _cuts_passed(arrival, sorted(cuts)))
+    probe = F.when(F.rand(seed=0) * rows < CUT_PROBES, arrival)
+    quantiles = F.percentile_approx("probe", [n / slices for n in range(1, slices)])
+    cuts = table.select(probe.alias("probe")).agg(quantiles).first()[0] or []
+    return table.withColumn("slice", _cuts_passed(arrival, sorted(set(cuts))))
 
 
 def _cuts_passed(value: Column, cuts: Sequence[int], before: int = 0) -> Column:

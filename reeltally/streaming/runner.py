@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from reeltally.frames import cached
+from reeltally.storage.scratch import materialize
 from reeltally.storage.snapshots import Draft, Snapshot, SnapshotStore
 
 ApplyBatch = Callable[[Draft, DataFrame], None]
@@ -18,6 +18,8 @@ STATE_ON_DISK = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows for the progress metrics would cost a further lookup with every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 _QUERY_ID, _LAST_BATCH = "stream_query_id", "last_stream_batch"
@@ -57,10 +59,8 @@ def start_updates(
 
     def handle(changed: DataFrame, batch_id: int) -> None:
         # Computing the batch is what advances Spark's state. It must happen in full, and only once,
-        # even if the batch is then skipped.
-        with cached(changed):
-            changed.count()
-            apply_once(store, changed, batch_id, apply_batch)
+        # even if the batch is then skipped or read twice. A cache doesn't guarantee that.
+        apply_once(store, materialize(changed), batch_id, apply_batch)
 
     with _BORROWING_SETTINGS, _unless_set(aggregation.sparkSession, STATE_ON_DISK):
         return _start(aggregation, "update", store, handle, interval)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from reeltally.concurrency import together
 from reeltally.frames import cached
 from reeltally.operators.merge import unmergeable
 from reeltally.operators.reports import top_list, top_list_moves
@@ -28,9 +29,15 @@ def apply_messages(draft: Draft, records: DataFrame, policy: RankingPolicy) -> N
     averages = draft.read(state.AVERAGES)
     with cached(decode_for_outputs(records)) as decoded:
         ratings = quarantine_messages(draft, decoded)
-        draft.append(UNMATCHED_RATINGS, unmergeable(ratings, averages))
-        state.merge_ratings(draft, ratings)
-    state.update_ranks(draft, policy)
+
+        def merge_and_rank() -> None:
+            state.merge_ratings(draft, ratings)
+            state.update_ranks(draft, policy)
+
+        def quarantine_unmatched() -> None:
+            draft.append(UNMATCHED_RATINGS, unmergeable(ratings, averages))
+
+        together(draft.spark, merge_and_rank, quarantine_unmatched)
 
 
 def start_service(

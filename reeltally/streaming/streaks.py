@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from reeltally.concurrency import together
 from reeltally.functions.ratings import is_usable
 from reeltally.operators.ordered import CHUNK, in_ordered_chunks, with_preceding
 from reeltally.sources.tables import read_table
@@ -77,8 +78,11 @@ def start_streak_alerts(
         deliveries = ordered_deliveries(batch)
         before = draft.look_up(PROGRESS, deliveries.select("movie_id").distinct(), PROGRESS_SCHEMA)
         alerts, progress = advance_streaks(deliveries, before)
-        draft.upsert(ALERTS, alerts, key=["movie_id", "streak_no"])
-        draft.upsert(PROGRESS, progress, key=["movie_id"])
+        together(
+            draft.spark,
+            lambda: draft.upsert(ALERTS, alerts, key=["movie_id", "streak_no"]),
+            lambda: draft.upsert(PROGRESS, progress, key=["movie_id"]),
+        )
 
     return start_batches(ratings, store, advance, interval)
 

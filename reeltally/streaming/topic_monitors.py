@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from reeltally.concurrency import together
 from reeltally.functions.clock import HOUR, MICROS, micros_between
 from reeltally.functions.exact import quotient
 from reeltally.operators.joins import lookup_join
@@ -50,9 +51,12 @@ def start_deduplicator(
             .fillna(0, ["bits"])
             .where(F.col("bits").bitwiseAND(bit) == 0)
         )
-        draft.append(MESSAGES, new.select(TOPIC_RECORDS.names))
         bits = F.bit_or(F.col("bits").bitwiseOR(bit)).alias("bits")
-        draft.upsert(DELIVERED, new.groupBy(key).agg(bits), key)
+        together(
+            draft.spark,
+            lambda: draft.append(MESSAGES, new.select(TOPIC_RECORDS.names)),
+            lambda: draft.upsert(DELIVERED, new.groupBy(key).agg(bits), key),
+        )
 
     return start_batches(records, store, pass_on_new, interval)
 
@@ -83,9 +87,13 @@ def start_late_diverter(
             .select(*POSITION, "sent_at", "newest_before")
             .withColumn("late_seconds", quotient(behind, F.lit(MICROS)))
         )
-        draft.append(LATE_MESSAGES, late)
         seen = marks.union(messages.select(*POSITION, "sent_at")).groupBy("topic_partition")
-        draft.replace(HIGH_WATER, seen.agg(*[F.max(c).alias(c) for c in marks.columns[1:]]))
+        new_marks = seen.agg(*[F.max(name).alias(name) for name in marks.columns[1:]])
+        together(
+            draft.spark,
+            lambda: draft.append(LATE_MESSAGES, late),
+            lambda: draft.replace(HIGH_WATER, new_marks),
+        )
 
     return start_batches(records.select(*POSITION, "sent_at"), store, divert, interval)
 

@@ -200,12 +200,7 @@ def test_leaders_equal_a_ranking_of_every_step(frame):
     assert_rows(leaders_at_each_step(versions, ["score", "id"], 3), expected)
 
 
-@pytest.mark.parametrize("target_count", [6, 150])
-def test_nearest_text_equals_brute_force_among_near_identical_texts(frame, target_count):
-    draw = random.Random(5)
-    texts = ["".join(letters) for size in range(8) for letters in product("ab🎬", repeat=size)]
-    targets = [(text, draw.randrange(20)) for text in draw.sample(texts, target_count) + [""]]
-    queries = draw.sample(texts, 200) + texts[:13]
+def assert_nearest_by_brute_force(frame, queries, targets):
     expected = set()
     for query in queries:
         distance, choice = min((edit_distance(query, text), choice) for text, choice in targets)
@@ -216,3 +211,28 @@ def test_nearest_text_equals_brute_force_among_near_identical_texts(frame, targe
         frame(targets, "text string, choice int"),
     )
     assert_rows(result, expected)
+
+
+@pytest.mark.parametrize(
+    ("target_count", "crowded_targets"), [(6, 0), (6, 1000), (150, 0), (150, 2), (150, 1000)]
+)
+def test_nearest_text_equals_brute_force_among_near_identical_texts(
+    frame, monkeypatch, target_count, crowded_targets
+):
+    monkeypatch.setattr("reeltally.operators.nearest_text.CROWDED_TARGETS", crowded_targets)
+    draw = random.Random(5)
+    texts = ["".join(letters) for size in range(8) for letters in product("ab🎬", repeat=size)]
+    targets = [(text, draw.randrange(20)) for text in draw.sample(texts, target_count) + [""]]
+    assert_nearest_by_brute_force(frame, draw.sample(texts, 200) + texts[:13], targets)
+
+
+def test_nearest_text_finds_every_pair_of_edits_anywhere_in_a_text(frame):
+    def edited_once(text):
+        cuts = [(text[:n], text[n:]) for n in range(len(text) + 1)]
+        ways = [("#", 0), ("#", 1), ("", 1)]
+        return {head + added + tail[removed:] for head, tail in cuts for added, removed in ways}
+
+    targets = [("the quiet harbour", 1), ("ålm🎬", 2)]
+    once = {edit for text, _ in targets for edit in edited_once(text)}
+    twice = {edit for text in once for edit in edited_once(text)}
+    assert_nearest_by_brute_force(frame, sorted(twice | {"th# qu#et h#rbour"}), targets)

@@ -204,7 +204,7 @@ def test_a_long_file_is_restored_in_pieces_and_still_counts_as_one(
     spool.restore(frame(file_lines("long.csv", *['1,"T",4,1'] * 25), schemas.FILE_LINES))
     assert spool.folder.names() == ["long.csv", "long.csv~1", "long.csv~2"]
 
-    tally = dump_folder.tally_dumps(spool.read())
+    tally = spool.tally(spool.read())
     assert_rows(tally.records, [(None, "ok", 1, "T", 4.0, None, 25)])
     assert_rows(spool.drain(tally.files, Folder(spark, str(tmp_path))), [("long.csv",)])
     assert_rows(spool.inventory(), [("long.csv", 25, False)])

@@ -26,6 +26,7 @@ from reeltally.streaming import (
     service,
     streaks,
     topic_monitors,
+    trending,
 )
 from tests.support import assert_rows, at, event, file_lines, movie
 
@@ -194,15 +195,27 @@ def test_streaks_are_carried_across_batches(events):
 
 
 def test_a_movie_returns_to_a_trending_list_with_all_its_ratings(events, frame):
-    def trending(ratings, store):
+    def top_one(ratings, store):
         catalogue = frame([movie(1), movie(2)], schemas.AVERAGES)
-        return aggregates.start_trending(ratings, store, catalogue, size=1)
+        return trending.start_trending(ratings, store, catalogue, size=1)
 
-    events.run(trending, [event(0, movie_id) for movie_id in (1, 1, 2, 9, 9, 9)])
-    lists = events.run(trending, [event(0, 2, 1.0)] * 2).read(aggregates.TRENDING)
+    events.run(top_one, [event(0, movie_id) for movie_id in (1, 1, 2, 9, 9, 9)])
+    lists = events.run(top_one, [event(0, 2, 1.0)] * 2).read(trending.TRENDING)
     assert_rows(lists, [(at(-30 * back), 1, 2, "T", 3, 2.0) for back in range(4)])
 
 
+def test_a_late_rating_corrects_only_the_trending_windows_around_it(events, frame):
+    def top_one(ratings, store):
+        catalogue = frame([movie(1), movie(2)], schemas.AVERAGES)
+        return trending.start_trending(ratings, store, catalogue, size=1)
+
+    events.run(top_one, [event(0, 2, sent=at(minute)) for minute in (-120, -90, 90, 120)])
+    lists = events.run(top_one, [event(0, 2, sent=at(0))]).read(trending.TRENDING)
+    counts = dict(zip(range(-210, 150, 30), [1, 2, 2, 2, 2, 1, 1, 2, 2, 2, 2, 1]))
+    expected = [(at(minute), count) for minute, count in counts.items()]
+    assert_rows(lists.select("window_start", "rating_count"), expected)
+
+
 def test_the_watcher_deletes_files_only_after_their_commit(spark, store, frame, fail_once):
     spool = Spool(spark)
     spool.restore(frame(file_lines("a.csv", '1,"T",4,1', "cut off"), schemas.FILE_LINES))
