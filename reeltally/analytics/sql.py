@@ -31,7 +31,8 @@ AVERAGE_VERSIONS = f"""
 
 SENDER_LAG = f"""
     WITH versions AS ({AVERAGE_VERSIONS}),
-    claims AS (SELECT * FROM rating_events WHERE old_rating BETWEEN 0 AND 5 AND sent_at IS NOT NULL),
+    claims AS (
+        SELECT * FROM rating_events WHERE old_rating BETWEEN 0 AND 5 AND sent_at IS NOT NULL),
     gaps AS (
         SELECT c.movie_id, abs({cents("c.old_rating")} - 100 * CASE
                    WHEN v.movie_id IS NULL THEN a.avg_rating ELSE v.avg_rating END) AS gap

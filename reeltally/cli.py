@@ -59,15 +59,16 @@ def collect(spark: SparkSession, args: Namespace) -> None:
 def run_cycle(spark: SparkSession, args: Namespace) -> None:
     """Merge the waiting dump files, re-rank, and write the reports. Start it every half hour."""
     dumps = DumpFolder(spark, args.dumps, lossless=not args.legacy)
-    update = cycle.UpdateCycle(_store(spark, args), dumps, Folder(spark, args.reports), _policy(args))
+    reports = Folder(spark, args.reports)
+    update = cycle.UpdateCycle(_store(spark, args), dumps, reports, _policy(args))
     update.run(args.label or cycle.current_cycle_label())
 
 
 def catch_up(spark: SparkSession, args: Namespace) -> None:
     """Run all overdue half-hourly cycles over a table of decoded ratings."""
-    reports = Folder(spark, args.reports)
+    store, reports = _store(spark, args), Folder(spark, args.reports)
     until = args.until or datetime.now(UTC)
-    final = backlog.catch_up(_store(spark, args), _events(spark, args), reports, until, _policy(args))
+    final = backlog.catch_up(store, _events(spark, args), reports, until, _policy(args))
     print(f"last finished cycle: {final.notes.get(backlog.LAST_CYCLE)}")
 
 
@@ -85,7 +86,8 @@ def serve(spark: SparkSession, args: Namespace) -> None:
 def announce(spark: SparkSession, args: Namespace) -> None:
     """Follow the review topic without end, and record every change of the top list."""
     records, every = _topic(args).read_stream(spark), args.every or service.CYCLE_INTERVAL
-    service.start_rank_announcer(records, _store(spark, args), every, _policy(args)).awaitTermination()
+    announcer = service.start_rank_announcer(records, _store(spark, args), every, _policy(args))
+    announcer.awaitTermination()
 
 
 def retract(spark: SparkSession, args: Namespace) -> None:
@@ -172,8 +174,8 @@ _OPTIONS = {
     "dump-size": {"type": int, "default": DUMP_RECORDS, "help": "most ratings in one dump file"},
     "legacy": {"action": "store_true", "help": "the dumps are in the unescaped legacy format"},
     "label": {"help": "the cycle's time as yyyyMMddHHmmss; by default the current half hour"},
-    "until": {"type": _utc_time, "help": "the ratings are complete up to this time; by default now"},
-    "threshold": {"type": int, "default": RANKING_THRESHOLD, "help": "rank above this many ratings"},
+    "until": {"type": _utc_time, "help": "ratings are complete up to this time; default: now"},
+    "threshold": {"type": int, "default": RANKING_THRESHOLD, "help": "rank above this count"},
     "report-size": {"type": int, "default": REPORT_SIZE, "help": "movies in each report"},
     "insert-missing": {"action": "store_true", "help": "give newly ranked movies a rank row"},
     "batch": {"type": int, "required": True, "help": "the batch's number: 1, 2, 3, ..."},

@@ -16,7 +16,9 @@ def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.range(1).select(columns).limit(0)
 
 
-def literal_frame(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:
+def literal_frame(
+    spark: SparkSession, rows: Sequence[tuple], schema: StructType | str
+) -> DataFrame:
     """A handful of computed rows, such as model parameters, as a frame."""
     schema = _parsed(schema)
     if not rows:

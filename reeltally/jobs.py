@@ -18,8 +18,10 @@ def find_jobs() -> dict[str, Job]:
     for name in JOB_PACKAGES:
         package = importlib.import_module(f"reeltally.{name}")
         for entry in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            functions = inspect.getmembers(importlib.import_module(entry.name), inspect.isfunction)
-            jobs.update({key: f for key, f in functions if f.__module__ == entry.name and _is_job(f)})
+            module = importlib.import_module(entry.name)
+            for key, function in inspect.getmembers(module, inspect.isfunction):
+                if function.__module__ == entry.name and _is_job(function):
+                    jobs[key] = function
     return jobs
 
 

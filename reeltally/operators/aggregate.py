@@ -50,7 +50,8 @@ def add_totals(totals: DataFrame, *keys: str) -> DataFrame:
 
 def with_mean_cents(totals: DataFrame) -> DataFrame:
     """Add ``mean_cents``, the mean rating to the nearest cent."""
-    return totals.withColumn("mean_cents", divide_half_up(F.col("cents_sum"), F.col("rating_count")))
+    mean = divide_half_up(F.col("cents_sum"), F.col("rating_count"))
+    return totals.withColumn("mean_cents", mean)
 
 
 def with_rounded_stats(totals: DataFrame) -> DataFrame:

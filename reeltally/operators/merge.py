@@ -151,22 +151,25 @@ def unusable_reason() -> Column:
     return F.when(~in_range(), "bad_rating").when(F.col("movie_id").isNull(), "no_movie_id")
 
 
-def unmergeable(ratings: DataFrame, averages: DataFrame) -> DataFrame:
-    """The ratings that a merge leaves out, each with its ``reason`` and the ``stored_title``."""
+def with_mismatch(ratings: DataFrame, averages: DataFrame) -> DataFrame:
+    """Add the ``stored_title`` of each rating's movie id, and the ``mismatch`` if there is one.
+
+    That is ``unknown_movie`` if the id isn't stored, or ``title_mismatch``.
+    """
     catalogue = averages.select(
         "movie_id", F.col("title").alias("stored_title"), F.lit(True).alias("_stored")
     )
     same_title = (F.col("title") == F.col("stored_title")).eqNullSafe(True)
-    reason = (
-        unusable_reason()
-        .when(F.col("_stored").isNull(), "unknown_movie")
-        .when(~same_title, "title_mismatch")
-    )
-    return (
-        lookup_join(ratings, catalogue, ["movie_id"], "left")
-        .select(*ratings.columns, reason.alias("reason"), "stored_title")
-        .where(F.col("reason").isNotNull())
-    )
+    mismatch = F.when(F.isnull("_stored"), "unknown_movie").when(~same_title, "title_mismatch")
+    matched = lookup_join(ratings, catalogue, ["movie_id"], "left")
+    return matched.select(*ratings.columns, "stored_title", mismatch.alias("mismatch"))
+
+
+def unmergeable(ratings: DataFrame, averages: DataFrame) -> DataFrame:
+    """The ratings that a merge leaves out, each with its ``reason`` and the ``stored_title``."""
+    reason = F.coalesce(unusable_reason(), "mismatch").alias("reason")
+    judged = with_mismatch(ratings, averages).select(*ratings.columns, reason, "stored_title")
+    return judged.where(F.isnotnull("reason"))
 
 
 def _with_outcome(movies: DataFrame, count: Column, cents: Column) -> DataFrame:

@@ -51,7 +51,8 @@ def counted(ratings: str) -> str:
 
 def totals(ratings: str) -> str:
     """Per stored movie, the number ``n`` and the ``total`` cents of its counted ratings."""
-    return f"(SELECT movie_id, count(*) AS n, sum(cents) AS total FROM {counted(ratings)} GROUP BY 1)"
+    return f"""(
+        SELECT movie_id, count(*) AS n, sum(cents) AS total FROM {counted(ratings)} GROUP BY 1)"""
 
 
 def merged(ratings: str) -> str:
@@ -138,7 +139,8 @@ def reports(averages: str, ranks: str) -> str:
         ("bot_10_trending", "r.rank_diff NULLS FIRST", "r.rank_diff"),
     ]
     return " UNION ALL ".join(
-        f"""(SELECT '{name}' AS report, row_number() OVER (ORDER BY {order}, movie_id)::INT AS place,
+        f"""(SELECT '{name}' AS report,
+                    row_number() OVER (ORDER BY {order}, movie_id)::INT AS place,
                     title, avg_rating, release_year, {movement} AS rank_diff
              FROM {averages} a JOIN {ranks} r USING (movie_id) QUALIFY place <= 10)"""
         for name, order, movement in lists

@@ -1 +1 @@
-"""The service's batch jobs: loading, merging, ranking, publishing and the cycles that chain them."""
+"""The service's batch jobs: loading, merging, ranking, publishing, and whole cycles."""

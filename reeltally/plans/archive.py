@@ -52,7 +52,7 @@ class RatingArchive:
         self.load(events.where((F.col("dumped_at") >= start) & (F.col("dumped_at") < end)))
 
     def backfill(self, events: DataFrame, before: date) -> None:
-        """Leave what the daily loads before a day would leave, with one pass instead of one a day."""
+        """Leave what the daily loads before a day would leave, in a single pass."""
         self.load(events.where(F.col("dumped_at") < _midnight(before)))
 
     def summary(self) -> DataFrame:

@@ -18,7 +18,7 @@ _LAST_BATCH = "last_upserted_batch"
 
 
 def upsert_batch(store: SnapshotStore, ratings: DataFrame, batch_no: int) -> Snapshot:
-    """Merge by movie id alone and insert unknown movies, so renamed and new ones keep their ratings.
+    """Merge by movie id alone and insert unknown movies, so that no valid rating is lost.
 
     Rows without an id or a valid rating are quarantined. Batch numbers must rise; a batch whose
     number doesn't counts as applied and changes nothing.
@@ -31,7 +31,7 @@ def upsert_batch(store: SnapshotStore, ratings: DataFrame, batch_no: int) -> Sna
     together(
         draft.spark,
         lambda: draft.replace(state.AVERAGES, averages),
-        lambda: draft.append(UNUSABLE_RATINGS, judged.where(F.isnotnull("reason"))),
+        lambda: draft.quarantine(UNUSABLE_RATINGS, judged.where(F.isnotnull("reason"))),
     )
     draft.notes[_LAST_BATCH] = batch_no
     return draft.commit()
@@ -40,7 +40,8 @@ def upsert_batch(store: SnapshotStore, ratings: DataFrame, batch_no: int) -> Sna
 def batch_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, sample standard deviation and count of the valid ratings per movie id and title."""
     totals = rating_totals(read_table(spark, data_dir, "rating_events"), *MOVIE_KEY)
-    return with_rounded_stats(totals).select(*MOVIE_KEY, "mean_rating", "std_rating", "rating_count")
+    stats = with_rounded_stats(totals)
+    return stats.select(*MOVIE_KEY, "mean_rating", "std_rating", "rating_count")
 
 
 def touched_movies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +54,7 @@ def unmatched_ratings(spark: SparkSession, data_dir: str, out: str | None = None
     """Write the ratings that a merge would lose, with the reason, so that they can be repaired."""
     averages, events = read_tables(spark, data_dir, "avg_ratings", "rating_events")
     rejects = merge.unmergeable(events.select("event_id", *MOVIE_KEY, "rating"), averages)
-    return write_table(rejects, output_path(spark, out, "unmatched"))
+    return write_table(rejects.hint("rebalance"), output_path(spark, out, "unmatched"))
 
 
 def merge_rating_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,7 +33,7 @@ def write_ranks(draft: Draft, lines: DataFrame, movies: DataFrame) -> DataFrame:
 
 
 def bootstrap(store: SnapshotStore, average_lines: DataFrame, rank_lines: DataFrame) -> Snapshot:
-    """Commit the first averages, ranks and top-ten table. A store that has averages is left alone."""
+    """Commit the first averages, ranks and top-ten table, unless the store has averages."""
     draft = store.begin()
     if state.AVERAGES in draft.tables:
         return store.latest()
@@ -114,10 +114,10 @@ def refresh_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     return refreshed.read(state.AVERAGES).select(*schemas.AVERAGES.names, "outcome")
 
 
-def _write_load(draft: Draft, load: BulkLoad, table: str, quarantine: str) -> DataFrame:
+def _write_load(draft: Draft, load: BulkLoad, table: str, rejects_table: str) -> DataFrame:
     written, _ = together(
         draft.spark,
         lambda: draft.replace(table, load.rows),
-        lambda: draft.append(quarantine, load.rejects),
+        lambda: draft.quarantine(rejects_table, load.rejects),
     )
     return written

@@ -42,7 +42,7 @@ def merge_dumps(draft: Draft, dumps: DumpFolder) -> None:
     def quarantine() -> None:
         reason = F.when(F.col("status") != "ok", F.col("status")).otherwise(F.col("reason"))
         rejects = unmergeable(tally.records, averages).withColumn("reason", reason)
-        draft.append(REJECTED_RECORDS, rejects.drop("status"))
+        draft.quarantine(REJECTED_RECORDS, rejects.drop("status"))
 
     together(
         draft.spark,
@@ -86,7 +86,7 @@ class UpdateCycle:
             return state.publish(current, self.output, self.policy)
 
     def write_averages(self, label: str) -> Draft:
-        """The costly first step of ``run``. Its work is parked, so that a restart needn't redo it."""
+        """The costly first step of ``run``. Its work is parked, so a restart needn't redo it."""
         draft = self.store.begin()
         merge_dumps(draft, self.dumps)
         draft.park(label)

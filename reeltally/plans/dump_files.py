@@ -55,7 +55,8 @@ def drain_with_report(spool: Spool, manifest: DataFrame, lists: Folder) -> DataF
         .join(manifest.select("file_name").distinct(), "file_name", "full")
         .join(deleted, "file_name", "left")
         .fillna(False, ["still_there"])
-        .select("file_name", outcome.alias("outcome"), line_count.alias("line_count"), "still_there")
+        .withColumns({"outcome": outcome, "line_count": line_count})
+        .select("file_name", "outcome", "line_count", "still_there")
     )
 
 

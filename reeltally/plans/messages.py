@@ -34,7 +34,9 @@ def dead_letters(records: DataFrame) -> DataFrame:
     )
 
 
-def publish_rating_messages(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def publish_rating_messages(
+    spark: SparkSession, data_dir: str, out: str | None = None
+) -> DataFrame:
     """Publish the rating events' scores to a folder topic, and return its messages, decoded."""
     topic = FolderTopic(output_path(spark, out, "topic"))
     scores = read_table(spark, data_dir, "rating_events")

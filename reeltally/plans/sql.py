@@ -24,9 +24,13 @@ from reeltally.sources.sql import (
     ACCEPTED_MESSAGES,
     CHECKED_AVERAGE_LINES,
     DECODED_MESSAGES,
+    ENDS_RECORD,
     LOADED_AVERAGES,
     LOADED_RANKS,
+    NAMED_REVIEWS,
     PARSED_DUMP_LINES,
+    STARTS_RECORD,
+    parsed_dump_lines,
 )
 
 FAULTY_AVERAGE_LINES = f"""
@@ -74,7 +78,8 @@ AVERAGES_AFTER_EVENTS = f"SELECT * FROM {merged('rating_events')}"
 
 LEGACY_AVERAGES = f"""
     SELECT movie_id, n AS rating_count, {as_average("mean")} AS mean_rating, w + n AS new_count,
-           {as_average(half_up(cents("avg_rating") + " * w + mean * n", "w + n"))} AS avg_rating, cnt
+           {as_average(half_up(cents("avg_rating") + " * w + mean * n", "w + n"))} AS avg_rating,
+           cnt
     FROM (SELECT *, {half_up("total", "n")} AS mean, CASE WHEN cnt >= 0 THEN cnt END AS w
           FROM avg_ratings JOIN {totals("rating_events")} USING (movie_id))"""
 
@@ -147,7 +152,8 @@ DUMP_FILE_SUMMARIES = rf"""
                         '%Y%m%d%H%M%S%z') AS flushed_at,
            count(*) AS line_count, count(*) FILTER (status = 'ok') AS rating_count,
            sum(strlen(line_text) + 1)::BIGINT AS byte_count,
-           (SELECT min(applied_at) FROM applied_files m WHERE m.file_name = d.file_name) AS applied_at
+           (SELECT min(applied_at) FROM applied_files m WHERE m.file_name = d.file_name)
+               AS applied_at
     FROM {PARSED_DUMP_LINES} d GROUP BY file_name"""
 
 DRAIN_OUTCOMES = """
@@ -156,9 +162,11 @@ DRAIN_OUTCOMES = """
                 WHEN listed THEN 'deleted' ELSE 'kept' END AS outcome,
            coalesce(lines, 0) AS line_count, outcome IN ('hidden', 'kept') AS still_there
     FROM (SELECT file_name, count(*) AS lines FROM dump_lines GROUP BY ALL)
-         FULL JOIN (SELECT DISTINCT file_name, true AS listed FROM applied_files) USING (file_name)"""
+         FULL JOIN (SELECT DISTINCT file_name, true AS listed FROM applied_files)
+         USING (file_name)"""
 
-_APPLIED_DUMP_LINES = f"(SELECT * FROM {PARSED_DUMP_LINES} SEMI JOIN applied_files USING (file_name))"
+_APPLIED_DUMP_LINES = f"""(
+    SELECT * FROM {PARSED_DUMP_LINES} SEMI JOIN applied_files USING (file_name))"""
 
 AVERAGES_AFTER_RETRACTION = f"""
     WITH attempted AS (
@@ -211,3 +219,44 @@ PUBLISHED_VALUES = """
     SELECT movie_id, a.title, ceil(greatest(least(rating, 5), 0)) AS rating,
            a.avg_rating::DOUBLE AS old_rating
     FROM rating_events JOIN avg_ratings a USING (movie_id) WHERE NOT isnan(rating)"""
+
+DUMP_LINE_FATES = f"""
+    SELECT file_name, count(*) AS line_count,
+           count(*) FILTER (status = 'ok' AND d.title = a.title) AS counted,
+           count(*) FILTER (status = 'malformed') AS malformed,
+           count(*) FILTER (status = 'out_of_range') AS out_of_range,
+           count(*) FILTER (status = 'ok' AND a.movie_id IS NULL) AS unknown_movie,
+           count(a.movie_id) FILTER (status = 'ok' AND d.title IS DISTINCT FROM a.title)
+               AS title_mismatch
+    FROM {PARSED_DUMP_LINES} d LEFT JOIN avg_ratings a ON a.movie_id = d.movie_id
+    GROUP BY ALL"""
+
+_RUNS_OF_MALFORMED_LINES = f"""(
+    WITH pieces AS (
+        SELECT *, {STARTS_RECORD} OR lag({ENDS_RECORD}) OVER w OR lag(line_no) OVER w < line_no - 1
+                      AS begins
+        FROM {PARSED_DUMP_LINES} WHERE status = 'malformed'
+        WINDOW w AS (PARTITION BY file_name ORDER BY line_no))
+    SELECT file_name, min(line_no) AS line_no,
+           string_agg(line_text, chr(10) ORDER BY line_no) AS line_text
+    FROM (SELECT *, count(*) FILTER (begins) OVER (PARTITION BY file_name ORDER BY line_no) AS run
+          FROM pieces)
+    GROUP BY file_name, run HAVING count(*) <= 256)"""
+
+REJOINED_RECORDS = f"""
+    SELECT file_name, line_no, len(string_split(line_text, chr(10))) AS line_count, status,
+           movie_id, title, rating, old_rating
+    FROM {parsed_dump_lines(_RUNS_OF_MALFORMED_LINES)} WHERE status <> 'malformed'"""
+
+IDENTIFIED_REVIEWS = f"""
+    WITH judged AS (
+        SELECT r.*, ids,
+               CASE WHEN (rating BETWEEN 0 AND 5) IS NOT TRUE THEN 'bad_rating'
+                    WHEN ids IS NULL THEN 'unknown_title'
+                    WHEN len(ids) > 1 THEN 'ambiguous_title' ELSE 'converted' END AS outcome
+        FROM {NAMED_REVIEWS} r
+             LEFT JOIN (SELECT title, list(movie_id) AS ids FROM avg_ratings GROUP BY ALL)
+             USING (title))
+    SELECT * EXCLUDE (ids, outcome), CASE WHEN outcome = 'converted' THEN ids[1] END AS movie_id,
+           outcome
+    FROM judged"""

@@ -14,7 +14,7 @@ from dataclasses import dataclass, field
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import DataType, StringType, StructType
 
 from reeltally.frames import conform
 from reeltally.storage.scratch import runs_in_one_process
@@ -28,7 +28,7 @@ _DATABASE_DROPPED = "08006"
 
 @dataclass(frozen=True)
 class Database:
-    """How to reach a database. ``column_names`` maps our column names to its own, if they differ."""
+    """How to reach a database. ``column_names`` maps our column names to its own."""
 
     spark: SparkSession = field(repr=False)
     url: str = field(repr=False)
@@ -129,11 +129,7 @@ class Database:
                 raise
 
     def _create_empty(self, table: str, schema: StructType) -> None:
-        columns = ", ".join(
-            f"{self._column(column.name)} "
-            + ("CLOB" if isinstance(column.dataType, StringType) else column.dataType.simpleString())
-            for column in schema
-        )
+        columns = ", ".join(f"{self._column(c.name)} {_sql_type(c.dataType)}" for c in schema)
         with self.transaction() as execute:
             execute(f"CREATE TABLE {_identifier(table)} ({columns})")
 
@@ -175,6 +171,10 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
                 raise
 
 
+def _sql_type(kind: DataType) -> str:
+    return "CLOB" if isinstance(kind, StringType) else kind.simpleString()
+
+
 def _identifier(name: str) -> str:
     if not re.fullmatch(r"[A-Za-z][A-Za-z0-9_]*", name):
         raise ValueError(f"{name!r} is not a plain SQL identifier")

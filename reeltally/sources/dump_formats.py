@@ -21,7 +21,10 @@ from reeltally.schemas import RATINGS
 # Dump files are named ratings_dump_<yyyyMMddHHmmss>.csv, after the time of their flush.
 DUMP_PREFIX = "ratings_dump_"
 
-LEGACY_LINE = rf'{INTEGER},".*",{PLAIN_DECIMAL},{PLAIN_DECIMAL}'
+# A legacy record, and what stands before and after its title.
+LEGACY_START = f'{INTEGER},"'
+LEGACY_END = f'",{PLAIN_DECIMAL},{PLAIN_DECIMAL}'
+LEGACY_LINE = f"{LEGACY_START}.*{LEGACY_END}"
 
 # Quotes are doubled, nothing is trimmed, null is an empty field and the empty title is "".
 LOSSLESS_CSV = {

@@ -35,6 +35,7 @@ _MESSAGE = layout(
     **{_END_MARKER: BooleanType()},
 )
 _ENVELOPE = layout(items=ArrayType(_MESSAGE), unreadable=StringType())
+_NAMED_REVIEW = layout(movie_name=VariantType(), review_score=StringType())
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -76,6 +77,28 @@ def decode_messages(records: DataFrame) -> DataFrame:
     )
 
 
+def decode_named_reviews(records: DataFrame) -> DataFrame:
+    """The records that are no rating messages but have a ``movie_name``, with their values.
+
+    Some senders use this other form: ``{"movie_name": "…", "review_score": 3.5}``. The payload
+    gives way to its ``title`` and ``rating``; the rating is null unless the score is a number.
+    """
+    payload = F.col("payload")
+    # Only a few payloads need decoding: those that spell the member's name, or could by escapes.
+    likely = records.where(payload.contains("movie_name") | payload.contains("\\u00"))
+    incomplete = decode_messages(likely).where(F.col("reason") == "missing_field")
+    reviews = compute_once(incomplete, _review=F.from_json(payload, _NAMED_REVIEW))
+    return reviews.select(
+        *records.drop("payload").columns,
+        _if_string(F.col("_review.movie_name")).alias("title"),
+        parse_finite(F.col("_review.review_score")).alias("rating"),
+    ).where(F.isnotnull("title"))
+
+
+def _if_string(variant: Column) -> Column:
+    return F.when(F.schema_of_variant(variant) == "STRING", variant.try_cast("string"))
+
+
 def _cut_out(payload: Column) -> Column:
     """The values of a payload that matches ``USUAL_PAYLOAD``."""
 
@@ -101,6 +124,6 @@ def _parsed(envelope: str) -> Column:
         parse_finite(message["rating"]).alias("rating"),
         parse_finite(message["old_rating"]).alias("old_rating"),
         parse_as(message["movie_id"], LongType()).alias("movie_id"),
-        F.when(F.schema_of_variant(title) == "STRING", title.try_cast("string")).alias("title"),
+        _if_string(title).alias("title"),
         F.when(broken, "not_json").when(incomplete, "missing_field").alias("fault"),
     )

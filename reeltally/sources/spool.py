@@ -47,7 +47,7 @@ class Spool(DumpFolder):
         self._stored = empty_frame(spark, _STORED_FILES)
 
     def restore(self, lines: DataFrame) -> None:
-        """Turn a table of ``FILE_LINES`` back into files. Read the folder only once this is done."""
+        """Turn a table of ``FILE_LINES`` back into files. Read the folder only afterwards."""
         piece = quotient(F.col("line_no") - 1, F.lit(PIECE_LINES)).alias("piece")
         in_file_order = (
             lines.select("*", piece)

@@ -26,19 +26,29 @@ def _csv_fields(table: str, count: int) -> str:
         FROM {table} WHERE line_no <> 1)"""
 
 
-PARSED_DUMP_LINES = f"""(
-    SELECT file_name, line_no, line_text,
-           CASE WHEN id IS NULL THEN 'malformed'
-                WHEN TRY_CAST(p.rating AS DOUBLE) BETWEEN 0 AND 5 THEN 'ok'
-                ELSE 'out_of_range' END AS status,
-           id AS movie_id,
-           CASE WHEN id IS NOT NULL THEN p.title END AS title,
-           CASE WHEN id IS NOT NULL THEN TRY_CAST(p.rating AS DOUBLE) END AS rating,
-           CASE WHEN id IS NOT NULL THEN TRY_CAST(p.old AS DOUBLE) END AS old_rating
-    FROM (SELECT *, regexp_extract(line_text, '(?s)^({_INTEGER}),"(.*)",({_DECIMAL}),({_DECIMAL})$',
-                                   ['id', 'title', 'rating', 'old']) AS p,
-                 TRY_CAST(p['id'] AS BIGINT) AS id
-          FROM dump_lines WHERE file_name[1] NOT IN ('_', '.')))"""
+STARTS_RECORD = f"""regexp_matches(line_text, '^{_INTEGER},"')"""
+ENDS_RECORD = f"""regexp_matches(line_text, '",{_DECIMAL},{_DECIMAL}$')"""
+
+
+def parsed_dump_lines(lines: str) -> str:
+    """The visible ones among ``lines``, each with its status and its values as a legacy record."""
+    record = f'(?s)^({_INTEGER}),"(.*)",({_DECIMAL}),({_DECIMAL})$'
+    return f"""(
+        SELECT file_name, line_no, line_text,
+               CASE WHEN id IS NULL THEN 'malformed'
+                    WHEN TRY_CAST(p.rating AS DOUBLE) BETWEEN 0 AND 5 THEN 'ok'
+                    ELSE 'out_of_range' END AS status,
+               id AS movie_id,
+               CASE WHEN id IS NOT NULL THEN p.title END AS title,
+               CASE WHEN id IS NOT NULL THEN TRY_CAST(p.rating AS DOUBLE) END AS rating,
+               CASE WHEN id IS NOT NULL THEN TRY_CAST(p.old AS DOUBLE) END AS old_rating
+        FROM (SELECT *,
+                     regexp_extract(line_text, '{record}', ['id', 'title', 'rating', 'old']) AS p,
+                     TRY_CAST(p['id'] AS BIGINT) AS id
+              FROM {lines} WHERE file_name[1] NOT IN ('_', '.')))"""
+
+
+PARSED_DUMP_LINES = parsed_dump_lines("dump_lines")
 
 CHECKED_AVERAGE_LINES = f"""(
     WITH typed AS (
@@ -103,3 +113,14 @@ DECODED_MESSAGES = f"""(
     FROM typed)"""
 
 ACCEPTED_MESSAGES = f"(SELECT * FROM {DECODED_MESSAGES} WHERE reason IS NULL)"
+
+NAMED_REVIEWS = f"""(
+    WITH incomplete AS MATERIALIZED (
+        SELECT * FROM {DECODED_MESSAGES} WHERE reason = 'missing_field'),
+    scored AS (
+        SELECT *, {_typed("(payload ->> '$.review_score')", _NUMBER, "DOUBLE")} AS score
+        FROM incomplete)
+    SELECT topic_partition, msg_offset, sent_at, payload ->> '$.movie_name' AS title,
+           CASE WHEN isfinite(score) THEN score END AS rating
+    FROM scored
+    WHERE CASE WHEN json_valid(payload) THEN json_type(payload, '$.movie_name') END = 'VARCHAR')"""

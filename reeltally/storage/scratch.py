@@ -22,12 +22,13 @@ def shared_root(spark: SparkSession) -> str:
     is an error, since no folder can be assumed to be shared.
     """
     context = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    in_use = context.getCheckpointDir()
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
     if not root:
         if not runs_in_one_process(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="reeltally-")
-    if context.getCheckpointDir() is None:
+    if not f"{in_use}/".startswith(Folder(spark, root) / ""):
         context.setCheckpointDir(root)
     return root
 

@@ -124,6 +124,10 @@ class Draft(Snapshot):
         folder = self._add_part(name, rows, key=())
         return self._read_parts(self.tables[name], [folder])
 
+    def quarantine(self, name: str, rejects: DataFrame) -> None:
+        """Append the few rejects of a large scan, without leaving a tiny file for every task."""
+        self._add_part(name, rejects.hint("rebalance"), key=())
+
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
         """Add rows, unique by ``key``, that supersede earlier rows with the same key."""
         self._add_part(name, rows, key)

@@ -37,7 +37,7 @@ def start_dump_watcher(
         together(
             draft.spark,
             lambda: _add_to_totals(draft, tally.records),
-            lambda: draft.append(UNCOUNTED_RECORDS, tally.records.where(~is_usable())),
+            lambda: draft.quarantine(UNCOUNTED_RECORDS, tally.records.where(~is_usable())),
             lambda: draft.append(state.MANIFEST, tally.files),
         )
 

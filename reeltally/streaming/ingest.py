@@ -34,7 +34,7 @@ def decode_for_outputs(records: DataFrame) -> DataFrame:
 def quarantine_messages(draft: Draft, decoded: DataFrame) -> DataFrame:
     """Keep the rejected messages with their position and reason, and return the accepted ones."""
     rejected = decoded.where(F.isnotnull("reason"))
-    draft.append(REJECTED_MESSAGES, rejected.select(*TOPIC_RECORDS.names, "reason"))
+    draft.quarantine(REJECTED_MESSAGES, rejected.select(*TOPIC_RECORDS.names, "reason"))
     return decoded.where(F.isnull("reason")).drop("payload", "reason")
 
 

@@ -35,7 +35,7 @@ def apply_messages(draft: Draft, records: DataFrame, policy: RankingPolicy) -> N
             state.update_ranks(draft, policy)
 
         def quarantine_unmatched() -> None:
-            draft.append(UNMATCHED_RATINGS, unmergeable(ratings, averages))
+            draft.quarantine(UNMATCHED_RATINGS, unmergeable(ratings, averages))
 
         together(draft.spark, merge_and_rank, quarantine_unmatched)
 

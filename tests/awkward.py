@@ -116,7 +116,17 @@ AVERAGE_LINES = [
     "777,Newcomer,4.5,0.5,7000,",
 ]
 
-RANK_LINES = ["2,5,1", "2,5,1", '"3","0",""', ",1,1", "4,,-2", "6,1,1", "x,1,1", "5,2147483648,1", ""]
+RANK_LINES = [
+    "2,5,1",
+    "2,5,1",
+    '"3","0",""',
+    ",1,1",
+    "4,,-2",
+    "6,1,1",
+    "x,1,1",
+    "5,2147483648,1",
+    "",
+]
 
 
 def awkward_tables() -> dict[str, list[tuple]]:
@@ -186,7 +196,8 @@ def _rating(draw: random.Random, movies: list[tuple]) -> tuple:
 
 
 def _events(draw: random.Random, movies: list[tuple]) -> list[tuple]:
-    dump_times = [at(minutes, days) for days in (0, 1, 4) for minutes in (0, 29.99, 30, 200, 1439.99)]
+    dump_minutes = (0, 29.99, 30, 200, 1439.99)
+    dump_times = [at(minutes, days) for days in (0, 1, 4) for minutes in dump_minutes]
     delays = [-1, 0, 5, 5.0001, 10, 30, 30.0001, 3000]
     events = []
     for number in range(1200):
@@ -197,7 +208,8 @@ def _events(draw: random.Random, movies: list[tuple]) -> list[tuple]:
             sent = draw.choice([None, datetime(1969, 12, 31, 23, 59, 59, 500_000, UTC)])
         if movie_id in (2, 3) or (movie_id == 1 and number % 400 < 200):
             rating = draw.choice([0.0, 0.5, 1.0] * 4 + [1.005, None])
-        events += [event(number, movie_id, rating, title, old, sent, dumped)] * draw.choice([1, 1, 2])
+        copies = draw.choice([1, 1, 2])
+        events += [event(number, movie_id, rating, title, old, sent, dumped)] * copies
         if draw.random() < 0.05:
             later = dumped + timedelta(days=draw.choice([0.01, 1]))
             events.append(event(number, movie_id, draw.choice(RATINGS), title, old, None, later))

@@ -214,7 +214,8 @@ def test_a_database_batch_is_applied_once_and_in_turn(database, frame):
 
 
 def test_a_failed_transaction_changes_no_row(database):
-    zeroed = database.read(state.AVERAGES, schemas.AVERAGES).select("movie_id", F.lit(0).alias("cnt"))
+    averages = database.read(state.AVERAGES, schemas.AVERAGES)
+    zeroed = averages.select("movie_id", F.lit(0).alias("cnt"))
     with (
         pytest.raises(Py4JJavaError),
         database.staged_update(state.AVERAGES, zeroed) as update,

@@ -145,7 +145,9 @@ def test_robust_means_equal_a_search(spark, any_dir):
 def test_robust_means_of_few_and_finely_graded_ratings(frame):
     draw = np.random.default_rng(7)
     movies = [[0, 5], [0, 4, 4, 4], [0.1] * 7, [1, 3], [0.1, 2.1], [0.7, 2.7, 2.7, 0.7]]
-    movies += [draw.uniform(0, 5, draw.integers(1, 7)).round(draw.choice([1, 9])) for _ in range(300)]
+    movies += [
+        draw.uniform(0, 5, draw.integers(1, 7)).round(draw.choice([1, 9])) for _ in range(300)
+    ]
     rows = [event(0, number, float(r)) for number, own in enumerate(movies) for r in own]
     result = rows_of(movie_stats.robust_means(frame(rows, schemas.RATING_EVENTS)))
     assert [row[3] for row in result[:3]] == [2.5, 11 / 3, 0.1]

@@ -62,7 +62,8 @@ def test_invalid_ratings_have_no_cents(frame):
 
 
 def test_scores_are_clamped_and_raised_to_whole_stars(frame):
-    cases = [(-INF, 0.0), (-0.3, 0.0), (0.01, 1.0), (3.0, 3.0), (INF, 5.0), (NAN, None), (None, None)]
+    cases = [(-INF, 0.0), (-0.3, 0.0), (0.01, 1.0), (3.0, 3.0), (INF, 5.0)]
+    cases += [(NAN, None), (None, None)]
     scores = frame([case[:1] for case in cases], "score double")
     assert_rows(scores.select("*", score_to_stars("score")), cases)
 

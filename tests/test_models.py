@@ -40,7 +40,8 @@ def assert_best_prior(counts: np.ndarray, alpha: np.ndarray) -> None:
     reached = likelihood(alpha)
     for direction in [*np.eye(len(alpha)), np.ones(len(alpha))]:
         for size in (-5, -0.5, -0.001, 0.001, 0.5, 5):
-            assert likelihood((alpha * np.exp(size * direction)).clip(0.0001, 1000)) <= reached + 1e-7
+            nearby = (alpha * np.exp(size * direction)).clip(0.0001, 1000)
+            assert likelihood(nearby) <= reached + 1e-7
 
 
 def test_the_prior_maximises_the_likelihood(spark, any_dir):
@@ -136,7 +137,8 @@ def test_calibration_equals_the_max_min_formula(spark, any_dir):
     counts, totals = (np.append(0, levels[name].cumsum()) for name in ("n", "total"))
 
     def fitted(k: int) -> float:
-        means = (totals[k + 1 :] - totals[: k + 1, None]) / (counts[k + 1 :] - counts[: k + 1, None])
+        sums = totals[k + 1 :] - totals[: k + 1, None]
+        means = sums / (counts[k + 1 :] - counts[: k + 1, None])
         return means.min(axis=1).max()
 
     expected = [(shown, n, total / n, fitted(k)) for k, shown, n, total in levels.itertuples()]
@@ -186,7 +188,8 @@ def test_equal_profiles_share_a_cluster(frame):
 def test_high_rating_chances_hold_up_on_the_last_day(spark, any_dir):
     events = sql_frame(
         any_dir,
-        """SELECT event_id, movie_id, rating >= 4 AS high, epoch_us(dumped_at) // 86400000000 AS day,
+        """SELECT event_id, movie_id, rating >= 4 AS high,
+                  epoch_us(dumped_at) // 86400000000 AS day,
                   CASE WHEN old_rating BETWEEN 0 AND 5 THEN floor(old_rating) ELSE -1 END AS band
            FROM (SELECT DISTINCT ON (event_id) * FROM rating_events ORDER BY event_id, dumped_at)
            WHERE movie_id IS NOT NULL AND rating BETWEEN 0 AND 5 ORDER BY event_id""",

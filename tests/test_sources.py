@@ -77,14 +77,16 @@ def test_usual_payloads_decode_like_any_others(frame):
     ids = ["1", "9" * 18, "9" * 19, "0", "07", "-3"]
     titles = ["", "a, b: c}", "é🎬", "tab\there", 'a\\"b', 'x", "title": "y', "\x7f"]
     usual = [
-        '{{"rating":{0}{1},{0}"old_rating":{0}{2},{0}"movie_id":{0}{3},{0}"title":{0}"{4}"}}'.format(
+        '{{"rating":{0}{1},{0}"old_rating":{0}{2},'
+        '{0}"movie_id":{0}{3},{0}"title":{0}"{4}"}}'.format(
             *map(draw.choice, (["", " "], numbers, numbers, ids, titles))
         )
         for _ in range(600)
     ]
 
     def decoded(prefix: str):
-        payloads = frame([(n, prefix + text) for n, text in enumerate(usual)], "n int, payload string")
+        rows = [(n, prefix + text) for n, text in enumerate(usual)]
+        payloads = frame(rows, "n int, payload string")
         return decode_messages(payloads).drop("payload")
 
     assert sum(bool(re.fullmatch(USUAL_PAYLOAD, text)) for text in usual) > 20

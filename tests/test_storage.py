@@ -6,7 +6,7 @@ import pytest
 from reeltally.storage import snapshots
 from reeltally.storage.folders import Folder
 from reeltally.storage.lease import RunInProgress, single_run
-from reeltally.storage.scratch import scratch_folder, shared_root
+from reeltally.storage.scratch import materialize, scratch_folder, shared_root
 from reeltally.storage.snapshots import CommitConflict, SnapshotStore
 from tests.support import assert_rows
 
@@ -31,6 +31,14 @@ def test_scratch_space_lies_in_the_shared_folder(spark):
     assert scratch_folder(spark, "x").path.startswith(Folder(spark, shared_root(spark)).path)
 
 
+def test_checkpoints_follow_the_folder_that_the_session_names(spark, set_conf, tmp_path):
+    shared_root(spark)
+    set_conf("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    set_conf("spark.checkpoint.dir", str(tmp_path))
+    assert materialize(spark.range(3)).count() == 3
+    assert any(tmp_path.rglob("part-*"))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(
         conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)

@@ -184,7 +184,8 @@ def test_late_ratings_join_and_extend_bursts(events):
 
 def test_streaks_are_carried_across_batches(events):
     def after(minute, ratings):
-        rows = [event(minute + n, rating=float(r), dumped=at(minute)) for n, r in enumerate(ratings)]
+        numbered = enumerate(map(float, ratings), start=minute)
+        rows = [event(number, rating=rating, dumped=at(minute)) for number, rating in numbered]
         alerts = events.run(streaks.start_streak_alerts, rows).read(streaks.ALERTS)
         return alerts.select("streak_no", "first_event_id", "ended_at", "rating_count")
 
@@ -219,7 +220,8 @@ def test_a_late_rating_corrects_only_the_trending_windows_around_it(events, fram
 def test_the_watcher_deletes_files_only_after_their_commit(spark, store, frame, fail_once):
     spool = Spool(spark)
     spool.restore(frame(file_lines("a.csv", '1,"T",4,1', "cut off"), schemas.FILE_LINES))
-    for owner, step, after, left in [(Draft, "commit", False, ["a.csv"]), (Spool, "drain", True, [])]:
+    stops = [(Draft, "commit", False, ["a.csv"]), (Spool, "drain", True, [])]
+    for owner, step, after, left in stops:
         fail_once(owner, step, after)
         with pytest.raises(StreamingQueryException, match="stopped by the test"):
             dump_watcher.start_dump_watcher(spool, store).awaitTermination()
