@@ -9,16 +9,15 @@ from reeltally.functions.ratings import is_usable, rating_cents
 from reeltally.operators.aggregate import first_deliveries
 from reeltally.operators.ordered import top_per_group
 from reeltally.sources.tables import read_table
-from reeltally.storage.scratch import materialize
 
 
 def sample_per_movie(events: DataFrame, size: int = 20, seed: int = 0) -> DataFrame:
     """A uniform sample of up to ``size`` usable events of each movie, with its ``population``.
 
-    The events with the lowest hash of their id are drawn, so row order plays no part.
+    The events with the lowest hash of their id are drawn, so row order plays no part. Counting
+    and drawing share one shuffle of the events.
     """
-    usable = first_deliveries(events).where(is_usable())
-    usable = materialize(usable.select("event_id", "movie_id", "rating"))
+    usable = first_deliveries(events).where(is_usable()).select("event_id", "movie_id", "rating")
     populations = usable.groupBy("movie_id").agg(F.count("*").alias("population"))
     drawn = top_per_group(usable, ["movie_id"], [F.xxhash64(F.lit(seed), "event_id")], size)
     return drawn.join(populations, "movie_id").select(*usable.columns, "population")

@@ -1,137 +1,22 @@
 """The command line: one command for each thing that an operator or a scheduler starts."""
 
 import argparse
-import inspect
+import logging
 import sys
-from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from reeltally import jobs, schemas
-from reeltally.plans import backlog, bootstrap, cycle, database_cycle, dump_files, messages, state
-from reeltally.rules import DUMP_RECORDS, RANKING_THRESHOLD, REPORT_SIZE, RankingPolicy
+from reeltally import commands, jobs
+from reeltally.rules import DUMP_RECORDS, RANKING_THRESHOLD, REPORT_SIZE
 from reeltally.session import build_session
-from reeltally.sources.database import Database
-from reeltally.sources.dump_folder import DumpFolder
-from reeltally.sources.text_files import read_numbered_lines
-from reeltally.sources.topics import Topic, open_topic
-from reeltally.storage.folders import Folder
 from reeltally.storage.lease import RunInProgress
-from reeltally.storage.snapshots import SnapshotStore
-from reeltally.streaming import ingest, service
 
 # The conventional exit status for "try again later", returned while another run holds the state.
 BUSY = 75
 
 
-def set_up(spark: SparkSession, args: Namespace) -> None:
-    """Bulk-load average and rank files as the first state."""
-    averages, ranks = _lines(spark, args.averages), _lines(spark, args.ranks)
-    first = bootstrap.bootstrap(_store(spark, args), averages, ranks)
-    print(f"the state is at version {first.version}")
-
-
-def refresh(spark: SparkSession, args: Namespace) -> None:
-    """Add new movies and correct titles and years from a catalogue export."""
-    refreshed = bootstrap.apply_export(_store(spark, args), _lines(spark, args.averages))
-    refreshed.read(state.AVERAGES).groupBy("outcome").count().show()
-
-
-def publish(spark: SparkSession, args: Namespace) -> None:
-    """Publish raw scores to the review topic as whole-star rating messages."""
-    averages = state.read_averages(_store(spark, args).latest())
-    messages.publish_scores(_events(spark, args), averages, _topic(args))
-
-
-def collect(spark: SparkSession, args: Namespace) -> None:
-    """Consume the review topic, and collect its ratings in lossless dump files."""
-    ingest.start_collector(
-        _topic(args).read_stream(spark),
-        _store(spark, args),
-        Folder(spark, args.dumps),
-        args.every,
-        args.dump_size,
-    ).awaitTermination()
-
-
-def run_cycle(spark: SparkSession, args: Namespace) -> None:
-    """Merge the waiting dump files, re-rank, and write the reports. Start it every half hour."""
-    dumps = DumpFolder(spark, args.dumps, lossless=not args.legacy)
-    reports = Folder(spark, args.reports)
-    update = cycle.UpdateCycle(_store(spark, args), dumps, reports, _policy(args))
-    update.run(args.label or cycle.current_cycle_label())
-
-
-def catch_up(spark: SparkSession, args: Namespace) -> None:
-    """Run all overdue half-hourly cycles over a table of decoded ratings."""
-    store, reports = _store(spark, args), Folder(spark, args.reports)
-    until = args.until or datetime.now(UTC)
-    final = backlog.catch_up(store, _events(spark, args), reports, until, _policy(args))
-    print(f"last finished cycle: {final.notes.get(backlog.LAST_CYCLE)}")
-
-
-def serve(spark: SparkSession, args: Namespace) -> None:
-    """Run the whole service as one stream, from the review topic to the reports."""
-    service.start_service(
-        _topic(args).read_stream(spark),
-        _store(spark, args),
-        Folder(spark, args.reports),
-        args.every,
-        _policy(args),
-    ).awaitTermination()
-
-
-def announce(spark: SparkSession, args: Namespace) -> None:
-    """Follow the review topic without end, and record every change of the top list."""
-    records, every = _topic(args).read_stream(spark), args.every or service.CYCLE_INTERVAL
-    announcer = service.start_rank_announcer(records, _store(spark, args), every, _policy(args))
-    announcer.awaitTermination()
-
-
-def retract(spark: SparkSession, args: Namespace) -> None:
-    """Take the ratings of a folder of wrongly applied legacy dumps back out of the averages."""
-    store = _store(spark, args)
-    applied = state.read_manifest(store.latest())
-    corrected = dump_files.retract_files(store, _lines(spark, args.dumps), applied)
-    corrected.read(dump_files.LAST_RETRACTION).groupBy("refused").count().show()
-
-
-def update_database(spark: SparkSession, args: Namespace) -> None:
-    """Merge a batch and re-rank in the database that spark.reeltally.database.url names."""
-    database = Database.from_settings(spark)
-    if args.first_run:
-        database_cycle.prepare_database(database)
-    ratings = _events(spark, args)
-    applied = database_cycle.update_database(database, ratings, args.batch, args.threshold)
-    print(f"batch {args.batch} " + ("applied" if applied else "had been applied before"))
-
-
-def show(spark: SparkSession, args: Namespace) -> None:
-    """Show or copy one table of a state, or list its tables and its unused folders."""
-    store = _store(spark, args)
-    current = store.latest()
-    if args.table:
-        rows = current.read(args.table)
-        _deliver(rows.where(rows.movie_id.isin(args.movie)) if args.movie else rows, args.out)
-        return
-    print(f"version {current.version}")
-    for name in sorted(current.tables):
-        print(f"table {name}")
-    for path in store.unused_folders():
-        print(f"unused {path}")
-
-
-def run_job(spark: SparkSession, args: Namespace) -> None:
-    """Run one of the listed jobs on a data folder."""
-    job = jobs.find_jobs()[args.job]
-    writes_files = "out" in inspect.signature(job).parameters
-    if args.files and not writes_files:
-        raise SystemExit(f"{args.job} writes no files of its own; use --out for its rows")
-    _deliver(job(spark, args.data, **({"out": args.files} if writes_files else {})), args.out)
-
-
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command, by default in a session of its own, and return the exit status."""
     args = _parser().parse_args(argv)
@@ -139,6 +24,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         for name, job in jobs.find_jobs().items():
             print(f"{name:30}{jobs.purpose(job)}")
         return 0
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("reeltally").setLevel(logging.INFO)
     try:
         args.handler(spark or build_session(args.master, dict(args.conf)), args)
     except RunInProgress as busy:
@@ -180,6 +67,7 @@ _OPTIONS = {
     "insert-missing": {"action": "store_true", "help": "give newly ranked movies a rank row"},
     "batch": {"type": int, "required": True, "help": "the batch's number: 1, 2, 3, ..."},
     "first-run": {"action": "store_true", "help": "first create the table that counts batches"},
+    "version": {"type": int, "help": "an earlier version to look at instead of the newest"},
     "table": {"help": "the table to read"},
     "movie": {"type": int, "action": "append", "help": "only the rows of this movie id"},
     "data": {"required": True, "help": "folder that holds the input tables as <name>.parquet"},
@@ -189,60 +77,40 @@ _OPTIONS = {
 
 _POLICY = ("threshold", "report-size", "insert-missing")
 _TOPIC = ("topic", "topic-option")
+_DUMPS = ("dumps", "legacy")
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="reeltally", description="Movie rating jobs on Spark.")
     parser.add_argument("--master", help="Spark master; by default the one given to spark-submit")
     parser.add_argument("--conf", help="a Spark setting", **_SETTINGS)
-    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+    subparsers = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
-    def command(name: str, handler: Callable, *options: str) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
+    def add(name: str, handler: Callable, *options: str) -> argparse.ArgumentParser:
+        added = subparsers.add_parser(name, help=handler.__doc__, description=handler.__doc__)
         added.set_defaults(handler=handler)
         for option in options:
             added.add_argument(f"--{option}", **_OPTIONS[option])
         return added
 
-    command("bootstrap", set_up, "state", "averages", "ranks")
-    command("refresh", refresh, "state", "averages")
-    command("publish", publish, "state", "events", *_TOPIC)
-    command("collect", collect, "state", *_TOPIC, "dumps", "every", "dump-size")
-    command("cycle", run_cycle, "state", "dumps", "reports", "legacy", "label", *_POLICY)
-    command("catch-up", catch_up, "state", "events", "reports", "until", *_POLICY)
-    command("serve", serve, "state", *_TOPIC, "reports", "every", *_POLICY)
-    command("announce", announce, "state", *_TOPIC, "every", *_POLICY)
-    command("retract", retract, "state", "dumps")
-    command("database", update_database, "events", "batch", "first-run", "threshold")
-    command("show", show, "state", "table", "movie", "out")
-    run = command("run", run_job, "data", "files", "out")
+    add("bootstrap", commands.set_up, "state", "averages", "ranks")
+    add("refresh", commands.refresh, "state", "averages")
+    add("publish", commands.publish, "state", "events", *_TOPIC)
+    add("collect", commands.collect, "state", *_TOPIC, "dumps", "every", "dump-size")
+    add("cycle", commands.run_cycle, "state", *_DUMPS, "reports", "label", *_POLICY)
+    add("catch-up", commands.catch_up, "state", "events", "reports", "until", *_POLICY)
+    add("serve", commands.serve, "state", *_TOPIC, "reports", "every", *_POLICY)
+    add("announce", commands.announce, "state", *_TOPIC, "every", *_POLICY)
+    add("retract", commands.retract, "state", *_DUMPS)
+    add("database", commands.update_database, "events", "batch", "first-run", "threshold")
+    add("monitor-dumps", commands.monitor_dumps, "state", *_DUMPS, "every")
+    topic = add("monitor-topic", commands.monitor_topic, "state", *_TOPIC, "every")
+    topic.add_argument("kind", choices=commands.TOPIC_MONITORS)
+    ratings = add("monitor-ratings", commands.monitor_ratings, "state", "events", "every")
+    ratings.add_argument("kind", choices=[*commands.RATING_MONITORS, *commands.CATALOGUE_MONITORS])
+    ratings.add_argument("--catalogue", help="Parquet table of the averages at the stream's start")
+    add("show", commands.show, "state", "version", "table", "movie", "out")
+    run = add("run", commands.run_job, "data", "files", "out")
     run.add_argument("job", choices=jobs.find_jobs(), metavar="JOB", help="a name from 'jobs'")
-    commands.add_parser("jobs", help="List the jobs that run on a data folder.")
+    subparsers.add_parser("jobs", help="List the jobs that run on a data folder.")
     return parser
-
-
-def _store(spark: SparkSession, args: Namespace) -> SnapshotStore:
-    return SnapshotStore(spark, args.state)
-
-
-def _lines(spark: SparkSession, path: str) -> DataFrame:
-    return read_numbered_lines(Folder(spark, path))
-
-
-def _events(spark: SparkSession, args: Namespace) -> DataFrame:
-    return spark.read.schema(schemas.RATING_EVENTS).parquet(args.events)
-
-
-def _topic(args: Namespace) -> Topic:
-    return open_topic(args.topic, dict(args.topic_option))
-
-
-def _policy(args: Namespace) -> RankingPolicy:
-    return RankingPolicy(args.threshold, args.report_size, args.insert_missing)
-
-
-def _deliver(rows: DataFrame, out: str | None) -> None:
-    if out:
-        rows.write.parquet(out)
-    else:
-        rows.show(truncate=40)

@@ -19,7 +19,7 @@ from reeltally.operators.aggregate import first_deliveries
 from reeltally.operators.joins import lookup_join
 from reeltally.rules import MAX_RATING
 from reeltally.sources.tables import read_tables
-from reeltally.storage.scratch import materialize, output_path
+from reeltally.storage.scratch import materialize, output_path, scratch_folder, write_table
 from reeltally.storage.snapshots import SnapshotStore
 
 HIGH_RATING = 4
@@ -87,7 +87,8 @@ def predict_high_ratings(spark: SparkSession, data_dir: str, out: str | None = N
     averages, events = read_tables(spark, data_dir, "avg_ratings", "rating_events")
     day = DAY.number("dumped_at").alias("day")
     usable = first_deliveries(events).where(is_usable())
-    ratings = materialize(usable.select("event_id", "movie_id", "rating", "old_rating", day))
+    ratings = usable.select("event_id", "movie_id", "rating", "old_rating", day)
+    ratings = write_table(ratings, scratch_folder(spark, "examples").path)
     last_day = ratings.agg(F.max("day")).first()[0]
 
     store = SnapshotStore(spark, output_path(spark, out, "high-rating-model"))

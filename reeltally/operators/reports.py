@@ -1,6 +1,6 @@
 """The published lists: the best movies, the biggest climbers and the biggest fallers."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -32,32 +32,28 @@ FALLERS = Report("bot_10_trending", "rank_diff", F.asc_nulls_first, (*_MOVIE, "r
 REPORTS = (BEST, CLIMBERS, FALLERS)
 
 
-def ranked_movies(averages: DataFrame, ranks: DataFrame) -> DataFrame:
-    """Each rank row with the stored movie that it names."""
-    return lookup_join(ranks, averages.select("movie_id", *_MOVIE), ["movie_id"])
+def report_rows(
+    averages: DataFrame, ranks: DataFrame, reports: Sequence[Report], size: int = REPORT_SIZE
+) -> DataFrame:
+    """The rank rows that make each ``report``, with their ``place`` from 1 and their movie's facts.
 
-
-def leading_rows(pairs: DataFrame, report: Report, size: int = REPORT_SIZE) -> DataFrame:
-    """The rows of ``ranked_movies`` that make a ``report``, each with its ``place`` from 1.
-
-    Every task keeps only its best ``size`` rows, so nothing is sorted in full.
+    Rank rows of movies that aren't stored drop out. The lists are chosen on the narrow rank rows,
+    and only their at most ``size`` rows each are broadcast to fetch the titles.
     """
-    place = F.row_number().over(Window.orderBy(report.order()))
-    leaders = pairs.orderBy(report.order()).limit(size)
-    return leaders.withColumns({"report": F.lit(report.name), "place": place})
+    listed = lookup_join(ranks, averages.select("movie_id"), ["movie_id"], "left_semi")
+    leaders = reduce(DataFrame.union, (_leading_rows(listed, report, size) for report in reports))
+    return averages.select("movie_id", *_MOVIE).join(F.broadcast(leaders), "movie_id")
 
 
 def build_reports(averages: DataFrame, ranks: DataFrame, size: int = REPORT_SIZE) -> DataFrame:
     """All three reports in one frame, with a row per ``report`` and ``place``."""
-    pairs = ranked_movies(averages, ranks)
-    rows = reduce(DataFrame.union, (leading_rows(pairs, report, size) for report in REPORTS))
-    movement = F.when(F.col("report") != BEST.name, F.col("rank_diff"))
-    return rows.select("report", "place", *_MOVIE, movement.alias("rank_diff"))
+    movement = F.when(F.col("report") != BEST.name, F.col("rank_diff")).alias("rank_diff")
+    return report_rows(averages, ranks, REPORTS, size).select("report", "place", *_MOVIE, movement)
 
 
 def top_list(averages: DataFrame, ranks: DataFrame, size: int = REPORT_SIZE) -> DataFrame:
     """The movies of the best-movies report, each with its title and its highest ``place``."""
-    rows = leading_rows(ranked_movies(averages, ranks), BEST, size)
+    rows = report_rows(averages, ranks, [BEST], size)
     return rows.groupBy("movie_id", "title").agg(F.min("place").alias("place"))
 
 
@@ -78,3 +74,10 @@ def top_list_moves(before: DataFrame, after: DataFrame) -> DataFrame:
         .select("movie_id", "title", move.alias("move"), old, new)
         .where(F.isnotnull("move"))
     )
+
+
+def _leading_rows(ranks: DataFrame, report: Report, size: int) -> DataFrame:
+    """Every task keeps only its best ``size`` rows, so the window numbers no more than that."""
+    place = F.row_number().over(Window.orderBy(report.order()))
+    leaders = ranks.orderBy(report.order()).limit(size)
+    return leaders.withColumns({"report": F.lit(report.name), "place": place})

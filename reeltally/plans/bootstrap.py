@@ -7,7 +7,7 @@ from reeltally import schemas
 from reeltally.concurrency import together
 from reeltally.frames import conform
 from reeltally.operators.merge import STATE_COLUMNS, with_spare_cents
-from reeltally.operators.reports import BEST, leading_rows, ranked_movies
+from reeltally.operators.reports import BEST, report_rows
 from reeltally.plans import state
 from reeltally.sources.bulk_files import POSITION, BulkLoad, load_averages, load_ranks
 from reeltally.sources.tables import read_table
@@ -39,7 +39,7 @@ def bootstrap(store: SnapshotStore, average_lines: DataFrame, rank_lines: DataFr
         return store.latest()
     averages = write_averages(draft, average_lines)
     ranks = write_ranks(draft, rank_lines, averages)
-    best = leading_rows(ranked_movies(averages, ranks), BEST)
+    best = report_rows(averages, ranks, [BEST])
     draft.replace(TOP_MOVIES, conform(best, schemas.TOP_MOVIES))
     return draft.commit()
 

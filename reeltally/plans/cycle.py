@@ -5,6 +5,7 @@ files and the quarantine tables change in one commit. Before it, nothing is visi
 only draining and publishing remain, and both can be repeated.
 """
 
+import logging
 import re
 from dataclasses import dataclass
 from datetime import UTC, datetime
@@ -30,6 +31,8 @@ PROCESSED_LISTS = "processed"
 
 _LAST_LABEL = "last_cycle_label"
 
+log = logging.getLogger(__name__)
+
 
 def merge_dumps(draft: Draft, dumps: DumpFolder) -> None:
     """Fold the files that the draft doesn't contain yet into its averages.
@@ -82,6 +85,8 @@ class UpdateCycle:
                 state.update_ranks(draft, self.policy)
                 draft.notes[_LAST_LABEL] = label
                 current = draft.commit()
+            else:
+                log.info("cycle %s is committed already; only draining and publishing", label)
             self.dumps.drain(state.read_manifest(current), self.output.child(PROCESSED_LISTS))
             return state.publish(current, self.output, self.policy)
 

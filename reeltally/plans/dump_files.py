@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.concurrency import together
-from reeltally.operators.aggregate import movie_totals
+from reeltally.operators.aggregate import MOVIE_KEY, add_totals, rating_totals
 from reeltally.operators.joins import lookup_join
 from reeltally.operators.merge import STATE_COLUMNS, retract_totals
 from reeltally.plans import state
@@ -60,30 +60,26 @@ def drain_with_report(spool: Spool, manifest: DataFrame, lists: Folder) -> DataF
     )
 
 
-def retract_files(store: SnapshotStore, lines: DataFrame, names: DataFrame) -> Snapshot:
-    """Take the ratings of wrongly applied legacy dumps back out of the averages.
+def retract_files(store: SnapshotStore, records: DataFrame, names: DataFrame) -> Snapshot:
+    """Take the ratings of wrongly applied dumps back out of the averages.
 
-    ``lines`` holds the dumps' lines, and ``names`` the ``file_name`` of those to retract. The
-    files are recorded in the same commit, so none is retracted twice. They stay in the manifest,
-    so no cycle applies them again. The table ``last_retraction`` tells each movie's result.
+    ``records`` holds the dumps' parsed records, and ``names`` the ``file_name`` of those to
+    retract. The files are recorded in the same commit, so none is retracted twice. They stay in the
+    manifest, so no cycle applies them again. ``last_retraction`` tells each movie's result.
     """
     draft = store.begin()
-    visible = lines.where(~is_hidden())
-    due = materialize(
-        visible.select("file_name")
-        .distinct()
-        .join(names, "file_name", "left_semi")
-        .join(draft.read(RETRACTED_FILES, "file_name string"), "file_name", "left_anti")
-    )
-    ratings = parse_legacy_lines(lookup_join(visible, due, ["file_name"], "left_semi"))
-    movies = materialize(retract_totals(draft.read(state.AVERAGES), movie_totals(ratings)))
+    due = names.select("file_name").subtract(draft.read(RETRACTED_FILES, "file_name string"))
+    ratings = lookup_join(records, due, ["file_name"], "left_semi")
+    per_file = materialize(rating_totals(ratings, "file_name", *MOVIE_KEY))
+    totals = add_totals(per_file.where(F.col("rating_count") > 0), *MOVIE_KEY)
+    movies = materialize(retract_totals(draft.read(state.AVERAGES), totals))
     affected = movies.where(F.isnotnull("retracted"))
     results = affected.select("movie_id", "retracted", "refused", "avg_rating", "cnt")
     together(
         draft.spark,
         lambda: draft.replace(state.AVERAGES, movies.select(STATE_COLUMNS)),
         lambda: draft.replace(LAST_RETRACTION, results),
-        lambda: draft.append(RETRACTED_FILES, due),
+        lambda: draft.append(RETRACTED_FILES, per_file.select("file_name").distinct()),
     )
     return draft.commit()
 
@@ -115,7 +111,7 @@ def retract_applied_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retract every dump file that ``applied_files`` names, and return the affected movies."""
     corrected = retract_files(
         state.scratch_state(spark, data_dir, state.AVERAGES),
-        read_table(spark, data_dir, "dump_lines"),
+        scan_dump_files(spark, data_dir),
         read_table(spark, data_dir, "applied_files"),
     )
     return corrected.read(LAST_RETRACTION)

@@ -80,7 +80,7 @@ def read_lossless(
 ) -> DataFrame:
     """Read lossless dumps, with the same ``status`` as ``parse_legacy_lines`` gives.
 
-    ``line_text`` holds the text of a malformed record, and is null otherwise.
+    A malformed record has no values but its ``line_text``, which is null for all others.
     """
     further = ["line_text", by] if by else ["line_text"]
     schema = StructType([*RATINGS, *(StructField(name, StringType()) for name in further)])
@@ -88,7 +88,10 @@ def read_lossless(
     # Under the default, the empty title would become null too.
     options = {"nullValue": uuid.uuid4().hex, "columnNameOfCorruptRecord": "line_text"}
     records = reader.schema(schema).options(**LOSSLESS_CSV, **options, multiLine=True).csv(path)
-    return records.select("*", _status(F.isnull("line_text"), "rating"))
+    # Spark checks only the fields that a query uses. Packing them together makes it check all.
+    good = F.isnull("line_text")
+    checked = compute_once(records, _record=F.when(good, F.struct(*RATINGS.names)))
+    return checked.select("_record.*", *further, _status(good, "_record.rating"))
 
 
 def _status(well_formed: Column, rating: str) -> Column:

@@ -14,6 +14,7 @@ unused folders. Of two writers that start from the same version, only one can co
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from functools import reduce
@@ -31,6 +32,8 @@ from reeltally.storage.folders import Folder, OwnFolder
 # number of times however long a stream runs.
 MERGE_FAN_IN = 16
 
+log = logging.getLogger(__name__)
+
 
 class CommitConflict(RuntimeError):
     """Another writer committed first; nothing of this draft became visible."""
@@ -142,6 +145,7 @@ class Draft(Snapshot):
             self.store.commits.write_text(_commit_name(self.version), self._json())
         except FileExistsError as error:
             raise CommitConflict(f"version {self.version} is taken: {error}") from error
+        log.info("committed version %d of %s", self.version, self.store.root.path)
         committed = Snapshot(self.store, self.version, self.tables, self.notes)
         self.store.prune(committed)
         return committed
@@ -213,6 +217,7 @@ class SnapshotStore:
         name = _draft_name(version, label)
         if not self.drafts.exists(name):
             return None
+        log.info("resuming the parked draft %s", self.drafts / name)
         return Draft(self, version, *_parse(self.drafts.read_text(name)))
 
     def write_part(self, table: str, rows: DataFrame, version: int) -> str:

@@ -1,5 +1,6 @@
 """Connecting a stream to a snapshot store, so that every micro-batch takes effect exactly once."""
 
+import logging
 import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -27,6 +28,8 @@ _QUERY_ID, _LAST_BATCH = "stream_query_id", "last_stream_batch"
 # Session settings are shared by all threads, so queries that borrow some start one at a time.
 _BORROWING_SETTINGS = threading.Lock()
 
+log = logging.getLogger(__name__)
+
 
 def start_batches(
     stream: DataFrame,
@@ -77,6 +80,7 @@ def apply_once(
             f"{store.root.path} was fed under another checkpoint; its batch numbers don't apply"
         )
     if batch_id <= draft.notes.get(_LAST_BATCH, -1):
+        log.info("skipping batch %d, which %s holds already", batch_id, store.root.path)
         return store.latest()
     apply_batch(draft, batch)
     draft.notes[_LAST_BATCH] = batch_id

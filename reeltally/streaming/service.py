@@ -20,6 +20,7 @@ from reeltally.streaming.runner import start_batches
 
 UNMATCHED_RATINGS = "unmatched_ratings"
 RANK_MOVES = "rank_moves"
+ANNOUNCED_TOP = "announced_top_list"
 
 CYCLE_INTERVAL = f"{CYCLE_SECONDS // 60} minutes"
 
@@ -77,13 +78,14 @@ def start_rank_announcer(
         return top_list(state.read_averages(draft), state.read_ranks(draft), policy.report_size)
 
     def announce(draft: Draft, batch: DataFrame) -> None:
-        before = current_top(draft)
+        before = draft.read(ANNOUNCED_TOP) if ANNOUNCED_TOP in draft.tables else current_top(draft)
         apply_messages(draft, batch, policy)
+        after = draft.replace(ANNOUNCED_TOP, current_top(draft))
         stamp = [
             F.lit(draft.version).cast("long").alias("version"),
             F.current_timestamp().alias("announced_at"),
         ]
-        draft.append(RANK_MOVES, top_list_moves(before, current_top(draft)).select(*stamp, "*"))
+        draft.append(RANK_MOVES, top_list_moves(before, after).select(*stamp, "*"))
 
     return start_batches(records, store, announce, interval)
 

@@ -45,18 +45,15 @@ def start_deduplicator(
     def pass_on_new(draft: Draft, batch: DataFrame) -> None:
         deliveries = batch.select(*TOPIC_RECORDS.names, word.alias("word"))
         delivered = draft.look_up(DELIVERED, deliveries.select(key).distinct(), DELIVERED_SCHEMA)
-        new = materialize(
+        unseen = (
             deliveries.distinct()
             .join(delivered, key, "left")
             .fillna(0, ["bits"])
             .where(F.col("bits").bitwiseAND(bit) == 0)
         )
-        bits = F.bit_or(F.col("bits").bitwiseOR(bit)).alias("bits")
-        together(
-            draft.spark,
-            lambda: draft.append(MESSAGES, new.select(TOPIC_RECORDS.names)),
-            lambda: draft.upsert(DELIVERED, new.groupBy(key).agg(bits), key),
-        )
+        passed_on = draft.append(MESSAGES, unseen.select(TOPIC_RECORDS.names))
+        marks = delivered.union(passed_on.select("topic_partition", word, bit))
+        draft.upsert(DELIVERED, marks.groupBy(key).agg(F.bit_or("bits").alias("bits")), key)
 
     return start_batches(records, store, pass_on_new, interval)
 

@@ -9,6 +9,8 @@ from reeltally.jobs import find_jobs
 from reeltally.sources.tables import table_path
 from reeltally.storage.folders import Folder
 from reeltally.storage.lease import single_run
+from reeltally.storage.snapshots import SnapshotStore
+from reeltally.streaming.dump_watcher import read_dump_stats
 from tests.support import assert_rows, event, movie
 
 RANKING = "--threshold 5 --report-size 2"
@@ -57,12 +59,13 @@ def test_the_streaming_service_gives_the_same_reports(run, installed, scores, tm
     assert best_movies(tmp_path) == ["A,3.67,2000", "B,3.60,2001"]
 
 
-def test_a_legacy_dump_is_applied_and_retracted(spark, run, installed, tmp_path):
+@pytest.mark.parametrize(("form", "line"), [("--legacy", '2,"B",0.0,3.6'), ("", "2,B,0.0,3.6")])
+def test_a_dump_is_applied_and_retracted(spark, run, installed, tmp_path, form, line):
     (tmp_path / "dumps").mkdir()
-    (tmp_path / "dumps" / "wrong.csv").write_text('2,"B",0.0,3.6\n')
-    run(f"cycle --state @/state --dumps @/dumps --reports @/reports --legacy {RANKING}")
+    (tmp_path / "dumps" / "wrong.csv").write_text(f"{line}\n")
+    run(f"cycle --state @/state --dumps @/dumps --reports @/reports {form} {RANKING}")
     assert best_movies(tmp_path) == ["A,3.50,2000", "B,3.27,2001"]
-    run("retract --state @/state --dumps @/dumps")
+    run(f"retract --state @/state --dumps @/dumps {form}")
     run("show --state @/state --table avg_ratings --movie 2 --out @/copy")
     copied = spark.read.parquet(str(tmp_path / "copy")).drop("spare_cents")
     assert_rows(copied, [movie(2, "B", "3.60", year=2001)])
@@ -77,6 +80,27 @@ def test_a_refreshed_catalogue_is_caught_up(run, installed, scores, tmp_path, ca
     assert "version 3\ntable avg_ratings\n" in capsys.readouterr().out
 
 
+def test_a_topic_and_its_dumps_are_monitored(spark, run, installed, scores, tmp_path):
+    run(f"publish --state @/state --events {scores} --topic @/topic")
+    run("monitor-topic first-deliveries --state @/once --topic @/topic")
+    assert SnapshotStore(spark, str(tmp_path / "once")).latest().read("messages").count() == 2
+    run("collect --state @/collector --topic @/topic --dumps @/dumps")
+    run("monitor-dumps --state @/watcher --dumps @/dumps")
+    watched = SnapshotStore(spark, str(tmp_path / "watcher")).latest()
+    assert_rows(read_dump_stats(watched), [(1, "A", 2, 4.5, 0.71)])
+
+
+def test_a_rating_monitor_takes_its_catalogue_from_a_state(spark, run, installed, scores, tmp_path):
+    spark.read.parquet(scores).write.parquet(str(tmp_path / "events"))
+    monitor = "monitor-ratings trending --state @/trending --events @/events"
+    with pytest.raises(SystemExit, match="--catalogue"):
+        run(monitor)
+    run("show --state @/state --version 1 --table avg_ratings --out @/catalogue")
+    run(f"{monitor} --catalogue @/catalogue")
+    lists = SnapshotStore(spark, str(tmp_path / "trending")).latest().read("trending_movies")
+    assert_rows(lists.select("title", "rating_count"), [("A", 1)] * 4)
+
+
 def test_a_second_cycle_is_told_to_try_later(spark, run, tmp_path):
     with single_run(Folder(spark, str(tmp_path / "state"))):
         assert run("cycle --state @/state --dumps @/dumps --reports @/reports") == cli.BUSY

@@ -121,10 +121,23 @@ def test_empty_files_leave_the_averages_alone(spark, seeded, tmp_path):
     assert_rows(state.read_standings(draft.commit()), BEFORE)
 
 
+def test_damaged_lossless_records_are_quarantined_instead_of_counted(spark, seeded, tmp_path):
+    # The damaged records are made up for the test.
+    damaged = ["1,A,0.0", "1,A,0.0,x", "1,A,0.0,3.5,7"]
+    (tmp_path / "dumps").mkdir()
+    (tmp_path / "dumps" / "new.csv").write_text("".join(f"{line}\n" for line in damaged))
+    draft = seeded.begin()
+    cycle.merge_dumps(draft, DumpFolder(spark, str(tmp_path / "dumps"), lossless=True))
+    merged = draft.commit()
+    assert_rows(state.read_standings(merged), BEFORE)
+    assert_rows(merged.read(cycle.REJECTED_RECORDS).select("reason"), [("malformed",)] * 3)
+
+
 def test_a_file_is_retracted_only_once(spark, seeded, small_dir):
-    lines, names = (read_table(spark, small_dir, t) for t in ("dump_lines", "applied_files"))
+    records = dump_files.scan_dump_files(spark, small_dir)
+    names = read_table(spark, small_dir, "applied_files")
     for _ in range(2):
-        corrected = dump_files.retract_files(seeded, lines, names)
+        corrected = dump_files.retract_files(seeded, records, names)
         first = state.read_averages(corrected).where("movie_id = 1").select("avg_rating", "cnt")
         assert_rows(first, [(Decimal("3.89"), 9)])
 
