@@ -2,7 +2,7 @@
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reeltally.functions.ratings import is_usable, rating_cents
@@ -44,13 +44,14 @@ def mean_intervals(
     # A bin of equal ratings gets exactly their value, whatever the order of summation.
     value = F.least(F.greatest(F.round(F.col("total") / F.col("times"), 10), "lowest"), "highest")
     movies = (
-        bins.groupBy("movie_id")
+        bins.withColumn("rating_count", F.sum("times").over(Window.partitionBy("movie_id")))
+        # Most movies have too few ratings, and are dropped before any list is built for them.
+        .where(F.col("rating_count") >= min_ratings)
+        .groupBy("movie_id", "rating_count")
         .agg(
-            F.sum("times").alias("rating_count"),
             (F.sum("total") / F.sum("times")).alias("mean_rating"),
             F.sort_array(F.collect_list(F.struct(value.alias("value"), "times"))).alias("bins"),
         )
-        .where(F.col("rating_count") >= min_ratings)
     )
 
     @F.pandas_udf("mean_low double, mean_high double")

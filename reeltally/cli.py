@@ -75,7 +75,8 @@ _OPTIONS = {
     "out": {"help": "write the rows to this new Parquet folder instead of showing the first few"},
 }
 
-_POLICY = ("threshold", "report-size", "insert-missing")
+_RANKING = ("threshold", "report-size")
+_POLICY = (*_RANKING, "insert-missing")
 _TOPIC = ("topic", "topic-option")
 _DUMPS = ("dumps", "legacy")
 
@@ -102,7 +103,7 @@ def _parser() -> argparse.ArgumentParser:
     add("serve", commands.serve, "state", *_TOPIC, "reports", "every", *_POLICY)
     add("announce", commands.announce, "state", *_TOPIC, "every", *_POLICY)
     add("retract", commands.retract, "state", *_DUMPS)
-    add("database", commands.update_database, "events", "batch", "first-run", "threshold")
+    add("database", commands.update_database, "events", "batch", "first-run", "reports", *_RANKING)
     add("monitor-dumps", commands.monitor_dumps, "state", *_DUMPS, "every")
     topic = add("monitor-topic", commands.monitor_topic, "state", *_TOPIC, "every")
     topic.add_argument("kind", choices=commands.TOPIC_MONITORS)

@@ -108,20 +108,21 @@ def announce(spark: SparkSession, args: Namespace) -> None:
 
 def retract(spark: SparkSession, args: Namespace) -> None:
     """Take the ratings of a folder of wrongly applied dumps back out of the averages."""
-    store = _store(spark, args)
-    applied = state.read_manifest(store.latest())
-    corrected = dump_files.retract_files(store, _dumps(spark, args).read(), applied)
+    store, records = _store(spark, args), _dumps(spark, args).read()
+    applied = dump_files.of_listed_files(records, state.read_manifest(store.latest()))
+    corrected = dump_files.retract_files(store, applied)
     corrected.read(dump_files.LAST_RETRACTION).groupBy("refused").count().show()
 
 
 def update_database(spark: SparkSession, args: Namespace) -> None:
-    """Merge a batch and re-rank in the database that spark.reeltally.database.url names."""
+    """Merge, re-rank and report in the database that spark.reeltally.database.url names."""
     database = Database.from_settings(spark)
     if args.first_run:
         database_cycle.prepare_database(database)
     ratings = _events(spark, args)
     applied = database_cycle.update_database(database, ratings, args.batch, args.threshold)
     print(f"batch {args.batch} " + ("applied" if applied else "had been applied before"))
+    database_cycle.publish_from_database(database, Folder(spark, args.reports), args.report_size)
 
 
 def monitor_dumps(spark: SparkSession, args: Namespace) -> None:

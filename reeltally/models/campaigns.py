@@ -61,10 +61,10 @@ def find_campaigns(
         )
     )
     # Activity is measured in movies rated, which a flood of ratings for one movie doesn't inflate.
-    total_activity = slots.count()
-    activity = slots.groupBy("slot").agg(F.count("*").alias("activity"))
-    stored = averages.select("movie_id", "avg_rating", "rating_std")
-    judged = lookup_join(slots, activity, ["slot"]).join(stored, "movie_id", "left")
+    activity = materialize(slots.groupBy("slot").agg(F.count("*").alias("activity")))
+    total_activity = activity.agg(F.sum("activity")).first()[0] or 0
+    targets = _possible_targets(averages, slots, rules)
+    judged = lookup_join(slots, activity, ["slot"]).join(targets, "movie_id")
     judged = judged.withColumn("suspicion", F.lit(None))
     for _ in range(2):
         judged = _with_suspicion(judged, total_activity, rules)
@@ -142,6 +142,18 @@ def _direction() -> Column:
     return F.when(rating <= BOTTOM_RATING, "down").when(rating > TOP_RATING, "up")
 
 
+def _possible_targets(averages: DataFrame, slots: DataFrame, rules: CampaignRules) -> DataFrame:
+    """The movies with enough extreme ratings for a campaign, and their stored shares of those."""
+    shares = [_stored_share(direction).alias(f"stored_{direction}") for direction in DIRECTIONS]
+    return (
+        slots.groupBy("movie_id")
+        .agg(F.greatest(*map(F.sum, DIRECTIONS)).alias("extreme"))
+        .where(F.col("extreme") >= rules.min_ratings)
+        .join(averages, "movie_id", "left")
+        .select("movie_id", *shares)
+    )
+
+
 def _stored_share(direction: str) -> Column:
     """The share of extreme ratings that the stored average and spread imply, or vague ones do."""
     mean = F.coalesce(F.col("avg_rating").cast("double"), F.lit(3.0))
@@ -166,7 +178,7 @@ def _with_suspicion(slots: DataFrame, total_activity: int, rules: CampaignRules)
 
     def suspicion(direction: str) -> Column:
         extreme = F.col(direction)
-        usual = F.col(f"normal_{direction}") + STORED_WEIGHT * _stored_share(direction)
+        usual = F.col(f"normal_{direction}") + STORED_WEIGHT * F.col(f"stored_{direction}")
         share = F.greatest(usual / (normal_ratings + STORED_WEIGHT), F.lit(0.01))
         expected = expected_ratings * share
         score = extreme * F.log(extreme / expected) - (extreme - expected)

@@ -11,7 +11,7 @@ from reeltally.plans import state
 from reeltally.plans.cycle import restored_dumps
 from reeltally.sources.dump_formats import flush_time, parse_legacy_lines
 from reeltally.sources.spool import Spool
-from reeltally.sources.tables import read_table
+from reeltally.sources.tables import read_table, read_tables
 from reeltally.sources.text_files import is_hidden
 from reeltally.storage.folders import Folder
 from reeltally.storage.scratch import materialize, output_path, write_table
@@ -60,17 +60,21 @@ def drain_with_report(spool: Spool, manifest: DataFrame, lists: Folder) -> DataF
     )
 
 
-def retract_files(store: SnapshotStore, records: DataFrame, names: DataFrame) -> Snapshot:
-    """Take the ratings of wrongly applied dumps back out of the averages.
+def of_listed_files(rows: DataFrame, names: DataFrame) -> DataFrame:
+    """The rows whose ``file_name`` occurs in ``names``."""
+    return lookup_join(rows, names.select("file_name").distinct(), ["file_name"], "left_semi")
 
-    ``records`` holds the dumps' parsed records, and ``names`` the ``file_name`` of those to
-    retract. The files are recorded in the same commit, so none is retracted twice. They stay in the
+
+def retract_files(store: SnapshotStore, records: DataFrame) -> Snapshot:
+    """Take the ratings of wrongly applied dumps, given as parsed records, out of the averages.
+
+    The files are recorded in the same commit, so none is retracted twice. They stay in the
     manifest, so no cycle applies them again. ``last_retraction`` tells each movie's result.
     """
     draft = store.begin()
-    due = names.select("file_name").subtract(draft.read(RETRACTED_FILES, "file_name string"))
-    ratings = lookup_join(records, due, ["file_name"], "left_semi")
-    per_file = materialize(rating_totals(ratings, "file_name", *MOVIE_KEY))
+    if RETRACTED_FILES in draft.tables:
+        records = lookup_join(records, draft.read(RETRACTED_FILES), ["file_name"], "left_anti")
+    per_file = materialize(rating_totals(records, "file_name", *MOVIE_KEY))
     totals = add_totals(per_file.where(F.col("rating_count") > 0), *MOVIE_KEY)
     movies = materialize(retract_totals(draft.read(state.AVERAGES), totals))
     affected = movies.where(F.isnotnull("retracted"))
@@ -92,9 +96,7 @@ def scan_dump_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dump_file_manifest(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write a table with each dump file's flush time, size, counts and time of application."""
-    files = describe_files(
-        read_table(spark, data_dir, "dump_lines"), read_table(spark, data_dir, "applied_files")
-    )
+    files = describe_files(*read_tables(spark, data_dir, "dump_lines", "applied_files"))
     return write_table(files, output_path(spark, out, "manifest"))
 
 
@@ -109,9 +111,7 @@ def drain_dump_files(spark: SparkSession, data_dir: str, out: str | None = None)
 
 def retract_applied_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retract every dump file that ``applied_files`` names, and return the affected movies."""
-    corrected = retract_files(
-        state.scratch_state(spark, data_dir, state.AVERAGES),
-        scan_dump_files(spark, data_dir),
-        read_table(spark, data_dir, "applied_files"),
-    )
-    return corrected.read(LAST_RETRACTION)
+    lines, applied = read_tables(spark, data_dir, "dump_lines", "applied_files")
+    records = parse_legacy_lines(of_listed_files(lines.where(~is_hidden()), applied))
+    store = state.scratch_state(spark, data_dir, state.AVERAGES)
+    return retract_files(store, records).read(LAST_RETRACTION)

@@ -85,7 +85,7 @@ def decode_named_reviews(records: DataFrame) -> DataFrame:
     """
     payload = F.col("payload")
     # Only a few payloads need decoding: those that spell the member's name, or could by escapes.
-    likely = records.where(payload.contains("movie_name") | payload.contains("\\u00"))
+    likely = records.where(payload.rlike(r"movie_name|\\u00[5-7]"))
     incomplete = decode_messages(likely).where(F.col("reason") == "missing_field")
     reviews = compute_once(incomplete, _review=F.from_json(payload, _NAMED_REVIEW))
     return reviews.select(

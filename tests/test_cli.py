@@ -4,8 +4,9 @@ from pathlib import Path
 
 import pytest
 
-from reeltally import cli
+from reeltally import cli, schemas
 from reeltally.jobs import find_jobs
+from reeltally.sources.database import embedded_database
 from reeltally.sources.tables import table_path
 from reeltally.storage.folders import Folder
 from reeltally.storage.lease import single_run
@@ -59,6 +60,18 @@ def test_the_streaming_service_gives_the_same_reports(run, installed, scores, tm
     assert best_movies(tmp_path) == ["A,3.67,2000", "B,3.60,2001"]
 
 
+def test_the_database_cycle_gives_the_same_reports(spark, run, frame, set_conf, tmp_path):
+    ratings = [event(1, rating=4.0, title="A"), event(2, rating=5.0, title="A")]
+    frame(ratings, schemas.RATING_EVENTS).write.parquet(str(tmp_path / "events"))
+    movies = [movie(1, "A"), movie(2, "B", "3.60", year=2001)]
+    with embedded_database(spark) as database:
+        database.create("avg_ratings", frame(movies, schemas.AVERAGES))
+        database.create("movie_ranks", frame([(1, 1, 0), (2, 0, 0)], schemas.RANKS))
+        set_conf("spark.reeltally.database.url", database.url)
+        run(f"database --events @/events --batch 1 --first-run --reports @/reports {RANKING}")
+    assert best_movies(tmp_path) == ["A,3.67,2000", "B,3.60,2001"]
+
+
 @pytest.mark.parametrize(("form", "line"), [("--legacy", '2,"B",0.0,3.6'), ("", "2,B,0.0,3.6")])
 def test_a_dump_is_applied_and_retracted(spark, run, installed, tmp_path, form, line):
     (tmp_path / "dumps").mkdir()

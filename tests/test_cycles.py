@@ -137,7 +137,7 @@ def test_a_file_is_retracted_only_once(spark, seeded, small_dir):
     records = dump_files.scan_dump_files(spark, small_dir)
     names = read_table(spark, small_dir, "applied_files")
     for _ in range(2):
-        corrected = dump_files.retract_files(seeded, records, names)
+        corrected = dump_files.retract_files(seeded, dump_files.of_listed_files(records, names))
         first = state.read_averages(corrected).where("movie_id = 1").select("avg_rating", "cnt")
         assert_rows(first, [(Decimal("3.89"), 9)])
 
