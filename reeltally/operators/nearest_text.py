@@ -105,9 +105,9 @@ def _candidates_by_deletion(queries: DataFrame, targets: DataFrame) -> DataFrame
     however many near-identical targets there are.
     """
     query_forms = _shortened_forms(queries, "query").select("form", "query")
+    wanted_forms = query_forms.select("form").distinct()
     representatives = (
-        _shortened_forms(targets, "text")
-        .join(query_forms.select("form").distinct(), "form", "left_semi")
+        _join_expanded(_shortened_forms(targets, "text"), wanted_forms, "form")
         .groupBy("form", "first_cut", "second_cut")
         .agg(F.min(F.struct("choice", "text")).alias("target"))
     )

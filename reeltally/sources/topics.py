@@ -13,6 +13,10 @@ from reeltally.rules import REVIEW_TOPIC
 from reeltally.schemas import TOPIC_RECORDS
 from reeltally.storage.folders import Folder
 
+# A topic has few partitions, of unequal size. Their offsets are cut into tasks of at most this many
+# records, where Spark would by default give each partition's whole micro-batch to one task.
+TASK_RECORDS = 500_000
+
 
 class Topic(Protocol):
     """A log of text messages."""
@@ -36,8 +40,13 @@ class KafkaTopic:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def source_options(self) -> dict[str, str]:
-        subscription = {"subscribe": self.name, "startingOffsets": "earliest"}
-        return {"kafka.bootstrap.servers": self.servers, **subscription, **self.options}
+        return {
+            "kafka.bootstrap.servers": self.servers,
+            "subscribe": self.name,
+            "startingOffsets": "earliest",
+            "maxRecordsPerPartition": str(TASK_RECORDS),
+            **self.options,
+        }
 
     def sink_options(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, "topic": self.name, **self.options}

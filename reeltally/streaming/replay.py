@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from reeltally.storage.folders import Folder
 from reeltally.storage.scratch import scratch_folder, scratch_store
 from reeltally.storage.snapshots import Snapshot, SnapshotStore
 
@@ -17,6 +18,9 @@ MIN_SLICES, MAX_SLICES = 2, 256
 # Where to cut is estimated from about this many rows. It affects only the sizes of the slices.
 CUT_PROBES = 20_000
 
+# A slice is written as a file or more for every core, unless files would get smaller than this.
+MIN_FILE_ROWS = 10_000
+
 StartJob = Callable[[DataFrame, SnapshotStore], StreamingQuery]
 
 
@@ -34,14 +38,10 @@ def replay(
     staging = scratch_folder(spark, "replay")
     waiting, inbox = staging.child("waiting"), staging.child("inbox")
     try:
-        with_slice(table, arrival).write.parquet(waiting.path, partitionBy="slice")
-        numbers = sorted(int(n.removeprefix("slice=")) for n in waiting.names() if "=" in n)
-        if not numbers:
-            # The job still gets one batch, in which it creates its tables.
-            table.write.parquet(waiting / "slice=0")
+        numbers = _write_slices(table, arrival, waiting)
         inbox.create()
         reader = spark.readStream.schema(table.schema).option("recursiveFileLookup", True)
-        for number in numbers or [0]:
+        for number in numbers:
             staging.rename(f"waiting/slice={number}", f"inbox/{number}")
             start_job(reader.parquet(inbox.path), store).awaitTermination()
     finally:
@@ -61,14 +61,26 @@ def replay_topic(
     return replay(records, F.col("msg_offset"), start_job, store)
 
 
-def with_slice(table: DataFrame, arrival: Column) -> DataFrame:
-    """Add ``slice`` to every row, numbering consecutive ranges of ``arrival`` of similar size."""
+def _write_slices(table: DataFrame, arrival: Column, folder: Folder) -> list[int]:
+    """Write every row under ``slice=<number>``, in ranges of ``arrival`` of similar size."""
     rows = table.count()
+    if not rows:
+        # The job still gets one batch, in which it creates its tables.
+        table.write.parquet(folder / "slice=0")
+        return [0]
+
     slices = min(max(math.ceil(rows / SLICE_ROWS), MIN_SLICES), MAX_SLICES)
-    probe = F.when(F.rand(seed=0) * rows < CUT_PROBES, arrival)
+    probes = table.select(F.when(F.rand(seed=0) * rows < CUT_PROBES, arrival).alias("probe"))
     quantiles = F.percentile_approx("probe", [n / slices for n in range(1, slices)])
-    cuts = table.select(probe.alias("probe")).agg(quantiles).first()[0] or []
-    return table.withColumn("slice", _cuts_passed(arrival, sorted(set(cuts))))
+    cuts = sorted(set(probes.agg(quantiles).first()[0]))
+
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    (
+        table.withColumn("slice", _cuts_passed(arrival, cuts))
+        .write.option("maxRecordsPerFile", max(rows // (slices * cores), MIN_FILE_ROWS))
+        .parquet(folder.path, partitionBy="slice")
+    )
+    return sorted(int(name.removeprefix("slice=")) for name in folder.names() if "=" in name)
 
 
 def _cuts_passed(value: Column, cuts: Sequence[int], before: int = 0) -> Column:

@@ -111,6 +111,7 @@ def test_broker_topics_are_read_from_the_earliest_record(frame):
         "kafka.bootstrap.servers": "one:9092,two:9092",
         "subscribe": "movie_reviews",
         "startingOffsets": "earliest",
+        "maxRecordsPerPartition": "500000",
         "maxOffsetsPerTrigger": "50000",
     }
     assert open_topic("kafka://one:9092/other").sink_options()["topic"] == "other"
