@@ -30,8 +30,11 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
             "spark.ui.showConsoleProgress": "false",
-            # The tests run many tiny jobs, which never repay the JVM's optimising compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC",
+            # The tests run many tiny jobs, which never repay the JVM's optimising compiler. Turning
+            # it off also shrinks the default code cache, which their generated code would overflow.
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+            ),
             # A zone with daylight saving and an odd offset: no result may depend on it.
             "spark.sql.session.timeZone": "Pacific/Chatham",
         },
