@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import AtomicType, StringType
 
 BROADCAST_BYTES = 32 * 1024 * 1024
 
@@ -69,7 +69,8 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
         marked = frame.select("*", key_hash).join(F.broadcast(hot_keys), "_key_hash", "left")
         return marked.fillna(1, ["_slices"])
 
-    draw = F.xxhash64(F.spark_partition_id(), *rows.columns).alias("_draw")
+    content = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
+    draw = F.xxhash64(F.spark_partition_id(), *content).alias("_draw")
     dealt = with_slices(rows.select("*", draw)).select(
         *rows.columns, F.pmod("_draw", "_slices").alias("_slice")
     )
