@@ -28,6 +28,11 @@ def quoted_columns(frame: DataFrame) -> list[str]:
     return ["`{}`".format(name.replace("`", "``")) for name in frame.columns]
 
 
+def whole_row(frame: DataFrame) -> Column:
+    """All columns as one, named ``row``, in which none of them can clash with any other."""
+    return F.struct(quoted_columns(frame)).alias("row")
+
+
 def unused_name(frame: DataFrame, name: str) -> str:
     """A name for a working column that none of the frame's own columns has."""
     taken = {column.lower() for column in frame.columns}

@@ -69,7 +69,6 @@ _LINE_END = re.compile(r"\r\n?|\n")
 _COPYRIGHT_LINE = re.compile(r"[\W_]*?(?:copyright:?\s*(?:\(c\)|[©\d<\[])|©|\(c\)\s*\d{4})")
 _LIST_MARKER = re.compile(r"[\W_]*(?:\d{1,2}[.)]|[a-z]\)|[ivx]+\))\s+")
 _RESERVATION = ["all", "rights", "reserved"]
-_OPENING_WORDS = 2
 
 _PASSAGES = pa.schema(
     {
@@ -153,14 +152,14 @@ def _digest_catalogue(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBa
             {
                 "license": batch["license"],
                 "digest": [_digest(words) for words in texts],
-                "opening": [" ".join(words[:_OPENING_WORDS]) for words in texts],
+                "opening": ["".join(words[:1]) for words in texts],
                 "n_words": [len(words) for words in texts],
             }
         )
 
 
 def _passages(text: str | None, lengths: Mapping[str, list[int]]) -> Iterator[tuple]:
-    """The entire text, then the runs of lines whose opening and length fit a known text."""
+    """The entire text, then the runs of lines whose first word and length fit a known text."""
     words, starting, ending = [], {}, {}
     for number, line in enumerate(canonical_lines(text)):
         if line:
@@ -168,7 +167,7 @@ def _passages(text: str | None, lengths: Mapping[str, list[int]]) -> Iterator[tu
             words += line
     yield True, starting.get(0), ending.get(len(words)), _digest(words)
     for start, first_line in starting.items():
-        for length in lengths.get(" ".join(words[start : start + _OPENING_WORDS]), ()):
+        for length in lengths.get(words[start], ()):
             if start + length in ending:
                 passage = words[start : start + length]
                 yield False, first_line, ending[start + length], _digest(passage)

@@ -15,7 +15,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.llm.corpus import quoted_columns, unused_name, with_fields
+from reeltally.llm.corpus import quoted_columns, unused_name, whole_row, with_fields
 from reeltally.llm.workspace import Workspace, workspace
 from reeltally.operators.joins import lookup_join, measure_bytes
 from reeltally.operators.ordered import number_rows, with_preceding
@@ -77,7 +77,7 @@ def mix_sources(
     A null size counts as 0. Such rows weigh nothing and get one copy, if their source is used at
     all. Rows that agree in source, id (or have none) and size are rounded together, as one.
     """
-    key, plan, measured = (unused_name(docs, name) for name in ("source_key", "plan", "measured"))
+    plan, measured = unused_name(docs, "plan"), unused_name(docs, "measured")
     docs, size = docs.withColumn(measured, _filled(size)), F.col(measured)
     draw = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", size), 12) + 0.5) / 2.0**52
     with workspace(docs.sparkSession, "mix") as work:
@@ -96,15 +96,16 @@ def mix_sources(
         histogram = rows.where("size > 0").groupBy("key", "size").agg(F.sum("size").alias("tokens"))
         tilts = _solve_dual(work, work.save("histogram", histogram), sources, attach, max_copies)
         plans = listed.join(_rounding_plans(rows, tilts, attach, max_copies), "key", "left")
-        plans = materialize(plans.select(F.col("key").alias(key), F.struct("*").alias(plan)))
+        plans = materialize(plans.select("key", F.struct("*").alias(plan)))
 
-    planned = lookup_join(docs.withColumn(key, _source_key()), plans, [key], "left", table_bytes)
+    keyed = docs.select(_source_key().alias("key"), "doc_id", whole_row(docs))
+    planned = lookup_join(keyed, plans, ["key"], "left", table_bytes).select("row.*", plan)
     tilt, cutoff = F.col(plan).tilt, F.col(plan).cutoff
     rate = F.when(tilt.isNull(), 0.0).otherwise(_rate(tilt, size, max_copies))
     rounded_up = (_priority(rate, draw) <= cutoff).eqNullSafe(True)
     copies = (F.floor(rate) + rounded_up.cast("int")).cast("int")
     result = F.struct(f"{plan}.facts.*", rate.alias("rate"), copies.alias("copies"))
-    return with_fields(planned.select(*quoted_columns(docs), plan), result).drop(plan, measured)
+    return with_fields(planned, result).drop(plan, measured)
 
 
 def repeat_copies(docs: DataFrame) -> DataFrame:
