@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.llm.bpe import encode_documents
-from reeltally.llm.corpus import WORD, quoted_columns, read_corpus_table, unused_name, word_count
+from reeltally.llm.corpus import WORD, read_corpus_table, unused_name, whole_row, word_count
 from reeltally.llm.line_dedup import remove_aligned_lines
 from reeltally.llm.mixing import mix_sources, repeat_copies, source_sizes
 from reeltally.llm.near_dedup import drop_near_duplicates
@@ -29,7 +29,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     A document goes if that leaves it without a word. One that had none to begin with stays.
     """
-    cleaned = remove_aligned_lines(docs.select("doc_id", "text", _whole_row(docs)))
+    cleaned = remove_aligned_lines(docs.select("doc_id", "text", whole_row(docs)))
     changed = F.col("n_removed_lines") > 0
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
@@ -48,7 +48,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Leave out or repeat documents so that each source has its share. Copies share their id."""
     size = word_count("text")
     targets = production_targets(source_sizes(docs, size))
-    rows = docs.select("doc_id", "source", size.alias("size"), _whole_row(docs))
+    rows = docs.select("doc_id", "source", size.alias("size"), whole_row(docs))
     return repeat_copies(mix_sources(rows, targets, F.col("size"), MAX_COPIES)).select("row.*")
 
 
@@ -83,8 +83,3 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
         for _, stage in filters:
             docs = work.save("documents", stage(spark, docs, sf_dir))
         return write_table(last(spark, docs, sf_dir), output_path(spark, output, "tokens"))
-
-
-def _whole_row(docs: DataFrame):
-    """All columns in one, so that an operator's output can't replace any of them."""
-    return F.struct(quoted_columns(docs)).alias("row")
