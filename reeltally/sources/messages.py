@@ -22,26 +22,29 @@ USUAL_PAYLOAD = (
 )
 
 # Spark's JSON reader stops after the first value and ignores whatever follows. So a payload is
-# read as the first item of an array whose second item is a marker that no sender can know.
-_END_MARKER = f"end_{uuid.uuid4().hex}"
-
-# Numbers are read as text, since they may come as such. The title is read as a variant, which
-# keeps its JSON type, so that 1984 and "1984" stay apart.
-_MESSAGE = layout(
-    rating=StringType(),
-    old_rating=StringType(),
-    movie_id=StringType(),
-    title=VariantType(),
-    **{_END_MARKER: BooleanType()},
-)
-_ENVELOPE = layout(items=ArrayType(_MESSAGE), unreadable=StringType())
+# read as the first item of an array whose second item is a marker. No sender can know the marker,
+# nor the array's name, so no payload can forge the one or start another of the other.
+_ITEMS, _END_MARKER, _MISTYPED = (f"m{uuid.uuid4().hex}" for _ in range(3))
+
+# All members are read as text, since numbers may come as such.
+_MESSAGE = layout(**dict.fromkeys(MEMBERS, StringType()), **{_END_MARKER: BooleanType()})
+_ENVELOPE = layout(**{_ITEMS: ArrayType(_MESSAGE)}, unreadable=StringType())
 _NAMED_REVIEW = layout(movie_name=VariantType(), review_score=StringType())
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "unreadable",
+    **dict.fromkeys(["maxNumLen", "maxNestingDepth", "maxStringLen"], str(2**31 - 1)),
 }
 
+# The reader's limit on the length of a member's name can't be lifted. This pattern matches every
+# string, and captures the content of all but the well-formed names of more than this length.
+_LONG_NAME = 1000
+_STRING_OR_LONG_NAME = (
+    rf'"(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{{4}}){{{_LONG_NAME},}}+"(?=\s*+:)'
+    r'|(?s)"((?:[^"\\]++|\\.?)*+)(?:"|\z)'
+)
+
 
 def encode_payload() -> Column:
     """The message for a row with the four member columns. Nulls are written, not left out."""
@@ -62,7 +65,8 @@ def decode_messages(records: DataFrame) -> DataFrame:
     No payload raises an error. Works on batch and streaming frames.
     """
     payload = F.coalesce("payload", F.lit(""))
-    wrapped = F.concat(F.lit('{"items":['), payload, F.lit(f',{{"{_END_MARKER}":true}}]}}'))
+    before, after = F.lit(f'{{"{_ITEMS}":['), F.lit(f',{{"{_END_MARKER}":true}}]}}')
+    wrapped = F.concat(before, _readable(payload), after)
     json = F.when(~matches(payload, USUAL_PAYLOAD), F.from_json(wrapped, _ENVELOPE, _STRICT))
     message = F.when(F.isnull("_json"), _cut_out(F.col("payload"))).otherwise(_parsed("_json"))
     decoded = compute_once(records.withColumn("_json", json), _message=message)
@@ -114,16 +118,35 @@ def _cut_out(payload: Column) -> Column:
     )
 
 
+def _readable(payload: Column) -> Column:
+    """Rewrite a payload into one that is just as valid, but whose meaning the reader keeps.
+
+    Overlong names, which can only be those of extra members, become empty. Read as text, the title
+    1984 would equal "1984", so a title that is no string is replaced by a marker and moved to an
+    extra member. So are arrays and objects in place of numbers, which are then skipped unread.
+    """
+    *numbers, title = map(_any_spelling, MEMBERS)
+    mistyped = rf'[{{,]\s*+(?:{title}\s*+:\s*+(?!["n])|(?:{"|".join(numbers)})\s*+:\s*+(?=[\[{{]))'
+    short_names = F.regexp_replace(payload, _STRING_OR_LONG_NAME, '"$1"')
+    payload = F.when(F.octet_length(payload) > _LONG_NAME, short_names).otherwise(payload)
+    return F.regexp_replace(payload, mistyped, f'$0"{_MISTYPED}","":')
+
+
+def _any_spelling(name: str) -> str:
+    """A pattern for a name in JSON, in which any letter may be written as an escape."""
+    return '"' + "".join(rf"(?:{letter}|\\u(?i:{ord(letter):04x}))" for letter in name) + '"'
+
+
 def _parsed(envelope: str) -> Column:
     """The values in a parsed envelope, null where wrongly typed, and any graver ``fault``."""
-    message, marker = F.get(f"{envelope}.items", 0), F.get(f"{envelope}.items", 1)[_END_MARKER]
-    title = message["title"]
+    items = F.col(envelope)[_ITEMS]
+    message, marker = F.get(items, 0), F.get(items, 1)[_END_MARKER]
     broken = F.isnotnull(f"{envelope}.unreadable") | message.isNull() | marker.isNull()
-    incomplete = F.greatest(*[message[name].isNull() for name in MEMBERS], F.is_variant_null(title))
+    incomplete = F.greatest(*[message[name].isNull() for name in MEMBERS])
     return F.struct(
         parse_finite(message["rating"]).alias("rating"),
         parse_finite(message["old_rating"]).alias("old_rating"),
         parse_as(message["movie_id"], LongType()).alias("movie_id"),
-        _if_string(title).alias("title"),
+        F.when(message["title"] != _MISTYPED, message["title"]).alias("title"),
         F.when(broken, "not_json").when(incomplete, "missing_field").alias("fault"),
     )
