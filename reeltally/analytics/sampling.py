@@ -2,13 +2,18 @@
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reeltally.functions.ratings import is_usable, rating_cents
-from reeltally.operators.aggregate import first_deliveries
+from reeltally.functions.ratings import is_usable
+from reeltally.operators.aggregate import first_deliveries, rating_histogram
+from reeltally.operators.joins import lookup_join
 from reeltally.operators.ordered import top_per_group
 from reeltally.sources.tables import read_table
+from reeltally.storage.scratch import materialize
+
+# A task resamples about this many of a movie's distinct ratings at a time.
+CHUNK_VALUES = 10_000
 
 
 def sample_per_movie(events: DataFrame, size: int = 20, seed: int = 0) -> DataFrame:
@@ -28,39 +33,55 @@ def mean_intervals(
 ) -> DataFrame:
     """A bootstrap interval around the mean of each movie with at least ``min_ratings`` ratings.
 
-    Resampling ratings with replacement is one multinomial draw over the movie's histogram. So a
-    task gets one count per hundredth of a star, and the cost is the same for every movie.
+    Resampling ratings with replacement is one multinomial draw over the movie's exact histogram.
+    A movie with many distinct ratings is cut into chunks. All of them draw, from the same seed, how
+    many ratings each chunk contributes, and then each draws its own.
     """
-    bins = (
-        events.where(is_usable())
-        .groupBy("movie_id", rating_cents().alias("cents"))
+    histogram = materialize(rating_histogram(events))
+    movies = materialize(
+        histogram.groupBy("movie_id")
         .agg(
-            F.count("*").alias("times"),
-            F.sum("rating").alias("total"),
+            F.sum("times").alias("rating_count"),
+            (F.sum(F.col("rating") * F.col("times")) / F.sum("times")).alias("mean_rating"),
             F.min("rating").alias("lowest"),
             F.max("rating").alias("highest"),
+            F.ceil(F.count("*") / CHUNK_VALUES).alias("chunks"),
         )
-    )
-    # A bin of equal ratings gets exactly their value, whatever the order of summation.
-    value = F.least(F.greatest(F.round(F.col("total") / F.col("times"), 10), "lowest"), "highest")
-    movies = (
-        bins.withColumn("rating_count", F.sum("times").over(Window.partitionBy("movie_id")))
-        # Most movies have too few ratings, and are dropped before any list is built for them.
         .where(F.col("rating_count") >= min_ratings)
-        .groupBy("movie_id", "rating_count")
+    )
+    chunks = materialize(
+        lookup_join(histogram, movies.select("movie_id", "chunks"), ["movie_id"])
+        .groupBy("movie_id", F.pmod(F.xxhash64("rating"), "chunks").alias("chunk"))
         .agg(
-            (F.sum("total") / F.sum("times")).alias("mean_rating"),
-            F.sort_array(F.collect_list(F.struct(value.alias("value"), "times"))).alias("bins"),
+            F.sum("times").alias("size"),
+            F.sort_array(F.collect_list(F.struct("rating", "times"))).alias("bins"),
         )
     )
+    siblings = chunks.groupBy("movie_id").agg(
+        F.sort_array(F.collect_list(F.struct("chunk", "size"))).alias("siblings")
+    )
 
-    @F.pandas_udf("mean_low double, mean_high double")
-    def interval(movie_ids: pd.Series, values: pd.Series, times: pd.Series) -> pd.DataFrame:
-        bounds = [_resample(*movie, resamples, level) for movie in zip(movie_ids, values, times)]
-        return pd.DataFrame(bounds, columns=["mean_low", "mean_high"])
-
-    bounded = movies.withColumn("interval", interval("movie_id", "bins.value", "bins.times"))
-    return bounded.select("movie_id", "rating_count", "mean_rating", "interval.*")
+    @F.pandas_udf("array<double>")
+    def resampled_sums(chunks: pd.DataFrame) -> pd.Series:
+        return pd.Series([_resample(*chunk, resamples) for chunk in chunks.itertuples(index=False)])
+
+    place = F.array_position("siblings.chunk", F.col("chunk")) - 1
+    sums = resampled_sums(F.struct("movie_id", place, "siblings.size", "bins.rating", "bins.times"))
+    bounds = (
+        chunks.join(materialize(siblings), "movie_id")
+        .select("movie_id", F.posexplode(sums).alias("resample", "total"))
+        .groupBy("movie_id", "resample")
+        .agg(F.sum("total").alias("total"))
+        .groupBy("movie_id")
+        .agg(F.percentile("total", [(1 - level) / 2, (1 + level) / 2]).alias("totals"))
+    )
+    low, high = (
+        F.least(F.greatest(F.col("totals")[end] / F.col("rating_count"), "lowest"), "highest")
+        for end in range(2)
+    )
+    return movies.join(bounds, "movie_id").select(
+        "movie_id", "rating_count", "mean_rating", low.alias("mean_low"), high.alias("mean_high")
+    )
 
 
 def sample_ratings_per_movie(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,8 +95,10 @@ def resampled_mean_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _resample(
-    movie_id: int, values: np.ndarray, times: np.ndarray, resamples: int, level: float
+    movie_id: int, place: int, sizes: np.ndarray, values: np.ndarray, times: np.ndarray, draws: int
 ) -> np.ndarray:
-    random, count = np.random.default_rng(int(movie_id) % 2**64), times.sum()
-    means = random.multinomial(count, times / count, resamples) @ values / count
-    return np.quantile(means, [(1 - level) / 2, (1 + level) / 2]).clip(values.min(), values.max())
+    """What the chunk at ``place`` adds to the sum of each resample."""
+    seed = int(movie_id) % 2**64
+    taken = np.random.default_rng(seed).multinomial(sizes.sum(), sizes / sizes.sum(), draws)
+    own = np.random.default_rng([seed, 1 + place])
+    return own.multinomial(taken[:, place], times / times.sum()) @ values

@@ -20,6 +20,8 @@ EDGES = np.array([-1e30, *STARS[:-1], 1e30])
 # With fewer different stars, the likelihood has no unique maximum.
 MIN_DIFFERENT_STARS = 3
 
+MAX_STEPS = 200
+
 
 def latent_scores(events: DataFrame, min_ratings: int = 30) -> DataFrame:
     """The maximum-likelihood ``score_mean`` and ``score_std`` of each movie with enough ratings."""
@@ -50,14 +52,14 @@ def fit_scores(counts: np.ndarray) -> np.ndarray:
     params = np.column_stack([mean / std, 1 / std])
 
     moving = np.arange(len(params))
-    for _ in range(200):
+    for _ in range(MAX_STEPS):
         before = params[moving]
         params[moving] = after = _improved(shares[moving], before)
         change = np.abs(_mean_and_std(after) - _mean_and_std(before)) * after[:, 1:]
         moving = moving[change.max(axis=1, initial=0) > 1e-9]
         if not moving.size:
-            break
-    return _mean_and_std(params)
+            return _mean_and_std(params)
+    raise RuntimeError(f"the fit of star counts {counts[moving[0]]} did not converge")
 
 
 def fit_latent_scores(spark: SparkSession, data_dir: str) -> DataFrame:

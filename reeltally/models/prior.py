@@ -2,12 +2,15 @@
 
 They are the parameters of a Dirichlet-multinomial distribution over all movies' star counts. Its
 likelihood depends only on how many movies have each count of each star (Minka, 2000), so Spark
-reduces the ratings to that table once, and the six parameters are solved from it.
+reduces the ratings to that table once. Each Newton step is then one pass over it, which sums the
+likelihood and its derivatives for all trial parameters of all starting points.
 """
 
-from collections.abc import Callable
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,43 +19,39 @@ from reeltally.models.special import digamma, log_gamma, trigamma
 from reeltally.operators.aggregate import STAR_COLUMNS, star_counts
 from reeltally.rules import STARS
 from reeltally.sources.tables import read_table
+from reeltally.storage.scratch import materialize
 
 PRIOR = "star int, rating_count bigint, pseudo_count double"
 LOWEST, HIGHEST = 0.0001, 1000.0
 
-# Counts below this stay apart. Larger ones are pooled when they agree to one part in this many,
-# which bounds the collected table at a few hundred thousand rows for any 64-bit count.
-COUNT_RESOLUTION = 2048
+# The likelihood needn't be concave, so the search starts from several strengths of prior.
+STARTING_STRENGTHS = (3, 0.05, 300)
+MAX_STEPS = 200
+# A search ends with the step that promises less than this gain in log likelihood per movie.
+MIN_GAIN = 1e-12
+
+_STEP_LENGTHS = 0.5 ** np.arange(16)[:, None]
 
 
 def count_frequencies(events: DataFrame) -> DataFrame:
-    """Per ``slot`` (a star, or last the total) and count in it, the ``ratings`` and ``movies``."""
+    """Per ``slot`` (a star, or last the total) and exact ``count`` in it, how many ``movies``."""
     counts = F.posexplode(F.array(*STAR_COLUMNS, "rating_count")).alias("slot", "count")
-    return (
-        star_counts(events)
-        .select(counts)
-        .where(F.col("count") > 0)
-        .groupBy("slot", F.floor(F.log("count") * COUNT_RESOLUTION))
-        .agg(F.sum("count").alias("ratings"), F.count("*").alias("movies"))
-        .select("slot", "ratings", "movies")
-    )
+    occurring = star_counts(events).select(counts).where(F.col("count") > 0)
+    return occurring.groupBy("slot", "count").agg(F.count("*").alias("movies"))
 
 
 def rating_prior(events: DataFrame) -> DataFrame:
     """The maximum-likelihood ``pseudo_count`` of each star that occurs, and its rating count."""
-    table = np.array(sorted(count_frequencies(events).collect()), dtype=np.int64)
-    if not len(table):
+    table = materialize(count_frequencies(events))
+    totals = table.groupBy("slot").agg(F.sum(F.col("count") * F.col("movies")), F.sum("movies"))
+    totals = sorted(totals.collect())
+    if not totals:
         return literal_frame(events.sparkSession, [], PRIOR)
-    slots, slot_of_row = np.unique(table[:, 0], return_inverse=True)
-    ratings = [int(table[slot_of_row == n, 1].sum()) for n in range(len(slots) - 1)]
-    likelihood = _Likelihood(slot_of_row, table[:, 1] / table[:, 2], table[:, 2])
-
-    # The likelihood needn't be concave, so the search starts from several strengths of prior.
-    shares = np.array(ratings) / sum(ratings)
-    fits = [likelihood.maximise(shares * strength) for strength in (3, 0.05, 300)]
-    best = max(fits, key=likelihood.value)
-    rows = [(STARS[slot], count, float(alpha)) for slot, count, alpha in zip(slots, ratings, best)]
-    return literal_frame(events.sparkSession, rows, PRIOR)
+    slots, ratings, movies = map(np.array, zip(*totals))
+    starts = np.outer(STARTING_STRENGTHS, ratings[:-1] / ratings[-1])
+    best = max(_maximise(table, slots, movies[-1], starts), key=lambda point: point.value)
+    rows = zip((STARS[slot] for slot in slots[:-1]), ratings.tolist(), best.alpha.tolist())
+    return literal_frame(events.sparkSession, list(rows), PRIOR)
 
 
 def fit_rating_prior(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,32 +59,21 @@ def fit_rating_prior(spark: SparkSession, data_dir: str) -> DataFrame:
     return rating_prior(read_table(spark, data_dir, "rating_events"))
 
 
-class _Likelihood:
-    """The log likelihood per movie. The last slot is the total, whose terms are subtracted."""
-
-    def __init__(self, slots: np.ndarray, counts: np.ndarray, movies: np.ndarray):
-        is_total = slots == slots.max()
-        self.slots, self.counts = slots, counts
-        self.weights = np.where(is_total, -movies, movies) / movies[is_total].sum()
-
-    def value(self, alpha: np.ndarray) -> float:
-        return self._per_slot(log_gamma, alpha).sum()
-
-    def maximise(self, alpha: np.ndarray) -> np.ndarray:
-        """Newton's method on the parameters' logarithms, projected onto their bounds."""
-        alpha = alpha.clip(LOWEST, HIGHEST)
-        for _ in range(200):
-            step, reached = self._newton_step(alpha), self.value(alpha)
-            trials = ((alpha * np.exp(step / 2**n)).clip(LOWEST, HIGHEST) for n in range(40))
-            better = next((t for t in trials if self.value(t) >= reached - 1e-11), alpha)
-            if np.allclose(better, alpha, rtol=1e-9, atol=0):
-                return better
-            alpha = better
-        return alpha
-
-    def _newton_step(self, alpha: np.ndarray) -> np.ndarray:
-        first, second = self._per_slot(digamma, alpha), self._per_slot(trigamma, alpha)
-        slope = alpha * (first[:-1] + first[-1])
+class _Point(NamedTuple):
+    """The log likelihood per movie at ``alpha``, its rounding error, and derivatives per slot."""
+
+    alpha: np.ndarray
+    value: float
+    error: float
+    first: np.ndarray
+    second: np.ndarray
+
+    def slope(self) -> np.ndarray:
+        return self.alpha * (self.first[:-1] + self.first[-1])
+
+    def newton_step(self) -> np.ndarray:
+        """The step in the parameters' logarithms, projected onto their bounds."""
+        alpha, second, slope = self.alpha, self.second, self.slope()
         curvature = np.outer(alpha, alpha) * (np.diag(second[:-1]) + second[-1]) + np.diag(slope)
 
         def blocked(direction: np.ndarray) -> np.ndarray:
@@ -101,7 +89,42 @@ class _Likelihood:
             free, step = free & ~blocked(step), np.zeros_like(alpha)
         return step
 
-    def _per_slot(self, function: Callable, alpha: np.ndarray) -> np.ndarray:
-        prior = np.append(alpha, alpha.sum())
-        terms = function(self.counts + prior[self.slots]) - function(prior)[self.slots]
-        return np.bincount(self.slots, self.weights * terms)
+
+def _maximise(table: DataFrame, slots: np.ndarray, movies: int, starts: np.ndarray) -> list[_Point]:
+    moving, finished = _evaluate(table, slots, movies, starts), []
+    for _ in range(MAX_STEPS):
+        searches, moving = [(point, point.newton_step()) for point in moving], []
+        trials = [point.alpha * np.exp(_STEP_LENGTHS * step) for point, step in searches]
+        tried = iter(_evaluate(table, slots, movies, np.vstack(trials)))
+        for point, step in searches:
+            own = [next(tried) for _ in _STEP_LENGTHS]
+            better = next((p for p in own if p.value >= point.value - point.error), point)
+            (moving if point.slope() @ step > MIN_GAIN else finished).append(better)
+        if not moving:
+            return finished
+    raise RuntimeError(f"the prior did not converge in {MAX_STEPS} steps")
+
+
+def _evaluate(table: DataFrame, slots: np.ndarray, movies: int, alphas: np.ndarray) -> list[_Point]:
+    """The likelihood at each row of ``alphas``. The terms of the last slot are subtracted."""
+    alphas = alphas.clip(LOWEST, HIGHEST)
+    priors = np.column_stack([alphas, alphas.sum(axis=1)])
+
+    def add_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = np.searchsorted(slots, batch["slot"].to_numpy())
+            shares = np.where(at == len(slots) - 1, -1, 1) * batch["movies"].to_numpy() / movies
+            weights = shares[:, None] * (at[:, None] == np.arange(len(slots)))
+            grown = priors[:, at] + batch["count"].to_numpy()
+            terms = [f(grown) - f(priors)[:, at] for f in (log_gamma, digamma, trigamma)]
+            errors = 1e-13 * (grown + 100) @ np.abs(weights)
+            sums = np.stack([errors, *(term @ weights for term in terms)], axis=1).reshape(-1)
+            yield pa.record_batch({"place": np.arange(len(sums)), "part": sums})
+
+    parts = table.mapInArrow(add_terms, "place long, part double")
+    sums = parts.groupBy("place").agg(F.sum("part").alias("sum")).toArrow().sort_by("place")
+    sums = sums["sum"].to_numpy().reshape(len(alphas), 4, -1)
+    return [
+        _Point(alpha, values.sum(), errors.sum(), first, second)
+        for alpha, (errors, values, first, second) in zip(alphas, sums)
+    ]

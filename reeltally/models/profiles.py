@@ -13,7 +13,7 @@ from reeltally.operators.ordered import number_rows
 from reeltally.rules import STARS
 from reeltally.sources.tables import read_table
 
-MAX_STEPS = 20
+MAX_STEPS = 1000
 
 # Refining stops once a step tightens the clusters by less than this share.
 MIN_GAIN = 0.002
@@ -34,11 +34,13 @@ def profile_clusters(events: DataFrame, clusters: int = 5, min_ratings: int = 30
     profiles = number_rows(profiles, ["mean_star", "movie_id"], "position")
     cluster = F.floor(F.col("position") * clusters / max(profiles.count(), 1)).cast("int")
     centres, spread = _centres(profiles, cluster)
-    for _ in range(MAX_STEPS if centres else 0):
+    for _ in range(MAX_STEPS):
         cluster, spread_before = _nearest(centres), spread
         centres, spread = _centres(profiles, cluster)
         if spread >= spread_before * (1 - MIN_GAIN):
             break
+    else:
+        raise RuntimeError(f"the clusters did not converge in {MAX_STEPS} steps")
 
     by_number = [centres.get(number) for number in range(clusters)]
     own_centre = F.get(array_literal(by_number, "array<double>"), F.col("cluster_id"))

@@ -7,10 +7,17 @@ import numpy as np
 # The recurrences move an argument this far up, where the asymptotic series are exact to 1e-14.
 _SHIFT = 16
 
+# Where the normal distribution's tails begin, and the terms that make both parts exact to 1e-13.
+_TAIL, _TERMS = 2.5, 70
+
 
 def log_gamma(x: np.ndarray) -> np.ndarray:
-    """The logarithm of the gamma function."""
-    return np.vectorize(math.lgamma, otypes=[float])(x)
+    """The logarithm of the gamma function, for positive arguments."""
+    z = x + _SHIFT
+    w = 1 / z**2
+    series = (1 / 12 - w * (1 / 360 - w * (1 / 1260 - w * (1 / 1680 - w / 1188)))) / z
+    stirling = (z - 0.5) * np.log(z) - z + math.log(2 * math.pi) / 2 + series
+    return stirling - sum(np.log(x + step) for step in range(_SHIFT))
 
 
 def digamma(x: np.ndarray) -> np.ndarray:
@@ -43,7 +50,12 @@ def log_normal_between(lower: np.ndarray, upper: np.ndarray) -> np.ndarray:
 
 
 def _log_upper_tail(z: np.ndarray) -> np.ndarray:
-    near, far = np.minimum(z, 30), np.maximum(z, 30)
-    direct = np.log(0.5 * np.vectorize(math.erfc, otypes=[float])(near / math.sqrt(2)))
-    asymptotic = log_normal_density(far) + np.log((1 - far**-2 + 3 * far**-4 - 15 * far**-6) / far)
-    return np.where(z < 30, direct, asymptotic)
+    """A power series near the centre, and Laplace's continued fraction in the tails."""
+    near, far = z.clip(-_TAIL, _TAIL), np.maximum(np.abs(z), _TAIL)
+    series, fraction = 1.0, far
+    for n in range(_TERMS, 0, -1):
+        series = 1 + series * near**2 / (2 * n + 1)
+        fraction = far + n / fraction
+    central = np.log(0.5 - np.exp(log_normal_density(near)) * near * series)
+    tail = log_normal_density(far) - np.log(fraction)
+    return np.select([z > _TAIL, z < -_TAIL], [tail, np.log1p(-np.exp(tail))], central)

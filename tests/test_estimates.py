@@ -122,6 +122,17 @@ def test_bootstrap_intervals_agree_with_the_normal_approximation(spark, any_dir)
     assert_rows(sampling.resampled_mean_intervals(spark, any_dir), result, tolerance=1e-14)
 
 
+def test_bootstrap_intervals_keep_spread_finer_than_a_cent(frame, monkeypatch):
+    monkeypatch.setattr(sampling, "CHUNK_VALUES", 7)
+    movies = [np.repeat([3.001, 3.004], 20), np.linspace(2, 2.004, 300)]
+    rows = [event(0, number, rating) for number, own in enumerate(movies) for rating in own]
+    result = rows_of(sampling.mean_intervals(frame(rows, schemas.RATING_EVENTS)))
+    for own, (*_, low, high) in zip(movies, result, strict=True):
+        error = own.std() / math.sqrt(len(own))
+        expected = [own.mean() - 1.96 * error, own.mean() + 1.96 * error]
+        assert [low, high] == pytest.approx(expected, abs=0.4 * error)
+
+
 def huber_by_bisection(ratings: np.ndarray) -> float:
     ends = []
     for margin in (1e-9, -1e-9):
