@@ -1,15 +1,17 @@
 """Finding organised rating campaigns, so that their ratings can be held back from the merge.
 
-A campaign shows as half hours in which a movie gets far more top or bottom ratings than its normal
+A campaign shows as windows in which a movie gets far more top or bottom ratings than its normal
 traffic explains, and in which they also make up more of its ratings than usual. The second
-condition spares a movie that simply became popular.
+condition spares a movie that simply became popular. Half hours are judged first. What they leave
+unsuspected is judged again in longer windows, in which a slow campaign adds up.
 
 What is normal is learned per movie: its ratings per unit of site activity, and its shares of
 extreme ratings, which start from what its stored average and spread imply. It is learned twice,
-the second time without the suspect half hours, so that a campaign can't make itself look normal.
+the second time without the suspect windows, so that a campaign can't make itself look normal.
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 from reeltally.functions.clock import CYCLE
 from reeltally.functions.ratings import in_range, is_usable
 from reeltally.operators.aggregate import MOVIE_KEY, movie_totals
-from reeltally.operators.joins import lookup_join
+from reeltally.operators.joins import lookup_join, measure_bytes
 from reeltally.operators.merge import add_ratings
 from reeltally.sources.tables import read_tables
 from reeltally.storage.scratch import materialize
@@ -34,15 +36,17 @@ STORED_WEIGHT = 20
 class CampaignRules:
     """How strong the evidence must be.
 
-    A half hour is suspect if its extreme ratings are ``min_surge`` times the expected number, lift
+    A window is suspect if its extreme ratings are ``min_surge`` times the expected number, lift
     their share of its ratings by ``min_share_rise``, and reach ``min_score``, their Poisson log
-    likelihood ratio. A run of suspect half hours is a campaign from ``min_ratings`` extreme ones.
+    likelihood ratio. A run of suspect windows is a campaign from ``min_ratings`` extreme ones.
+    ``window_slots`` are the windows' lengths in half hours.
     """
 
     min_surge: float = 4.0
     min_share_rise: float = 0.15
     min_score: float = 12.0
     min_ratings: int = 15
+    window_slots: tuple[int, ...] = (1, 6, 48)
 
 
 DEFAULT_RULES = CampaignRules()
@@ -63,21 +67,33 @@ def find_campaigns(
     # Activity is measured in movies rated, which a flood of ratings for one movie doesn't inflate.
     activity = materialize(slots.groupBy("slot").agg(F.count("*").alias("activity")))
     total_activity = activity.agg(F.sum("activity")).first()[0] or 0
-    targets = _possible_targets(averages, slots, rules)
-    judged = lookup_join(slots, activity, ["slot"]).join(targets, "movie_id")
-    judged = judged.withColumn("suspicion", F.lit(None))
-    for _ in range(2):
-        judged = _with_suspicion(judged, total_activity, rules)
-
-    earlier_suspects = F.row_number().over(Window.partitionBy("movie_id").orderBy("slot"))
+    activity_bytes, targets = measure_bytes(activity), _possible_targets(averages, slots, rules)
+    slots, suspects = materialize(slots.join(targets, "movie_id")), []
+    for width in rules.window_slots:
+        window = (F.col("slot") - F.pmod("slot", width)).alias("start")
+        windows = slots.groupBy(*targets.columns, window).agg(
+            *[F.sum(name).alias(name) for name in ("ratings", *DIRECTIONS)]
+        )
+        window_activity = activity.groupBy(window).agg(F.sum("activity").alias("activity"))
+        judged = lookup_join(windows, window_activity, ["start"], table_bytes=activity_bytes)
+        judged = judged.withColumns({"suspicion": F.lit(None), "end": F.col("start") + width})
+        for _ in range(2):
+            judged = _with_suspicion(judged, total_activity, rules)
+        found = judged.where(F.isnotnull("suspicion"))
+        found = materialize(found.select("movie_id", "start", "end", "ratings", "suspicion.*"))
+        slots = slots.select("*", window).join(found, ["movie_id", "start"], "anti").drop("start")
+        suspects.append(found)
+
+    in_order = Window.partitionBy("movie_id", "direction").orderBy("start", "end")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        judged.where(F.isnotnull("suspicion"))
-        .select("movie_id", "slot", "ratings", "suspicion.*")
-        .withColumn("run", F.col("slot") - earlier_suspects)
+        reduce(DataFrame.union, suspects)
+        .withColumn("after_pause", F.col("start") > reached)
+        .withColumn("run", F.count_if("after_pause").over(in_order))
         .groupBy("movie_id", "direction", "run")
         .agg(
-            CYCLE.start(F.min("slot")).alias("started_at"),
-            CYCLE.start(F.max("slot") + 1).alias("ended_at"),
+            CYCLE.start(F.min("start")).alias("started_at"),
+            CYCLE.start(F.max("end")).alias("ended_at"),
             F.sum("ratings").alias("rating_count"),
             F.sum("extreme").alias("extreme_count"),
             F.sum("expected").alias("expected_count"),
@@ -164,7 +180,7 @@ def _stored_share(direction: str) -> Column:
 
 
 def _with_suspicion(slots: DataFrame, total_activity: int, rules: CampaignRules) -> DataFrame:
-    """Judge each half hour against the movie's other half hours that aren't under suspicion."""
+    """Judge each window against the movie's other windows that aren't under suspicion."""
     movie, trusted = Window.partitionBy("movie_id"), F.isnull("suspicion")
 
     def elsewhere(column: str, counted: Column) -> Column:

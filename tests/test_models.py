@@ -18,6 +18,7 @@ from reeltally.models import (
     prior,
     profiles,
     regression,
+    special,
     volume,
 )
 from reeltally.sources.tables import read_table
@@ -60,7 +61,7 @@ def test_the_prior_maximises_the_likelihood(spark, any_dir):
         [[9, 0, 0], [0, 7, 0], [0, 0, 8], [5, 0, 0]],
         [[3000, 3001], [3001, 200], [2, 9]],
     ],
-    ids=["one star", "single ratings", "identical movies", "unanimous movies", "pooled counts"],
+    ids=["one star", "single ratings", "identical movies", "unanimous movies", "large counts"],
 )
 def test_the_prior_of_degenerate_data(frame, counts):
     rows = [
@@ -74,6 +75,32 @@ def test_the_prior_of_degenerate_data(frame, counts):
     assert_best_prior(np.array(counts), np.array([row[2] for row in result]))
 
 
+def test_the_prior_keeps_large_counts_apart(spark):
+    events = spark.range(20_001).selectExpr("id % 2 AS movie_id", "4D AS rating")
+    assert_rows(prior.count_frequencies(events).where("slot = 4"), [(4, 10_000, 1), (4, 10_001, 1)])
+
+
+@pytest.mark.parametrize(
+    ("model", "job"),
+    [
+        (prior, prior.fit_rating_prior),
+        (profiles, profiles.cluster_rating_profiles),
+        (latent_scores, latent_scores.fit_latent_scores),
+    ],
+)
+def test_no_fit_returns_unconverged(spark, sample_dir, monkeypatch, model, job):
+    monkeypatch.setattr(model, "MAX_STEPS", 1)
+    with pytest.raises(Exception, match="did not converge"):
+        job(spark, sample_dir).collect()
+
+
+def test_special_functions_match_the_standard_library():
+    x, z = np.geomspace(1e-4, 1e12, 300), np.linspace(-8, 30, 1000)
+    assert special.log_gamma(x) == pytest.approx(log_gamma(x), rel=1e-14, abs=1e-13)
+    tails = [math.log(math.erfc(value / math.sqrt(2)) / 2) for value in z]
+    assert special.log_normal_between(z, z + 1e30) == pytest.approx(tails, rel=1e-13, abs=1e-13)
+
+
 def star_chances(mean: float, std: float) -> np.ndarray:
     below = [0, *(math.erfc((mean - edge) / std / math.sqrt(2)) / 2 for edge in range(5)), 1]
     above = [1, *(math.erfc((edge - mean) / std / math.sqrt(2)) / 2 for edge in range(5)), 0]
@@ -258,5 +285,21 @@ def test_campaigns_are_told_from_ordinary_surges(frame):
     assert 150 <= bombed.held_count <= 152 and bombed.clean_rating > bombed.attacked_rating + 1
 
 
+def test_a_slow_campaign_is_found_and_slow_popularity_is_not(frame):
+    draw = np.random.default_rng(10)
+
+    def traffic(movie_id, count, first_day, last_day, stars):
+        days = draw.uniform(first_day, last_day, count)
+        return [event(0, movie_id, float(draw.choice(stars)), sent=at(days=day)) for day in days]
+
+    usual = [1, 2, 3, 3, 3, 4, 4, 4, 4, 5]
+    rows = [row for n in range(20) for row in traffic(n, 200, 0, 8, usual)]
+    rows += traffic(3, 200, 4, 6, [0]) + traffic(5, 600, 2, 4, usual)
+    stored = frame([movie(n) for n in range(20)], schemas.AVERAGES)
+    found = campaigns.find_campaigns(stored, frame(rows, schemas.RATING_EVENTS))
+    ((*campaign, _, extreme_count, _, _),) = rows_of(found)
+    assert campaign == [3, "down", at(days=4), at(days=6)] and 200 <= extreme_count <= 215
+
+
 def test_no_ratings_make_no_campaigns(spark, empty_dir):
     assert campaigns.merge_without_campaigns(spark, empty_dir).count() == 0
