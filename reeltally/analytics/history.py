@@ -7,6 +7,7 @@ one row per half hour at most, however many ratings the movie has.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reeltally.frames import literal_frame
 from reeltally.functions.clock import CYCLE, DAY, Period, day_date
 from reeltally.functions.exact import cents_to_decimal, decimal_to_cents
 from reeltally.functions.ratings import in_range, rating_cents
@@ -16,10 +17,14 @@ from reeltally.operators.joins import lookup_join
 from reeltally.operators.merge import add_ratings, legacy_step, stored_weight
 from reeltally.operators.ordered import CHUNK, in_ordered_chunks, number_rows, with_preceding
 from reeltally.operators.ranking import best_first, qualifies
+from reeltally.operators.reports import top_list_moves
 from reeltally.rules import DEFAULT_POLICY, RANKING_THRESHOLD, RankingPolicy
 from reeltally.sources.tables import read_tables
 from reeltally.storage.scratch import materialize, output_path, write_table
 
+# The claims about a movie are worked on in runs of 2 ** CYCLE_CHUNK_BITS half hours.
+CYCLE_CHUNK_BITS = 8
+
 
 def running_averages(averages: DataFrame, events: DataFrame, period: Period = CYCLE) -> DataFrame:
     """A movie's ``avg_rating`` and ``cnt`` after each ``period`` that ``added`` ratings to it."""
@@ -73,16 +78,12 @@ def sender_lag(averages: DataFrame, events: DataFrame) -> DataFrame:
         )
         .agg(F.count("*").alias("claims"))
     )
-    timeline = (
-        Window.partitionBy("movie_id")
-        .orderBy(F.asc_nulls_first("cycle"), F.asc_nulls_first("claimed"))
-        .rowsBetween(Window.unboundedPreceding, 0)
-    )
-    published = decimal_to_cents(F.last("avg_rating", ignorenulls=True).over(timeline))
+    timeline = materialize(stored.union(republished).unionByName(claims, allowMissingColumns=True))
+    version = F.when(F.isnotnull("avg_rating"), F.struct("cycle", "avg_rating"))
+    chunk = F.shiftright("cycle", CYCLE_CHUNK_BITS)
     return (
-        stored.union(republished)
-        .unionByName(claims, allowMissingColumns=True)
-        .withColumn("gap", F.abs(F.col("claimed") - published))
+        with_preceding(timeline, ["movie_id"], ["cycle", "claimed"], chunk, F.max, last=version)
+        .withColumn("gap", F.abs(F.col("claimed") - decimal_to_cents(F.col("last.avg_rating"))))
         .where(F.isnotnull("gap"))
         .groupBy("movie_id")
         .agg(
@@ -140,6 +141,21 @@ def spells_at_the_top(
     )
 
 
+def top_list_changes(
+    averages: DataFrame, events: DataFrame, policy: RankingPolicy = DEFAULT_POLICY
+) -> DataFrame:
+    """Every move in the top list, with the ``cycle_start`` of the half hour that caused it."""
+    # Step 0 is a cycle without ratings, whose list is that of the stored averages.
+    timeline = _timeline(events, CYCLE).withColumn("step", F.col("step") + 1)
+    timeline = timeline.union(literal_frame(events.sparkSession, [(None, 0)], timeline.schema))
+    versions = _qualified_versions(averages, events, CYCLE, timeline, policy.threshold)
+    leaders = leaders_at_each_step(versions, best_first(), policy.report_size)
+    lists = materialize(leaders.join(averages.select(MOVIE_KEY), "movie_id"))
+    moves = top_list_moves(lists.withColumn("step", F.col("step") + 1), lists, "step")
+    cycles = timeline.dropna().select(CYCLE.start(F.col("period")).alias("cycle_start"), "step")
+    return cycles.join(moves, "step").drop("step")
+
+
 def qualifying_ratings(
     averages: DataFrame, events: DataFrame, threshold: int = RANKING_THRESHOLD
 ) -> DataFrame:

@@ -46,7 +46,7 @@ def alias_groups(averages: DataFrame, events: DataFrame) -> DataFrame:
     """
     named = averages.select(MOVIE_KEY).union(events.select(MOVIE_KEY))
     carried = materialize(named.where(F.isnotnull("movie_id")).distinct())
-    shared = (
+    shared = materialize(
         carried.where(F.col("title") != "")
         .groupBy("title")
         .agg(F.min("movie_id").alias("b"), F.count("*").alias("carriers"))
@@ -60,7 +60,7 @@ def alias_groups(averages: DataFrame, events: DataFrame) -> DataFrame:
     return (
         carried.select("movie_id")
         .distinct()
-        .join(lookup_join(members, groups, ["component"]), "movie_id", "left")
+        .join(lookup_join(members, materialize(groups), ["component"]), "movie_id", "left")
         .select(
             "movie_id",
             F.coalesce("group_id", "movie_id").alias("group_id"),

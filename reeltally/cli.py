@@ -60,6 +60,9 @@ _OPTIONS = {
     "every": {"help": "keep running on a timer such as '30 minutes'"},
     "dump-size": {"type": int, "default": DUMP_RECORDS, "help": "most ratings in one dump file"},
     "legacy": {"action": "store_true", "help": "the dumps are in the unescaped legacy format"},
+    "growing": {"action": "store_true", "help": "the dumps are legacy files that may still grow"},
+    "archive": {"help": "move committed dumps to this folder; by default they stay"},
+    "commit-size": {"type": int, "default": DUMP_RECORDS, "help": "most messages in one commit"},
     "label": {"help": "the cycle's time as yyyyMMddHHmmss; by default the current half hour"},
     "until": {"type": _utc_time, "help": "ratings are complete up to this time; default: now"},
     "threshold": {"type": int, "default": RANKING_THRESHOLD, "help": "rank above this count"},
@@ -79,6 +82,7 @@ _RANKING = ("threshold", "report-size")
 _POLICY = (*_RANKING, "insert-missing")
 _TOPIC = ("topic", "topic-option")
 _DUMPS = ("dumps", "legacy")
+_CLEARED = (*_DUMPS, "archive")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -98,13 +102,14 @@ def _parser() -> argparse.ArgumentParser:
     add("refresh", commands.refresh, "state", "averages")
     add("publish", commands.publish, "state", "events", *_TOPIC)
     add("collect", commands.collect, "state", *_TOPIC, "dumps", "every", "dump-size")
-    add("cycle", commands.run_cycle, "state", *_DUMPS, "reports", "label", *_POLICY)
+    add("work-off", commands.work_off, "state", *_TOPIC, "dumps", "every", "commit-size")
+    add("cycle", commands.run_cycle, "state", *_CLEARED, "growing", "reports", "label", *_POLICY)
     add("catch-up", commands.catch_up, "state", "events", "reports", "until", *_POLICY)
     add("serve", commands.serve, "state", *_TOPIC, "reports", "every", *_POLICY)
     add("announce", commands.announce, "state", *_TOPIC, "every", *_POLICY)
     add("retract", commands.retract, "state", *_DUMPS)
     add("database", commands.update_database, "events", "batch", "first-run", "reports", *_RANKING)
-    add("monitor-dumps", commands.monitor_dumps, "state", *_DUMPS, "every")
+    add("monitor-dumps", commands.monitor_dumps, "state", *_CLEARED, "every")
     topic = add("monitor-topic", commands.monitor_topic, "state", *_TOPIC, "every")
     topic.add_argument("kind", choices=commands.TOPIC_MONITORS)
     ratings = add("monitor-ratings", commands.monitor_ratings, "state", "events", "every")

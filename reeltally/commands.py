@@ -11,12 +11,15 @@ from reeltally.plans import backlog, bootstrap, cycle, database_cycle, dump_file
 from reeltally.rules import RankingPolicy
 from reeltally.sources.database import Database
 from reeltally.sources.dump_folder import DumpFolder
+from reeltally.sources.growing_dumps import GrowingDumpFolder
 from reeltally.sources.text_files import read_numbered_lines
-from reeltally.sources.topics import Topic, open_topic
+from reeltally.sources.topics import Topic, bounded_files, open_topic
 from reeltally.storage.folders import Folder
 from reeltally.storage.snapshots import SnapshotStore
 from reeltally.streaming import (
     aggregates,
+    announcer,
+    bounded_ingest,
     bursts,
     dump_watcher,
     ingest,
@@ -73,9 +76,22 @@ def collect(spark: SparkSession, args: Namespace) -> None:
     ).awaitTermination()
 
 
+def work_off(spark: SparkSession, args: Namespace) -> None:
+    """Collect each message of the review topic once, in commits of a bounded size."""
+    bounded_ingest.start_bounded_collector(
+        _topic(args).read_stream(spark),
+        _store(spark, args),
+        Folder(spark, args.dumps),
+        args.every,
+        args.commit_size,
+    ).awaitTermination()
+
+
 def run_cycle(spark: SparkSession, args: Namespace) -> None:
     """Merge the waiting dump files, re-rank, and write the reports. Start it every half hour."""
-    dumps, reports = _dumps(spark, args), Folder(spark, args.reports)
+    dumps, reports = _dumps(spark, args, args.archive), Folder(spark, args.reports)
+    if args.growing:
+        dumps = GrowingDumpFolder(spark, args.dumps, args.archive)
     update = cycle.UpdateCycle(_store(spark, args), dumps, reports, _policy(args))
     update.run(args.label or cycle.current_cycle_label())
 
@@ -101,9 +117,9 @@ def serve(spark: SparkSession, args: Namespace) -> None:
 
 def announce(spark: SparkSession, args: Namespace) -> None:
     """Follow the review topic without end, and record every change of the top list."""
-    records, every = _topic(args).read_stream(spark), args.every or service.CYCLE_INTERVAL
-    announcer = service.start_rank_announcer(records, _store(spark, args), every, _policy(args))
-    announcer.awaitTermination()
+    records, every = _topic(args).read_stream(spark), args.every or announcer.CYCLE_INTERVAL
+    query = announcer.start_rank_announcer(records, _store(spark, args), every, _policy(args))
+    query.awaitTermination()
 
 
 def retract(spark: SparkSession, args: Namespace) -> None:
@@ -127,7 +143,7 @@ def update_database(spark: SparkSession, args: Namespace) -> None:
 
 def monitor_dumps(spark: SparkSession, args: Namespace) -> None:
     """Keep rating totals per movie current as files appear in a dump folder."""
-    dumps, store = _dumps(spark, args), _store(spark, args)
+    dumps, store = _dumps(spark, args, args.archive), _store(spark, args)
     dump_watcher.start_dump_watcher(dumps, store, args.every).awaitTermination()
 
 
@@ -139,7 +155,8 @@ def monitor_topic(spark: SparkSession, args: Namespace) -> None:
 
 def monitor_ratings(spark: SparkSession, args: Namespace) -> None:
     """Follow a growing folder of decoded ratings to keep statistics or alerts current."""
-    ratings = spark.readStream.schema(schemas.RATING_EVENTS).parquet(args.events)
+    reader = spark.readStream.schema(schemas.RATING_EVENTS).options(**bounded_files())
+    ratings = reader.parquet(args.events)
     if args.kind in RATING_MONITORS:
         query = RATING_MONITORS[args.kind](ratings, _store(spark, args), args.every)
     elif args.catalogue:
@@ -178,8 +195,8 @@ def _store(spark: SparkSession, args: Namespace) -> SnapshotStore:
     return SnapshotStore(spark, args.state)
 
 
-def _dumps(spark: SparkSession, args: Namespace) -> DumpFolder:
-    return DumpFolder(spark, args.dumps, lossless=not args.legacy)
+def _dumps(spark: SparkSession, args: Namespace, archive: str | None = None) -> DumpFolder:
+    return DumpFolder(spark, args.dumps, lossless=not args.legacy, archive=archive)
 
 
 def _lines(spark: SparkSession, path: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reeltally.functions.exact import divide_half_up, sample_std_half_up
 from reeltally.functions.ratings import is_usable, rating_cents, star
-from reeltally.rules import STARS
+from reeltally.rules import STARS, TITLE_WIDTH
 
 # A rating counts for the stored movie with exactly this id and title.
 MOVIE_KEY = ["movie_id", "title"]
@@ -48,6 +48,12 @@ def add_totals(totals: DataFrame, *keys: str) -> DataFrame:
     return totals.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in TOTALS])
 
 
+def usual_title() -> Column:
+    """Over rows of totals, the title with the most ratings among those that fit the catalogue."""
+    fits = F.length("title").between(1, TITLE_WIDTH)
+    return F.min(F.when(fits, F.struct((-F.col("rating_count")).alias("rarity"), "title")))["title"]
+
+
 def with_mean_cents(totals: DataFrame) -> DataFrame:
     """Add ``mean_cents``, the mean rating to the nearest cent."""
     mean = divide_half_up(F.col("cents_sum"), F.col("rating_count"))

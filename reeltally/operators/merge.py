@@ -19,9 +19,9 @@ from reeltally.functions.exact import (
     wide,
 )
 from reeltally.functions.ratings import in_range
-from reeltally.operators.aggregate import MOVIE_KEY, TOTALS, with_mean_cents
+from reeltally.operators.aggregate import MOVIE_KEY, TOTALS, usual_title, with_mean_cents
 from reeltally.operators.joins import lookup_join
-from reeltally.rules import MAX_RATING, MIN_RATING, TITLE_WIDTH
+from reeltally.rules import MAX_RATING, MIN_RATING
 from reeltally.schemas import AVERAGES
 
 STATE_COLUMNS = [*AVERAGES.names, "spare_cents"]
@@ -35,7 +35,7 @@ def stored_weight() -> Column:
 def with_spare_cents(averages: DataFrame) -> DataFrame:
     """Add ``spare_cents`` to averages that come from outside, taking them to be exact."""
     if "spare_cents" in averages.columns:
-        return averages
+        return averages.fillna(0, ["spare_cents"])
     return averages.withColumn("spare_cents", F.lit(0).cast("long"))
 
 
@@ -54,17 +54,21 @@ def merge_totals(averages: DataFrame, totals: DataFrame) -> DataFrame:
     return add_ratings(movies, F.col("rating_count"), F.col("cents_sum")).select(STATE_COLUMNS)
 
 
+def changed_movies(averages: DataFrame, totals: DataFrame) -> DataFrame:
+    """Just those rows of ``merge_totals`` that the batch changes."""
+    movies = averages.join(totals, MOVIE_KEY)
+    return add_ratings(movies, F.col("rating_count"), F.col("cents_sum")).select(STATE_COLUMNS)
+
+
 def upsert_totals(averages: DataFrame, totals: DataFrame) -> DataFrame:
     """Merge by movie id alone and insert unknown ids, telling each row's ``outcome``.
 
     A new movie takes the title that most of its ratings gave, among the titles that fit the table.
     """
-    fits = F.length("title").between(1, TITLE_WIDTH)
-    candidate = F.when(fits, F.struct((-F.col("rating_count")).alias("rarity"), "title"))
     by_id = totals.groupBy("movie_id").agg(
         F.sum("rating_count").alias("rating_count"),
         F.sum("cents_sum").alias("cents_sum"),
-        F.min(candidate)["title"].alias("usual_title"),
+        usual_title().alias("usual_title"),
     )
     is_new = F.col("stored").isNull()
     title = F.when(is_new, F.col("usual_title")).otherwise(F.col("title"))

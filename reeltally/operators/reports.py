@@ -51,14 +51,11 @@ def build_reports(averages: DataFrame, ranks: DataFrame, size: int = REPORT_SIZE
     return report_rows(averages, ranks, REPORTS, size).select("report", "place", *_MOVIE, movement)
 
 
-def top_list(averages: DataFrame, ranks: DataFrame, size: int = REPORT_SIZE) -> DataFrame:
-    """The movies of the best-movies report, each with its title and its highest ``place``."""
-    rows = report_rows(averages, ranks, [BEST], size)
-    return rows.groupBy("movie_id", "title").agg(F.min("place").alias("place"))
+def top_list_moves(before: DataFrame, after: DataFrame, *keys: str) -> DataFrame:
+    """The movies that ``entered``, ``left``, ``climbed`` or ``fell`` between two top lists.
 
-
-def top_list_moves(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The movies that ``entered``, ``left``, ``climbed`` or ``fell`` between two top lists."""
+    With ``keys``, the frames hold many lists, and those with the same keys are compared.
+    """
     old, new = F.col("old_place"), F.col("new_place")
     move = (
         F.when(old.isNull(), "entered")
@@ -69,9 +66,9 @@ def top_list_moves(before: DataFrame, after: DataFrame) -> DataFrame:
     return (
         before.withColumnRenamed("place", "old_place")
         .unionByName(after.withColumnRenamed("place", "new_place"), allowMissingColumns=True)
-        .groupBy("movie_id")
+        .groupBy(*keys, "movie_id")
         .agg(*[F.max(name).alias(name) for name in ("title", "old_place", "new_place")])
-        .select("movie_id", "title", move.alias("move"), old, new)
+        .select(*keys, "movie_id", "title", move.alias("move"), old, new)
         .where(F.isnotnull("move"))
     )
 

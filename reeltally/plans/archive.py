@@ -9,6 +9,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 from reeltally.functions.clock import DAY, utc_day
 from reeltally.functions.ratings import in_range
 from reeltally.operators.aggregate import first_deliveries
+from reeltally.operators.portions import by_dump_day
 from reeltally.schemas import RATING_EVENTS
 from reeltally.sources.tables import read_table
 from reeltally.storage.folders import Folder
@@ -70,13 +71,10 @@ class RatingArchive:
 
 
 def compact_rating_archive(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Backfill an archive with the rating events, load their last day, and summarise it."""
+    """Load the rating events into an archive, one day of dumps after the other; summarise it."""
     archive = RatingArchive(spark, output_path(spark, out, "archive"))
-    events = read_table(spark, data_dir, "rating_events")
-    last_day = events.agg(utc_day(F.max("dumped_at"))).first()[0]
-    if last_day:
-        archive.backfill(events, before=last_day)
-        archive.load_day(events, last_day)
+    for day, events in by_dump_day(read_table(spark, data_dir, "rating_events")):
+        archive.load_day(events, day)
     return archive.summary()
 
 

@@ -76,7 +76,7 @@ def _run_cycles(
         return rerank(ranks, merged, policy.threshold, policy.insert_missing)
 
     def merge_all_cycles() -> None:
-        draft.replace(state.AVERAGES, merge_totals(averages, add_totals(totals, *MOVIE_KEY)))
+        state.merge_movie_totals(draft, add_totals(totals, *MOVIE_KEY))
 
     previous, _ = together(draft.spark, ranks_before_last_cycle, merge_all_cycles)
     state.update_ranks(draft, policy, previous)

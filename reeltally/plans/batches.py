@@ -1,5 +1,7 @@
 """Jobs that treat a table of decoded ratings as one batch: statistics, merges and their losses."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,14 +9,18 @@ from reeltally import schemas
 from reeltally.concurrency import together
 from reeltally.operators import merge
 from reeltally.operators.aggregate import MOVIE_KEY, movie_totals, rating_totals, with_rounded_stats
+from reeltally.operators.portions import by_dump_day
 from reeltally.plans import state
 from reeltally.sources.tables import read_table, read_tables
+from reeltally.storage.lease import single_run
 from reeltally.storage.scratch import output_path, write_table
 from reeltally.storage.snapshots import Snapshot, SnapshotStore
 
 UNUSABLE_RATINGS = "unusable_ratings"
+WRITTEN_MOVIES = "written_movies"
 
 _LAST_BATCH = "last_upserted_batch"
+_LAST_DAY = "last_committed_day"
 
 
 def upsert_batch(store: SnapshotStore, ratings: DataFrame, batch_no: int) -> Snapshot:
@@ -23,18 +29,51 @@ def upsert_batch(store: SnapshotStore, ratings: DataFrame, batch_no: int) -> Sna
     Rows without an id or a valid rating are quarantined. Batch numbers must rise; a batch whose
     number doesn't counts as applied and changes nothing.
     """
-    draft = store.begin()
-    if _LAST_BATCH in draft.notes and batch_no <= draft.notes[_LAST_BATCH]:
-        return store.latest()
-    judged = ratings.withColumn("reason", merge.unusable_reason())
-    averages = merge.upsert_totals(draft.read(state.AVERAGES), movie_totals(ratings))
-    together(
-        draft.spark,
-        lambda: draft.replace(state.AVERAGES, averages),
-        lambda: draft.quarantine(UNUSABLE_RATINGS, judged.where(F.isnotnull("reason"))),
+    with single_run(store.root):
+        draft = store.begin()
+        if _LAST_BATCH in draft.notes and batch_no <= draft.notes[_LAST_BATCH]:
+            return store.latest()
+        judged = ratings.withColumn("reason", merge.unusable_reason())
+        averages = merge.upsert_totals(draft.read(state.AVERAGES), movie_totals(ratings))
+        together(
+            draft.spark,
+            lambda: draft.replace(state.AVERAGES, averages),
+            lambda: draft.quarantine(UNUSABLE_RATINGS, judged.where(F.isnotnull("reason"))),
+        )
+        draft.notes[_LAST_BATCH] = batch_no
+        return draft.commit()
+
+
+def commit_day(store: SnapshotStore, ratings: DataFrame, day: date) -> Snapshot:
+    """Merge one day's ratings, writing only the movies that they count for.
+
+    The table ``written_movies`` notes which those were. Days must come in order; one that is no
+    later than the last committed day counts as applied and changes nothing.
+    """
+    with single_run(store.root):
+        draft = store.begin()
+        if _LAST_DAY in draft.notes and day <= date.fromisoformat(draft.notes[_LAST_DAY]):
+            return store.latest()
+        written = state.merge_movie_totals(draft, movie_totals(ratings))
+        draft.append(WRITTEN_MOVIES, written.select("movie_id", F.lit(day).alias("day")))
+        draft.notes[_LAST_DAY] = day.isoformat()
+        return draft.commit()
+
+
+def commit_changed_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Commit each day's ratings in a run of its own; tell when and how often movies changed."""
+    root = state.scratch_state(spark, data_dir, state.AVERAGES).root.path
+    events = read_table(spark, data_dir, "rating_events").select(*MOVIE_KEY, "rating", "dumped_at")
+    for day, ratings in by_dump_day(events):
+        commit_day(SnapshotStore(spark, root), ratings, day)
+    final = SnapshotStore(spark, root).latest()
+    writes = (
+        final.read(WRITTEN_MOVIES, if_missing="movie_id bigint, day date")
+        .groupBy("movie_id")
+        .agg(F.count("*").alias("times_written"), F.max("day").alias("last_written"))
     )
-    draft.notes[_LAST_BATCH] = batch_no
-    return draft.commit()
+    averages = final.read(state.AVERAGES).select("movie_id", "avg_rating", "cnt")
+    return averages.join(writes, "movie_id", "left").fillna(0, ["times_written"])
 
 
 def batch_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from reeltally.sources.spool import Spool
 from reeltally.sources.tables import read_table, read_tables
 from reeltally.sources.text_files import is_hidden
 from reeltally.storage.folders import Folder
+from reeltally.storage.lease import single_run
 from reeltally.storage.scratch import materialize, output_path, write_table
 from reeltally.storage.snapshots import Snapshot, SnapshotStore
 
@@ -71,21 +72,22 @@ def retract_files(store: SnapshotStore, records: DataFrame) -> Snapshot:
     The files are recorded in the same commit, so none is retracted twice. They stay in the
     manifest, so no cycle applies them again. ``last_retraction`` tells each movie's result.
     """
-    draft = store.begin()
-    if RETRACTED_FILES in draft.tables:
-        records = lookup_join(records, draft.read(RETRACTED_FILES), ["file_name"], "left_anti")
-    per_file = materialize(rating_totals(records, "file_name", *MOVIE_KEY))
-    totals = add_totals(per_file.where(F.col("rating_count") > 0), *MOVIE_KEY)
-    movies = materialize(retract_totals(draft.read(state.AVERAGES), totals))
-    affected = movies.where(F.isnotnull("retracted"))
-    results = affected.select("movie_id", "retracted", "refused", "avg_rating", "cnt")
-    together(
-        draft.spark,
-        lambda: draft.replace(state.AVERAGES, movies.select(STATE_COLUMNS)),
-        lambda: draft.replace(LAST_RETRACTION, results),
-        lambda: draft.append(RETRACTED_FILES, per_file.select("file_name").distinct()),
-    )
-    return draft.commit()
+    with single_run(store.root):
+        draft = store.begin()
+        if RETRACTED_FILES in draft.tables:
+            records = lookup_join(records, draft.read(RETRACTED_FILES), ["file_name"], "left_anti")
+        per_file = materialize(rating_totals(records, "file_name", *MOVIE_KEY))
+        totals = add_totals(per_file.where(F.col("rating_count") > 0), *MOVIE_KEY)
+        movies = retract_totals(draft.read(state.AVERAGES), totals)
+        affected = materialize(movies.where(F.isnotnull("retracted")))
+        results = affected.select("movie_id", "retracted", "refused", "avg_rating", "cnt")
+        together(
+            draft.spark,
+            lambda: draft.amend(state.AVERAGES, affected.select(STATE_COLUMNS), ["movie_id"]),
+            lambda: draft.replace(LAST_RETRACTION, results),
+            lambda: draft.append(RETRACTED_FILES, per_file.select("file_name").distinct()),
+        )
+        return draft.commit()
 
 
 def scan_dump_files(spark: SparkSession, data_dir: str) -> DataFrame:

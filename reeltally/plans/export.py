@@ -13,6 +13,7 @@ from reeltally.schemas import RATINGS
 from reeltally.sources.dump_formats import read_lossless, write_lossless
 from reeltally.sources.tables import read_table
 from reeltally.storage.folders import OwnFolder
+from reeltally.storage.lease import in_turn
 from reeltally.storage.scratch import output_path
 from reeltally.storage.snapshots import SnapshotStore
 
@@ -40,11 +41,12 @@ class DumpExport:
             .withColumn(LABEL, time_to_label("cycle"))
         )
         write_lossless(labelled, folder.path, records_per_file, by=LABEL)
-        draft = self.store.begin()
-        for name in folder.names():
-            if name.startswith(f"{LABEL}="):
-                draft.notes[name.removeprefix(f"{LABEL}=")] = folder.name
-        draft.commit()
+        with in_turn(self.store.root):
+            draft = self.store.begin()
+            for name in folder.names():
+                if name.startswith(f"{LABEL}="):
+                    draft.notes[name.removeprefix(f"{LABEL}=")] = folder.name
+            draft.commit()
 
     def label_folders(self) -> dict[str, str]:
         """For each label, the folder that holds its current files."""

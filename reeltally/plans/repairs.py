@@ -9,7 +9,6 @@ from reeltally.operators.aggregate import MOVIE_KEY
 from reeltally.operators.joins import lookup_join
 from reeltally.operators.merge import with_mismatch
 from reeltally.operators.ordered import with_preceding
-from reeltally.rules import TITLE_WIDTH
 from reeltally.schemas import RATINGS
 from reeltally.sources.dump_formats import LEGACY_END, LEGACY_LINE, LEGACY_START, parse_legacy_lines
 from reeltally.sources.messages import decode_named_reviews
@@ -42,27 +41,32 @@ def rejoin_records(lines: DataFrame) -> DataFrame:
     """The legacy dump records that line breaks in their titles tore apart, put together again.
 
     Such a record is a run of consecutive malformed lines, from one that starts like a record to
-    the next that ends like one. Each has its file, first ``line_no`` and ``line_count``. A run with
-    more breaks than a stored title has characters is no record, which bounds what a task gathers.
+    the next that ends like one, however long. Each has its file, first ``line_no`` and
+    ``line_count``. Runs are found on line numbers alone, so no text is gathered for the junk that
+    may follow a start without an end.
     """
     text, line_no, start = F.col("line_text"), F.col("line_no"), F.col("start")
     pieces = materialize(lines.where(~is_hidden() & ~matches(text, LEGACY_LINE)))
     opens = F.when(matches(text, f"{LEGACY_START}.*"), line_no)
     closes = F.when(matches(text, f".*{LEGACY_END}"), line_no)
     chunk = F.shiftright(line_no, LINE_CHUNK_BITS)
-    in_order = F.sort_array(F.collect_list(F.struct(line_no, text)))
-    runs = (
+    pieces = materialize(
         with_preceding(pieces, ["file_name"], [line_no], chunk, F.max, opened=opens, closed=closes)
         .withColumn("start", F.coalesce(opens, "opened"))
-        .where((F.isnull("closed") | (F.col("closed") < start)) & (line_no - start <= TITLE_WIDTH))
-        .groupBy("file_name", start)
-        .agg(
-            F.count("*").alias("line_count"),
-            F.max(line_no).alias("end"),
-            F.array_join(in_order["line_text"], "\n").alias("line_text"),
-        )
+        .where(F.coalesce("closed", start - 1) < start)
+        .select("file_name", start, line_no, text)
+    )
+    whole_runs = (
+        pieces.groupBy("file_name", start)
+        .agg(F.count("*").alias("line_count"), F.max(closes).alias("end"))
         .where(F.col("line_count") == F.col("end") - start + 1)
     )
+    in_order = F.sort_array(F.collect_list(F.struct(line_no, text)))
+    runs = (
+        lookup_join(pieces, materialize(whole_runs), ["file_name", "start"])
+        .groupBy("file_name", start, "line_count")
+        .agg(F.array_join(in_order["line_text"], "\n").alias("line_text"))
+    )
     records = parse_legacy_lines(runs).where(F.col("status") != "malformed")
     return records.select(
         "file_name", start.alias("line_no"), "line_count", "status", *RATINGS.names

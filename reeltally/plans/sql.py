@@ -1,6 +1,7 @@
 """What the batch jobs return, as DuckDB SQL over the data folder's tables, for the tests."""
 
 from reeltally.operators.sql import (
+    BEST_FIRST,
     ONE_RANK_PER_MOVIE,
     USABLE_EVENTS,
     as_average,
@@ -241,7 +242,7 @@ _RUNS_OF_MALFORMED_LINES = f"""(
            string_agg(line_text, chr(10) ORDER BY line_no) AS line_text
     FROM (SELECT *, count(*) FILTER (begins) OVER (PARTITION BY file_name ORDER BY line_no) AS run
           FROM pieces)
-    GROUP BY file_name, run HAVING count(*) <= 256)"""
+    GROUP BY file_name, run)"""
 
 REJOINED_RECORDS = f"""
     SELECT file_name, line_no, len(string_split(line_text, chr(10))) AS line_count, status,
@@ -260,3 +261,46 @@ IDENTIFIED_REVIEWS = f"""
     SELECT * EXCLUDE (ids, outcome), CASE WHEN outcome = 'converted' THEN ids[1] END AS movie_id,
            outcome
     FROM judged"""
+
+DAILY_WRITES = f"""
+    SELECT movie_id, avg_rating, cnt, count(DISTINCT day) AS times_written, max(day) AS last_written
+    FROM {merged("rating_events")}
+         LEFT JOIN (SELECT movie_id, {utc_day("dumped_at")} AS day FROM {counted("rating_events")})
+         USING (movie_id)
+    GROUP BY ALL"""
+
+LIVE_FOLDER_CYCLES = f"""
+    WITH lines AS MATERIALIZED (
+        SELECT *, count(*) OVER (PARTITION BY file_name) AS n,
+               row_number() OVER (PARTITION BY file_name ORDER BY line_no) AS place,
+               CASE WHEN n % 2 = 0 AND 2 * place > n THEN 2 ELSE 1 END AS cycle_no
+        FROM {PARSED_DUMP_LINES} ANTI JOIN applied_files USING (file_name)),
+    files AS (
+        SELECT file_name, unnest([1, 2, 3]) AS cycle_no,
+               CASE WHEN file_name[1] IN ('_', '.') THEN 4 ELSE coalesce(last, 1) END AS cleared_in
+        FROM (SELECT DISTINCT file_name FROM dump_lines)
+             LEFT JOIN (SELECT file_name, max(cycle_no) AS last FROM lines GROUP BY ALL)
+             USING (file_name))
+    SELECT cycle_no, file_name, coalesce(taken, 0) AS new_lines, coalesce(n, 0) AS rating_count,
+           (coalesce(total, 0)::DECIMAL(16, 0) * 0.01)::DECIMAL(18, 2) AS rating_sum,
+           cycle_no < cleared_in AS still_there
+    FROM files
+         LEFT JOIN (SELECT file_name, cycle_no, count(*) AS taken FROM lines GROUP BY ALL)
+         USING (file_name, cycle_no)
+         LEFT JOIN (SELECT file_name, cycle_no, count(*) AS n, sum(cents) AS total
+                    FROM {counted("lines")} GROUP BY ALL)
+         USING (file_name, cycle_no)
+    WHERE cycle_no <= cleared_in"""
+
+SEEDED_MOVIES = f"""
+    WITH titles AS (
+        SELECT movie_id, first(title ORDER BY n DESC, title) AS title
+        FROM (SELECT movie_id, title, count(*) AS n FROM {USABLE_EVENTS} GROUP BY ALL)
+        WHERE length(title) BETWEEN 1 AND 255 GROUP BY ALL),
+    retitled AS (
+        SELECT movie_id, translate(t.title, chr(10) || chr(13), '  ') AS title, rating
+        FROM {USABLE_EVENTS} LEFT JOIN titles t USING (movie_id))
+    SELECT *, (row_number() OVER (ORDER BY cnt <= 5000, {BEST_FIRST}) - 1)::INT AS movie_rank
+    FROM (SELECT movie_id, title, mean_rating::DECIMAL(3, 2) AS avg_rating,
+                 std_rating::DECIMAL(3, 2) AS rating_std, rating_count AS cnt
+          FROM {rounded_stats("retitled")})"""

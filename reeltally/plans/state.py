@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reeltally import schemas
 from reeltally.concurrency import together
 from reeltally.operators.aggregate import movie_totals
-from reeltally.operators.merge import merge_totals
+from reeltally.operators.merge import changed_movies
 from reeltally.operators.ranking import one_rank_per_movie, rerank, standings, surplus_rank_rows
 from reeltally.operators.reports import build_reports
 from reeltally.rules import DEFAULT_POLICY, RankingPolicy
@@ -65,8 +65,12 @@ def read_standings(state: Snapshot) -> DataFrame:
 
 def merge_ratings(draft: Draft, ratings: DataFrame, copies: str | None = None) -> None:
     """Fold the valid, matching ones among ``ratings`` into the draft's averages."""
-    totals = movie_totals(ratings, copies=copies)
-    draft.replace(AVERAGES, merge_totals(draft.read(AVERAGES), totals))
+    merge_movie_totals(draft, movie_totals(ratings, copies=copies))
+
+
+def merge_movie_totals(draft: Draft, totals: DataFrame) -> DataFrame:
+    """Write a new row for each movie that ``totals`` adds ratings to, and return these rows."""
+    return draft.amend(AVERAGES, changed_movies(draft.read(AVERAGES), totals), ["movie_id"])
 
 
 def update_ranks(

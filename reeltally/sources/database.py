@@ -10,10 +10,12 @@ import re
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import closing, contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from itertools import pairwise
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructType
 
 from reeltally.frames import conform
@@ -22,6 +24,9 @@ from reeltally.storage.scratch import runs_in_one_process
 SETTINGS_PREFIX = "spark.reeltally.database"
 PASSWORD_VARIABLE = "REELTALLY_DATABASE_PASSWORD"
 
+# One id in this many is read to place the cuts between parallel reads.
+ID_SAMPLING = 101
+
 # Derby reports that it dropped an in-memory database by raising this SQL state.
 _DATABASE_DROPPED = "08006"
 
@@ -35,6 +40,7 @@ class Database:
     credentials: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
     column_names: Mapping[str, str] = field(default_factory=dict)
+    table_prefix: str = ""
 
     @classmethod
     def from_settings(cls, spark: SparkSession, url: str | None = None) -> Database:
@@ -60,23 +66,22 @@ class Database:
             {"cnt": setting("countColumn", "cnt")},
         )
 
-    def read(self, table: str, schema: StructType) -> DataFrame:
-        """A whole table, dealt evenly to ``connections`` tasks. Filters reach the database.
+    def table(self, name: str) -> str:
+        """The database's own name for one of our tables."""
+        return _identifier(self.table_prefix + _identifier(name))
+
+    def read(self, table: str, schema: StructType, ids_in: str | None = None) -> DataFrame:
+        """A table, or its rows whose id occurs in the table ``ids_in``, in ranges of the id index.
 
-        Ids come in distant clusters, so equal id ranges would put nearly all rows in one task.
+        Ids come in distant clusters, so the ranges are cut at quantiles, estimated from a fraction
+        of the ids. Filters and the choice of columns reach the database.
         """
+        source = self.table(table)
+        if ids_in:
+            source += f" WHERE movie_id IN (SELECT movie_id FROM {self.table(ids_in)})"
         columns = ", ".join(f"{self._column(name)} AS {name}" for name in schema.names)
-        share = f"ABS(MOD(movie_id, {self.connections:d})) AS reader_no"
-        rows = self.spark.read.jdbc(
-            self.url,
-            f"(SELECT {columns}, {share} FROM {_identifier(table)}) dealt",
-            column="reader_no",
-            lowerBound=0,
-            upperBound=self.connections,
-            numPartitions=self.connections,
-            properties={**self.credentials, "fetchsize": "10000"},
-        )
-        return conform(rows.toDF(*[name.lower() for name in rows.columns]), schema)
+        rows = self._query(f"SELECT {columns} FROM {source}", self._id_ranges(ids_in or table))
+        return conform(rows, schema)
 
     def create(self, table: str, rows: DataFrame) -> None:
         """Create a table, fill it from the tasks, and index it by ``movie_id``."""
@@ -84,22 +89,16 @@ class Database:
         self._fill(table, rows)
 
     @contextmanager
-    def staged_update(self, table: str, rows: DataFrame) -> Iterator[str]:
-        """Stage ``rows`` in the database, and give the one statement that applies them by id.
-
-        A task that is run again may stage its rows twice; the statement tolerates such copies.
-        """
-        table, staging = _identifier(table), f"staged_{uuid.uuid4().hex}"
-        same_movie = f"FROM {staging} s WHERE s.movie_id = {table}.movie_id"
-        columns = [self._column(name) for name in rows.columns if name != "movie_id"]
-        changes = ", ".join(f"{name} = (SELECT MAX(s.{name}) {same_movie})" for name in columns)
-        self._create_empty(staging, rows.schema)
+    def staged(self, rows: DataFrame) -> Iterator[Staged]:
+        """Write ``rows`` from the tasks to a new table that lasts as long as the block."""
+        name = f"staged_{uuid.uuid4().hex[:16]}"
+        self._create_empty(name, rows.schema)
         try:
-            self._fill(staging, rows)
-            yield f"UPDATE {table} SET {changes} WHERE EXISTS (SELECT 1 {same_movie})"
+            self._fill(name, rows)
+            yield Staged(self, name, [self._column(c) for c in rows.columns if c != "movie_id"])
         finally:
             with self.transaction() as execute:
-                execute(f"DROP TABLE {staging}")
+                execute(f"DROP TABLE {self.table(name)}")
 
     @contextmanager
     def transaction(self) -> Iterator[Callable[..., int]]:
@@ -128,12 +127,32 @@ class Database:
                 connection.rollback()
                 raise
 
+    def _query(self, statement: str, predicates: list[str] | None = None) -> DataFrame:
+        properties = {**self.credentials, "fetchsize": "10000"}
+        rows = self.spark.read.jdbc(
+            self.url, f"({statement}) chosen", predicates=predicates, properties=properties
+        )
+        return rows.toDF(*[name.lower() for name in rows.columns])
+
+    def _id_ranges(self, table: str) -> list[str]:
+        some = f"SELECT movie_id FROM {self.table(table)} WHERE MOD(movie_id, {ID_SAMPLING:d}) = 0"
+        shares = [n / self.connections for n in range(1, self.connections)]
+        cuts = shares and self._query(some).agg(F.percentile_approx("movie_id", shares)).first()[0]
+        if not cuts:
+            return ["1 = 1"]
+        return [
+            f"movie_id < {cuts[0]:d} OR movie_id IS NULL",
+            *(f"movie_id >= {low:d} AND movie_id < {high:d}" for low, high in pairwise(cuts)),
+            f"movie_id >= {cuts[-1]:d}",
+        ]
+
     def _create_empty(self, table: str, schema: StructType) -> None:
         columns = ", ".join(f"{self._column(c.name)} {_sql_type(c.dataType)}" for c in schema)
         with self.transaction() as execute:
-            execute(f"CREATE TABLE {_identifier(table)} ({columns})")
+            execute(f"CREATE TABLE {self.table(table)} ({columns})")
 
     def _fill(self, table: str, rows: DataFrame) -> None:
+        table = self.table(table)
         limits = {"numPartitions": str(self.connections), "batchsize": "10000"}
         renamed = rows.withColumnsRenamed(dict(self.column_names))
         renamed.write.jdbc(self.url, table, "append", {**self.credentials, **limits})
@@ -144,6 +163,47 @@ class Database:
         return _identifier(self.column_names.get(_identifier(name), name))
 
 
+@dataclass(frozen=True)
+class Staged:
+    """Rows in a staging table, and the statements that apply them to another table by id.
+
+    A task that is run again may stage its rows twice; the statements tolerate such copies.
+    """
+
+    database: Database
+    name: str
+    columns: list[str]
+
+    def update(self, table: str) -> str:
+        """Give every row of a staged id the staged values."""
+        table, staging = self.database.table(table), self.database.table(self.name)
+        same_movie = f"FROM {staging} s WHERE s.movie_id = {table}.movie_id"
+        changes = ", ".join(f"{c} = (SELECT MAX(s.{c}) {same_movie})" for c in self.columns)
+        return f"UPDATE {table} SET {changes} WHERE EXISTS (SELECT 1 {same_movie})"
+
+    def replace(self, table: str) -> list[str]:
+        """Leave each staged id exactly its staged row, however many it had."""
+        table, staging = self.database.table(table), self.database.table(self.name)
+        columns = ", ".join(["movie_id", *self.columns])
+        return [
+            f"DELETE FROM {table} WHERE movie_id IN (SELECT movie_id FROM {staging})",
+            f"INSERT INTO {table} ({columns}) SELECT DISTINCT {columns} FROM {staging}",
+        ]
+
+
+@contextmanager
+def trial_database(spark: SparkSession) -> Iterator[Database]:
+    """A database in which a trial can't touch any existing table.
+
+    That is the configured database, with a new prefix for all table names, or else an embedded one.
+    """
+    if spark.conf.get(f"{SETTINGS_PREFIX}.url", None):
+        yield replace(Database.from_settings(spark), table_prefix=f"trial_{uuid.uuid4().hex[:12]}_")
+    else:
+        with embedded_database(spark) as database:
+            yield database
+
+
 @contextmanager
 def embedded_database(spark: SparkSession) -> Iterator[Database]:
     """An empty in-memory Derby database inside this JVM, for trying the database cycle out.

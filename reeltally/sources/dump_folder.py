@@ -1,20 +1,23 @@
 """The folder in which dump files wait for the next update cycle."""
 
+import re
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
+from urllib.parse import unquote
 
+import pyarrow as pa
+from pyarrow.fs import FileType
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from reeltally.operators.joins import lookup_join
 from reeltally.schemas import RATINGS
 from reeltally.sources.dump_formats import parse_legacy_lines, read_lossless
 from reeltally.sources.text_files import is_hidden, name_within
 from reeltally.storage.folders import Folder, OwnFolder
 from reeltally.storage.scratch import materialize
-
-# Up to this many applied files are excluded by name, so that the scan doesn't even open them.
-NAMED_EXCLUSIONS = 10_000
+from reeltally.storage.task_files import open_folder
 
 _ORIGIN = ["file_path", "file_name", "byte_count"]
 
@@ -36,13 +39,19 @@ class DumpFolder:
 
     Files are known by their path within the folder. Names starting with ``_`` or ``.`` are
     unfinished and skipped. A file must be complete when it becomes visible; one that grows after
-    it was applied is neither read again nor released.
+    it was applied is neither read again nor released. With an ``archive``, another folder on the
+    same file system, released files are kept there instead, so that this one stays small.
     """
 
-    def __init__(self, spark: SparkSession, path: str, lossless: bool = False):
+    def __init__(
+        self, spark: SparkSession, path: str, lossless: bool = False, archive: str | None = None
+    ):
         self.spark = spark
         self.folder = Folder(spark, path)
         self.lossless = lossless
+        self.archive = Folder(spark, archive) if archive else None
+        if self.archive and (self.archive / "").startswith(self.folder / ""):
+            raise ValueError("the archive must lie outside the dump folder")
 
     def files(self) -> DataFrame:
         """``file_name`` and ``byte_count`` of the visible files that have content."""
@@ -52,20 +61,18 @@ class DumpFolder:
         """The records of all files, or of those whose ``file_name`` isn't in ``applied``.
 
         Each has its file's path, name and size, a ``status``, the rating columns and, if it is
-        malformed, its ``line_text``.
+        malformed, its ``line_text``. Files are chosen on the listing, so no applied one is opened.
         """
-        records = self._records(self.spark.read)
         if applied is None:
-            return records
-        left_over = self._listing().join(applied, "file_name", "left_semi").select("file_path")
-        paths = [row.file_path for row in left_over.take(NAMED_EXCLUSIONS + 1)]
-        if len(paths) <= NAMED_EXCLUSIONS:
-            return records.where(~F.col("file_path").isin(paths))
-        return lookup_join(records, left_over, ["file_path"], "left_anti")
+            return self._records(self.spark.read, self.folder.path)
+        waiting = self._listing().join(applied, "file_name", "left_anti").select("file_path")
+        # Spark plans a scan from the paths of its files, so these come here in any case.
+        paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(url)) for (url,) in waiting.collect()]
+        return self._records(self.spark.read, paths) if paths else self.read().limit(0)
 
     def read_stream(self, **source_options: str) -> DataFrame:
         """The records of each file as it appears, laid out as in ``read``."""
-        return self._records(self.spark.readStream.options(**source_options))
+        return self._records(self.spark.readStream.options(**source_options), self.folder.path)
 
     def tally(self, records: DataFrame) -> DumpTally:
         """Reduce records read from this folder to all that a merge needs, in a single pass.
@@ -94,9 +101,9 @@ class DumpFolder:
     def drain(self, manifest: DataFrame, lists: Folder) -> DataFrame:
         """Release the files that ``manifest`` records as committed, and return their names.
 
-        The names go, one per line, to a new text folder under ``lists``, for the owner of the dump
-        folder to act on. A file whose size differs from the recorded one holds unread data and
-        isn't released.
+        The names go, one per line, to a new text folder under ``lists``, and the files to the
+        archive if there is one. A file whose size differs from the recorded one holds unread data
+        and isn't released. Nothing in the archive is ever overwritten.
         """
         committed = manifest.select(
             F.col("file_name").alias("committed_name"), F.col("byte_count").alias("bytes_read")
@@ -104,22 +111,27 @@ class DumpFolder:
         read_whole = (F.col("file_name") == F.col("committed_name")) & (
             F.isnull("bytes_read") | (F.col("bytes_read") == F.col("byte_count"))
         )
-        released = self.files().join(committed, read_whole, "left_semi").select("file_name")
-        released = materialize(released.distinct())
-        released.write.text(OwnFolder(lists, "files").path)
-        return released
+        released = materialize(self.files().join(committed, read_whole, "left_semi"))
+        released.select("file_name").write.text(OwnFolder(lists, "files").path)
+        if self.archive:
+            move = partial(_archive_files, self.folder.path, self.archive.path)
+            released.mapInArrow(move, released.schema).write.format("noop").mode("append").save()
+        return released.select("file_name")
 
     def _listing(self) -> DataFrame:
         reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
         return self._with_origin(reader.load(self.folder.path)).select(_ORIGIN)
 
-    def _records(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+    def _records(
+        self, reader: DataFrameReader | DataStreamReader, paths: str | list[str]
+    ) -> DataFrame:
         reader = reader.option("recursiveFileLookup", True)
         if self.lossless:
-            records = self._with_origin(read_lossless(reader, self.folder.path))
-        else:
-            lines = self._with_origin(reader.text(self.folder.path, lineSep="\n"))
-            records = parse_legacy_lines(lines.withColumnRenamed("value", "line_text"))
+            return self._laid_out(self._with_origin(read_lossless(reader, paths)))
+        lines = self._with_origin(reader.text(paths, lineSep="\n"))
+        return self._laid_out(parse_legacy_lines(lines.withColumnRenamed("value", "line_text")))
+
+    def _laid_out(self, records: DataFrame) -> DataFrame:
         text_if_malformed = F.when(F.col("status") == "malformed", F.col("line_text"))
         return records.select(
             *_ORIGIN, "status", *RATINGS.names, text_if_malformed.alias("line_text")
@@ -132,3 +144,18 @@ class DumpFolder:
 
     def _file_name(self, path: Column) -> Column:
         return name_within(self.folder, path)
+
+
+def _archive_files(
+    folder: str, archive: str, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Move each file that is still there with its committed size, and whose new name is free."""
+    (files, source), (_, target) = open_folder(folder), open_folder(archive)
+    for batch in batches:
+        for row in batch.to_pylist():
+            name = row["file_name"]
+            old, new = files.get_file_info([f"{source}/{name}", f"{target}/{name}"])
+            if old.size == row["byte_count"] and new.type == FileType.NotFound:
+                files.create_dir(new.path.rpartition("/")[0])
+                files.move(old.path, new.path)
+        yield batch

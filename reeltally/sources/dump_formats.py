@@ -76,7 +76,7 @@ def write_lossless(
 
 
 def read_lossless(
-    reader: DataFrameReader | DataStreamReader, path: str, by: str | None = None
+    reader: DataFrameReader | DataStreamReader, path: str | list[str], by: str | None = None
 ) -> DataFrame:
     """Read lossless dumps, with the same ``status`` as ``parse_legacy_lines`` gives.
 

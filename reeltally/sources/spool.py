@@ -6,24 +6,21 @@ from contextlib import suppress
 from functools import partial
 from itertools import groupby, pairwise
 from operator import itemgetter
-from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileSystem, FileType
+from pyarrow.fs import FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.frames import empty_frame
-from reeltally.functions.exact import quotient
 from reeltally.functions.text import matches
 from reeltally.sources.dump_folder import DumpFolder
 from reeltally.storage.folders import Folder
 from reeltally.storage.scratch import materialize, scratch_folder
+from reeltally.storage.task_files import open_folder
 
-# A longer file is restored in pieces of this many lines, so that no task writes all of a huge one.
-PIECE_LINES = 250_000
-
+_BYTE_ORDER_MARK = "\ufeff"
 _PLAIN_NAME = r"[\w.-]+\.csv"
 _STORED_FILES = "stored_name string, line_count bigint"
 
@@ -33,9 +30,8 @@ Batches = Iterator[pa.RecordBatch]
 class Spool(DumpFolder):
     """A dump folder in new scratch space. Draining it deletes files, but only ones it wrote.
 
-    A file is stored under its own name. Further pieces of a long file, and files whose names could
-    trouble a file system, are stored as ``<percent-encoded name>~<piece>``, and still count as the
-    original file. Files are written, checked and deleted by tasks, so their number doesn't matter.
+    A file is stored under its own name, or as ``<percent-encoded name>~`` if that could trouble a
+    file system. Files are written, checked and deleted by tasks, so their number doesn't matter.
     """
 
     def __init__(self, spark: SparkSession):
@@ -47,13 +43,14 @@ class Spool(DumpFolder):
         self._stored = empty_frame(spark, _STORED_FILES)
 
     def restore(self, lines: DataFrame) -> None:
-        """Turn a table of ``FILE_LINES`` back into files. Read the folder only afterwards."""
-        piece = quotient(F.col("line_no") - 1, F.lit(PIECE_LINES)).alias("piece")
+        """Turn a table of ``FILE_LINES`` back into files, one per name, streaming its lines.
+
+        A file that is restored again is replaced in one step. Read the folder only afterwards.
+        """
         in_file_order = (
-            lines.select("*", piece)
-            .repartition("file_name", "piece")
-            .sortWithinPartitions("file_name", "piece", "line_no")
-            .select(_stored_name().alias("stored_name"), F.concat("line_text", F.lit("\n")))
+            lines.repartition("file_name")
+            .sortWithinPartitions("file_name", "line_no")
+            .select(name_in_spool().alias("stored_name"), F.concat("line_text", F.lit("\n")))
         )
         written = in_file_order.mapInArrow(partial(_write_files, self._home), _STORED_FILES)
         self._stored = self._stored.union(materialize(written))
@@ -62,37 +59,35 @@ class Spool(DumpFolder):
         """Every file restored so far, its ``line_count``, and whether it is ``still_there`` now."""
         look = partial(_look_for_files, self._home)
         found = materialize(self._stored.mapInArrow(look, f"{_STORED_FILES}, found boolean"))
-        return found.groupBy(_original_name("stored_name").alias("file_name")).agg(
-            F.sum("line_count").alias("line_count"), F.bool_or("found").alias("still_there")
+        return found.groupBy(original_name("stored_name").alias("file_name")).agg(
+            F.max("line_count").alias("line_count"), F.bool_or("found").alias("still_there")
         )
 
     def drain(self, manifest: DataFrame, lists: Folder) -> DataFrame:
         """Release the committed files and delete them. A file that is already gone is no error."""
         released = super().drain(manifest, lists)
-        is_released = _original_name("stored_name") == F.col("file_name")
+        is_released = original_name("stored_name") == F.col("file_name")
         own_files = self._stored.join(released, is_released, "left_semi")
         deleting = own_files.mapInArrow(partial(_delete_files, self._home), _STORED_FILES)
         deleting.write.format("noop").mode("append").save()
         return released
 
     def _file_name(self, path: Column) -> Column:
-        return _original_name(super()._file_name(path))
+        return original_name(super()._file_name(path))
 
 
-def _stored_name() -> Column:
-    name, piece = F.col("file_name"), F.col("piece")
-    encoded = F.concat_ws("~", F.url_encode(name), piece)
-    return F.when((piece == 0) & matches(name, _PLAIN_NAME), name).otherwise(encoded)
+def name_in_spool() -> Column:
+    """The name under which a spool stores a row's ``file_name``."""
+    name = F.col("file_name")
+    encoded = F.concat(F.url_encode(name), F.lit("~"))
+    return F.when(matches(name, _PLAIN_NAME), name).otherwise(encoded)
 
 
-def _original_name(stored_name: Column | str) -> Column:
+def original_name(stored_name: Column | str) -> Column:
+    """The name of the file that a spool stores under ``stored_name``."""
     return F.try_url_decode(F.substring_index(stored_name, "~", 1))
 
 
-def _open(home: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(quote(home.replace("s3a://", "s3://", 1), safe="/:@"))
-
-
 def _runs_of_lines(batches: Batches) -> Iterator[tuple[str, pa.Array]]:
     """Cut batches of (stored name, line) wherever the name changes."""
     for names, lines in (batch.columns for batch in batches):
@@ -103,11 +98,14 @@ def _runs_of_lines(batches: Batches) -> Iterator[tuple[str, pa.Array]]:
 
 
 def _write_files(home: str, batches: Batches) -> Batches:
-    files, root = _open(home)
+    files, root = open_folder(home)
     for name, runs in groupby(_runs_of_lines(batches), key=itemgetter(0)):
         unfinished, line_count = f"{root}/unfinished/{uuid.uuid4().hex}", 0
         with files.open_output_stream(unfinished) as stream:
             for _, lines in runs:
+                if not line_count and lines[0].as_py().startswith(_BYTE_ORDER_MARK):
+                    # Readers drop one mark at the start of a file, but this one is the line's own.
+                    stream.write(_BYTE_ORDER_MARK.encode())
                 as_one_list = pa.ListArray.from_arrays([0, len(lines)], lines)
                 stream.write(pc.binary_join(as_one_list, pa.scalar("", lines.type))[0].as_buffer())
                 line_count += len(lines)
@@ -116,7 +114,7 @@ def _write_files(home: str, batches: Batches) -> Batches:
 
 
 def _look_for_files(home: str, batches: Batches) -> Batches:
-    files, root = _open(home)
+    files, root = open_folder(home)
     for batch in batches:
         paths = [f"{root}/dumps/{name}" for name in batch["stored_name"].to_pylist()]
         found = [info.type == FileType.File for info in files.get_file_info(paths)]
@@ -124,7 +122,7 @@ def _look_for_files(home: str, batches: Batches) -> Batches:
 
 
 def _delete_files(home: str, batches: Batches) -> Batches:
-    files, root = _open(home)
+    files, root = open_folder(home)
     for batch in batches:
         for name in batch["stored_name"].to_pylist():
             with suppress(FileNotFoundError):

@@ -17,6 +17,11 @@ from reeltally.storage.folders import Folder
 # records, where Spark would by default give each partition's whole micro-batch to one task.
 TASK_RECORDS = 500_000
 
+# Unless the options say otherwise, a micro-batch takes at most so many records from a broker, or
+# bytes from a folder. The rest of a backlog waits for the next one.
+TRIGGER_RECORDS = 100_000_000
+TRIGGER_BYTES = 2 << 30
+
 
 class Topic(Protocol):
     """A log of text messages."""
@@ -45,6 +50,7 @@ class KafkaTopic:
             "subscribe": self.name,
             "startingOffsets": "earliest",
             "maxRecordsPerPartition": str(TASK_RECORDS),
+            "maxOffsetsPerTrigger": str(TRIGGER_RECORDS),
             **self.options,
         }
 
@@ -71,7 +77,7 @@ class FolderTopic:
         return spark.read.schema(TOPIC_RECORDS).parquet(self._created(spark))
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
-        reader = spark.readStream.schema(TOPIC_RECORDS).options(**self.options)
+        reader = spark.readStream.schema(TOPIC_RECORDS).options(**bounded_files(self.options))
         return reader.parquet(self._created(spark))
 
     def publish(self, messages: DataFrame) -> None:
@@ -91,6 +97,14 @@ class FolderTopic:
         return self.path
 
 
+def bounded_files(options: Mapping[str, str] | None = None) -> dict[str, str]:
+    """Options for Spark's file source, with a limit on each micro-batch unless they have one."""
+    options = dict(options or {})
+    if not {"maxfilespertrigger", "maxbytespertrigger"} & set(map(str.lower, options)):
+        options["maxBytesPerTrigger"] = str(TRIGGER_BYTES)
+    return options
+
+
 def from_kafka(records: DataFrame) -> DataFrame:
     """Rows of Spark's Kafka source as ``TOPIC_RECORDS``."""
     return records.select(

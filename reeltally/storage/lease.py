@@ -1,18 +1,37 @@
 """Keeps scheduled runs from overlapping."""
 
+import logging
+import random
 import time
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from reeltally.storage.folders import Folder, OwnFolder
 
 LEASE_SECONDS = 2 * 3600
+RETRY_SECONDS = 10
+
+log = logging.getLogger(__name__)
 
 
 class RunInProgress(RuntimeError):
     """Another run holds the lease."""
 
 
+@contextmanager
+def in_turn(root: Folder) -> Iterator[None]:
+    """Wait for the lease under ``root``. For streams, which no scheduler would start again."""
+    with ExitStack() as held:
+        while True:
+            try:
+                held.enter_context(single_run(root))
+                break
+            except RunInProgress as busy:
+                log.info("waiting, since %s", busy)
+                time.sleep(random.uniform(0, 2 * RETRY_SECONDS))
+        yield
+
+
 @contextmanager
 def single_run(root: Folder, lease_seconds: float = LEASE_SECONDS) -> Iterator[None]:
     """Hold the only lease under ``root``, or raise ``RunInProgress``.

@@ -20,7 +20,7 @@ from dataclasses import asdict, dataclass
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -72,38 +72,41 @@ class Snapshot:
             raise KeyError(f"{self.store.root.path} has no table {name!r}")
         return empty_frame(self.spark, if_missing)
 
-    def look_up(self, name: str, keys: DataFrame, if_missing: StructType | str) -> DataFrame:
+    def look_up(
+        self, name: str, keys: DataFrame, if_missing: StructType | str, within: Column | None = None
+    ) -> DataFrame:
         """The rows of an upserted table that match ``keys``, whose columns are part of its key.
 
         The rows are picked before superseded ones are weeded out, so a small batch doesn't pay
-        for shuffling a large table.
+        for shuffling a large table. ``within`` narrows the scan further. If it holds for a row, it
+        must hold for the rows that supersede it.
         """
         if name not in self.tables:
             return empty_frame(self.spark, if_missing)
-        return self._read_parts(self.tables[name], list(self.tables[name].parts), keys)
+        table = self.tables[name]
+        rows = self._layers(table, list(table.parts))
+        return _newest(rows_with_keys(rows if within is None else rows.where(within), keys), table)
 
     def folders(self) -> set[str]:
         """The data folders that this version uses."""
         return {folder for table in self.tables.values() for folder in table.parts}
 
-    def _read_parts(
-        self, table: Table, folders: list[str], keys: DataFrame | None = None
-    ) -> DataFrame:
-        schema = StructType.fromJson(table.schema)
-        reader = self.spark.read.schema(schema)
+    def _read_parts(self, table: Table, folders: list[str]) -> DataFrame:
+        if not table.key or len(folders) == 1:
+            return self._scan(table, folders)
+        # The oldest part is the large one. While the changes are few, it needn't be shuffled.
+        oldest, changed = self._scan(table, folders[:1]), self._scan(table, folders[1:])
+        same_key = [oldest[name].eqNullSafe(changed[name]) for name in table.key]
+        newest = changed if len(folders) == 2 else _newest(self._layers(table, folders[1:]), table)
+        return oldest.join(changed, same_key, "left_anti").union(newest)
+
+    def _layers(self, table: Table, folders: list[str]) -> DataFrame:
+        scans = enumerate(self._scan(table, [folder]) for folder in folders)
+        return reduce(DataFrame.union, (scan.withColumn("_layer", F.lit(n)) for n, scan in scans))
+
+    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
         paths = [folder if "/" in folder else self.store.data / folder for folder in folders]
-        layered = bool(table.key) and len(paths) > 1
-        if layered:
-            layers = (reader.parquet(p).withColumn("_layer", F.lit(n)) for n, p in enumerate(paths))
-            rows = reduce(DataFrame.union, layers)
-        else:
-            rows = reader.parquet(*paths)
-        if keys is not None:
-            rows = rows_with_keys(rows, keys)
-        if layered:
-            newest = [F.max_by(c, "_layer").alias(c) for c in schema.names if c not in table.key]
-            rows = rows.groupBy(table.key).agg(*newest)
-        return rows.select(schema.names)
+        return self.spark.read.schema(StructType.fromJson(table.schema)).parquet(*paths)
 
 
 class Draft(Snapshot):
@@ -135,6 +138,16 @@ class Draft(Snapshot):
         """Add rows, unique by ``key``, that supersede earlier rows with the same key."""
         self._add_part(name, rows, key)
 
+    def amend(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Upsert into a table that is unique by ``key``, however it was written or adopted.
+
+        The table takes on the columns of ``rows``; those that its earlier rows lack are null there.
+        Returns just the new rows as read back.
+        """
+        self.tables[name] = Table(rows.schema.jsonValue(), list(key), self.tables[name].parts)
+        folder = self._add_part(name, rows, key)
+        return self._scan(self.tables[name], [folder])
+
     def park(self, label: str) -> None:
         """Save the work so far, still invisible, for ``SnapshotStore.resume``."""
         self.store.drafts.write_text(_draft_name(self.version, label), self._json(), replace=True)
@@ -248,6 +261,12 @@ class SnapshotStore:
         return [self.data / name for name in self.data.names() if name not in in_use]
 
 
+def _newest(layers: DataFrame, table: Table) -> DataFrame:
+    names = layers.drop("_layer").columns
+    values = [F.max_by(name, "_layer").alias(name) for name in names if name not in table.key]
+    return layers.groupBy(table.key).agg(*values).select(names)
+
+
 def _commit_name(version: int) -> str:
     return f"{version:012d}.json"
 

@@ -62,6 +62,16 @@ def changed_sessions(cells: DataFrame, stored: DataFrame, pause: Period) -> Data
     return _merge_pieces(pieces.union(within_reach.select(*stored.columns, F.lit(False))), longest)
 
 
+def sessions_near(current: Snapshot, cells: DataFrame, pause: Period) -> DataFrame:
+    """The stored sessions of the cells' movies around the cells' time. Older files are skipped."""
+    micros = F.unix_micros(F.min("first_sent")), F.unix_micros(F.max("last_sent"))
+    earliest, latest = (value or 0 for value in cells.agg(*micros).first())
+    reach = pause.seconds * MICROS
+    since, until = (F.timestamp_micros(F.lit(time)) for time in (earliest - reach, latest + reach))
+    near = (F.col("last_sent") >= since) & (F.col("first_sent") <= until)
+    return current.look_up(SESSIONS, cells.select("movie_id").distinct(), SESSIONS_SCHEMA, near)
+
+
 def start_burst_detector(
     ratings: DataFrame,
     store: SnapshotStore,
@@ -72,9 +82,8 @@ def start_burst_detector(
 
     def advance(draft: Draft, batch: DataFrame) -> None:
         cells = materialize(rating_cells(batch, pause))
-        stored = draft.look_up(SESSIONS, cells.select("movie_id").distinct(), SESSIONS_SCHEMA)
-        changed = changed_sessions(cells, stored, pause)
-        draft.upsert(SESSIONS, changed, key=["movie_id", "first_sent"])
+        changed = changed_sessions(cells, sessions_near(draft, cells, pause), pause)
+        draft.upsert(SESSIONS, changed, key=["first_sent", "movie_id"])
 
     return start_batches(ratings, store, advance, interval)
 

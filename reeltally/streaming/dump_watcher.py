@@ -12,6 +12,7 @@ from reeltally.plans.cycle import PROCESSED_LISTS
 from reeltally.sources.dump_folder import DumpFolder
 from reeltally.sources.spool import Spool
 from reeltally.sources.tables import read_table
+from reeltally.sources.topics import bounded_files
 from reeltally.storage.scratch import scratch_store
 from reeltally.storage.snapshots import Draft, Snapshot, SnapshotStore
 from reeltally.streaming.runner import start_batches
@@ -44,7 +45,8 @@ def start_dump_watcher(
     def drain(current: Snapshot) -> None:
         dumps.drain(state.read_manifest(current), store.root.child(PROCESSED_LISTS))
 
-    return start_batches(dumps.read_stream(), store, absorb, interval, after_commit=drain)
+    records = dumps.read_stream(**bounded_files())
+    return start_batches(records, store, absorb, interval, after_commit=drain)
 
 
 def read_dump_stats(current: Snapshot) -> DataFrame:

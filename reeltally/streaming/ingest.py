@@ -14,6 +14,7 @@ from reeltally.sources.dump_folder import DumpFolder
 from reeltally.sources.dump_formats import DUMP_PREFIX, write_lossless
 from reeltally.sources.messages import decode_messages
 from reeltally.sources.tables import read_table
+from reeltally.sources.topics import bounded_files
 from reeltally.storage.folders import Folder, OwnFolder
 from reeltally.storage.scratch import output_path
 from reeltally.storage.snapshots import Draft, Snapshot, SnapshotStore
@@ -38,6 +39,22 @@ def quarantine_messages(draft: Draft, decoded: DataFrame) -> DataFrame:
     return decoded.where(F.isnull("reason")).drop("payload", "reason")
 
 
+def write_flush(
+    draft: Draft, decoded: DataFrame, dumps: Folder, records_per_file: int = DUMP_RECORDS
+) -> None:
+    """Quarantine the rejected messages, and dump the others under a name that is still hidden."""
+    hidden = OwnFolder(dumps, f"_{DUMP_PREFIX}{datetime.now(UTC).strftime(LABEL_FORMAT)}")
+    write_lossless(quarantine_messages(draft, decoded), hidden.path, records_per_file)
+    draft.notes[_LAST_FLUSH] = hidden.name
+
+
+def reveal_flush(current: Snapshot, dumps: Folder) -> None:
+    """Make the dumps of a committed version visible, unless they are already."""
+    hidden_name = current.notes.get(_LAST_FLUSH)
+    if hidden_name and dumps.exists(hidden_name):
+        dumps.rename(hidden_name, hidden_name.removeprefix("_"))
+
+
 def start_collector(
     records: DataFrame,
     store: SnapshotStore,
@@ -53,17 +70,10 @@ def start_collector(
     """
 
     def flush(draft: Draft, batch: DataFrame) -> None:
-        hidden = OwnFolder(dumps, f"_{DUMP_PREFIX}{datetime.now(UTC).strftime(LABEL_FORMAT)}")
         with cached(decode_for_outputs(batch)) as decoded:
-            write_lossless(quarantine_messages(draft, decoded), hidden.path, records_per_file)
-        draft.notes[_LAST_FLUSH] = hidden.name
-
-    def reveal(current: Snapshot) -> None:
-        hidden_name = current.notes[_LAST_FLUSH]
-        if dumps.exists(hidden_name):
-            dumps.rename(hidden_name, hidden_name.removeprefix("_"))
+            write_flush(draft, decoded, dumps, records_per_file)
 
-    return start_batches(records, store, flush, interval, after_commit=reveal)
+    return start_batches(records, store, flush, interval, lambda done: reveal_flush(done, dumps))
 
 
 def ingest_review_stream(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -72,5 +82,6 @@ def ingest_review_stream(spark: SparkSession, data_dir: str, out: str | None = N
     replay_topic(
         read_table(spark, data_dir, "review_messages"),
         lambda records, store: start_collector(records, store, dumps.folder),
+        **bounded_files(),
     )
     return dumps.read().select(RATINGS.names)

@@ -25,13 +25,18 @@ StartJob = Callable[[DataFrame, SnapshotStore], StreamingQuery]
 
 
 def replay(
-    table: DataFrame, arrival: Column, start_job: StartJob, store: SnapshotStore | None = None
+    table: DataFrame,
+    arrival: Column,
+    start_job: StartJob,
+    store: SnapshotStore | None = None,
+    **source_options: str,
 ) -> Snapshot:
     """Run a job over all rows of a table, by default in a new store; return the final version.
 
     The rows arrive in slices of rising ``arrival``, a whole number that is never null. One pass
     writes all slices, which then enter the watched folder one by one. The job is started for each
-    and resumes from its checkpoint, as it would under a scheduler.
+    and resumes from its checkpoint, as it would under a scheduler. ``source_options`` can cut the
+    slices into smaller micro-batches, which then keep no order.
     """
     spark = table.sparkSession
     store = store or scratch_store(spark, "stream")
@@ -40,7 +45,8 @@ def replay(
     try:
         numbers = _write_slices(table, arrival, waiting)
         inbox.create()
-        reader = spark.readStream.schema(table.schema).option("recursiveFileLookup", True)
+        reader = spark.readStream.schema(table.schema)
+        reader = reader.options(recursiveFileLookup=True, **source_options)
         for number in numbers:
             staging.rename(f"waiting/slice={number}", f"inbox/{number}")
             start_job(reader.parquet(inbox.path), store).awaitTermination()
@@ -55,10 +61,10 @@ def replay_events(events: DataFrame, start_job: StartJob) -> Snapshot:
 
 
 def replay_topic(
-    records: DataFrame, start_job: StartJob, store: SnapshotStore | None = None
+    records: DataFrame, start_job: StartJob, store: SnapshotStore | None = None, **options: str
 ) -> Snapshot:
     """Replay topic records, each partition in the order of its offsets."""
-    return replay(records, F.col("msg_offset"), start_job, store)
+    return replay(records, F.col("msg_offset"), start_job, store, **options)
 
 
 def _write_slices(table: DataFrame, arrival: Column, folder: Folder) -> list[int]:

@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from reeltally.storage.lease import in_turn
 from reeltally.storage.scratch import materialize
 from reeltally.storage.snapshots import Draft, Snapshot, SnapshotStore
 
@@ -49,7 +50,7 @@ def start_batches(
         if after_commit:
             after_commit(current)
 
-    return _start(stream, "append", store, handle, interval)
+    return start_query(stream, "append", store, handle, interval)
 
 
 def start_updates(
@@ -66,34 +67,46 @@ def start_updates(
         apply_once(store, materialize(changed), batch_id, apply_batch)
 
     with _BORROWING_SETTINGS, _unless_set(aggregation.sparkSession, STATE_ON_DISK):
-        return _start(aggregation, "update", store, handle, interval)
+        return start_query(aggregation, "update", store, handle, interval)
+
+
+def stop_after_one_batch(query: StreamingQuery) -> StreamingQuery:
+    """Let a query on a timer commit what was waiting when it started, then stop it."""
+    try:
+        while query.isActive and not query.lastProgress:
+            query.awaitTermination(0.1)
+    finally:
+        query.stop()
+    return query
 
 
 def apply_once(
     store: SnapshotStore, batch: DataFrame, batch_id: int, apply_batch: ApplyBatch
 ) -> Snapshot:
     """Commit a micro-batch unless the store has it already; return the store's newest version."""
-    draft = store.begin()
-    query_id = store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-    if draft.notes.setdefault(_QUERY_ID, query_id) != query_id:
-        raise RuntimeError(
-            f"{store.root.path} was fed under another checkpoint; its batch numbers don't apply"
-        )
-    if batch_id <= draft.notes.get(_LAST_BATCH, -1):
-        log.info("skipping batch %d, which %s holds already", batch_id, store.root.path)
-        return store.latest()
-    apply_batch(draft, batch)
-    draft.notes[_LAST_BATCH] = batch_id
-    return draft.commit()
-
-
-def _start(
+    with in_turn(store.root):
+        draft = store.begin()
+        query_id = store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        if draft.notes.setdefault(_QUERY_ID, query_id) != query_id:
+            raise RuntimeError(
+                f"{store.root.path} was fed under another checkpoint; its batch numbers don't apply"
+            )
+        if batch_id <= draft.notes.get(_LAST_BATCH, -1):
+            log.info("skipping batch %d, which %s holds already", batch_id, store.root.path)
+            return store.latest()
+        apply_batch(draft, batch)
+        draft.notes[_LAST_BATCH] = batch_id
+        return draft.commit()
+
+
+def start_query(
     stream: DataFrame,
     output_mode: str,
     store: SnapshotStore,
     handle: Callable[[DataFrame, int], None],
     interval: str | None,
 ) -> StreamingQuery:
+    """Hand each micro-batch to ``handle``: on a timer, or until what is waiting now is done."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         stream.writeStream.outputMode(output_mode)

@@ -5,6 +5,7 @@ from reeltally.operators.sql import (
     USABLE_EVENTS,
     merged,
     period,
+    ranking_per_period,
     rounded_stats,
     standings_after,
     totals,
@@ -78,3 +79,30 @@ HOURLY_TOPIC_HEALTH = f"""
     FROM {DECODED_MESSAGES} GROUP BY ALL"""
 
 DUMP_STATISTICS = f"SELECT * FROM {rounded_stats(PARSED_DUMP_LINES)} WHERE rating_count > 0"
+
+# Where commits are cut is open, so their numbers are left out.
+TAKEN_MESSAGES = f"""
+    SELECT DISTINCT topic_partition, msg_offset, reason IS NULL AS accepted
+    FROM {DECODED_MESSAGES}"""
+
+TOP_TEN_MOVES = f"""
+    WITH timed AS MATERIALIZED (
+        SELECT *, max(sent_at) OVER (PARTITION BY topic_partition ORDER BY msg_offset) AS reached
+        FROM {DECODED_MESSAGES}),
+    rating_events AS MATERIALIZED (
+        SELECT movie_id, title, rating,
+               coalesce(reached, (SELECT min(reached) FROM timed), to_timestamp(0)) AS dumped_at
+        FROM timed WHERE reason IS NULL
+        UNION ALL SELECT NULL, NULL, NULL, to_timestamp(-1e11)),
+    lists AS MATERIALIZED (SELECT * FROM {ranking_per_period(1800)} WHERE new_rank < 10),
+    places AS (
+        SELECT step, movie_id, earlier.new_rank + 1 AS old_place, lists.new_rank + 1 AS new_place
+        FROM (SELECT * REPLACE (step + 1 AS step) FROM lists) earlier
+             FULL JOIN lists USING (step, movie_id))
+    SELECT start AS cycle_start, movie_id, title,
+           CASE WHEN old_place IS NULL THEN 'entered' WHEN new_place IS NULL THEN 'left'
+                WHEN new_place < old_place THEN 'climbed' ELSE 'fell' END AS move,
+           old_place, new_place
+    FROM places JOIN (SELECT DISTINCT step, start FROM lists) USING (step)
+         JOIN avg_ratings USING (movie_id)
+    WHERE step > 1 AND old_place IS DISTINCT FROM new_place"""

@@ -14,7 +14,7 @@ from reeltally.schemas import TOPIC_RECORDS
 from reeltally.sources.messages import decode_messages
 from reeltally.sources.tables import read_table
 from reeltally.storage.scratch import materialize
-from reeltally.storage.snapshots import Draft, SnapshotStore
+from reeltally.storage.snapshots import Draft, Snapshot, SnapshotStore
 from reeltally.streaming.replay import replay_topic
 from reeltally.streaming.runner import start_batches, start_updates
 
@@ -25,12 +25,24 @@ TOPIC_HEALTH = "topic_health"
 # One bit for each delivered message: ``bits`` covers the 64 offsets from 64 * ``word`` on.
 DELIVERED = "delivered_offsets"
 DELIVERED_SCHEMA = "topic_partition bigint, word bigint, bits bigint"
+# A batch reads one range of words per partition. Beyond this many, partitions share a range.
+OFFSET_RANGES = 32
 
 # Per partition, the highest offset and the newest time seen so far.
 HIGH_WATER = "high_water_marks"
 HIGH_WATER_SCHEMA = "topic_partition bigint, last_offset bigint, newest_sent timestamp"
 
 
+def delivered_bits(current: Snapshot, words: DataFrame) -> DataFrame:
+    """The stored ``bits`` of some words. Only their ranges of offsets are read."""
+    partition, word = F.col("topic_partition"), F.col("word")
+    ends = F.min(partition), F.max(partition), F.min(word), F.max(word)
+    near = F.lit(False)
+    for _, *span in words.groupBy(F.pmod(partition, OFFSET_RANGES)).agg(*ends).collect():
+        near |= partition.between(*span[:2]) & word.between(*span[2:])
+    return current.look_up(DELIVERED, words, DELIVERED_SCHEMA, near)
+
+
 def start_deduplicator(
     records: DataFrame, store: SnapshotStore, interval: str | None = None
 ) -> StreamingQuery:
@@ -44,7 +56,7 @@ def start_deduplicator(
 
     def pass_on_new(draft: Draft, batch: DataFrame) -> None:
         deliveries = batch.select(*TOPIC_RECORDS.names, word.alias("word"))
-        delivered = draft.look_up(DELIVERED, deliveries.select(key).distinct(), DELIVERED_SCHEMA)
+        delivered = delivered_bits(draft, materialize(deliveries.select(key).distinct()))
         unseen = (
             deliveries.distinct()
             .join(delivered, key, "left")

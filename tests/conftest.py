@@ -8,18 +8,7 @@ from reeltally.frames import literal_frame
 from reeltally.session import build_session
 from reeltally.storage.snapshots import SnapshotStore
 from tests.awkward import awkward_tables
-from tests.support import write_data_dir
-
-
-def pytest_addoption(parser):
-    parser.addoption("--exhaustive", action="store_true", help="also run the slow sweeps")
-
-
-def pytest_collection_modifyitems(config, items):
-    if not config.getoption("--exhaustive", False):
-        sweeps = [item for item in items if item.get_closest_marker("exhaustive")]
-        config.hook.pytest_deselected(items=sweeps)
-        items[:] = [item for item in items if item not in sweeps]
+from tests.support import plans_of_large_inputs, write_data_dir
 
 
 @pytest.fixture(scope="session")
@@ -46,6 +35,8 @@ def spark():
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample data folders."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder of the sample data folders", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -105,12 +96,9 @@ def set_conf(spark):
 
 
 @pytest.fixture
-def as_if_large(set_conf, monkeypatch):
-    """Makes small inputs take the paths of large ones: many partitions, salted joins."""
-    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
-    monkeypatch.setattr("reeltally.operators.joins.BROADCAST_BYTES", -1)
-    monkeypatch.setattr("reeltally.operators.joins.SLICE_ROWS", 5)
+def as_if_large(spark):
+    with plans_of_large_inputs(spark):
+        yield
 
 
 @pytest.fixture

@@ -2,17 +2,18 @@
 
 import io
 import math
-from collections.abc import Iterable, Sequence
-from contextlib import redirect_stdout
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from reeltally.operators.sql import USABLE_EVENTS, utc_day
@@ -72,6 +73,23 @@ def usable_events(data_dir: str) -> pd.DataFrame:
     return sql_frame(data_dir, f"SELECT *, {extra} FROM {USABLE_EVENTS}")
 
 
+@contextmanager
+def plans_of_large_inputs(spark: SparkSession) -> Iterator[None]:
+    """Make small inputs take the paths of large ones: several partitions, salted joins."""
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        with patch.multiple("reeltally.operators.joins", BROADCAST_BYTES=-1, SLICE_ROWS=5):
+            yield
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+
+
 def physical_plan(frame: DataFrame) -> str:
     """The text of a frame's physical plan."""
     with redirect_stdout(io.StringIO()) as printed:

@@ -54,6 +54,15 @@ def test_scores_travel_through_the_topic_and_the_dumps_to_the_reports(
         assert best_movies(tmp_path) == ["A,3.67,2000", "B,3.60,2001"]
 
 
+def test_a_backlog_is_worked_off_and_its_dumps_are_archived(run, installed, scores, tmp_path):
+    run(f"publish --state @/state --events {scores} --topic @/topic")
+    run("work-off --state @/collector --topic @/topic --dumps @/dumps --commit-size 1")
+    run(f"cycle --state @/state --dumps @/dumps --archive @/archive --reports @/reports {RANKING}")
+    assert best_movies(tmp_path) == ["A,3.67,2000", "B,3.60,2001"]
+    assert not [path for path in tmp_path.glob("dumps/*/*.csv") if path.stat().st_size]
+    assert len(list(tmp_path.glob("archive/*/*.csv"))) == 2
+
+
 def test_the_streaming_service_gives_the_same_reports(run, installed, scores, tmp_path):
     run(f"publish --state @/state --events {scores} --topic @/topic")
     run(f"serve --state @/state --topic @/topic --reports @/reports {RANKING}")

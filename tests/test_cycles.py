@@ -15,6 +15,7 @@ from reeltally.plans.sql import STANDINGS_AFTER_ALL_CYCLES
 from reeltally.rules import RankingPolicy
 from reeltally.sources.database import Database, embedded_database
 from reeltally.sources.dump_folder import DumpFolder
+from reeltally.sources.growing_dumps import GrowingDumpFolder
 from reeltally.sources.spool import Spool
 from reeltally.sources.tables import read_table
 from reeltally.storage.folders import Folder
@@ -108,6 +109,47 @@ def test_a_file_that_arrives_in_mid_cycle_waits_for_the_next(new_run, seeded, fr
     assert_rows(state.read_averages(seeded.latest()).select("cnt"), [(10,), (13,)])
 
 
+def test_cycles_follow_growing_files_and_archive_the_finished(spark, seeded, tmp_path):
+    folder = tmp_path / "dumps"
+    folder.mkdir()
+    dumps = GrowingDumpFolder(spark, str(folder), str(tmp_path / "archive"))
+    run = cycle.UpdateCycle(seeded, dumps, Folder(spark, str(tmp_path / "out")), POLICY)
+    texts = {"old.csv": '1,"A",0,1\n', "_new.csv": "x\n", "a.csv": '1,"A",4,1\n1,"'}
+    for name, text in texts.items():
+        (folder / name).write_text(text)
+    run.run(LABEL)
+    assert dumps.folder.names() == ["_new.csv", "a.csv"]
+    with (folder / "a.csv").open("a") as file:
+        file.write('A",5,1\n')
+    run.run("20240301010000")
+    assert (dumps.folder.names(), dumps.archive.names()) == (["_new.csv"], ["a.csv", "old.csv"])
+    assert_rows(state.read_standings(seeded.latest()), AFTER)
+
+
+def test_a_batch_that_rates_one_movie_writes_one_row(spark, seeded, frame):
+    rows = [(1, "A", 4.0, None), (1, "A", 5.0, None), (2, "?", 1.0, None)]
+    ratings = frame(rows, schemas.RATINGS)
+    for _ in range(2):
+        final = batches.commit_day(SnapshotStore(spark, seeded.root.path), ratings, at().date())
+    (written,) = (name for name in seeded.data.names() if name.startswith(state.AVERAGES))
+    assert spark.read.parquet(seeded.data / written).count() == 1
+    assert_rows(state.read_averages(final).select("cnt"), [(10,), (12,)])
+
+
+def test_every_writer_needs_the_lease(seeded, frame):
+    lines, ratings = frame([], schemas.FILE_LINES), frame([], schemas.RATINGS)
+    writers = [
+        lambda: bootstrap.bootstrap(seeded, lines, lines),
+        lambda: bootstrap.apply_export(seeded, lines),
+        lambda: dump_files.retract_files(seeded, ratings),
+        lambda: batches.upsert_batch(seeded, ratings, 0),
+        lambda: batches.commit_day(seeded, ratings, at().date()),
+    ]
+    for write in writers:
+        with single_run(seeded.root), pytest.raises(RunInProgress):
+            write()
+
+
 def test_a_cycle_refuses_to_overlap_another(new_run, seeded):
     with single_run(seeded.root), pytest.raises(RunInProgress):
         new_run().run(LABEL)
@@ -224,6 +266,36 @@ def test_a_database_batch_is_applied_once_and_in_turn(database, frame):
     with pytest.raises(database_cycle.BatchOutOfTurn):
         database_cycle.update_database(database, ratings, 3)
     assert_rows(database_cycle.database_standings(database), AFTER)
+    assert_rows(database.read(state.RANKS, schemas.RANKS), [(1, 0, 1), (2, 1, -1)])
+
+
+def test_small_database_batches_add_up_like_one_large_one(database, frame):
+    with database.transaction() as execute:
+        execute("UPDATE avg_ratings SET votes = 6000")
+    ratings = frame([(1, "A", 5.0, None)] * 19, schemas.RATINGS)
+    for batch_no in range(1, 7):
+        database_cycle.update_database(database, ratings, batch_no)
+    stored = database.read(state.AVERAGES, schemas.AVERAGES).where("movie_id = 1")
+    assert_rows(stored, [movie(1, "A", "3.53", 6114)])
+
+
+def test_clustered_ids_are_read_in_even_ranges(spark, database):
+    ids = spark.range(8001).selectExpr("nullif(id, 0) + (id div 4000) * 1000000000000 AS movie_id")
+    database.create("clustered", ids)
+    sizes = database.read("clustered", ids.schema).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(size for _, size in sizes) == 8001 and max(size for _, size in sizes) < 1300
+
+
+def test_a_trial_uses_the_configured_database_and_spares_its_tables(
+    spark, database, make_data, set_conf
+):
+    set_conf("spark.reeltally.database.url", database.url)
+    data_dir = make_data(avg_ratings=[movie(1, cnt=1)], rating_events=[event(1)])
+    result = database_cycle.database_update_cycle(spark, data_dir)
+    assert_rows(result, [(1, Decimal("3.75"), 2, None, None)])
+    assert_rows(database_cycle.database_standings(database), BEFORE)
+    tables = spark.read.jdbc(database.url, "(SELECT tablename FROM sys.systables) names").collect()
+    assert any(name.startswith("TRIAL_") and name.endswith("AVG_RATINGS") for (name,) in tables)
 
 
 def test_a_failed_transaction_changes_no_row(database):
@@ -231,10 +303,10 @@ def test_a_failed_transaction_changes_no_row(database):
     zeroed = averages.select("movie_id", F.lit(0).alias("cnt"))
     with (
         pytest.raises(Py4JJavaError),
-        database.staged_update(state.AVERAGES, zeroed) as update,
+        database.staged(zeroed) as staged,
         database.transaction() as execute,
     ):
-        assert execute(update) == 2
+        assert execute(staged.update(state.AVERAGES)) == 2
         execute("UPDATE no_such_table SET x = 1")
     assert_rows(database_cycle.database_standings(database), BEFORE)
 

@@ -10,7 +10,8 @@ from reeltally.operators.ranking import rank_movies
 from reeltally.operators.reports import build_reports
 from reeltally.plans import batches, dump_files, messages
 from reeltally.sources.tables import read_tables
-from tests.support import physical_plan
+from reeltally.streaming import bursts, topic_monitors
+from tests.support import at, physical_plan
 
 
 @pytest.fixture(autouse=True)
@@ -53,3 +54,18 @@ def test_filtering_on_parsed_values_parses_each_row_only_once(spark, awkward_dir
 def test_sampling_shuffles_the_events_only_once(spark, awkward_dir, set_conf):
     set_conf("spark.sql.adaptive.enabled", "false")
     assert physical_plan(sample_ratings_per_movie(spark, awkward_dir)).count("FileScan") == 1
+
+
+def test_a_batch_reads_only_the_sessions_around_its_time(store, frame):
+    draft, cells = store.begin(), frame([(1, at(0), at(1), 2, 8.0)], bursts.SESSIONS_SCHEMA)
+    draft.upsert(bursts.SESSIONS, cells, key=["first_sent", "movie_id"])
+    plan = physical_plan(bursts.sessions_near(draft, cells, bursts.LONGEST_PAUSE))
+    assert re.search(r"PushedFilters.*GreaterThanOrEqual\(last_sent.*LessThanOrEqual\(first", plan)
+
+
+def test_a_batch_reads_only_the_delivered_offsets_in_its_ranges(store, frame):
+    draft, words = store.begin(), frame([(0, 5, 1), (1, 900, 1)], topic_monitors.DELIVERED_SCHEMA)
+    draft.upsert(topic_monitors.DELIVERED, words, key=["topic_partition", "word"])
+    plan = physical_plan(topic_monitors.delivered_bits(draft, words.drop("bits")))
+    for word in (5, 900):
+        assert f"And(GreaterThanOrEqual(word,{word}),LessThanOrEqual(word,{word}))" in plan

@@ -36,6 +36,12 @@ def test_torn_records_are_rejoined_and_cut_off_ones_are_not(frame, monkeypatch):
     )
 
 
+def test_a_record_with_very_many_line_breaks_is_rejoined(frame):
+    lines = file_lines("a.csv", '1,"', *[""] * 299, '",4,3', '2,"Never closed', *["junk"] * 300)
+    rejoined = repairs.rejoin_records(frame(lines, schemas.FILE_LINES))
+    assert_rows(rejoined, [("a.csv", 1, 301, "ok", 1, "\n" * 300, 4.0, 3.0)])
+
+
 def test_a_named_review_is_converted_only_if_its_title_is_unique(spark, make_data):
     payloads = [
         '{"movie_name": "Only", "review_score": "3.5"}',

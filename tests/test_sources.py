@@ -1,5 +1,6 @@
 import csv
 import json
+import math
 import random
 import re
 from pathlib import Path
@@ -10,15 +11,16 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from reeltally import schemas
+from reeltally.functions.text import INTEGER, NUMBER
 from reeltally.plans.messages import publish_scores
-from reeltally.sources import dump_folder
+from reeltally.sources import growing_dumps
 from reeltally.sources.bulk_files import load_averages, load_ranks
 from reeltally.sources.dump_folder import DumpFolder
 from reeltally.sources.dump_formats import read_lossless, write_lossless
-from reeltally.sources.messages import USUAL_PAYLOAD, decode_messages, encode_payload
+from reeltally.sources.messages import MEMBERS, USUAL_PAYLOAD, decode_messages, encode_payload
 from reeltally.sources.spool import Spool
 from reeltally.sources.text_files import read_numbered_lines
-from reeltally.sources.topics import FolderTopic, from_kafka, open_topic
+from reeltally.sources.topics import FolderTopic, bounded_files, from_kafka, open_topic
 from reeltally.storage.folders import Folder
 from tests.awkward import BAD_PAYLOADS, BAD_RATINGS, TITLES, UNUSUAL_PAYLOADS
 from tests.support import assert_rows, at, file_lines, movie
@@ -71,6 +73,73 @@ def test_damaged_payloads_are_rejected_and_unusual_ones_accepted(frame):
     )
 
 
+def reasons_for(frame, payloads: list[str]) -> list[str | None]:
+    decoded = decode_messages(frame(list(enumerate(payloads)), "n int, payload string"))
+    return [reason for _, reason in sorted(decoded.select("n", "reason").collect())]
+
+
+def test_payloads_that_strain_the_parser(frame):
+    # The hostile payloads are made up for the test.
+    numbers, deep = '"rating":4,"old_rating":3,"movie_id":1', "[" * 1100 + "]" * 1100
+    members = f'{numbers},"title":"T"'
+    cases = {
+        f'],"items":[{{{members}}}': "not_json",
+        f'{{{members},"x":{"9" * 1200}}}': None,
+        f'{{{members},"x":{deep}}}': None,
+        f'{{"{"x" * 60_000}":1,{members}}}': None,
+        f'{{"{"x" * 60_000}\\q":1,{members}}}': "not_json",
+        f'{{{numbers},"title":"{"x" * 60_000}"}}': None,
+        f'{{{members},"x":"' + '\\"' * 60_000: "not_json",
+        f'{{{numbers},"title":{{"a":1,"a":2}}}}': "bad_type",
+        f'{{{numbers},"tit\\u006Ce":{deep}}}': "bad_type",
+        f'{{{members},"rating":{deep}}}': "bad_type",
+    }
+    assert reasons_for(frame, list(cases)) == list(cases.values())
+
+
+def strict_reason(payload: str) -> str | None:
+    class Number(str):
+        pass
+
+    try:
+        message = json.loads(payload, parse_int=Number, parse_float=Number, parse_constant=int)
+    except ValueError:
+        return "not_json"
+    if not isinstance(message, dict):
+        return "not_json"
+    *ratings, movie_id, title = values = [message.get(name) for name in MEMBERS]
+    if None in values:
+        return "missing_field"
+    typed = (
+        type(title) is str
+        and re.fullmatch(INTEGER, str(movie_id))
+        and -(2**63) <= int(movie_id) < 2**63
+        and all(re.fullmatch(NUMBER, str(r)) and math.isfinite(float(r)) for r in ratings)
+    )
+    if not typed:
+        return "bad_type"
+    return None if 0 <= float(ratings[0]) <= 5 else "out_of_range"
+
+
+def test_mutated_payloads_are_judged_as_a_strict_parser_judges_them(frame):
+    draw = random.Random(11)
+    values = ["4", "4", '"3"', '"3"', "2.5", "7", "1e0", "1e999"]
+    values += ["null", "true", "[]", '{"title":1}']
+    scraps = [*'{}[]",:\\ \t\n\x0b\x00-.e0', "", "NaN", "'", "//", '"title":', '],"items":[']
+    payloads = []
+    for _ in range(6000):
+        names = draw.sample([*MEMBERS, "title", "extra"], draw.choice([4, 6, 6]))
+        chosen = values[: draw.choice([4, 6, 12])]
+        text = "{" + ",".join(f'"{name}": {draw.choice(chosen)}' for name in names) + "}"
+        for _ in range(draw.randrange(3)):
+            cut = draw.randrange(len(text) + 1)
+            text = text[:cut] + draw.choice(scraps) + text[cut + draw.randrange(2) :]
+        payloads.append(text)
+    expected = {payload: strict_reason(payload) for payload in payloads}
+    assert len(set(expected.values())) == 5
+    assert dict(zip(payloads, reasons_for(frame, payloads))) == expected
+
+
 def test_usual_payloads_decode_like_any_others(frame):
     draw = random.Random(7)
     numbers = ["0.0", "4.5", "5.000000001", "9.9", "2.6750000001", "4.", "04.0"]
@@ -125,6 +194,12 @@ def test_broker_topics_are_read_from_the_earliest_record(frame):
     assert_rows(from_kafka(rows), [(3, 2**40, at(), "é")])
 
 
+def test_micro_batches_are_bounded_by_default():
+    assert int(open_topic("kafka://one:9092").source_options()["maxOffsetsPerTrigger"]) > 0
+    assert list(bounded_files()) == ["maxBytesPerTrigger"]
+    assert bounded_files({"maxFilesPerTrigger": "1"}) == {"maxFilesPerTrigger": "1"}
+
+
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, set_conf):
     set_conf("spark.sql.files.maxPartitionBytes", "1000")
     texts = [f"line {number}" if number % 7 else "" for number in range(1000)]
@@ -153,15 +228,43 @@ def test_every_bulk_line_is_loaded_or_rejected_with_a_reason(frame):
     )
 
 
-@pytest.mark.parametrize("named_exclusions", [0, 10])
-def test_applied_and_unfinished_files_are_not_read(
-    spark, frame, tmp_path, monkeypatch, named_exclusions
-):
-    monkeypatch.setattr(dump_folder, "NAMED_EXCLUSIONS", named_exclusions)
-    for name in ("old one.csv", "new.csv", "_a.csv", ".b.csv", "_c=1.csv"):
+def test_only_waiting_files_are_opened(spark, tmp_path):
+    waiting = ["new.csv", "old [1]*%41.csv"]
+    for name in (*waiting, "old 1.csv", "_a.csv", ".b.csv", "_c=1.csv"):
         (tmp_path / name).write_text('1,"T",4.0,3.5\n')
-    applied = frame([("old one.csv",), ("gone.csv",)], "file_name string")
-    assert_rows(DumpFolder(spark, str(tmp_path)).read(applied).select("file_name"), [("new.csv",)])
+    applied = spark.range(20_000).select(F.format_string("old %d.csv", "id").alias("file_name"))
+    records = DumpFolder(spark, str(tmp_path)).read(applied)
+    assert len(records.inputFiles()) == 2
+    assert_rows(records.select("file_name"), [(name,) for name in waiting])
+
+
+def test_a_growing_file_is_read_in_ranges_up_to_its_last_line_feed(
+    spark, frame, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(growing_dumps, "RANGE_BYTES", 25)
+    lines = [f'{n},"{"é" * n}",4,1\n'.encode() for n in range(30)]
+    (tmp_path / "a.csv").write_bytes(b"".join(lines) + b'30,"half writ')
+    applied = frame([("a.csv", len(b"".join(lines[:n])), at()) for n in (2, 5)], schemas.MANIFEST)
+    records = growing_dumps.GrowingDumpFolder(spark, str(tmp_path)).read(applied)
+    expected = [(n, "é" * n, len(b"".join(lines))) for n in range(5, 30)]
+    assert_rows(records.select("movie_id", "title", "byte_count"), expected)
+
+
+def test_an_archive_takes_only_committed_files_and_loses_none_of_its_own(spark, frame, tmp_path):
+    texts = {"dumps/sub/a": "new", "dumps/b": "new", "dumps/c": "grown", "dumps/_d": "new"}
+    texts |= {"archive/b": "old", "outside": "new"}
+    for name, text in texts.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(text)
+    names = ("sub/a", "b", "c", "_d", "gone", "../outside")
+    dumps = DumpFolder(spark, str(tmp_path / "dumps"), archive=str(tmp_path / "archive"))
+    manifest = frame([(name, 3, at()) for name in names], schemas.MANIFEST)
+    dumps.drain(manifest, Folder(spark, str(tmp_path / "lists")))
+    texts["archive/sub/a"] = texts.pop("dumps/sub/a")
+    assert {name: (tmp_path / name).read_text() for name in texts} == texts
+    assert not (tmp_path / "dumps/sub/a").exists()
+    with pytest.raises(ValueError, match="outside"):
+        DumpFolder(spark, str(tmp_path), archive=str(tmp_path / "archive"))
 
 
 def test_a_given_folder_is_never_deleted_from(spark, frame, tmp_path):
@@ -199,15 +302,20 @@ def test_any_name_stays_inside_a_spool_and_reads_back(spark, frame):
     assert_rows(spool.read().select("file_name", "status"), [(name, "ok") for name in names])
 
 
-def test_a_long_file_is_restored_in_pieces_and_still_counts_as_one(
-    spark, frame, tmp_path, monkeypatch
-):
-    monkeypatch.setattr("reeltally.sources.spool.PIECE_LINES", 10)
-    spool = Spool(spark)
-    spool.restore(frame(file_lines("long.csv", *['1,"T",4,1'] * 25), schemas.FILE_LINES))
-    assert spool.folder.names() == ["long.csv", "long.csv~1", "long.csv~2"]
+def test_a_long_file_is_restored_as_one_file(spark, tmp_path):
+    spool, line = Spool(spark), F.lit('1,"T",4,1').alias("line_text")
+    name = F.lit("long.csv").alias("file_name")
+    spool.restore(spark.range(300_000).select(name, F.col("id").alias("line_no"), line))
+    assert spool.folder.names() == ["long.csv"]
 
     tally = spool.tally(spool.read())
-    assert_rows(tally.records, [(None, "ok", 1, "T", 4.0, None, 25)])
+    assert_rows(tally.records, [(None, "ok", 1, "T", 4.0, None, 300_000)])
     assert_rows(spool.drain(tally.files, Folder(spark, str(tmp_path))), [("long.csv",)])
-    assert_rows(spool.inventory(), [("long.csv", 25, False)])
+    assert_rows(spool.inventory(), [("long.csv", 300_000, False)])
+
+
+def test_a_byte_order_mark_within_a_first_line_survives_restoring(spark, frame):
+    spool = Spool(spark)
+    spool.restore(frame(file_lines("a.csv", '\ufeff1,"T",4,1'), schemas.FILE_LINES))
+    for dumps in (spool, growing_dumps.GrowingDumpFolder(spark, spool.folder.path)):
+        assert_rows(dumps.read().select("status", "line_text"), [("malformed", '\ufeff1,"T",4,1')])

@@ -1,3 +1,5 @@
+import time
+from contextlib import ExitStack
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -5,7 +7,7 @@ import pytest
 
 from reeltally.storage import snapshots
 from reeltally.storage.folders import Folder
-from reeltally.storage.lease import RunInProgress, single_run
+from reeltally.storage.lease import RunInProgress, in_turn, single_run
 from reeltally.storage.scratch import materialize, scratch_folder, shared_root
 from reeltally.storage.snapshots import CommitConflict, SnapshotStore
 from tests.support import assert_rows
@@ -144,3 +146,13 @@ def test_runs_do_not_overlap(store):
 def test_a_lapsed_lease_blocks_nobody(store):
     with single_run(store.root, lease_seconds=-1), single_run(store.root):
         pass
+
+
+def test_a_stream_waits_for_the_lease(store, monkeypatch):
+    other_run, pauses = ExitStack(), []
+    other_run.enter_context(single_run(store.root))
+    clock = SimpleNamespace(time=time.time, sleep=lambda _: pauses.append(other_run.close()))
+    monkeypatch.setattr("reeltally.storage.lease.time", clock)
+    with in_turn(store.root), pytest.raises(RunInProgress), single_run(store.root):
+        pass
+    assert len(pauses) == 1

@@ -18,6 +18,8 @@ from reeltally.storage.folders import Folder
 from reeltally.storage.snapshots import Draft, SnapshotStore
 from reeltally.streaming import (
     aggregates,
+    announcer,
+    bounded_ingest,
     bursts,
     dump_watcher,
     ingest,
@@ -134,18 +136,50 @@ def test_a_replayed_batch_keeps_its_rank_movements(spark, topic, two_movies, tmp
     assert (tmp_path / "reports" / "top_10_movies.csv").read_text().splitlines()[1] == "T,3.67,2000"
 
 
-def test_the_announcer_keeps_running_on_its_timer(topic, store, two_movies):
-    def announcer(records, store):
-        return service.start_rank_announcer(records, store, policy=RankingPolicy(5, report_size=1))
+def top_one_announcer(records, store):
+    return announcer.start_rank_announcer(records, store, policy=RankingPolicy(5, report_size=1))
+
+
+def test_each_half_hour_of_a_batch_is_announced(topic, store, two_movies):
+    rising = [message(2**33 + n, minutes=n, partition=1) for n in range(2)]
+    falling = [message(0, 0.0, minutes=95), message(1, 0.0, minutes=-500)]
+    runner.stop_after_one_batch(topic.start(top_one_announcer, rising + falling))
+    assert_rows(
+        store.latest().read(announcer.RANK_MOVES).select("cycle_start", "movie_id", "move"),
+        [(at(0), 1, "entered"), (at(0), 2, "left"), (at(90), 1, "left"), (at(90), 2, "entered")],
+    )
+
+
+@pytest.mark.parametrize("after_commit", [False, True])
+def test_a_backlog_is_taken_in_bounded_commits(spark, topic, tmp_path, fail_once, after_commit):
+    dumps = DumpFolder(spark, str(tmp_path / "dumps"), lossless=True)
 
-    query, deadline = topic.start(announcer, [message(0), message(1)]), time.time() + 120
+    def collector(records, store):
+        return bounded_ingest.start_bounded_collector(records, store, dumps.folder, max_messages=2)
+
+    backlog = [message(7), message(0), message(0), (0, 3, None, None), message(5, partition=1)]
+    fail_once(Draft, "commit", after=after_commit)
+    topic.run_until_stopped(collector, backlog)
+    topic.run(collector)
+    final = topic.run(collector, [message(7), message(8)])
+    assert_rows(
+        final.read(bounded_ingest.TAKEN_MESSAGES),
+        [(0, 0, True, 1), (0, 3, False, 1), (1, 5, True, 2), (0, 7, True, 2), (0, 8, True, 3)],
+    )
+    assert_rows(final.read(bounded_ingest.REACHED_OFFSETS), [(0, 8), (1, 5)])
+    assert_rows(final.read(ingest.REJECTED_MESSAGES), [(0, 3, None, None, "not_json")])
+    assert dumps.read().count() == 4
+
+
+def test_the_announcer_keeps_running_on_its_timer(topic, store, two_movies):
+    query, deadline = topic.start(top_one_announcer, [message(0), message(1)]), time.time() + 120
     try:
         while not query.lastProgress and time.time() < deadline:
             query.awaitTermination(1)
         assert query.isActive
     finally:
         query.stop()
-    moves = store.latest().read(service.RANK_MOVES).select("version", "movie_id", "move")
+    moves = store.latest().read(announcer.RANK_MOVES).select("version", "movie_id", "move")
     assert_rows(moves, [(2, 1, "entered"), (2, 2, "left")])
 
 
