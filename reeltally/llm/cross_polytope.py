@@ -14,6 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from reeltally.llm import top_k
 from reeltally.llm.batches import list_column
 from reeltally.llm.top_k import EUCLIDEAN, exact_top_k, search_buckets, usable_vectors
-from reeltally.operators.joins import lookup_join
+from reeltally.operators.joins import lookup_join, measure_bytes
 from reeltally.storage.scratch import materialize
 
 _WORKING_VALUES = 1 << 21
@@ -136,22 +137,19 @@ def search_index(index: NeighbourIndex, queries: DataFrame) -> DataFrame:
     """Each query's nearest vectors found, as ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     The score is the Euclidean distance of the original vectors, and ties go to the smaller id. A
-    query never finds its own id. Queries that couldn't be indexed have no rows.
+    query never finds its own id. One that finds fewer than ``k`` vectors probes further, until it
+    has them or has seen all. Queries that couldn't be indexed have no rows.
     """
-    length = len(index.hashes.centre)
-    queries = _directed(queries).where(F.size("embedding") == length)
-    asked, stored = (
-        side.select("vec_id", "embedding", F.explode("buckets").alias("bucket"))
-        for side in (materialize(_with_buckets(queries, index.hashes, index.probes)), index.entries)
-    )
-    parts = F.ceil(F.count("*") * (8 * length + 16) / top_k.PART_BYTES)
-    blocks = asked.groupBy("bucket").agg(parts.alias("blocks"))
-    shards = stored.groupBy("bucket").agg(parts.alias("shards"))
-    layouts = materialize(blocks.join(shards, "bucket"))
-    most_shards = layouts.agg(F.max("shards")).first()[0] or 1
-    asked, stored = (lookup_join(side, layouts, ["bucket"]) for side in (asked, stored))
-    n_lists = index.hashes.tables * (index.probes + most_shards)
-    return search_buckets(asked, stored, index.k, EUCLIDEAN, n_lists)
+    queries = _directed(queries).where(F.size("embedding") == len(index.hashes.centre))
+    answers, probes = [], index.probes
+    while True:
+        found = materialize(_probe_buckets(index, queries, probes))
+        served = found.where(F.col("rank") == index.k).select("query_id")
+        queries = queries.join(served.toDF("vec_id"), "vec_id", "left_anti")
+        if probes >= 1 << index.hashes.bits or queries.isEmpty():
+            return reduce(DataFrame.union, answers, found)
+        answers.append(found.join(served, "query_id", "left_semi"))
+        probes *= 4
 
 
 def measure_recall(index: NeighbourIndex, queries: DataFrame) -> float:
@@ -162,6 +160,21 @@ def measure_recall(index: NeighbourIndex, queries: DataFrame) -> float:
     return hits.agg(F.coalesce(F.avg("found"), F.lit(1.0))).first()[0]
 
 
+def _probe_buckets(index: NeighbourIndex, queries: DataFrame, probes: int) -> DataFrame:
+    asked, stored = (
+        side.select("vec_id", "embedding", F.explode("buckets").alias("bucket"))
+        for side in (materialize(_with_buckets(queries, index.hashes, probes)), index.entries)
+    )
+    parts = F.ceil(F.count("*") * (8 * len(index.hashes.centre) + 16) / top_k.PART_BYTES)
+    blocks = asked.groupBy("bucket").agg(parts.alias("blocks"))
+    shards = stored.groupBy("bucket").agg(parts.alias("shards"))
+    layouts = materialize(blocks.join(shards, "bucket"))
+    most_shards, size = layouts.agg(F.max("shards")).first()[0] or 1, measure_bytes(layouts)
+    asked, stored = (lookup_join(s, layouts, ["bucket"], "inner", size) for s in (asked, stored))
+    n_lists = index.hashes.tables * (probes + most_shards)
+    return search_buckets(asked, stored, index.k, EUCLIDEAN, n_lists)
+
+
 def _directed(rows: DataFrame) -> DataFrame:
     return usable_vectors(rows).where(F.exists("embedding", lambda x: x != 0))
 

@@ -1,4 +1,5 @@
 import math
+from dataclasses import replace
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -91,6 +92,14 @@ def test_clustered_vectors_are_found_with_few_probes_despite_a_crowded_bucket(fr
     assert measure_recall(index, vectors.where("vec_id % 20 = 0")) >= 0.95
 
 
+def test_a_query_that_finds_too_few_probes_further(frame):
+    values = np.random.default_rng(0).normal(size=(40, 4))
+    vectors = frame(list(enumerate(values.tolist())), VECTORS)
+    index = replace(build_index(vectors, k=3, tables=1, bucket_size=4), probes=1)
+    found = search_index(index, vectors).select("query_id", "rank")
+    assert sorted(rows_of(found)) == [(n, rank) for n in range(40) for rank in (1, 2, 3)]
+
+
 def test_approximate_search_of_odd_rows(frame):
     rows = [(1, [1.0, 0.0]), (2, [4.0, 4.0]), (3, [4.0, 4.0]), (4, [-1.0, 0.0])]
     table = frame([*rows, rows[0], (5, [0.0, 0.0]), (6, [1.0]), *UNUSABLE], VECTORS)
