@@ -2,7 +2,8 @@
 
 Documents are rows with a ``doc_id`` and a ``text``; vectors are rows with a ``vec_id`` and an
 ``embedding``. Operators that add columns pass all other columns through, whatever their names, and
-replace only those that they document as their output.
+replace only those that they document as their output. Bytes that are no valid UTF-8 are read as
+U+FFFD.
 
 Nothing else in the library depends on this package.
 """

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.llm.batches import list_column, offsets_of, pack, ranges, text_slices, unpack
-from reeltally.llm.corpus import with_fields
+from reeltally.llm.corpus import valid_text, with_fields
 from reeltally.llm.words import SPACE, read_characters
 
 # The English contractions that the byte-level split rule cuts off as pieces of their own.
@@ -187,7 +187,7 @@ def encode_documents(
             fields["decoded"] = pa.concat_arrays([shared().decode(ids) for ids in parts])
         return pa.record_batch(fields).to_struct_array()
 
-    return with_fields(docs, encode.asNondeterministic()("text"))
+    return with_fields(docs, encode.asNondeterministic()(valid_text()))
 
 
 def decode_documents(docs: DataFrame, tokenizer: ByteTokenizer) -> DataFrame:

@@ -18,6 +18,11 @@ def word_count(text: Column | str) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def valid_text() -> Column:
+    """The ``text``, with U+FFFD in place of any bytes that are no valid UTF-8."""
+    return F.make_valid_utf8("text").alias("text")
+
+
 def in_fold(fold: int, folds: int) -> Column:
     """Whether the checksum of ``doc_id`` puts a row into that fold; false without an id."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
@@ -65,4 +70,4 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id") -> DataFrame:
 
 def named_texts(docs: DataFrame) -> DataFrame:
     """Just ``doc_id`` and ``text`` of the documents that have an id."""
-    return docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text")
+    return docs.where(F.isnotnull("doc_id")).select(F.col("doc_id").cast("long"), valid_text())

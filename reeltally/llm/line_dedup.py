@@ -20,6 +20,7 @@ from reeltally.llm.corpus import (
     one_row_per_id,
     quoted_columns,
     unused_name,
+    valid_text,
     with_fields,
 )
 from reeltally.llm.workspace import Workspace, workspace
@@ -75,12 +76,12 @@ def remove_aligned_lines(docs: DataFrame, min_block_chars: int = 20) -> DataFram
     name = unused_name(docs, "partners")
     paired = docs.join(partners.toDF("doc_id", name), "doc_id", "left")
     hashes = F.when(F.col(name).isNotNull(), _hashes(_trimmed_lines()))
-    result = delete.asNondeterministic()("text", hashes, name)
+    result = delete.asNondeterministic()(valid_text(), hashes, name)
     return with_fields(paired.select(*quoted_columns(docs), name), result).drop(name)
 
 
 def _trimmed_lines() -> Column:
-    return F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(_BLANKS)))
+    return F.transform(F.split(valid_text(), "\n"), lambda line: F.btrim(line, F.lit(_BLANKS)))
 
 
 def _hashes(lines: Column) -> Column:

@@ -32,7 +32,7 @@ from reeltally.llm.batches import (
     text_slices,
     unpack,
 )
-from reeltally.llm.corpus import named_texts, one_row_per_id, unused_name, with_fields
+from reeltally.llm.corpus import named_texts, one_row_per_id, unused_name, valid_text, with_fields
 from reeltally.llm.words import Words, hash_windows, mix, split_words
 from reeltally.llm.workspace import workspace
 from reeltally.storage.scratch import materialize
@@ -67,7 +67,8 @@ def remove_repeated_spans(docs: DataFrame, k: int = 20) -> DataFrame:
         F.collect_list(F.struct("start", "length")).alias(name)
     )
     cut = F.arrow_udf(_cut_spans, "text string, n_words long, n_removed long").asNondeterministic()
-    return with_fields(docs.join(per_document, "doc_id", "left"), cut("text", name)).drop(name)
+    marked = docs.join(per_document, "doc_id", "left")
+    return with_fields(marked, cut(valid_text(), name)).drop(name)
 
 
 def repeated_spans(docs: DataFrame, k: int = 20) -> DataFrame:

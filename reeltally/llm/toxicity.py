@@ -31,7 +31,7 @@ from reeltally.llm.batches import (
     text_slices,
     unpack,
 )
-from reeltally.llm.corpus import named_texts
+from reeltally.llm.corpus import named_texts, valid_text
 from reeltally.llm.words import LETTER, NUMBER, find_runs, hash_spans, read_characters
 from reeltally.llm.workspace import workspace
 
@@ -120,7 +120,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, name: str = "score") -
     def score(texts: pa.Array) -> pa.Array:
         return pa.array(np.concatenate([model.score(texts[rows]) for rows in text_slices(texts)]))
 
-    return docs.withColumn(name, score.asNondeterministic()("text"))
+    return docs.withColumn(name, score.asNondeterministic()(valid_text()))
 
 
 def minimise_risk(
