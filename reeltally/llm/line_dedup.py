@@ -136,12 +136,8 @@ def _delete_blocks(
     lines = text.split("\n")
     source_of: list[int | None] = [None] * len(lines)
     for partner in partners:
-        anchors, theirs = partner["anchors"], partner["hashes"]
-        if all(source_of[line] is not None for line in anchors):
-            continue
-        offset = max(min(anchors) - len(theirs), 0)
-        for start, size in common_blocks(hashes[offset : max(anchors) + len(theirs)], theirs):
-            block = range(offset + start, offset + start + size)
+        anchors = sorted(line for line in partner["anchors"] if source_of[line] is None)
+        for block in _aligned_blocks(hashes, partner["hashes"], anchors) if anchors else ():
             if sum(len(lines[line].strip(_BLANKS)) for line in block) >= min_chars:
                 for line in block:
                     if source_of[line] is None:
@@ -157,6 +153,27 @@ def _delete_blocks(
     return "\n".join(kept), len(lines), len(lines) - len(kept), blocks
 
 
+def _aligned_blocks(ours: list[int], theirs: list[int], anchors: list[int]) -> Iterator[range]:
+    """The blocks of the diff, then those around the anchors that it had to leave out.
+
+    A diff keeps the order and uses each line once, so it misses a block that was moved or repeated.
+    """
+    offset, covered = max(anchors[0] - len(theirs), 0), set()
+    for start, size in common_blocks(ours[offset : anchors[-1] + len(theirs)], theirs):
+        block = range(offset + start, offset + start + size)
+        covered.update(block)
+        yield block
+    first_place = {line: at for at, line in reversed(list(enumerate(theirs)))}
+    for anchor in (line for line in anchors if line not in covered):
+        start, end, shift = anchor, anchor + 1, first_place[ours[anchor]] - anchor
+        while start > max(0, -shift) and ours[start - 1] == theirs[start - 1 + shift]:
+            start -= 1
+        while end < min(len(ours), len(theirs) - shift) and ours[end] == theirs[end + shift]:
+            end += 1
+        covered.update(range(start, end))
+        yield range(start, end)
+
+
 def common_blocks(ours: Sequence, theirs: Sequence) -> Iterator[tuple[int, int]]:
     """Start in ``ours`` and size of each run of lines that patience diff aligns with ``theirs``."""
     matches = enumerate(patience_matches(ours, theirs))

@@ -39,6 +39,7 @@ def test_aligned_blocks_leave_the_later_document(frame, scattered):
         (3, lines(D, "Yes.", E, D)),
         (4, lines(E, "between", C)),
         (5, lines(A, "Yes.", "", B, C)),
+        (6, lines(C, "moved", A, "Yes.", "and again", A, "Yes.")),
     ]
     found = by_id(remove_aligned_lines(frame(rows, DOCS)))
     assert {n: (row.text, row.removed_blocks) for n, row in found.items()} == {
@@ -47,6 +48,7 @@ def test_aligned_blocks_leave_the_later_document(frame, scattered):
         3: (rows[2][1], []),
         4: ("between", [(0, 1, 3), (2, 1, 1)]),
         5: ("", [(0, 5, 1)]),
+        6: (lines("moved", "and again"), [(0, 1, 1), (2, 2, 1), (5, 2, 1)]),
     }
 
 
@@ -75,7 +77,7 @@ def test_odd_rows(frame, with_clashing_columns):
     assert remove_aligned_lines(frame([], DOCS)).collect() == []
 
 
-def test_the_query_deletes_only_what_its_source_holds_and_nearly_all_repeats(spark, sample_dir):
+def test_the_query_deletes_only_what_its_source_holds_and_all_long_repeats(spark, sample_dir):
     found = by_id(repeated_lines(spark, sample_dir))
     docs = pq.read_table(f"{sample_dir}/documents.parquet").sort_by("doc_id").to_pylist()
     texts = {doc["doc_id"]: doc["text"].split("\n") for doc in docs}
@@ -91,4 +93,4 @@ def test_the_query_deletes_only_what_its_source_holds_and_nearly_all_repeats(spa
         repeats += sum(line in seen for line in before)
         left += sum(line in seen for line in kept)
         seen.update(line for line in before if len(line) >= 20)
-    assert repeats > 500 and left <= 0.02 * repeats
+    assert repeats > 500 and left == 0
