@@ -27,13 +27,13 @@ def chain(seed: int, n_words: int = 60) -> str:
     return " ".join(f"w{word}" for word in words)
 
 
-TRAINING = [*map(chain, range(40)), None, "", "W1 once", chain(0)]
+TRAINING = [*map(chain, range(240)), None, "", "W1 once", chain(0)]
 
 
 @pytest.fixture(scope="module")
 def model(spark):
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(pair_grid, "CELL_BYTES", 1200)
+        patch.setattr(pair_grid, "CELL_BYTES", 7200)
         patch.setattr(pair_grid, "PENDING_PAIRS", 5)
         docs = literal_frame(spark, [(None, text) for text in TRAINING], DOCS)
         return train_language_model(docs, burn_in=1, samples=2)
@@ -103,7 +103,7 @@ def test_scores_average_the_seatings_predictions(spark, frame, model, monkeypatc
     for context in (0, pairs_in("w3")[0][1], unknown):
         assert sum(predicted(context, w, 1) for w in [*in_parent, unknown]) == pytest.approx(1)
 
-    texts = [chain(99), None, "", "unknown words w3 ONCE", "w1 " * 20_000, prose(0, 200, 60)]
+    texts = [chain(999), None, "", "unknown words w3 ONCE", "w1 " * 20_000, prose(0, 200, 60)]
     rows = [*enumerate(texts), (0, texts[0]), (None, "no id")]
     docs = frame(rows, DOCS).withColumns({"cell": F.lit("x"), "score": F.lit("x")})
     found = by_id(score_documents(docs, model, waves=2))
