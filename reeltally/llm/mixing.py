@@ -18,15 +18,12 @@ from pyspark.sql import functions as F
 from reeltally.llm.corpus import quoted_columns, unused_name, whole_row, with_fields
 from reeltally.llm.workspace import Workspace, workspace
 from reeltally.operators.joins import lookup_join, measure_bytes
-from reeltally.operators.ordered import number_rows, with_preceding
+from reeltally.operators.ordered import CHUNK, in_ordered_chunks, number_rows, with_preceding
 from reeltally.storage.scratch import materialize
 
 MAX_NEWTON_STEPS = 100
 # The relative gap between a source's expected and wanted tokens at which its tilt is final.
 TOLERANCE = 1e-6
-# Rounding cuts each source's queue of documents into at least so many chunks of at most this size.
-MIN_CHUNKS = 256
-CHUNK_ROWS = 100_000
 
 Attach = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -200,8 +197,8 @@ def _rounding_plans(
         .agg(F.sum(size).alias("size"))
         .dropna(subset="priority")
     )
-    chunk = F.floor(F.col("priority") * max(MIN_CHUNKS, rows.count() // CHUNK_ROWS))
-    queue = with_preceding(queue, ["key"], ["priority"], chunk, F.sum, ahead=size)
+    queue = in_ordered_chunks(queue, ["key", "priority"])
+    queue = with_preceding(queue, ["key"], ["priority"], F.col(CHUNK), F.sum, ahead=size)
     fits = F.coalesce("ahead", F.lit(0)) + size / 2 <= F.col("wanted")
     served = attach(queue, wanted).where(fits).select("key", "tilt", "priority")
     return (
