@@ -23,7 +23,13 @@ from pyspark.sql import functions as F
 
 from reeltally.llm import top_k
 from reeltally.llm.batches import list_column
-from reeltally.llm.top_k import EUCLIDEAN, exact_top_k, search_buckets, usable_vectors
+from reeltally.llm.top_k import (
+    EUCLIDEAN,
+    embedding_matrix,
+    exact_top_k,
+    search_buckets,
+    usable_vectors,
+)
 from reeltally.operators.joins import lookup_join, measure_bytes
 from reeltally.storage.scratch import materialize
 
@@ -104,7 +110,7 @@ def build_index(
     k: int = 10,
     recall: float = 0.98,
     tables: int = 10,
-    bucket_size: int = 32,
+    bucket_size: int = 128,
     sample_size: int = 200,
     seed: int = 0,
 ) -> NeighbourIndex:
@@ -120,14 +126,14 @@ def build_index(
     vectors = vectors.where(F.size("embedding") == length)
     sample = materialize(vectors.orderBy(F.xxhash64(F.lit(seed), "vec_id")).limit(sample_size))
     drawn = sample.toArrow().sort_by("vec_id")
-    centre = _matrix(drawn, length).sum(axis=0) / max(len(drawn), 1)
+    centre = embedding_matrix(drawn, length).sum(axis=0) / max(len(drawn), 1)
     hashes = CrossPolytopes(centre, tables, (count // bucket_size).bit_length(), seed)
 
     truth = exact_top_k(sample, vectors, k, EUCLIDEAN).select("query_id", "vec_id")
     neighbours = vectors.join(F.broadcast(truth), "vec_id").toArrow()
     asking = np.searchsorted(drawn["vec_id"].to_numpy(), neighbours["query_id"].to_numpy())
     probes, reached = _calibrate(
-        hashes, _matrix(drawn, length), _matrix(neighbours, length), asking, recall
+        hashes, embedding_matrix(drawn, length), embedding_matrix(neighbours, length), asking, recall
     )
     entries = materialize(_with_buckets(vectors, hashes, 1))
     return NeighbourIndex(entries, hashes, k, probes, reached)
@@ -179,20 +185,16 @@ def _directed(rows: DataFrame) -> DataFrame:
     return usable_vectors(rows).where(F.exists("embedding", lambda x: x != 0))
 
 
-def _matrix(rows: pa.Table, length: int) -> np.ndarray:
-    return rows["embedding"].combine_chunks().flatten().to_numpy().reshape(-1, length)
-
-
 def _with_buckets(vectors: DataFrame, hashes: CrossPolytopes, probes: int) -> DataFrame:
     def assign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         step = hashes.rows_at_once(probes)
         for batch in batches:
             for rows in (batch[start : start + step] for start in range(0, len(batch), step)):
-                buckets = hashes.probe(_matrix(pa.table(rows), len(hashes.centre)), probes)
+                buckets = hashes.probe(embedding_matrix(pa.table(rows), len(hashes.centre)), probes)
                 lists = list_column(buckets.reshape(-1), np.full(len(rows), buckets[0].size))
                 yield rows.append_column("buckets", lists)
 
-    return vectors.mapInArrow(assign, "vec_id long, embedding array<double>, buckets array<long>")
+    return vectors.mapInArrow(assign, f"{vectors.schema.toDDL()}, buckets array<long>")
 
 
 def _calibrate(

@@ -67,17 +67,24 @@ INTEGER_PRODUCT = Measure(_negated_integer_products, 0.0, -1, "long")
 
 
 def usable_vectors(rows: DataFrame) -> DataFrame:
-    """``vec_id`` and ``embedding``, in doubles, of the rows that can take part in a search.
+    """``vec_id`` and ``embedding`` of the rows that can take part in a search.
 
     Those are the rows with an id and at least one component, all of them finite. Rows that share
-    an id are reduced to one.
+    an id are reduced to one. Single precision travels as it is; tasks compute in double.
     """
-    vectors = rows.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
+    is_single = rows.select("embedding").dtypes[0][1] == "array<float>"
+    embedding = F.col("embedding").cast("array<float>" if is_single else "array<double>")
+    vectors = rows.select(F.col("vec_id").cast("long"), embedding)
     finite = F.forall("embedding", lambda x: F.abs(x) < math.inf)
     usable = vectors.where(F.col("vec_id").isNotNull() & (F.size("embedding") > 0) & finite)
     return one_row_per_id(usable, "vec_id")
 
 
+def embedding_matrix(rows: pa.Table, length: int) -> np.ndarray:
+    """Embeddings of one length as the rows of a matrix of doubles."""
+    return rows["embedding"].combine_chunks().flatten().to_numpy().astype(float).reshape(-1, length)
+
+
 def quantise(rows: DataFrame, scale: float) -> DataFrame:
     """Turn each component x of ``embedding`` into floor(scale * x), still held as a double."""
 
@@ -160,7 +167,7 @@ class _Hits(NamedTuple):
 
 def _search_unit(unit: pa.Table, k: int, measure: Measure) -> Iterator[_Hits]:
     is_query, ids = unit["is_query"].to_numpy(), unit["vec_id"].to_numpy()
-    matrix = unit["embedding"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
+    matrix = embedding_matrix(unit, len(unit["embedding"][0]))
     queries, vectors = np.flatnonzero(is_query), np.flatnonzero(~is_query)
     for ours in _pieces(queries, TILE_QUERIES):
         found = []
