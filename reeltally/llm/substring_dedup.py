@@ -39,8 +39,10 @@ from reeltally.storage.scratch import materialize
 
 # The edges of this many minimizers at most are dealt out singly, which bounds the size of the list.
 CROWDED_MINIMIZERS = 100_000
-# A minimizer is crowded if one slice of text alone brings it more distinct edges than this.
-CROWDED_EDGES = 256
+# A minimizer is crowded if it has more distinct edges than this, going by one fingerprint in so
+# many. The estimate decides only where edges are sent.
+CROWDED_EDGES = 16_384
+EDGES_PER_GAUGE = 1024
 # Occurrences of edges that a task gathers before it compares them.
 CHUNK_EDGES = 500_000
 SEEDS = 3
@@ -128,15 +130,12 @@ class _Graph:
         edge = hash_windows(hashes, self.k)[at].view(np.int64)
         return _Walks(bucket, edge, doc_id, ranges(0, n_edges).astype(np.int32))
 
-    def find_crowded(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def gauge(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The edges that stand for ``EDGES_PER_GAUGE`` each when buckets are sized up."""
         for batch in sliced_by_text(batches):
             walks = self.walks(batch)
-            runs = run_offsets(walks.bucket)
-            codes, buckets = pd.factorize(walks.bucket[runs[:-1]])
-            busy = np.bincount(codes, np.diff(runs), len(buckets)) > CROWDED_EDGES
-            new, _ = _compact(walks.take(np.repeat(busy[codes], np.diff(runs))))
-            buckets, edges = np.unique(new.bucket, return_counts=True)
-            yield pa.record_batch({"bucket": buckets, "edges": edges}).filter(edges > CROWDED_EDGES)
+            walks = walks.take(walks.edge % EDGES_PER_GAUGE == 0)
+            yield pa.record_batch({"bucket": walks.bucket, "edge": walks.edge})
 
     def deal(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Settle repeats within each slice at once, so a hot edge is sent once per slice."""
@@ -151,10 +150,12 @@ class _Graph:
 def _repeated_stretches(texts: DataFrame, k: int, seed: int) -> DataFrame:
     # A stock phrase is the minimizer of ever new edges, which would all meet in one task.
     crowded = (
-        texts.mapInArrow(_Graph(k, seed).find_crowded, "bucket long, edges long")
+        texts.mapInArrow(_Graph(k, seed).gauge, "bucket long, edge long")
+        .distinct()
         .groupBy("bucket")
-        .agg(F.sum("edges").alias("edges"))
-        .orderBy(F.desc("edges"), "bucket")
+        .count()
+        .where(F.col("count") * EDGES_PER_GAUGE > CROWDED_EDGES)
+        .orderBy(F.desc("count"), "bucket")
         .limit(CROWDED_MINIMIZERS)
     )
     graph = _Graph(k, seed, tuple(row.bucket for row in crowded.collect()))

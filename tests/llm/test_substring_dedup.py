@@ -27,6 +27,7 @@ def test_tangled_repeats_match_brute_force(frame, scattered, set_conf, monkeypat
     set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", "40")
     monkeypatch.setattr(substring_dedup, "CHUNK_EDGES", 50)
     monkeypatch.setattr(substring_dedup, "CROWDED_EDGES", 15)
+    monkeypatch.setattr(substring_dedup, "EDGES_PER_GAUGE", 2)
     base, phrase = prose(0, 150), prose(1, 12)
     texts = [prose(n, 200, vocabulary=2) for n in range(15)]
     texts += [edited(base, n, n % 4) for n in range(25)]
