@@ -126,15 +126,14 @@ def build_index(
     vectors = vectors.where(F.size("embedding") == length)
     sample = materialize(vectors.orderBy(F.xxhash64(F.lit(seed), "vec_id")).limit(sample_size))
     drawn = sample.toArrow().sort_by("vec_id")
-    centre = embedding_matrix(drawn, length).sum(axis=0) / max(len(drawn), 1)
+    points = embedding_matrix(drawn, length)
+    centre = points.sum(axis=0) / max(len(points), 1)
     hashes = CrossPolytopes(centre, tables, (count // bucket_size).bit_length(), seed)
 
     truth = exact_top_k(sample, vectors, k, EUCLIDEAN).select("query_id", "vec_id")
-    neighbours = vectors.join(F.broadcast(truth), "vec_id").toArrow()
-    asking = np.searchsorted(drawn["vec_id"].to_numpy(), neighbours["query_id"].to_numpy())
-    probes, reached = _calibrate(
-        hashes, embedding_matrix(drawn, length), embedding_matrix(neighbours, length), asking, recall
-    )
+    found = vectors.join(F.broadcast(truth), "vec_id").toArrow()
+    asking = np.searchsorted(drawn["vec_id"].to_numpy(), found["query_id"].to_numpy())
+    probes, reached = _calibrate(hashes, points, embedding_matrix(found, length), asking, recall)
     entries = materialize(_with_buckets(vectors, hashes, 1))
     return NeighbourIndex(entries, hashes, k, probes, reached)
 
