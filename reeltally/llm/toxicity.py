@@ -52,7 +52,7 @@ class Training:
     max_toxic: int = 5_000
     max_unlabelled: int = 25_000
     max_features: int = 2_000
-    sparsity: float = 0.3
+    sparsity: float = 0.03
     steps: int = 500
     step_size: float = 0.2
     seed: int = 0
@@ -131,7 +131,7 @@ def minimise_risk(
     prior: float,
     training: Training,
 ) -> tuple[np.ndarray, float]:
-    """Weights and bias for the non-negative risk with the logistic loss, by projected Adam.
+    """Weights and bias for the non-negative risk with the sigmoid loss, by projected Adam.
 
     ``rows`` and ``columns`` list the ones of the feature matrix. Weights stay non-negative, so that
     no filler makes a text less toxic, and an L1 penalty drops features that others explain.
@@ -143,12 +143,10 @@ def minimise_risk(
     parameters = np.append(np.zeros(n_features), _logit(prior))
     mean, square = np.zeros((2, n_features + 1))
     for step in range(1, training.steps + 1):
-        logits = parameters[-1] + np.bincount(rows, parameters[columns], len(toxic))
-        chance = _sigmoid(logits)
-        if as_clean @ np.logaddexp(0, logits) >= 0:
-            slopes = as_toxic * (chance - 1) + as_clean * chance
-        else:
-            slopes = -as_clean * chance  # A risk below zero is overfit: step back up.
+        chance = _sigmoid(parameters[-1] + np.bincount(rows, parameters[columns], len(toxic)))
+        # A risk below zero on clean text means overfitting, and the step then only raises it again.
+        overfit = as_clean @ chance < 0
+        slopes = chance * (1 - chance) * (-as_clean if overfit else as_clean - as_toxic)
         gradient = np.append(np.bincount(columns, slopes[rows], n_features) + penalty, slopes.sum())
         mean = 0.9 * mean + 0.1 * gradient
         square = 0.99 * square + 0.01 * gradient**2

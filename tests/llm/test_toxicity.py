@@ -37,11 +37,11 @@ def test_unconfirmed_toxic_text_is_caught_and_clean_text_left(frame, with_clashi
 
 
 def test_the_risk_on_clean_text_is_kept_from_going_negative():
-    # Each confirmed example has a feature of its own, by which an unbiased risk falls without end.
+    # Each confirmed example has a feature of its own, by which an unbiased risk falls to -0.2.
     confirmed, everyone, own = np.arange(100) < 10, np.ones(100, bool), np.arange(10)
     training = toxicity.Training(sparsity=0)
     weights, bias = toxicity.minimise_risk(own, own, confirmed, everyone, 0.3, training)
-    losses = np.logaddexp(0, bias + np.append(weights, np.zeros(90)))
+    losses = 1 / (1 + np.exp(-bias - np.append(weights, np.zeros(90))))
     assert losses.mean() - 0.3 * losses[:10].mean() > -0.01
 
 
