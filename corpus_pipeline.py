@@ -3,6 +3,8 @@
 Each stage takes the session, the documents that the stage before it kept, and the data folder.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from reeltally.llm.near_dedup import drop_near_duplicates
 from reeltally.llm.queries import MAX_COPIES, TOXIC_FROM, production_targets, production_tokenizer
 from reeltally.llm.toxicity import fit_toxicity_on_labels, score_toxicity
 from reeltally.llm.workspace import workspace
+from reeltally.session import build_session
 from reeltally.storage.scratch import output_path, write_table
 
 
@@ -83,3 +86,11 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
         for _, stage in filters:
             docs = work.save("documents", stage(spark, docs, sf_dir))
         return write_table(last(spark, docs, sf_dir), output_path(spark, output, "tokens"))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the encoded documents")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data, arguments.output)
