@@ -38,13 +38,15 @@ class CampaignRules:
 
     A window is suspect if its extreme ratings are ``min_surge`` times the expected number, lift
     their share of its ratings by ``min_share_rise``, and reach ``min_score``, their Poisson log
-    likelihood ratio. A run of suspect windows is a campaign from ``min_ratings`` extreme ones.
-    ``window_slots`` are the windows' lengths in half hours.
+    likelihood ratio. The share's own, binomial one must reach ``min_share_score``, since a share
+    of few ratings rises by chance. A run of suspect windows is a campaign from ``min_ratings``
+    extreme ones. ``window_slots`` are the windows' lengths in half hours.
     """
 
     min_surge: float = 4.0
     min_share_rise: float = 0.15
     min_score: float = 12.0
+    min_share_score: float = 6.0
     min_ratings: int = 15
     window_slots: tuple[int, ...] = (1, 6, 48)
 
@@ -198,10 +200,15 @@ def _with_suspicion(slots: DataFrame, total_activity: int, rules: CampaignRules)
         share = F.greatest(usual / (normal_ratings + STORED_WEIGHT), F.lit(0.01))
         expected = expected_ratings * share
         score = extreme * F.log(extreme / expected) - (extreme - expected)
+        other, usual_extreme = F.col("ratings") - extreme, F.col("ratings") * share
+        share_score = extreme * F.log(extreme / usual_extreme) + F.coalesce(
+            other * F.log(F.try_divide(other, F.col("ratings") - usual_extreme)), F.lit(0.0)
+        )
         suspect = (
             (extreme >= expected * rules.min_surge)
             & (extreme / F.col("ratings") >= share + rules.min_share_rise)
             & (score >= rules.min_score)
+            & (share_score >= rules.min_share_score)
         )
         evidence = F.struct(
             score.alias("score"),

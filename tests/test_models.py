@@ -294,11 +294,13 @@ def test_a_slow_campaign_is_found_and_slow_popularity_is_not(frame):
 
     usual = [1, 2, 3, 3, 3, 4, 4, 4, 4, 5]
     rows = [row for n in range(20) for row in traffic(n, 200, 0, 8, usual)]
-    rows += traffic(3, 200, 4, 6, [0]) + traffic(5, 600, 2, 4, usual)
+    rows += traffic(3, 200, 4, 6, [0]) + traffic(5, 600, 4, 5.5, usual)
     stored = frame([movie(n) for n in range(20)], schemas.AVERAGES)
     found = campaigns.find_campaigns(stored, frame(rows, schemas.RATING_EVENTS))
+    low = [row for row in rows if row[1] == 3 and row[3] <= 1]
+    attack_and_noise = sum(at(days=4) <= row[5] < at(days=6) for row in low)
     ((*campaign, _, extreme_count, _, _),) = rows_of(found)
-    assert campaign == [3, "down", at(days=4), at(days=6)] and 200 <= extreme_count <= 215
+    assert campaign == [3, "down", at(days=4), at(days=6)] and extreme_count == attack_and_noise
 
 
 def test_no_ratings_make_no_campaigns(spark, empty_dir):
