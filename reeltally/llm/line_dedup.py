@@ -91,7 +91,7 @@ def _hashes(lines: Column) -> Column:
 def _find_partners(work: Workspace, outlines: DataFrame, min_chars: int) -> DataFrame:
     """For each document, the earlier ones that it overlaps, those of its rarest lines first."""
     lines = (
-        outlines.select("doc_id", F.size("hashes").alias("n_lines"), "hashes", "sizes")
+        outlines.withColumn("n_lines", F.size("hashes"))
         .select("doc_id", "n_lines", F.posexplode(F.arrays_zip("hashes", "sizes")))
         .select("doc_id", "n_lines", "pos", "col.*")
         .toDF("doc_id", "n_lines", "line", "hash", "chars")
