@@ -2,7 +2,8 @@
 
 Each token travels to the cell that holds its pair. The cell fetches the statistics of the words it
 was sent from their shards, averages the predictive probability over the kept seatings, and returns
-one partial sum per document. Cells that draw many tokens are copied and share them.
+one partial sum per document, packed like the tokens. Cells that draw many tokens are copied and
+share them.
 """
 
 from collections.abc import Iterable, Iterator
@@ -39,7 +40,7 @@ COPY_TOKENS = 2_000_000
 BUSY_CELLS = 1_000_000
 _CHUNK_TOKENS = 250_000
 
-_SUMS = ("n_tokens", "n_known", "base_score", "score")
+_SUMS = {"n_tokens": np.int64, "n_known": np.int64, "base_score": float, "score": float}
 
 
 def score_documents(docs: DataFrame, model: LanguageModel, waves: int = 3) -> DataFrame:
@@ -56,13 +57,20 @@ def score_documents(docs: DataFrame, model: LanguageModel, waves: int = 3) -> Da
     with workspace(spark, "perplexity") as work:
         scorer = _Scorer(model, _count_copies(texts, model), min(waves, model.grid.n_cells))
         parts = [work.save(f"wave{n}", scorer.wave(texts, n)) for n in range(scorer.waves)]
-        scores = _add_up(reduce(DataFrame.union, parts))
+        sums = [F.sum(name).alias(name) for name in _SUMS]
+        scores = reduce(DataFrame.union, parts).groupBy("doc_id").agg(*sums)
         perplexity = F.pow(10, -F.col("score") / F.col("n_tokens"))
         return materialize(scores.withColumn("perplexity", perplexity))
 
 
-def _add_up(parts: DataFrame) -> DataFrame:
-    return parts.groupBy("doc_id").agg(*[F.sum(name).alias(name) for name in _SUMS])
+def _add_packed(parts: pa.Table) -> pa.Table:
+    """Add up what all cells found for one share of the documents."""
+    places, doc_ids = pd.factorize(numbers(parts, "doc_id"))
+    sums = {
+        name: np.bincount(places, numbers(parts, name, kind)).astype(kind)
+        for name, kind in _SUMS.items()
+    }
+    return pa.table({"doc_id": doc_ids, **sums})
 
 
 def _count_copies(texts: DataFrame, model: LanguageModel) -> pd.Series:
@@ -114,9 +122,11 @@ class _Scorer:
             cells = cells.withColumns({"cell": address, "role": F.lit(name)}).drop("copies", "copy")
             known = known.unionByName(cells, allowMissingColumns=True)
 
-        schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
+        schema = ", ".join(["share long", *(f"{name} binary" for name in ("doc_id", *_SUMS))])
         paired = tokens.groupBy("cell").cogroup(known.groupBy("cell"))
-        return _add_up(paired.applyInArrow(lambda sent, held: self.score(sent, held), schema))
+        parts = paired.applyInArrow(lambda sent, held: self.score(sent, held), schema)
+        schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
+        return parts.groupBy("share").applyInArrow(_add_packed, schema)
 
     def deal(self, wave: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grid = self.model.grid
@@ -186,4 +196,7 @@ class _Scorer:
         base_scores = np.log10((counts + 1) / (model.n_tokens + model.n_words + 1))
         per_token = (counts > 0)[word_at], base_scores[word_at], scores
         sums = [np.diff(runs), *(np.add.reduceat(values, runs[:-1]) for values in per_token)]
-        return pa.table({"doc_id": doc_ids[runs[:-1]], **dict(zip(_SUMS, sums))})
+        doc_ids = doc_ids[runs[:-1]]
+        shares = mix(doc_ids.view(np.uint64)) % (model.grid.n_cells + int(self.copies.sum()))
+        shares = shares.view(np.int64) // self.waves
+        return pa.table(dealt("share", shares, doc_id=doc_ids, **dict(zip(_SUMS, sums))))
