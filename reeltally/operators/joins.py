@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StringType
 
 BROADCAST_BYTES = 32 * 1024 * 1024
+BITMAP_WORDS = 1 << 20
 
 # Only this many keys are split, which bounds the broadcast of their list. Every other key holds
 # at most the same small fraction of the rows, and is joined in the ordinary way.
@@ -41,6 +42,20 @@ def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(keys) if small else keys, keys.columns, "left_semi")
 
 
+def likely_matches(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """All rows that equal a row of ``keys`` in its columns, nulls included, and a few others.
+
+    The rows aren't shuffled, however many keys there are: each key sets one bit of a bitmap of at
+    most ``BITMAP_WORDS`` 64-bit words, and that is broadcast. Works on a stream of ``rows`` too.
+    """
+    key_hash = F.xxhash64(*keys.columns)
+    word, place = F.pmod(key_hash, BITMAP_WORDS), F.shiftrightunsigned(key_hash, 58).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
+    bitmap = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+
+
 def measure_bytes(table: DataFrame) -> int:
     """The size of a flat table's rows in memory: 16 bytes a value, plus all its text."""
     row_bytes = F.lit(16 * (len(table.columns) + 1)).cast("long")

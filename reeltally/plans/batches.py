@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from reeltally import schemas
 from reeltally.concurrency import together
+from reeltally.functions.ratings import in_range
 from reeltally.operators import merge
 from reeltally.operators.aggregate import MOVIE_KEY, movie_totals, rating_totals, with_rounded_stats
+from reeltally.operators.joins import likely_matches
 from reeltally.operators.portions import by_dump_day
 from reeltally.plans import state
 from reeltally.sources.tables import read_table, read_tables
@@ -92,7 +94,10 @@ def touched_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 def unmatched_ratings(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write the ratings that a merge would lose, with the reason, so that they can be repaired."""
     averages, events = read_tables(spark, data_dir, "avg_ratings", "rating_events")
-    rejects = merge.unmergeable(events.select("event_id", *MOVIE_KEY, "rating"), averages)
+    # Faulty keys are found on the distinct ones, so that only suspect ratings meet the catalogue.
+    faulty = events.select(MOVIE_KEY).distinct().join(averages, MOVIE_KEY, "left_anti")
+    suspects = likely_matches(events.where(in_range()), faulty).union(events.where(~in_range()))
+    rejects = merge.unmergeable(suspects.select("event_id", *MOVIE_KEY, "rating"), averages)
     return write_table(rejects.hint("rebalance"), output_path(spark, out, "unmatched"))
 
 

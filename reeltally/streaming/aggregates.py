@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from reeltally.functions.clock import CYCLE
 from reeltally.functions.ratings import is_usable_and_timed
 from reeltally.operators.aggregate import MOVIE_KEY, movie_totals
+from reeltally.operators.joins import likely_matches
 from reeltally.operators.merge import add_ratings
 from reeltally.sources.tables import read_table, read_tables
 from reeltally.storage.snapshots import Draft, SnapshotStore
@@ -36,7 +37,9 @@ def start_running_averages(
         rows = merged.select("movie_id", "avg_rating", "cnt", count.alias("new_ratings"))
         draft.upsert(RUNNING_AVERAGES, rows, key=["movie_id"])
 
-    return start_updates(movie_totals(ratings), store, publish, interval)
+    # Unknown ids and mistyped titles would otherwise stay in the state for good.
+    known = likely_matches(ratings, averages.select(MOVIE_KEY))
+    return start_updates(movie_totals(known), store, publish, interval)
 
 
 def start_window_stats(

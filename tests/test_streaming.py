@@ -111,6 +111,16 @@ def test_aggregation_state_survives_a_stop(events, frame, fail_once, after_commi
     )
 
 
+def test_ratings_of_no_stored_movie_leave_no_state(events, frame):
+    def averager(ratings, store):
+        return aggregates.start_running_averages(ratings, store, stored)
+
+    stored = frame([movie(1)], schemas.AVERAGES)
+    query = events.start(averager, [event(1), event(2, movie_id=9), event(3, title="t")])
+    query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numRowsUpdated == 1
+
+
 def test_aggregation_state_is_on_disk_without_changing_the_session(spark, events):
     query = events.start(aggregates.start_window_stats, [event(1)])
     query.awaitTermination()
