@@ -3,12 +3,14 @@
 A column of variable-length values is held as one flat array plus the length of each row.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 # Text is worked on in slices of about this size, which bounds a Python worker's memory.
 SLICE_BYTES = 2 << 20
@@ -79,6 +81,26 @@ def sliced_by_text(
             yield batch[rows]
 
 
+def sliced_udf(function: Callable[..., pa.Array], schema: str) -> Callable[..., Column]:
+    """A UDF that calls ``function`` on one slice of its columns at a time; the first holds texts.
+
+    Each slice's result goes back at once, so neither side ever holds that of a whole batch. The
+    UDF counts as non-deterministic only so that Spark doesn't evaluate it again for a filter.
+    """
+
+    def run(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for batch in batches:
+            columns = batch if isinstance(batch, tuple) else (batch,)
+            for rows in text_slices(columns[0]):
+                yield function(*(column[rows] for column in columns))
+
+    return F.arrow_udf(run, schema).asNondeterministic()
+
+
+def struct_column(**fields) -> pa.Array:
+    return pa.record_batch(fields).to_struct_array()
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
     """Recut batches that are sorted by ``key`` so that no group is split between two of them.
 

@@ -20,7 +20,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.llm.batches import list_column, offsets_of, pack, ranges, text_slices, unpack
+from reeltally.llm.batches import (
+    list_column,
+    offsets_of,
+    pack,
+    ranges,
+    sliced_udf,
+    struct_column,
+    unpack,
+)
 from reeltally.llm.corpus import valid_text, with_fields
 from reeltally.llm.words import SPACE, read_characters
 
@@ -179,15 +187,13 @@ def encode_documents(
     """
     shared = _share(docs, tokenizer)
 
-    @F.arrow_udf("token_ids array<int>" + ", decoded string" * round_trip)
     def encode(texts: pa.Array) -> pa.Array:
-        parts = [shared().encode(texts[rows]) for rows in text_slices(texts)]
-        fields = {"token_ids": pa.concat_arrays(parts)}
-        if round_trip:
-            fields["decoded"] = pa.concat_arrays([shared().decode(ids) for ids in parts])
-        return pa.record_batch(fields).to_struct_array()
+        ids = shared().encode(texts)
+        decoded = {"decoded": shared().decode(ids)} if round_trip else {}
+        return struct_column(token_ids=ids, **decoded)
 
-    return with_fields(docs, encode.asNondeterministic()(valid_text()))
+    schema = "token_ids array<int>" + ", decoded string" * round_trip
+    return with_fields(docs, sliced_udf(encode, schema)(valid_text()))
 
 
 def decode_documents(docs: DataFrame, tokenizer: ByteTokenizer) -> DataFrame:

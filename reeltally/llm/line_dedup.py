@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.llm.batches import text_slices
+from reeltally.llm.batches import sliced_udf
 from reeltally.llm.corpus import (
     named_texts,
     one_row_per_id,
@@ -64,19 +64,14 @@ def remove_aligned_lines(docs: DataFrame, min_block_chars: int = 20) -> DataFram
         outlines = work.save("outlines", outlines)
         partners = materialize(_find_partners(work, outlines, min_block_chars))
 
-    @F.arrow_udf(_RESULT)
-    def delete(texts: pa.Array, hashes: pa.Array, partners: pa.Array) -> pa.Array:
-        parts = []
-        for rows in text_slices(texts):
-            columns = (column[rows].to_pylist() for column in (texts, hashes, partners))
-            results = [_delete_blocks(*row, min_block_chars) for row in zip(*columns)]
-            parts.append(pa.array(results, _RESULT_TYPE))
-        return pa.concat_arrays(parts)
+    def delete(*columns: pa.Array) -> pa.Array:
+        rows = zip(*(column.to_pylist() for column in columns))
+        return pa.array([_delete_blocks(*row, min_block_chars) for row in rows], _RESULT_TYPE)
 
     name = unused_name(docs, "partners")
     paired = docs.join(partners.toDF("doc_id", name), "doc_id", "left")
     hashes = F.when(F.col(name).isNotNull(), _hashes(_trimmed_lines()))
-    result = delete.asNondeterministic()(valid_text(), hashes, name)
+    result = sliced_udf(delete, _RESULT)(valid_text(), hashes, name)
     return with_fields(paired.select(*quoted_columns(docs), name), result).drop(name)
 
 

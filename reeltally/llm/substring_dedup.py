@@ -29,7 +29,8 @@ from reeltally.llm.batches import (
     ranges,
     run_offsets,
     sliced_by_text,
-    text_slices,
+    sliced_udf,
+    struct_column,
     unpack,
 )
 from reeltally.llm.corpus import named_texts, one_row_per_id, unused_name, valid_text, with_fields
@@ -68,7 +69,7 @@ def remove_repeated_spans(docs: DataFrame, k: int = 20) -> DataFrame:
     per_document = spans.groupBy("doc_id").agg(
         F.collect_list(F.struct("start", "length")).alias(name)
     )
-    cut = F.arrow_udf(_cut_spans, "text string, n_words long, n_removed long").asNondeterministic()
+    cut = sliced_udf(_cut_spans, "text string, n_words long, n_removed long")
     marked = docs.join(per_document, "doc_id", "left")
     return with_fields(marked, cut(valid_text(), name)).drop(name)
 
@@ -302,18 +303,11 @@ def _digest_spans(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _cut_spans(texts: pa.Array, span_lists: pa.Array) -> pa.Array:
-    parts = []
-    for rows in text_slices(texts):
-        words = split_words(texts[rows])
-        _, first, lengths = _locate(words, span_lists[rows])
-        size = len(words.starts) + 1
-        opened = np.bincount(first, minlength=size) - np.bincount(first + lengths, minlength=size)
-        kept = np.flatnonzero(np.cumsum(opened)[:-1] == 0)
-        n_kept = np.diff(np.searchsorted(kept, offsets_of(words.counts)))
-        fields = {
-            "text": words.joined(kept, n_kept).view(pa.string()),
-            "n_words": words.counts,
-            "n_removed": words.counts - n_kept,
-        }
-        parts.append(pa.record_batch(fields).to_struct_array())
-    return pa.concat_arrays(parts)
+    words = split_words(texts)
+    _, first, lengths = _locate(words, span_lists)
+    size = len(words.starts) + 1
+    opened = np.bincount(first, minlength=size) - np.bincount(first + lengths, minlength=size)
+    kept = np.flatnonzero(np.cumsum(opened)[:-1] == 0)
+    n_kept = np.diff(np.searchsorted(kept, offsets_of(words.counts)))
+    text = words.joined(kept, n_kept).view(pa.string())
+    return struct_column(text=text, n_words=words.counts, n_removed=words.counts - n_kept)

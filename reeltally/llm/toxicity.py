@@ -28,7 +28,7 @@ from reeltally.llm.batches import (
     row_numbers,
     run_offsets,
     sliced_by_text,
-    text_slices,
+    sliced_udf,
     unpack,
 )
 from reeltally.llm.corpus import named_texts, valid_text
@@ -88,7 +88,8 @@ def fit_toxicity(
         if not n_toxic or prior in (0, 1):
             return ToxicityModel(np.empty(0, np.int64), np.empty(0), _logit(prior))
         features = _candidate_features(sample, n_toxic, n_unlabelled, training.max_features)
-        examples = sample.select("toxic", "unlabelled", _feature_lists(features)("text")).toArrow()
+        feature_lists = sliced_udf(lambda texts: _feature_lists(features, texts), "array<int>")
+        examples = sample.select("toxic", "unlabelled", feature_lists("text")).toArrow()
     toxic, unlabelled, present = (column.combine_chunks() for column in examples.columns)
     rows, columns = row_numbers(present.value_lengths().to_numpy()), present.flatten().to_numpy()
     weights, bias = minimise_risk(
@@ -115,12 +116,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, name: str = "score") -
 
     Null and empty texts score as any text without a toxic feature. Repeated rows stay repeated.
     """
-
-    @F.arrow_udf("double")
-    def score(texts: pa.Array) -> pa.Array:
-        return pa.array(np.concatenate([model.score(texts[rows]) for rows in text_slices(texts)]))
-
-    return docs.withColumn(name, score.asNondeterministic()(valid_text()))
+    score = sliced_udf(lambda texts: pa.array(model.score(texts)), "double")
+    return docs.withColumn(name, score(valid_text()))
 
 
 def minimise_risk(
@@ -200,16 +197,9 @@ def _count_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.record_batch({"feature": features, **counts})
 
 
-def _feature_lists(features: np.ndarray):
-    @F.arrow_udf("array<int>")
-    def feature_lists(texts: pa.Array) -> pa.Array:
-        parts = []
-        for part in (texts[rows] for rows in text_slices(texts)):
-            rows, found = _present(part, features)
-            parts.append(list_column(found.astype(np.int32), np.bincount(rows, None, len(part))))
-        return pa.concat_arrays(parts)
-
-    return feature_lists
+def _feature_lists(features: np.ndarray, texts: pa.Array) -> pa.Array:
+    rows, found = _present(texts, features)
+    return list_column(found.astype(np.int32), np.bincount(rows, minlength=len(texts)))
 
 
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
