@@ -104,7 +104,7 @@ def train_language_model(
         raise ValueError("burn_in must be at least 0, and samples at least 1")
     spark = docs.sparkSession
     folder = Folder(spark, output_path(spark, path, "language-model"))
-    sampler = _Sampler(Grid.for_texts(docs), samples, seed)
+    sampler = _Sampler(Grid.for_texts(docs), burn_in, seed)
     random = np.random.default_rng(seed)
     with workspace(spark, "seating") as work:
         pairs = write_table(sampler.grid.count_pairs(docs), folder / "pairs")
@@ -118,7 +118,7 @@ def train_language_model(
         for sweep in range(burn_in + samples):
             base_rate = random.gamma(PARENT_STRENGTH / DISCOUNT + parent_tables) / (n_words + 1)
             tallies = seats.mapInArrow(sampler.tally, _TALLIES).groupBy("shard")
-            state = state.groupBy("shard").cogroup(tallies)
+            state = state.drop("masses", "asked", "askers").groupBy("shard").cogroup(tallies)
             state = work.save("state", state.applyInArrow(sampler.parent(sweep, base_rate), _STATE))
             customers, parent_tables, mass, *likelihoods = _add_sums(state, 3 + len(STRENGTHS))
             strength = STRENGTHS[np.argmax(likelihoods + random.gumbel(size=len(STRENGTHS)))]
@@ -207,7 +207,7 @@ class _Sampler:
     """The steps of a sweep. Columns with a history hold the latest sample last."""
 
     grid: Grid
-    kept: int
+    burn_in: int
     seed: int
 
     def tally(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -239,8 +239,8 @@ class _Sampler:
             return packed_row(
                 shard=state["shard"][0].as_py(),
                 **{n: numbers(state, n) for n in ("keys", "counts", "single_own", "single_served")},
-                own=self._remember(state, "own", own),
-                weights=self._remember(state, "weights", weights),
+                own=self._remember(state, "own", own, sweep),
+                weights=self._remember(state, "weights", weights, sweep),
                 masses=masses,
                 asked=np.searchsorted(keys, asked),
                 askers=np.c_[tallies["cell"].to_numpy(), as_word, sizes],
@@ -279,14 +279,15 @@ class _Sampler:
             )
             tables = numbers(seats, "tables")[-len(pairs.codes) :]
             tables = reseat(random, pairs.counts, tables, gammas * chances)
-            history = self._remember(seats, "tables", tables)
+            history = self._remember(seats, "tables", tables, sweep + 1)
             return packed_row(cell=seats["cell"][0].as_py(), **pairs._asdict(), tables=history)
 
         return seat_children
 
-    def _remember(self, row: pa.Table, name: str, latest: np.ndarray) -> np.ndarray:
-        earlier = numbers(row, name, latest.dtype) if name in row.column_names else latest[:0]
-        return np.concatenate([earlier, latest])[-self.kept * len(latest) :]
+    def _remember(self, row: pa.Table, name: str, latest: np.ndarray, sample: int) -> np.ndarray:
+        if sample <= self.burn_in:
+            return latest
+        return np.concatenate([numbers(row, name, latest.dtype), latest])
 
     def _random(self, sweep: int, step: int, place: pa.Array) -> np.random.Generator:
         """A generator that gives a repeated task the same draws again."""
