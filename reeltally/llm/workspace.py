@@ -19,6 +19,8 @@ _PASS_SETTINGS = {
     # Each pass ends in a written table, so its shuffle files are of no more use once it is over.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
+    # Tasks work on slices of a few MB, and larger batches would only sit in memory twice.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
 }
 
 
