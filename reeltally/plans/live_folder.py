@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from reeltally.operators.aggregate import MOVIE_KEY, movie_totals
 from reeltally.operators.joins import lookup_join
+from reeltally.operators.ordered import with_preceding
 from reeltally.plans import state
 from reeltally.plans.cycle import PROCESSED_LISTS, merge_dumps
+from reeltally.plans.repairs import LINE_CHUNK_BITS
 from reeltally.sources.dump_folder import DumpFolder
 from reeltally.sources.growing_dumps import GrowingDumpFolder
 from reeltally.sources.spool import Spool, name_in_spool, original_name
@@ -48,14 +50,16 @@ def cycle_live_folder(spark: SparkSession, data_dir: str, out: str | None = None
     halves = materialize(
         lines.where(~is_hidden())
         .groupBy("file_name")
-        .agg(F.count("*").alias("length"), F.min("line_no").alias("first"))
+        .agg(F.count("*").alias("length"))
         .where(F.col("length") % 2 == 0)
         .join(applied, "file_name", "left_anti")
     )
     lines = lookup_join(lines, halves, ["file_name"], "left")
     growing = F.isnotnull("length")
+    chunk = F.shiftright("line_no", LINE_CHUNK_BITS)
+    counted = with_preceding(lines, ["file_name"], ["line_no"], chunk, F.sum, earlier=F.lit(1))
     spool = Spool(spark)
-    spool.restore(lines.where(~growing | F.expr("2 * (line_no - first) < length")))
+    spool.restore(counted.where(~growing | (2 * F.coalesce("earlier", F.lit(0)) < F.col("length"))))
 
     first = state.scratch_state(spark, data_dir, state.AVERAGES).begin()
     first.replace(state.MANIFEST, applied.withColumn("file_name", name_in_spool()))

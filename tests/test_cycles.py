@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reeltally import schemas
 from reeltally.plans import backlog, batches, bootstrap, cycle, database_cycle, dump_files, state
-from reeltally.plans.archive import RatingArchive
+from reeltally.plans.archive import RatingArchive, compact_rating_archive
 from reeltally.plans.export import DumpExport
 from reeltally.plans.sql import STANDINGS_AFTER_ALL_CYCLES
 from reeltally.rules import RankingPolicy
@@ -226,6 +226,14 @@ def test_the_archive_takes_late_rows_and_ignores_repeats(spark, frame, tmp_path)
     assert archive.read().count() == 2
 
 
+def test_the_archive_job_loads_each_day_in_turn_from_its_own_rows(spark, make_data, monkeypatch):
+    loads = []
+    monkeypatch.setattr(RatingArchive, "load_day", lambda _, e, d: loads.append((d, e.count())))
+    events = [event(number, dumped=at(days=day)) for number, day in enumerate([3, 0, 1, 3])]
+    compact_rating_archive(spark, make_data(rating_events=events))
+    assert loads == [(at(days=day).date(), count) for day, count in [(0, 1), (1, 1), (3, 2)]]
+
+
 def test_a_backfill_equals_daily_loads(spark, awkward_dir, tmp_path):
     events = read_table(spark, awkward_dir, "rating_events")
     daily, at_once = (RatingArchive(spark, str(tmp_path / name)) for name in ("daily", "at once"))
