@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 
 from reeltally.frames import literal_frame
 from reeltally.llm.batches import sliced_by_text
-from reeltally.llm.corpus import named_texts, one_row_per_id
+from reeltally.llm.corpus import named_texts, one_row_per_id, valid_text
 from reeltally.llm.known_licenses import known_texts
+from reeltally.sources.text_files import name_within
+from reeltally.storage.folders import Folder
 from reeltally.storage.scratch import materialize
 
 # A catalogue may hold this many distinct texts, which bounds its broadcast to about 15 MB.
@@ -100,6 +102,17 @@ def default_catalogue(spark: SparkSession) -> DataFrame:
     return literal_frame(spark, list(known_texts()), "license string, text string")
 
 
+def read_catalogue(spark: SparkSession, path: str) -> DataFrame:
+    """A catalogue of a folder with one whole licence to a file, such as the SPDX list's texts.
+
+    A licence is named after its file, without ``.txt``. Hidden files are left out.
+    """
+    name = name_within(Folder(spark, path), F.col("_metadata.file_path"))
+    return spark.read.text(path, wholetext=True).select(
+        F.regexp_replace(name, r"\.txt$", "").alias("license"), F.col("value").alias("text")
+    )
+
+
 def scan_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
     """Find the texts of a ``catalogue`` of ``license`` and ``text`` in every whole document.
 
@@ -111,8 +124,8 @@ def scan_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
     """
     catalogue = default_catalogue(docs.sparkSession) if catalogue is None else catalogue
     schema = "license string, digest string, opening string, n_words long"
-    known = catalogue.select("license", "text").dropna().mapInArrow(_digest_catalogue, schema)
-    known = materialize(known.where("n_words > 0").distinct())
+    texts = catalogue.select("license", valid_text()).dropna()
+    known = materialize(texts.mapInArrow(_digest_catalogue, schema).where("n_words > 0").distinct())
     if known.count() > MAX_CATALOGUE_TEXTS:
         raise ValueError(f"a catalogue may hold at most {MAX_CATALOGUE_TEXTS} distinct texts")
     lengths = dict(known.groupBy("opening").agg(F.collect_set("n_words")).collect())

@@ -74,6 +74,19 @@ def test_a_catalogue_of_ones_own(frame, monkeypatch):
         licenses.scan_licenses(docs, catalogue)
 
 
+def test_a_folder_of_long_licences_serves_as_a_catalogue(spark, frame, tmp_path):
+    # The licences are made up, and one of them is no valid UTF-8 on purpose.
+    long, short = prose(0, 6000), prose(1, 30)
+    (tmp_path / "Long-2.0+.txt").write_text(f"Copyright 2007 Someone\n{textwrap.fill(long)}")
+    (tmp_path / "Short 1.1").write_bytes(short.encode() + b" \xa7")
+    (tmp_path / "Empty.txt").touch()
+    (tmp_path / ".hidden").write_text(short)
+    rows = [(1, textwrap.fill(long.upper(), 40)), (2, short), (3, f"{long} altered"), (4, "")]
+    catalogue = licenses.read_catalogue(spark, str(tmp_path))
+    found = by_id(licenses.scan_licenses(frame(rows, DOCS), catalogue))
+    assert [found[n].licenses for n, _ in rows] == [["Long-2.0+"], ["Short 1.1"], [], []]
+
+
 def test_the_query_finds_exactly_the_documents_with_a_notice(spark, sample_dir):
     notices = {
         "Licensed under the Apache License, Version 2.0.": "Apache-2.0",
