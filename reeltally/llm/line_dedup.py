@@ -9,6 +9,7 @@ their partners only if they are still standing by then.
 from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -84,7 +85,7 @@ def _hashes(lines: Column) -> Column:
 
 
 def _find_partners(work: Workspace, outlines: DataFrame, min_chars: int) -> DataFrame:
-    """For each document, the earlier ones that it overlaps, those of its rarest lines first."""
+    """Per document, excerpts of the earlier ones it overlaps, those of its rarest lines first."""
     lines = (
         outlines.withColumn("n_lines", F.size("hashes"))
         .select("doc_id", "n_lines", F.posexplode(F.arrays_zip("hashes", "sizes")))
@@ -103,40 +104,66 @@ def _find_partners(work: Workspace, outlines: DataFrame, min_chars: int) -> Data
     pairs = (
         lines.join(work.save("shared", shared), "hash")
         .where("source_id < doc_id")
-        .groupBy("doc_id", "source_id")
+        .groupBy("doc_id", "source_id", "n_lines")
         .agg(
             F.min("frequency").alias("frequency"),
             F.sum("chars").alias("chars"),
             F.collect_list("line").alias("anchors"),
-            F.greatest(F.min(shift), F.lit(0)).alias("reach_start"),
-            F.max(shift + F.col("n_lines")).alias("reach_end"),
+            F.sort_array(F.collect_set(shift)).alias("shifts"),
         )
         .where(F.col("chars") >= min_chars)
     )
-    # A long source isn't copied whole to every short document that quotes one of its lines.
-    in_reach = F.slice("hashes", F.col("reach_start") + 1, F.expr("reach_end - reach_start"))
-    partner = F.struct("frequency", "source_id", "anchors", in_reach.alias("hashes"))
+    hashes = F.slice("hashes", F.col("start") + 1, F.col("end") - F.col("start"))
+    excerpt = F.struct("frequency", "source_id", "start", "anchors", hashes.alias("hashes"))
     return (
-        pairs.join(outlines.select(F.col("doc_id").alias("source_id"), "hashes"), "source_id")
+        _stretches_in_reach(pairs)
+        .join(outlines.select(F.col("doc_id").alias("source_id"), "hashes"), "source_id")
         .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_list(partner)))
+        .agg(F.sort_array(F.collect_list(excerpt)).alias("excerpts"))
+    )
+
+
+def _stretches_in_reach(pairs: DataFrame) -> DataFrame:
+    """The stretches of a source that a document covers when laid over it at its ``shifts``.
+
+    So a long source isn't copied whole to every short page that has its header and its footer.
+    A pair's first stretch carries all its ``anchors``.
+    """
+
+    def without_neighbour(side: int) -> Column:
+        def is_far(shift: Column, at: Column) -> Column:
+            gap = F.abs(F.get("shifts", at + side) - shift)
+            return gap.isNull() | (gap > F.col("n_lines"))
+
+        return F.filter("shifts", is_far)
+
+    runs = F.arrays_zip(without_neighbour(-1).alias("first"), without_neighbour(1).alias("last"))
+    return pairs.select("*", F.posexplode(runs)).select(
+        "doc_id",
+        "source_id",
+        "frequency",
+        F.when(F.col("pos") == 0, F.col("anchors")).alias("anchors"),
+        F.greatest("col.first", F.lit(0)).alias("start"),
+        (F.col("col.last") + F.col("n_lines")).alias("end"),
     )
 
 
 def _delete_blocks(
-    text: str | None, hashes: list[int] | None, partners: list[dict] | None, min_chars: int
+    text: str | None, hashes: list[int] | None, excerpts: list[dict] | None, min_chars: int
 ) -> tuple:
-    if not partners:
+    if not excerpts:
         return text, text.count("\n") + 1 if text else 0, 0, []
     lines = text.split("\n")
     source_of: list[int | None] = [None] * len(lines)
-    for partner in partners:
-        anchors = sorted(line for line in partner["anchors"] if source_of[line] is None)
-        for block in _aligned_blocks(hashes, partner["hashes"], anchors) if anchors else ():
+    for source_id, (first, *further) in groupby(excerpts, itemgetter("source_id")):
+        anchors = sorted(line for line in first["anchors"] if source_of[line] is None)
+        # None matches no line, so no block runs from one excerpt into the next.
+        theirs = first["hashes"] + [line for part in further for line in (None, *part["hashes"])]
+        for block in _aligned_blocks(hashes, theirs, anchors) if anchors else ():
             if sum(len(lines[line].strip(_BLANKS)) for line in block) >= min_chars:
                 for line in block:
                     if source_of[line] is None:
-                        source_of[line] = partner["source_id"]
+                        source_of[line] = source_id
 
     kept, blocks = [], []
     for source_id, run in groupby(range(len(lines)), source_of.__getitem__):
@@ -148,7 +175,7 @@ def _delete_blocks(
     return "\n".join(kept), len(lines), len(lines) - len(kept), blocks
 
 
-def _aligned_blocks(ours: list[int], theirs: list[int], anchors: list[int]) -> Iterator[range]:
+def _aligned_blocks(ours: Sequence, theirs: Sequence, anchors: list[int]) -> Iterator[range]:
     """The blocks of the diff, then those around the anchors that it had to leave out.
 
     A diff keeps the order and uses each line once, so it misses a block that was moved or repeated.
