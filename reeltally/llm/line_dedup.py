@@ -154,24 +154,24 @@ def _delete_blocks(
     if not excerpts:
         return text, text.count("\n") + 1 if text else 0, 0, []
     lines = text.split("\n")
-    source_of: list[int | None] = [None] * len(lines)
+    block_of: list[tuple[int, range] | None] = [None] * len(lines)
     for source_id, (first, *further) in groupby(excerpts, itemgetter("source_id")):
-        anchors = sorted(line for line in first["anchors"] if source_of[line] is None)
+        anchors = sorted(line for line in first["anchors"] if block_of[line] is None)
         # None matches no line, so no block runs from one excerpt into the next.
         theirs = first["hashes"] + [line for part in further for line in (None, *part["hashes"])]
         for block in _aligned_blocks(hashes, theirs, anchors) if anchors else ():
             if sum(len(lines[line].strip(_BLANKS)) for line in block) >= min_chars:
                 for line in block:
-                    if source_of[line] is None:
-                        source_of[line] = source_id
+                    if block_of[line] is None:
+                        block_of[line] = source_id, block
 
     kept, blocks = [], []
-    for source_id, run in groupby(range(len(lines)), source_of.__getitem__):
+    for found, run in groupby(range(len(lines)), block_of.__getitem__):
         run = list(run)
-        if source_id is None:
+        if found is None:
             kept += lines[run[0] : run[-1] + 1]
         else:
-            blocks.append((run[0], len(run), source_id))
+            blocks.append((run[0], len(run), found[0]))
     return "\n".join(kept), len(lines), len(lines) - len(kept), blocks
 
 

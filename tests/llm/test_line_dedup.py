@@ -1,9 +1,13 @@
+import random
+
 import pyarrow.parquet as pq
 from hypothesis import given
 from hypothesis import strategies as st
 
+from reeltally.llm import line_dedup
 from reeltally.llm.line_dedup import common_blocks, patience_matches, remove_aligned_lines
 from reeltally.llm.queries import repeated_lines
+from reeltally.storage.scratch import materialize
 from tests.llm.support import DOCS, by_id, prose
 
 A, B, C, D, E, FOOTER = (prose(seed, 8) for seed in range(6))
@@ -61,6 +65,20 @@ def test_a_line_or_text_in_very_many_documents_stays_in_the_first_only(frame, sc
     assert [n for n in range(600, 900) if found[n].text] == [600]
 
 
+def test_short_pages_get_only_excerpts_of_a_long_source(frame, monkeypatch):
+    def measured(partners):
+        shipped.extend(sum(len(part.hashes) for part in row[1]) for row in partners.collect())
+        return materialize(partners)
+
+    shipped = []
+    monkeypatch.setattr(line_dedup, "materialize", measured)
+    rows = [(0, lines(A, *(f"line {n} of a very long text" for n in range(5000)), FOOTER))]
+    rows += [(n, lines(A, prose(n + 9, 9), FOOTER)) for n in range(1, 50)]
+    found = by_id(remove_aligned_lines(frame(rows, DOCS)))
+    assert all(found[n].text == prose(n + 9, 9) for n in range(1, 50))
+    assert shipped == [6] * 49
+
+
 def test_odd_rows(frame, with_clashing_columns):
     long = lines(*(f"line {n} of a very long text" for n in range(30_000)))
     rows = [(None, A), (1, A), (1, A), (2, None), (3, ""), (4, long), (5, lines("Top", long))]
@@ -78,9 +96,24 @@ def test_odd_rows(frame, with_clashing_columns):
 
 
 def test_the_query_deletes_only_what_its_source_holds_and_all_long_repeats(spark, sample_dir):
-    found = by_id(repeated_lines(spark, sample_dir))
     docs = pq.read_table(f"{sample_dir}/documents.parquet").sort_by("doc_id").to_pylist()
     texts = {doc["doc_id"]: doc["text"].split("\n") for doc in docs}
+    assert_only_repeats_went(texts, by_id(repeated_lines(spark, sample_dir)))
+
+
+def test_patchworks_of_earlier_documents_lose_only_what_they_quote(frame, scattered):
+    draw, texts = random.Random(0), {}
+    for n in range(200):
+        texts[n] = [prose(draw.random(), draw.choice([0, 1, 8])) for _ in range(3 if n else 2000)]
+        for source in draw.choices([0, n // 2, n - 1], k=4 if n else 0):
+            start, at = draw.randrange(len(texts[source])), draw.randrange(len(texts[n]))
+            texts[n][at:at] = texts[source][start : start + draw.randint(1, 9)]
+    docs = frame([(n, lines(*text)) for n, text in texts.items()], DOCS)
+    assert_only_repeats_went(texts, by_id(remove_aligned_lines(docs)))
+
+
+def assert_only_repeats_went(texts: dict[int, list[str]], found: dict) -> None:
+    """Each removed block stands whole in its source, and no long repeated line is left."""
     seen, repeats, left = set(), 0, 0
     for doc_id, before in texts.items():
         gone = set()
