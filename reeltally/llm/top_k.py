@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.llm.batches import list_column, ranges, run_offsets, whole_groups
+from reeltally.llm.batches import list_column, pack, ranges, run_offsets, whole_groups
 from reeltally.llm.corpus import one_row_per_id
 
 # The size of a block of queries, and of a shard of vectors.
@@ -169,6 +169,9 @@ def _search_unit(unit: pa.Table, k: int, measure: Measure) -> Iterator[_Hits]:
     is_query, ids = unit["is_query"].to_numpy(), unit["vec_id"].to_numpy()
     matrix = embedding_matrix(unit, len(unit["embedding"][0]))
     queries, vectors = np.flatnonzero(is_query), np.flatnonzero(~is_query)
+    # Equal vectors tie, so only the first k by id can rank, or one more if the query is among them.
+    vectors = vectors[np.argsort(ids[vectors])]
+    vectors = vectors[_copies_before(matrix[vectors]) <= k]
     for ours in _pieces(queries, TILE_QUERIES):
         found = []
         for theirs in _pieces(vectors, TILE_VECTORS):
@@ -181,6 +184,14 @@ def _search_unit(unit: pa.Table, k: int, measure: Measure) -> Iterator[_Hits]:
         yield from found
 
 
+def _copies_before(rows: np.ndarray) -> np.ndarray:
+    """For each row of a matrix, how many earlier rows are the same, bit for bit."""
+    codes = pack(rows, np.arange(len(rows) + 1)).dictionary_encode().indices.to_numpy()
+    counts = np.empty(len(rows), np.int64)
+    counts[np.argsort(codes, kind="stable")] = ranges(0, np.bincount(codes))
+    return counts
+
+
 def _pieces(values: np.ndarray, size: int) -> Iterator[np.ndarray]:
     return (values[start : start + size] for start in range(0, len(values), size))
 

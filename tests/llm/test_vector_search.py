@@ -56,6 +56,20 @@ def test_tiles_and_merge_tree_match_brute_force_with_ties(
     assert rows_of(found) == brute_force(rows[::5], rows, 6, score, measure.sign)
 
 
+def test_copies_of_one_vector_rank_by_id_and_are_not_all_measured(frame):
+    def few_at_once(a, b):
+        assert len(a) <= 30 * 12
+        return top_k.EUCLIDEAN.costs(a, b)
+
+    values = np.random.default_rng(0).normal(size=(3000, 4))
+    values[::3] = values[0]
+    rows, measure = list(enumerate(values.tolist())), replace(top_k.EUCLIDEAN, costs=few_at_once)
+    one_unit = {name: F.lit(1) for name in ("bucket", "blocks", "shards")}
+    queries, vectors = (frame(part, VECTORS).withColumns(one_unit) for part in (rows[:30], rows))
+    found = top_k.search_buckets(queries, vectors.orderBy(F.desc("vec_id")), 5, measure, 1)
+    assert rows_of(found) == brute_force(rows[:30], rows, 5, distance, 1)
+
+
 def test_exact_search_of_odd_rows(frame):
     rows = [(1, [0.5, -0.001]), (1, [0.5, -0.001]), (2, [0.0, 0.0]), (3, [1e30, 0.0]), (4, [1.0])]
     table = frame(rows + UNUSABLE, VECTORS).withColumns({"bucket": F.lit(0), "score": F.lit("x")})
