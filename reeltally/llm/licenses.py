@@ -45,10 +45,6 @@ SPELLINGS = {
     "judgement": "judgment",
     "labelled": "labeled",
     "labour": "labor",
-    "licence": "license",
-    "licenced": "licensed",
-    "licences": "licenses",
-    "licencing": "licensing",
     "noncommercial": "non commercial",
     "noninfringement": "non infringement",
     "offence": "offense",
@@ -59,12 +55,12 @@ SPELLINGS = {
     "practise": "practice",
     "programme": "program",
     "recognise": "recognize",
-    "sublicence": "sub license",
-    "sublicense": "sub license",
     "utilisation": "utilization",
     "whilst": "while",
     "wilful": "willful",
 }
+# The same for stems, which are replaced within any word, in this order.
+STEMS = {"licenc": "licens", "sublicens": "sub licens"}
 
 _WORD = re.compile(r"[^\W_]+")
 _LINE_END = re.compile(r"\r\n?|\n")
@@ -86,6 +82,8 @@ _PASSAGES = pa.schema(
 def canonical_lines(text: str | None) -> Iterator[list[str]]:
     """The canonical words of each line. A copyright line, and a reservation after it, has none."""
     folded = unicodedata.normalize("NFKC", text or "").casefold().replace("&", " and ")
+    for stem, canonical in STEMS.items():
+        folded = folded.replace(stem, canonical)
     after_copyright = False
     for line in _LINE_END.split(folded):
         marker = _LIST_MARKER.match(line)

@@ -21,6 +21,8 @@ def canonical(text: str) -> str:
     [
         ("The  LICENCE,\r\n“as-is” & more", "the license as is and more"),
         ("sub-license sublicence", "sub license sub license"),
+        ("Licencees relicenced licencing", "licensees relicensed licensing"),
+        ("sublicences sub-licenses", "sub licenses sub licenses"),
         (" * Copyright (C) 2020 Someone\n\nAll rights reserved.\n1. Use it", "use it"),
         ("© Someone\n(c) 1999 Another\n(c) third clause", "third clause"),
         ("the above\ncopyright notice", "the above copyright notice"),
