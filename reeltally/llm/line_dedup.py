@@ -1,21 +1,23 @@
 """Removing blocks of lines that an earlier document holds, by aligning pairs of documents.
 
-Each shared line points to the earliest document that holds it. A line in millions of documents
-therefore gives millions of pairs, not their square, and needs no frequency cut-off. A document is
-aligned by patience diff with the partner of its rarest shared line first; commoner lines bring in
-their partners only if they are still standing by then.
+The shortest runs of lines that are long enough to count as a block are hashed, at most two to a
+line, and each shared run points to the earliest document that holds it. A run in millions of
+documents therefore gives millions of pairs, not their square, and needs no frequency cut-off. A
+document is aligned by patience diff with the partner of its rarest shared run first; commoner runs
+bring in their partners only if a line of theirs is still standing by then.
 """
 
-from bisect import bisect_left
-from collections.abc import Iterator, Sequence
-from itertools import groupby
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import accumulate, groupby
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.llm.batches import sliced_udf
+from reeltally.llm.batches import offsets_of, row_numbers, sliced_udf
 from reeltally.llm.corpus import (
     named_texts,
     one_row_per_id,
@@ -28,6 +30,9 @@ from reeltally.llm.workspace import Workspace, workspace
 from reeltally.storage.scratch import materialize
 
 _BLANKS = " \t\r\f\v"
+# Odd, so that it has an inverse modulo 2 ** 64.
+_BASE = 0x9E3779B97F4A7C13
+_RUNS = "doc_id long, n_lines long, line long, size long, hash long"
 _RESULT = (
     "text string, n_lines long, n_removed_lines long,"
     " removed_blocks array<struct<first_line: int, n_lines: int, source_id: long>>"
@@ -46,10 +51,10 @@ _RESULT_TYPE = pa.struct(
 def remove_aligned_lines(docs: DataFrame, min_block_chars: int = 20) -> DataFrame:
     """Delete from each ``text`` the blocks of lines that align with a document of smaller id.
 
-    Lines end at line feeds and are compared without their outer blanks. Two documents overlap if
-    the lines that were first seen in the earlier one make up ``min_block_chars`` characters of the
-    later one. An aligned block of that size is deleted; shorter ones, such as a lone "Yes.", match
-    by chance and stay. So do lines that repeat only within their own document.
+    Lines end at line feeds and are compared without their outer blanks. Every run of lines that
+    an earlier document holds too is deleted if it has ``min_block_chars`` characters, wherever its
+    single lines were first seen. Shorter ones, such as a lone "Yes.", match by chance and stay. So
+    do lines that repeat only within their own document.
 
     Adds ``n_lines``, ``n_removed_lines`` and ``removed_blocks``, whose lines count from 0. Null
     and empty texts have no lines and stay as they are; a text that loses all its lines becomes
@@ -84,34 +89,65 @@ def _hashes(lines: Column) -> Column:
     return F.transform(lines, lambda line: F.xxhash64(line))
 
 
-def _find_partners(work: Workspace, outlines: DataFrame, min_chars: int) -> DataFrame:
-    """Per document, excerpts of the earlier ones it overlaps, those of its rarest lines first."""
-    lines = (
-        outlines.withColumn("n_lines", F.size("hashes"))
-        .select("doc_id", "n_lines", F.posexplode(F.arrays_zip("hashes", "sizes")))
-        .select("doc_id", "n_lines", "pos", "col.*")
-        .toDF("doc_id", "n_lines", "line", "hash", "chars")
-        .where("chars > 0")
+def _shortest_runs(outlines: pa.RecordBatch, min_chars: int) -> pa.RecordBatch:
+    """The shortest run of ``min_chars`` characters that starts at each line, and that ends at it.
+
+    Those that lie within a block of at least that size cover all its lines.
+    """
+    n_lines = outlines["sizes"].value_lengths().fill_null(0).to_numpy().astype(np.int64)
+    rows, bounds = row_numbers(n_lines), offsets_of(n_lines)
+    chars, lines = offsets_of(outlines["sizes"].flatten().to_numpy()), np.arange(len(rows))
+    ahead = np.searchsorted(chars, chars[:-1] + max(min_chars, 1))
+    behind = np.searchsorted(chars, chars[1:] - max(min_chars, 1), "right") - 1
+    opens = ahead <= bounds[rows + 1]
+    closes = (behind >= bounds[rows]) & (ahead[behind] != lines + 1)
+    starts = np.concatenate([lines[opens], behind[closes]])
+    ends = np.concatenate([ahead[opens], lines[closes] + 1])
+    rows = rows[starts]
+    return pa.record_batch(
+        {
+            "doc_id": outlines["doc_id"].take(rows),
+            "n_lines": n_lines[rows],
+            "line": starts - bounds[rows],
+            "size": ends - starts,
+            "hash": _run_hashes(outlines["hashes"].flatten().to_numpy(), starts, ends),
+        }
+    )
+
+
+def _run_hashes(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Polynomial hashes from prefix sums, so that a run of many blank lines costs no more."""
+    powers, inverses = (
+        np.full(len(hashes), pow(_BASE, sign, 1 << 64), np.uint64).cumprod() for sign in (1, -1)
     )
+    sums = np.insert((hashes.view(np.uint64) * powers).cumsum(), 0, 0)
+    return ((sums[ends] - sums[starts]) * inverses[starts]).view(np.int64)
+
+
+def _find_partners(work: Workspace, outlines: DataFrame, min_chars: int) -> DataFrame:
+    """Per document, excerpts of the earlier ones it overlaps, those of its rarest runs first."""
+
+    def hash_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_shortest_runs(batch, min_chars) for batch in batches)
+
+    runs = outlines.mapInArrow(hash_runs, _RUNS)
     place = F.struct(F.col("doc_id").alias("source_id"), F.col("line").alias("source_line"))
     shared = (
-        lines.groupBy("hash")
+        runs.groupBy("hash")
         .agg(F.count("*").alias("frequency"), F.min(place).alias("first"))
         .where("frequency > 1")
         .select("hash", "frequency", "first.*")
     )
     shift = F.col("source_line") - F.col("line")
     pairs = (
-        lines.join(work.save("shared", shared), "hash")
+        runs.join(work.save("shared", shared), "hash")
         .where("source_id < doc_id")
         .groupBy("doc_id", "source_id", "n_lines")
         .agg(
             F.min("frequency").alias("frequency"),
-            F.sum("chars").alias("chars"),
-            F.collect_list("line").alias("anchors"),
+            F.collect_list(F.struct("line", "size", "source_line")).alias("anchors"),
             F.sort_array(F.collect_set(shift)).alias("shifts"),
         )
-        .where(F.col("chars") >= min_chars)
     )
     hashes = F.slice("hashes", F.col("start") + 1, F.col("end") - F.col("start"))
     excerpt = F.struct("frequency", "source_id", "start", "anchors", hashes.alias("hashes"))
@@ -155,15 +191,14 @@ def _delete_blocks(
         return text, text.count("\n") + 1 if text else 0, 0, []
     lines = text.split("\n")
     block_of: list[tuple[int, range] | None] = [None] * len(lines)
-    for source_id, (first, *further) in groupby(excerpts, itemgetter("source_id")):
-        anchors = sorted(line for line in first["anchors"] if block_of[line] is None)
-        # None matches no line, so no block runs from one excerpt into the next.
-        theirs = first["hashes"] + [line for part in further for line in (None, *part["hashes"])]
-        for block in _aligned_blocks(hashes, theirs, anchors) if anchors else ():
-            if sum(len(lines[line].strip(_BLANKS)) for line in block) >= min_chars:
+    chars = [0, *accumulate(len(line.strip(_BLANKS)) for line in lines)]
+    gone = bytearray(len(lines))
+    for source_id, parts in groupby(excerpts, itemgetter("source_id")):
+        for block in _aligned_blocks(hashes, *_joined(list(parts)), gone):
+            if chars[block.stop] - chars[block.start] >= min_chars:
                 for line in block:
-                    if block_of[line] is None:
-                        block_of[line] = source_id, block
+                    if not gone[line]:
+                        gone[line], block_of[line] = True, (source_id, block)
 
     kept, blocks = [], []
     for found, run in groupby(range(len(lines)), block_of.__getitem__):
@@ -175,24 +210,45 @@ def _delete_blocks(
     return "\n".join(kept), len(lines), len(lines) - len(kept), blocks
 
 
-def _aligned_blocks(ours: Sequence, theirs: Sequence, anchors: list[int]) -> Iterator[range]:
-    """The blocks of the diff, then those around the anchors that it had to leave out.
+def _joined(excerpts: list[dict]) -> tuple[list, list[tuple[int, int, int]]]:
+    """One source's excerpts in a row, and the start, end and shift into them of each anchor."""
+    theirs, starts, moves = [], [], []
+    for part in excerpts:
+        starts.append(part["start"])
+        moves.append(len(theirs) - part["start"])
+        # None matches no line, so no block runs from one excerpt into the next.
+        theirs += [*part["hashes"], None]
+    places = map(itemgetter("line", "size", "source_line"), excerpts[0]["anchors"])
+    return theirs[:-1], sorted(
+        (line, line + size, place + moves[bisect_right(starts, place) - 1] - line)
+        for line, size, place in places
+    )
+
+
+def _aligned_blocks(
+    ours: Sequence, theirs: Sequence, anchors: list[tuple[int, int, int]], gone: bytearray
+) -> Iterator[range]:
+    """The blocks of the diff, then those around the anchors whose lines aren't all ``gone`` yet.
 
     A diff keeps the order and uses each line once, so it misses a block that was moved or repeated.
+    The caller marks what it deletes of each block before it asks for the next.
     """
-    offset, covered = max(anchors[0] - len(theirs), 0), set()
-    for start, size in common_blocks(ours[offset : anchors[-1] + len(theirs)], theirs):
-        block = range(offset + start, offset + start + size)
-        covered.update(block)
-        yield block
-    first_place = {line: at for at, line in reversed(list(enumerate(theirs)))}
-    for anchor in (line for line in anchors if line not in covered):
-        start, end, shift = anchor, anchor + 1, first_place[ours[anchor]] - anchor
-        while start > max(0, -shift) and ours[start - 1] == theirs[start - 1 + shift]:
-            start -= 1
+
+    def stands(anchor: tuple[int, int, int]) -> bool:
+        return gone.find(False, *anchor[:2]) >= 0
+
+    anchors = list(filter(stands, anchors))
+    if not anchors:
+        return
+    offset = max(anchors[0][0] - len(theirs), 0)
+    for start, size in common_blocks(ours[offset : anchors[-1][0] + len(theirs)], theirs):
+        yield range(offset + start, offset + start + size)
+    for start, _, shift in filter(stands, anchors):
+        end = start
         while end < min(len(ours), len(theirs) - shift) and ours[end] == theirs[end + shift]:
             end += 1
-        covered.update(range(start, end))
+        while start > max(0, -shift) and ours[start - 1] == theirs[start - 1 + shift]:
+            start -= 1
         yield range(start, end)
 
 

@@ -56,6 +56,37 @@ def test_aligned_blocks_leave_the_later_document(frame, scattered):
     }
 
 
+def test_a_copied_page_of_short_lines_goes_wherever_they_were_first_seen(frame):
+    menu = ["Home", "About us", "Products", "Pricing", "Contact", "Sign in"]
+    rows = [(n, lines(prose(n + 9, 9), item)) for n, item in enumerate(menu)]
+    rows += [(10, lines(*menu)), (11, lines(*menu))]
+    rows += [(12, A), (13, lines("Hi", A, "Bye")), (14, lines(B, "Hi", A, "Bye", C))]
+    found = by_id(remove_aligned_lines(frame(rows, DOCS)))
+    changed = {n: (row.text, row.removed_blocks) for n, row in found.items() if row.removed_blocks}
+    assert changed == {
+        11: ("", [(0, 6, 10)]),
+        13: (lines("Hi", "Bye"), [(1, 1, 12)]),
+        14: (lines(B, C), [(1, 3, 13)]),
+    }
+
+
+def test_exactly_the_long_enough_runs_of_earlier_documents_go(frame, scattered):
+    draw, texts, seen, expected = random.Random(0), {}, set(), {}
+    for n in range(300):
+        choices = ["", *(f"{n // 6}{'x' * size}" for size in (1, 4, 7, 20))]
+        texts[n] = text = draw.choices(choices, k=draw.choice([2, 5, 60]))
+        spans = [range(a, b) for b in range(len(text) + 1) for a in range(b)]
+        runs = {span: tuple(text[at] for at in span) for span in spans}
+        expected[n] = {at for span, run in runs.items() if run in seen for at in span}
+        seen.update(run for run in runs.values() if sum(map(len, run)) >= 20)
+    found = by_id(remove_aligned_lines(frame([(n, lines(*t)) for n, t in texts.items()], DOCS)))
+    assert_only_repeats_went(texts, found)
+    assert expected == {
+        n: {first + at for first, size, _ in row.removed_blocks for at in range(size)}
+        for n, row in found.items()
+    }
+
+
 def test_a_line_or_text_in_very_many_documents_stays_in_the_first_only(frame, scattered):
     rows = [(n, lines(prose(n + 9, 9), FOOTER)) for n in range(600)]
     rows += [(n, lines(A, "Hi", B)) for n in range(600, 900)]
