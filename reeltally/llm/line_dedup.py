@@ -4,7 +4,8 @@ The shortest runs of lines that are long enough to count as a block are hashed,
 line, and each shared run points to the earliest document that holds it. A run in millions of
 documents therefore gives millions of pairs, not their square, and needs no frequency cut-off. A
 document is aligned by patience diff with the partner of its rarest shared run first; commoner runs
-bring in their partners only if a line of theirs is still standing by then.
+bring in their partners only if a line of theirs is still standing by then. A short line that too
+many documents hold to be chance counts as a run by itself.
 """
 
 from bisect import bisect_left, bisect_right
@@ -48,13 +49,17 @@ _RESULT_TYPE = pa.struct(
 )
 
 
-def remove_aligned_lines(docs: DataFrame, min_block_chars: int = 20) -> DataFrame:
+def remove_aligned_lines(
+    docs: DataFrame, min_block_chars: int = 20, boilerplate_docs: int = 10
+) -> DataFrame:
     """Delete from each ``text`` the blocks of lines that align with a document of smaller id.
 
     Lines end at line feeds and are compared without their outer blanks. Every run of lines that
     an earlier document holds too is deleted if it has ``min_block_chars`` characters, wherever its
-    single lines were first seen. Shorter ones, such as a lone "Yes.", match by chance and stay. So
-    do lines that repeat only within their own document.
+    single lines were first seen. Shorter ones, such as a lone "Yes.", may match by chance and stay,
+    but a line that isn't blank and stands in at least ``boilerplate_docs`` documents goes from all
+    but the first, however short it is. Raise that number for source code, whose lone braces would
+    go too. Lines that repeat only within their own document stay.
 
     Adds ``n_lines``, ``n_removed_lines`` and ``removed_blocks``, whose lines count from 0. Null
     and empty texts have no lines and stay as they are; a text that loses all its lines becomes
@@ -68,7 +73,7 @@ def remove_aligned_lines(docs: DataFrame, min_block_chars: int = 20) -> DataFram
             "doc_id", _hashes(lines).alias("hashes"), F.transform(lines, F.length).alias("sizes")
         )
         outlines = work.save("outlines", outlines)
-        partners = materialize(_find_partners(work, outlines, min_block_chars))
+        partners = materialize(_find_partners(work, outlines, min_block_chars, boilerplate_docs))
 
     def delete(*columns: pa.Array) -> pa.Array:
         rows = zip(*(column.to_pylist() for column in columns))
@@ -124,23 +129,42 @@ def _run_hashes(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     return ((sums[ends] - sums[starts]) * inverses[starts]).view(np.int64)
 
 
-def _find_partners(work: Workspace, outlines: DataFrame, min_chars: int) -> DataFrame:
+def _short_lines(outlines: DataFrame, min_chars: int) -> DataFrame:
+    """The lines that are neither blank nor a block by themselves, as runs of one line."""
+    return (
+        outlines.withColumn("n_lines", F.size("hashes"))
+        .select("doc_id", "n_lines", F.posexplode(F.arrays_zip("hashes", "sizes")))
+        .where(F.col("col.sizes").between(1, min_chars - 1))
+        .select("doc_id", "n_lines", "pos", F.lit(1), "col.hashes")
+        .toDF("doc_id", "n_lines", "line", "size", "hash")
+    )
+
+
+def _find_partners(
+    work: Workspace, outlines: DataFrame, min_chars: int, boilerplate_docs: int
+) -> DataFrame:
     """Per document, excerpts of the earlier ones it overlaps, those of its rarest runs first."""
 
     def hash_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_shortest_runs(batch, min_chars) for batch in batches)
 
-    runs = outlines.mapInArrow(hash_runs, _RUNS)
     place = F.struct(F.col("doc_id").alias("source_id"), F.col("line").alias("source_line"))
-    shared = (
-        runs.groupBy("hash")
-        .agg(F.count("*").alias("frequency"), F.min(place).alias("first"))
-        .where("frequency > 1")
-        .select("hash", "frequency", "first.*")
-    )
+
+    def first_places(found: DataFrame, min_frequency: int) -> DataFrame:
+        return (
+            found.groupBy("hash")
+            .agg(F.count("*").alias("frequency"), F.min(place).alias("first"))
+            .where(F.col("frequency") >= min_frequency)
+            .select("hash", "frequency", "first.*")
+        )
+
+    runs, short = outlines.mapInArrow(hash_runs, _RUNS), _short_lines(outlines, min_chars)
+    holders = short.groupBy("hash", "doc_id").agg(F.min("line").alias("line"))
+    shared = first_places(runs, 2).union(first_places(holders, boilerplate_docs))
     shift = F.col("source_line") - F.col("line")
     pairs = (
-        runs.join(work.save("shared", shared), "hash")
+        runs.union(short)
+        .join(work.save("shared", shared), "hash")
         .where("source_id < doc_id")
         .groupBy("doc_id", "source_id", "n_lines")
         .agg(
@@ -194,11 +218,14 @@ def _delete_blocks(
     chars = [0, *accumulate(len(line.strip(_BLANKS)) for line in lines)]
     gone = bytearray(len(lines))
     for source_id, parts in groupby(excerpts, itemgetter("source_id")):
-        for block in _aligned_blocks(hashes, *_joined(list(parts)), gone):
-            if chars[block.stop] - chars[block.start] >= min_chars:
-                for line in block:
-                    if not gone[line]:
-                        gone[line], block_of[line] = True, (source_id, block)
+        theirs, anchors = _joined(list(parts))
+        # An anchor of one line is either long enough or boilerplate, so it goes in any block.
+        lone = {start for start, end, _ in anchors if end == start + 1}
+        for block in _aligned_blocks(hashes, theirs, anchors, gone):
+            is_long = chars[block.stop] - chars[block.start] >= min_chars
+            for line in block:
+                if not gone[line] and (is_long or line in lone):
+                    gone[line], block_of[line] = True, (source_id, block)
 
     kept, blocks = [], []
     for found, run in groupby(range(len(lines)), block_of.__getitem__):

@@ -87,6 +87,16 @@ def test_exactly_the_long_enough_runs_of_earlier_documents_go(frame, scattered):
     }
 
 
+def test_a_short_line_goes_once_enough_documents_hold_it(frame):
+    rows = [(n, lines("Share", prose(n + 9, 9), "", prose(n + 99, 9), "Yes.")) for n in range(9)]
+    rows += [(9, lines(A, "Share", B, "Share")), (10, lines(*["No."] * 30)), (11, lines(C, "No."))]
+    found = by_id(remove_aligned_lines(frame(rows, DOCS)))
+    assert {n: row.removed_blocks for n, row in found.items() if row.removed_blocks} == {
+        **dict.fromkeys(range(1, 9), [(0, 1, 0)]),
+        9: [(1, 1, 0), (3, 1, 0)],
+    }
+
+
 def test_a_line_or_text_in_very_many_documents_stays_in_the_first_only(frame, scattered):
     rows = [(n, lines(prose(n + 9, 9), FOOTER)) for n in range(600)]
     rows += [(n, lines(A, "Hi", B)) for n in range(600, 900)]
