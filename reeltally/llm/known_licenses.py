@@ -1,6 +1,8 @@
 """The licence texts and notices that a scan knows by default, under their SPDX identifiers."""
 
+import re
 from collections.abc import Iterator
+from importlib.resources import files
 
 _MIT = """
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
@@ -121,10 +123,27 @@ SUBJECTS = ("", "This work is", "This software is", "This project is", "This fil
 VERBS = ("licensed", "released", "distributed")
 ARTICLES = ("", "the", "a")
 
+# Copies of a long licence often stop at this line, and leave out the advice on how to apply it.
+_END_OF_TERMS = re.compile(r"^ *END OF TERMS AND CONDITIONS$|^(?=ADDENDUM:)", re.MULTILINE)
+
+
+def long_texts() -> Iterator[tuple[str, str]]:
+    """Each licence in ``license_texts``, whole and without what follows its terms.
+
+    The text of a GNU licence grants no later version by itself, so it goes by the ``-only`` name.
+    """
+    for file in files(__package__).joinpath("license_texts").iterdir():
+        if file.name.endswith(".txt"):
+            text = file.read_text(encoding="utf-8")
+            closing = _END_OF_TERMS.search(text)
+            for end in {len(text), *(closing.span() if closing else ())}:
+                yield file.name.removesuffix(".txt"), text[:end]
+
 
 def known_texts() -> Iterator[tuple[str, str]]:
     """Each identifier with each text that stands for it: bare, under a title, or as a notice."""
     yield from TEXTS.items()
+    yield from long_texts()
     for identifier, names in NAMES.items():
         for name in (identifier, f"{identifier} License", *names):
             for article in ARTICLES:

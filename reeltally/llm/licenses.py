@@ -96,7 +96,7 @@ def canonical_lines(text: str | None) -> Iterator[list[str]]:
 
 
 def default_catalogue(spark: SparkSession) -> DataFrame:
-    """Common short licences, standard headers and one-line notices, as ``license`` and ``text``."""
+    """Common whole licences, standard headers and one-line notices, as ``license`` and ``text``."""
     return literal_frame(spark, list(known_texts()), "license string, text string")
 
 

@@ -1,4 +1,5 @@
 import textwrap
+from importlib.resources import files
 
 import pyarrow.parquet as pq
 import pytest
@@ -89,6 +90,20 @@ def test_a_folder_of_long_licences_serves_as_a_catalogue(spark, frame, tmp_path)
     assert [found[n].licenses for n, _ in rows] == [["Long-2.0+"], ["Short 1.1"], [], []]
 
 
+def test_the_query_recognises_whole_long_licences(spark, frame, tmp_path):
+    names = ["Apache-2.0", "GPL-3.0-only", "GPL-2.0-only", "LGPL-2.1-only", "MPL-2.0", "CC0-1.0"]
+    folder = files("reeltally.llm") / "license_texts"
+    texts = [(folder / f"{name}.txt").read_text(encoding="utf-8") for name in names]
+    apache, gpl = texts[:2]
+    texts += [apache.partition("APPENDIX:")[0], textwrap.indent(gpl.upper(), "# ")]
+    # The altered licence is made up for the test.
+    texts += [f"{prose(0, 30)}\n{gpl}", apache.replace("irrevocable", "revocable")]
+    frame(list(enumerate(texts)), DOCS).write.parquet(str(tmp_path / "documents.parquet"))
+    found = by_id(document_licenses(spark, str(tmp_path)))
+    assert [found[n].license for n in range(10)] == [*names, *names[:2], None, None]
+    assert "GPL-3.0-only" in found[8].licenses
+
+
 def test_the_query_finds_exactly_the_documents_with_a_notice(spark, sample_dir):
     notices = {
         "Licensed under the Apache License, Version 2.0.": "Apache-2.0",
