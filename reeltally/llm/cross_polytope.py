@@ -96,13 +96,17 @@ def _largest(values: np.ndarray, count: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class NeighbourIndex:
-    """Every vector with its bucket in each table, and the probes that gave the sample's recall."""
+    """Every vector with its bucket in each table, and the probes that gave the sample's recall.
+
+    ``others`` holds the vectors whose length the hash functions don't fit, if there are any.
+    """
 
     entries: DataFrame
     hashes: CrossPolytopes
     k: int
     probes: int
     sample_recall: float
+    others: DataFrame | None = None
 
 
 def build_index(
@@ -116,13 +120,15 @@ def build_index(
 ) -> NeighbourIndex:
     """Index every usable vector for searches of the ``k`` nearest with the given ``recall``.
 
-    Vectors that are null, zero, hold null or non-finite components or have no id take no part, nor
-    do those whose length is not the commonest one. Rows that share an id are reduced to one. Only
-    ``sample_size`` vectors and their ``k`` true neighbours are collected, to fit centre and probes.
+    Vectors that are null, zero, hold null or non-finite components or have no id take no part.
+    Those of the commonest length are hashed, and all others are kept for an exact search. Rows that
+    share an id are reduced to one. Only ``sample_size`` vectors and their ``k`` true neighbours are
+    collected, to fit centre and probes.
     """
     vectors = _directed(vectors)
     lengths = vectors.groupBy(F.size("embedding").alias("length")).count()
-    length, count = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
+    (length, count), *rarer = lengths.orderBy(F.desc("count"), "length").take(2) or [(1, 0)]
+    others = materialize(vectors.where(F.size("embedding") != length)) if rarer else None
     vectors = vectors.where(F.size("embedding") == length)
     sample = materialize(vectors.orderBy(F.xxhash64(F.lit(seed), "vec_id")).limit(sample_size))
     drawn = sample.toArrow().sort_by("vec_id")
@@ -135,7 +141,7 @@ def build_index(
     asking = np.searchsorted(drawn["vec_id"].to_numpy(), found["query_id"].to_numpy())
     probes, reached = _calibrate(hashes, points, embedding_matrix(found, length), asking, recall)
     entries = materialize(_with_buckets(vectors, hashes, 1))
-    return NeighbourIndex(entries, hashes, k, probes, reached)
+    return NeighbourIndex(entries, hashes, k, probes, reached, others)
 
 
 def search_index(index: NeighbourIndex, queries: DataFrame) -> DataFrame:
@@ -143,10 +149,14 @@ def search_index(index: NeighbourIndex, queries: DataFrame) -> DataFrame:
 
     The score is the Euclidean distance of the original vectors, and ties go to the smaller id. A
     query never finds its own id. One that finds fewer than ``k`` vectors probes further, until it
-    has them or has seen all. Queries that couldn't be indexed have no rows.
+    has them or has seen all. A query meets only vectors of its own length, and is answered exactly
+    if that isn't the hashed one. Queries that are no usable vectors have no rows.
     """
-    queries = _directed(queries).where(F.size("embedding") == len(index.hashes.centre))
+    queries, fits = _directed(queries), F.size("embedding") == len(index.hashes.centre)
     answers, probes = [], index.probes
+    if index.others is not None:
+        answers.append(exact_top_k(queries.where(~fits), index.others, index.k, EUCLIDEAN))
+    queries = queries.where(fits)
     while True:
         found = materialize(_probe_buckets(index, queries, probes))
         served = found.where(F.col("rank") == index.k).select("query_id")
@@ -159,7 +169,10 @@ def search_index(index: NeighbourIndex, queries: DataFrame) -> DataFrame:
 
 def measure_recall(index: NeighbourIndex, queries: DataFrame) -> float:
     """The share of the queries' true neighbours that a search finds; 1 if there are none."""
-    truth = exact_top_k(_directed(queries), index.entries, index.k, EUCLIDEAN)
+    vectors = index.entries.drop("buckets")
+    if index.others is not None:
+        vectors = vectors.union(index.others)
+    truth = exact_top_k(_directed(queries), vectors, index.k, EUCLIDEAN)
     found = search_index(index, queries).select("query_id", "vec_id", F.lit(1).alias("found"))
     hits = truth.join(found, ["query_id", "vec_id"], "left").fillna(0, "found")
     return hits.agg(F.coalesce(F.avg("found"), F.lit(1.0))).first()[0]

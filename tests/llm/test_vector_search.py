@@ -123,6 +123,19 @@ def test_approximate_search_of_odd_rows(frame):
     assert search_index(build_index(frame([], VECTORS)), table).collect() == []
 
 
+def test_queries_of_every_length_find_the_vectors_of_their_own(frame):
+    draw = np.random.default_rng(0)
+    groups = [
+        list(enumerate(draw.normal(size=(count, length)).tolist(), 100 * length))
+        for count, length in [(30, 4), (12, 3), (2, 7)]
+    ]
+    table = frame([*sum(groups, []), (1, [0.0, 0.0, 0.0])], VECTORS)
+    index = build_index(table, k=3)
+    expected = [hit for rows in groups for hit in brute_force(rows, rows, 3, distance, 1)]
+    assert rows_of(search_index(index, table)) == sorted(expected, key=repr)
+    assert measure_recall(index, table) == 1
+
+
 def test_the_approximate_query_has_exact_distances_and_high_recall(spark, data_root):
     table = pq.read_table(data_root / "sf0.1/embeddings.parquet")
     vectors = dict(zip(table["vec_id"].to_pylist(), table["embedding"].to_pylist()))
