@@ -1,8 +1,12 @@
 """Repeatable random draws: samples for manual checks, and bootstrap intervals."""
 
+import math
+from collections.abc import Iterable, Iterator
+from functools import partial
+
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.functions.ratings import is_usable
@@ -15,6 +19,9 @@ from reeltally.storage.scratch import materialize
 # A task resamples about this many of a movie's distinct ratings at a time.
 CHUNK_VALUES = 10_000
 
+# A task draws about this many counts at a time, and hands its sums on once it has as many.
+BLOCK_VALUES = 250_000
+
 
 def sample_per_movie(events: DataFrame, size: int = 20, seed: int = 0) -> DataFrame:
     """A uniform sample of up to ``size`` usable events of each movie, with its ``population``.
@@ -35,7 +42,8 @@ def mean_intervals(
 
     Resampling ratings with replacement is one multinomial draw over the movie's exact histogram.
     A movie with many distinct ratings is cut into chunks. All of them draw, from the same seed, how
-    many ratings each chunk contributes, and then each draws its own.
+    many ratings each chunk contributes, and then each draws its own. Only the sums of such movies
+    are shuffled; all others are reduced to their two bounds in the task that drew them.
     """
     histogram = materialize(rating_histogram(events))
     movies = materialize(
@@ -61,20 +69,29 @@ def mean_intervals(
         F.sort_array(F.collect_list(F.struct("chunk", "size"))).alias("siblings")
     )
 
-    @F.pandas_udf("array<double>")
-    def resampled_sums(chunks: pd.DataFrame) -> pd.Series:
-        return pd.Series([_resample(*chunk, resamples) for chunk in chunks.itertuples(index=False)])
-
     place = F.array_position("siblings.chunk", F.col("chunk")) - 1
-    sums = resampled_sums(F.struct("movie_id", place, "siblings.size", "bins.rating", "bins.times"))
-    bounds = (
+    # Chunks are small but slow to resample. Dealt by their bytes, they would leave most cores idle.
+    tasks = max(chunks.sparkSession.sparkContext.defaultParallelism, chunks.rdd.getNumPartitions())
+    placed = (
         chunks.join(materialize(siblings), "movie_id")
-        .select("movie_id", F.posexplode(sums).alias("resample", "total"))
+        .select("movie_id", place.alias("place"), "siblings.size", "bins.rating", "bins.times")
+        .repartition(tasks, "movie_id", "place")
+    )
+    draw = partial(_resampled_sums, draws=resamples)
+    whole, parts = (
+        placed.where(chosen).mapInArrow(draw, "movie_id long, totals array<double>")
+        for chosen in (F.size("size") == 1, F.size("size") > 1)
+    )
+    added_up = (
+        parts.select("movie_id", F.posexplode("totals").alias("resample", "total"))
         .groupBy("movie_id", "resample")
         .agg(F.sum("total").alias("total"))
         .groupBy("movie_id")
-        .agg(F.percentile("total", [(1 - level) / 2, (1 + level) / 2]).alias("totals"))
+        .agg(F.collect_list("total").alias("totals"))
     )
+    ordered = whole.union(added_up).select("movie_id", F.sort_array("totals").alias("totals"))
+    ends = [_quantile("totals", resamples, share) for share in ((1 - level) / 2, (1 + level) / 2)]
+    bounds = ordered.select("movie_id", F.array(ends).alias("totals"))
     low, high = (
         F.least(F.greatest(F.col("totals")[end] / F.col("rating_count"), "lowest"), "highest")
         for end in range(2)
@@ -94,11 +111,34 @@ def resampled_mean_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     return mean_intervals(read_table(spark, data_dir, "rating_events"))
 
 
+def _quantile(column: str, size: int, share: float) -> Column:
+    """The interpolated quantile of a sorted array of ``size`` numbers."""
+    position = (size - 1) * share
+    below, above = math.floor(position), math.ceil(position)
+    low, high = F.col(column)[below], F.col(column)[above]
+    return F.when(low == high, low).otherwise((above - position) * low + (position - below) * high)
+
+
+def _resampled_sums(batches: Iterable[pa.RecordBatch], draws: int) -> Iterator[pa.RecordBatch]:
+    """The sums of each chunk, a few chunks at a time: they far outweigh a typical histogram."""
+    step = max(1, BLOCK_VALUES // draws)
+    for batch in batches:
+        for start in range(0, batch.num_rows, step):
+            block = batch.slice(start, step)
+            columns = [column.to_numpy(zero_copy_only=False) for column in block.columns]
+            totals = [_resample(*chunk, draws) for chunk in zip(*columns)]
+            yield pa.record_batch({"movie_id": block["movie_id"], "totals": totals})
+
+
 def _resample(
     movie_id: int, place: int, sizes: np.ndarray, values: np.ndarray, times: np.ndarray, draws: int
 ) -> np.ndarray:
     """What the chunk at ``place`` adds to the sum of each resample."""
     seed = int(movie_id) % 2**64
-    taken = np.random.default_rng(seed).multinomial(sizes.sum(), sizes / sizes.sum(), draws)
-    own = np.random.default_rng([seed, 1 + place])
-    return own.multinomial(taken[:, place], times / times.sum()) @ values
+    shared, own = np.random.default_rng(seed), np.random.default_rng([seed, 1 + place])
+    step = max(1, BLOCK_VALUES // max(len(sizes), len(values)))
+    sums = []
+    for start in range(0, draws, step):
+        taken = shared.multinomial(sizes.sum(), sizes / sizes.sum(), min(step, draws - start))
+        sums.append(own.multinomial(taken[:, place], times / times.sum()) @ values)
+    return np.concatenate(sums)

@@ -1,6 +1,8 @@
 """Sketches, samples and searches, against exact answers found by brute force."""
 
 import math
+import tracemalloc
+import weakref
 from datetime import timedelta
 
 import numpy as np
@@ -133,6 +135,47 @@ def test_bootstrap_intervals_keep_spread_finer_than_a_cent(frame, monkeypatch):
         assert [low, high] == pytest.approx(expected, abs=0.4 * error)
 
 
+def test_a_bootstrap_task_holds_the_sums_of_few_movies_at_a_time(spark, monkeypatch):
+    resample, held = sampling._resample, []
+
+    def watched(*chunk):
+        sums = resample(*chunk)
+        held[:] = [*(alive for alive in held if alive() is not None), weakref.ref(sums)]
+        if len(held) > 600:
+            raise MemoryError("the sums of earlier movies pile up")
+        return sums
+
+    monkeypatch.setattr(sampling, "_resample", watched)
+    events = spark.range(1500 * 30).selectExpr("id div 30 AS movie_id", "id % 5 + 0.5D AS rating")
+    result = rows_of(sampling.mean_intervals(events))
+    assert [row[:3] for row in result] == [(movie_id, 30, 2.5) for movie_id in range(1500)]
+    assert all(low < mean < high for *_, mean, low, high in result)
+
+
+def test_a_full_chunk_is_resampled_in_little_memory_as_if_in_one_draw():
+    sizes, values, times = np.array([10_000, 30_000]), np.linspace(0, 5, 10_000), np.full(10_000, 3)
+    tracemalloc.start()
+    try:
+        sums = sampling._resample(7, 1, sizes, values, times, 1001)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 16 * 2**20
+    taken = np.random.default_rng(7).multinomial(40_000, [0.25, 0.75], 1001)[:, 1]
+    expected = np.random.default_rng([7, 2]).multinomial(taken, times / 30_000) @ values
+    assert sums == pytest.approx(expected, rel=1e-12)
+
+
+@pytest.mark.parametrize(("resamples", "level"), [(1000, 0.95), (201, 0.5), (200, 1.0)])
+def test_bootstrap_bounds_are_the_quantiles_of_the_resampled_means(frame, resamples, level):
+    ratings = np.sqrt(np.linspace(0, 25, 32))
+    events = frame([event(0, 7, rating) for rating in ratings], schemas.RATING_EVENTS)
+    means = np.random.default_rng([7, 1]).multinomial(32, [1 / 32] * 32, resamples) @ ratings / 32
+    low, high = np.quantile(means, [(1 - level) / 2, (1 + level) / 2])
+    result = sampling.mean_intervals(events, resamples=resamples, level=level)
+    assert_rows(result, [(7, 32, ratings.mean(), low, high)], tolerance=1e-12)
+
+
 def huber_by_bisection(ratings: np.ndarray) -> float:
     ends = []
     for margin in (1e-9, -1e-9):
